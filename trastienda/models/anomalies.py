@@ -9,10 +9,18 @@ from trastienda.operators.joins import lookup_join
 from trastienda.scratch import durable
 from trastienda.warehouse.cleaning import clean_payments
 
-_HABIT = ("payer", "money", "day_part", "method")
-_DAY_PARTS = 6
-# The least variance assumed for log amounts, so that a payer of one fixed price can stray a little.
-_MIN_VARIANCE = 0.01
+_SHOWN = (
+    "source_seq",
+    "payment_id",
+    "order_id AS transaction_id",
+    "payer_email",
+    "total_amount AS amount",
+    "currency",
+    "order_date AS payment_date",
+    "payment_method",
+)
+_TRAITS = ("money", "day_part", "payment_method")
+_HOURS_PER_DAY_PART = 4
 
 
 def payment_anomalies(
@@ -25,91 +33,89 @@ def payment_anomalies(
     `prior_payments` typical ones of the shop, which is all there is to go by without an email.
     A score is null where its value is missing, as is the time of day of a bare date.
     """
-    has_clock = "order_date IS NOT NULL AND contains(payment_date, ':')"
-    payments = durable(
-        clean_payments(records).selectExpr(
-            "source_seq",
-            "payment_id",
-            "order_id AS transaction_id",
-            "payer_email",
-            "total_amount AS amount",
-            "currency",
-            "order_date AS payment_date",
-            "payment_method",
-            # Like a logarithm, but defined for refunds and zeros too.
-            "asinh(total_amount) AS size",
-            "coalesce(payer_email, '') AS payer",
-            "coalesce(upper(currency), '') AS money",
-            f"IF({has_clock}, int(hour(order_date) * {_DAY_PARTS} / 24), -1) AS day_part",
-            "coalesce(payment_method, '') AS method",
-        )
-    )
+    payments = _with_habits(_with_shop_norms(clean_payments(records)))
     scores = {
-        "amount": "pow(size - usual, 2) / (2 * variance)",
-        "time": "IF(day_part >= 0, day_part_surprise, NULL)",
-        "method": "IF(method <> '', method_surprise, NULL)",
+        "amount": _amount_surprise(prior_payments),
+        "time": _choice_surprise("day_part", prior_payments),
+        "method": _choice_surprise("payment_method", prior_payments),
     }
-    others = "IF(payer = '', 0, sizes - 1)"
-    # Sums over the payer's other amounts of their distance, and squared distance, from the shop's mean.
-    offset = "IF(payer = '', 0, total - size - (sizes - 1) * shop_mean)"
-    spread = """IF(payer = '', 0, squares - size * size - 2 * shop_mean * (total - size)
-                                   + (sizes - 1) * shop_mean * shop_mean)"""
-    evidence = f"({others} + {prior_payments})"
-    variance = f"({spread} + {prior_payments} * shop_variance) / {evidence} - pow(shift, 2)"
-    scored = (
-        lookup_join(payments, _habits(payments, prior_payments), _HABIT, "left", "source_seq")
-        .withColumn("shift", F.expr(f"{offset} / {evidence}"))
-        .withColumn("usual", F.expr("shop_mean + shift"))
-        .withColumn("variance", F.expr(f"greatest({variance}, {_MIN_VARIANCE})"))
-        .withColumns({f"{name}_score": F.expr(score) for name, score in scores.items()})
+    scored = payments.select(
+        "payment.*", *(score.alias(f"{name}_score") for name, score in scores.items())
     )
     total = sum(F.zeroifnull(f"{name}_score") for name in scores)
-    ranked = (F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in scores)
-    return scored.select(
-        *(name for name in payments.columns if name not in (*_HABIT, "size")),
-        *(f"{name}_score" for name in scores),
-        total.alias("anomaly_score"),
-        F.when(total > 0, F.greatest(*ranked)["name"]).alias("main_factor"),
-        (total >= alarm_score).alias("is_anomaly"),
+    factors = (F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in scores)
+    return scored.withColumns(
+        {
+            "anomaly_score": total,
+            "main_factor": F.when(total > 0, F.greatest(*factors)["name"]),
+            "is_anomaly": total >= alarm_score,
+        }
     )
 
 
-def _habits(payments: DataFrame, prior_payments: float) -> DataFrame:
-    """One row per payer, currency, part of the day and method, with all that scoring needs."""
-    habits = durable(
-        payments.groupBy(*_HABIT).agg(
-            F.count("*").alias("n"),
-            F.count("size").alias("sizes"),
-            F.sum("size").alias("total"),
-            F.expr("sum(size * size) AS squares"),
+def _with_shop_norms(cleaned: DataFrame) -> DataFrame:
+    """Add the shop-wide share of each payment's day part and method, and its amount's z-score."""
+    day_part = f"hour(order_date) DIV {_HOURS_PER_DAY_PART}"
+    payments = durable(
+        cleaned.selectExpr(
+            f"struct({', '.join(_SHOWN)}) AS payment",
+            "source_seq",
+            "nullif(payer_email, '') AS payer",
+            # Like a logarithm, but defined for refunds and zeros too.
+            "asinh(total_amount) AS size",
+            "coalesce(upper(currency), 'unknown') AS money",
+            f"IF(contains(payment_date, ':'), {day_part}, NULL) AS day_part",
+            "payment_method",
         )
     )
-    shop_mean = "try_divide(sum(total), sum(sizes))"
-    shop_wide = {
-        "money": habits.groupBy("money").agg(
-            F.expr(f"{shop_mean} AS shop_mean"),
-            F.expr(f"try_divide(sum(squares), sum(sizes)) - pow({shop_mean}, 2) AS shop_variance"),
+    known = payments.selectExpr(*(f"count({trait}) AS {trait}" for trait in _TRAITS)).first()
+    norms = {"money": [F.avg("size").alias("usual_size"), F.stddev_pop("size").alias("spread")]}
+    for trait in ("day_part", "payment_method"):
+        norms[trait] = [F.try_divide(F.count("*"), F.lit(known[trait])).alias(f"{trait}_share")]
+
+    described = payments
+    for trait, figures in norms.items():
+        by_trait = payments.groupBy(trait).agg(*figures)
+        described = lookup_join(described, by_trait, [trait], "left", spread_by="source_seq")
+    return described.withColumn("z", F.expr("(size - usual_size) / greatest(spread, 0.01)"))
+
+
+def _with_habits(payments: DataFrame) -> DataFrame:
+    """Add counts and sums over all payments of the same payer, the payment itself included."""
+    payments = payments.withColumn("habit", F.struct(*_TRAITS))
+    habits = (
+        payments.where("payer IS NOT NULL")
+        .groupBy("payer", "habit")
+        .agg(
+            F.count("z").alias("amounts"),
+            F.sum("z").alias("z_sum"),
+            F.expr("sum(z * z) AS z_squares"),
+            F.count("day_part").alias("day_part"),
+            F.count("payment_method").alias("payment_method"),
         )
-    }
-    everything = habits.agg(F.sum("n")).first()[0] or 1
-    for trait in ("day_part", "method"):
-        shop_wide[trait] = habits.groupBy(trait).agg((F.sum("n") / everything).alias(f"{trait}_share"))
-
-    # These windows hold a payer's distinct habits, not their payments.
-    def summed(column: str, *traits: str) -> Column:
-        return F.sum(column).over(Window.partitionBy("payer", *traits))
-
-    def surprise(trait: str) -> Column:
-        known = (F.col("payer") != "").cast("int")
-        alike = known * (summed("n", trait) - 1) + prior_payments * F.col(f"{trait}_share")
-        return -F.log(alike / (known * (summed("n") - 1) + prior_payments))
-
-    for trait, figures in shop_wide.items():
-        habits = lookup_join(habits, figures, [trait], "inner", spread_by="payer")
-    return habits.repartition("payer").select(
-        *_HABIT,
-        "shop_mean",
-        "shop_variance",
-        *(summed(name, "money").alias(name) for name in ("sizes", "total", "squares")),
-        *(surprise(trait).alias(f"{trait}_surprise") for trait in ("day_part", "method")),
     )
+
+    # These windows hold a payer's few distinct habits, not their payments.
+    def summed(column: str, *same: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("payer", *same))
+
+    moments = ("amounts", "z_sum", "z_squares")
+    figures = [summed(name, "habit.money").alias(name) for name in moments]
+    for trait in ("day_part", "payment_method"):
+        figures.append(summed(trait).alias(f"{trait}_known"))
+        figures.append(summed(trait, f"habit.{trait}").alias(f"{trait}_alike"))
+    profiles = habits.repartition("payer").select("payer", "habit", *figures)
+    return lookup_join(payments, profiles, ["payer", "habit"], "left", spread_by="source_seq")
+
+
+def _amount_surprise(prior_payments: float) -> Column:
+    # In z-scores, the shop's typical payments have mean 0 and variance 1.
+    evidence = F.expr("zeroifnull(amounts - 1)") + prior_payments
+    mean = F.expr("zeroifnull(z_sum - z)") / evidence
+    variance = (F.expr("zeroifnull(z_squares - z * z)") + prior_payments) / evidence - mean**2
+    return F.try_divide((F.col("z") - mean) ** 2, 2 * variance)
+
+
+def _choice_surprise(trait: str, prior_payments: float) -> Column:
+    alike = F.expr(f"zeroifnull({trait}_alike - 1)") + prior_payments * F.col(f"{trait}_share")
+    return F.log((F.expr(f"zeroifnull({trait}_known - 1)") + prior_payments) / alike)

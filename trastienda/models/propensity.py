@@ -59,7 +59,9 @@ def open_probabilities(sends: DataFrame, cutoff: datetime, prior_sends: float =
 
     described = dated
     for context in contexts:
-        record = history.groupBy(context).agg(F.sum(own_lift).alias("lift"), F.count("*").alias("n"))
+        record = history.groupBy(context).agg(
+            F.sum(own_lift).alias("lift"), F.count("*").alias("n")
+        )
         lift = (F.col("lift") - own_lift) / (F.col("n") - own_send + prior_sends)
         described = (
             lookup_join(described, record, [context], "left", spread_by="source_seq")
@@ -82,9 +84,10 @@ def churn_probabilities(orders: DataFrame, cutoff: date, last_day: date) -> Data
     """
     horizon = last_day - cutoff + timedelta(days=1)
     before = "FILTER (WHERE age > 0)"
+    as_of = F.explode(F.lit([cutoff - horizon, cutoff])).alias("as_of")
     histories = durable(
         orders.where(in_calendar("date_pk"))
-        .select("customer_id", "date_pk", F.explode(F.lit([cutoff - horizon, cutoff])).alias("as_of"))
+        .select("customer_id", "date_pk", as_of)
         .withColumn("age", F.datediff("as_of", "date_pk"))
         .groupBy("customer_id", "as_of")
         .agg(

@@ -1,4 +1,4 @@
-"""The models as queries over a data folder. Each learns from the past and is applied to the rest."""
+"""The models as queries over a data folder. Each learns from the past alone."""
 
 from __future__ import annotations
 

@@ -28,7 +28,7 @@ from trastienda.scratch import durable
 def recommend(
     reviews: DataFrame, cutoff: datetime, list_size: int = 10, groups: int = 12, seed: int = 1
 ) -> DataFrame:
-    """Up to `list_size` new products for everyone who rated a product from 1 to 5 before `cutoff`."""
+    """Up to `list_size` new products for everyone who gave a rating of 1 to 5 before `cutoff`."""
     rated = durable(
         reviews.where("product_id IS NOT NULL AND rating BETWEEN 1 AND 5")
         .where(F.col("review_date") < time_literal(cutoff))

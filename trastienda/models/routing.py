@@ -27,7 +27,7 @@ def predict_categories(tickets: DataFrame, cutoff: datetime) -> DataFrame:
             "source_seq",
             "ticket_id",
             "category",
-            F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}\d]+)"))).alias("words"),
+            F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}\d]+)")).alias("words"),
             teaches.eqNullSafe(True).alias("teaches"),
         )
     )
@@ -35,11 +35,13 @@ def predict_categories(tickets: DataFrame, cutoff: datetime) -> DataFrame:
     if training.isEmpty():
         predicted = others.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
-        labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
+        indexer = StringIndexer(inputCol="category", outputCol="label").fit(training)
         stages = [
             HashingTF(inputCol="words", outputCol="features", numFeatures=2**16, binary=True),
             NaiveBayes(smoothing=0.01),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
+            IndexToString(
+                inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+            ),
         ]
-        predicted = Pipeline(stages=stages).fit(labels.transform(training)).transform(others)
+        predicted = Pipeline(stages=stages).fit(indexer.transform(training)).transform(others)
     return predicted.select("source_seq", "ticket_id", "category", "predicted_category")

@@ -83,10 +83,11 @@ def _look_back(
         window = Window.partitionBy(*partition).orderBy(*by)
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
+    carried = fold(value).over(earlier(keys, [_SLICE]))
     handed_on = (
         sliced.groupBy(_SLICE, *keys)
         .agg(slice_summary.alias(value))
-        .select(_SLICE, *keys, fold(value).over(earlier(keys, [_SLICE])).alias(_FROM_EARLIER_SLICES))
+        .select(_SLICE, *keys, carried.alias(_FROM_EARLIER_SLICES))
         .where(F.col(_FROM_EARLIER_SLICES).isNotNull())
     )
     # Only the group that a slice starts with can have earlier slices: at most one row per slice.

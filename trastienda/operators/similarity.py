@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import stack
@@ -65,7 +65,7 @@ def near_texts(
     )
 
 
-def _short_length():
+def _short_length() -> Column:
     """The length of the rests on the short side of an entry's bucket."""
     return F.expr("length(rest) - IF(is_long, gap, 0)")
 
@@ -89,13 +89,15 @@ def _split(entries: DataFrame) -> DataFrame:
     cuts = ", ".join(
         f"({first}, {second}, {growth})"
         for first, second in combinations(range(_PIECES), 2)
-        for growth in range(-1, MAX_EDITS + 1)
+        for growth in (-1, 0, 1)
     )
     return (
         entries.withColumn("size", _short_length())
         .selectExpr("*", f"inline(array({cuts})) AS (piece_1, piece_2, grow_1)")
         .selectExpr("*", "length(rest) - size - grow_1 AS grow_2")
-        .where(f"IF(is_long, abs(grow_1) + abs(grow_2) <= {MAX_EDITS}, grow_1 = 0)")
+        .where("is_long OR grow_1 = 0")
+        # Neighbouring pieces form one stretch that holds both edits; others hold one edit each.
+        .where("IF(piece_2 = piece_1 + 1, grow_1 = 0, abs(grow_2) <= 1)")
         .selectExpr(
             "*",
             f"piece_1 * size DIV {_PIECES} AS start_1",
@@ -104,8 +106,6 @@ def _split(entries: DataFrame) -> DataFrame:
             f"(piece_2 + 1) * size DIV {_PIECES} + grow_1 + grow_2 AS end_2",
         )
         .where("start_1 <= end_1 AND start_2 <= end_2")
-        # Neighbouring pieces form one stretch, however its growth is shared between them.
-        .where("piece_2 > piece_1 + 1 OR grow_1 = 0")
         .withColumns(
             {
                 "bucket": F.expr(

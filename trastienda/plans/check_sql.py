@@ -178,7 +178,8 @@ def _one_run(run: int, earlier: int | None, delivery: str, offenders: str) -> di
                 WHERE (FROM status_customers_{run}) = 'loaded') s USING (id)""",
     }
     for name, fact in FACTS.items():
-        linked = f"(customer_id IN (SELECT id FROM customers_{run})) IS TRUE" if fact.link else "true"
+        has_customer = f"(customer_id IN (SELECT id FROM customers_{run})) IS TRUE"
+        linked = has_customer if fact.link else "true"
         staged = f"""SELECT {fact.feed.natural_id} AS id, seq AS source_seq, {linked} AS is_linked
                      FROM {fact.feed.table_name} WHERE {delivery}"""
         if name == "orders":
@@ -196,15 +197,16 @@ def _one_run(run: int, earlier: int | None, delivery: str, offenders: str) -> di
             SELECT id FROM (SELECT id FROM {stored} UNION ALL SELECT id FROM staged_{name}_{run}
                             WHERE is_linked AND (FROM status_{name}_{run}) = 'loaded')
             QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id) = 1"""
-    steps[f"report_{run}"] = "FROM (" + union_all(
+    steps[f"report_{run}"] = union_all(
         f"""SELECT {run} AS run, '{name}' AS table_name, (FROM status_{name}_{run}) AS status,
                    count(*) AS staged, count(*) FILTER (NOT is_linked) AS rejected,
-                   count(*) FILTER ({name == "customers"} AND id IN (SELECT id FROM {known})) AS updated,
+                   count(*) FILTER ({name == "customers"} AND id IN (SELECT id FROM {known}))
+                       AS updated,
                    (SELECT count(*) FROM {name}_{run}) AS total_rows,
                    (SELECT count(*) FROM {before(name, "1")}) AS rows_before
             FROM staged_{name}_{run}"""
         for name in STORED_AS
-    ) + ")"
+    )
     return steps
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import astuple
 from functools import partial
@@ -24,7 +24,7 @@ from trastienda.plans.loads import (
 from trastienda.scratch import durable
 from trastienda.session import side_by_side
 from trastienda.sources.delivery import read_delivery
-from trastienda.sources.feeds import CUSTOMER, Feeds
+from trastienda.sources.feeds import CUSTOMER, Feeds, read_feeds
 from trastienda.warehouse.schema import CUSTOMERS, LOADED_TABLES
 from trastienda.warehouse.staging import FACTS, CustomerLookup, Fact, stage_customers
 from trastienda.warehouse.store import Table, Warehouse
@@ -89,6 +89,16 @@ def load_feeds(
     return [by_name[spec.name] for spec in LOADED_TABLES if spec.name in by_name]
 
 
+def load_temporary(spark: SparkSession, data_dir: str, tables: Collection[str]) -> Warehouse:
+    """A temporary warehouse with the named tables, and the customers if those need them."""
+    feeds = [FACTS[name].feed for name in tables if name in FACTS]
+    if any(name == CUSTOMERS.name or FACTS[name].link for name in tables):
+        feeds.append(CUSTOMER)
+    warehouse = Warehouse.temporary(spark)
+    require_loaded(load_feeds(warehouse, read_feeds(spark, data_dir, feeds)))
+    return warehouse
+
+
 def require_loaded(reports: Iterable[LoadReport]) -> list[LoadReport]:
     """The reports, provided that every table was loaded; otherwise raise LoadError."""
     reports = list(reports)
@@ -115,9 +125,9 @@ def _customer_lookup(warehouse: Warehouse, feeds: Feeds, scope: tuple[str, ...])
 
 def _load_table(table: Table, run: Run, prepare: Callable[[], PreparedLoad]) -> LoadReport:
     name = table.spec.name
-    if earlier := table.report_of(run.run_id):
+    if table.has_run(run.run_id):
         log.info("run %s has already loaded %s", run.run_id, name)
-        return LoadReport(**earlier)
+        return LoadReport(**table.report_of(run.run_id))
     try:
         with _timed(f"loading {name}"):
             return prepare().commit()
@@ -132,7 +142,7 @@ def _skipped(table: Table) -> LoadReport:
 
 
 def _unchanged(table: Table, status: str, error: str) -> LoadReport:
-    return LoadReport(table.spec.name, status, total_rows=table.read().count(), error=error)
+    return LoadReport(table.spec.name, status, total_rows=table.row_count(), error=error)
 
 
 @contextmanager

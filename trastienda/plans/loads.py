@@ -9,15 +9,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from trastienda.operators.frames import stack
+from trastienda.operators.joins import lookup_join
 from trastienda.operators.ordered import number_rows
+from trastienda.session import side_by_side
 from trastienda.sources.feeds import CUSTOMER, Feed
 from trastienda.warehouse.limits import limit_breaches
 from trastienda.warehouse.schema import CUSTOMERS, quarantine_of
@@ -93,7 +95,7 @@ class PreparedLoad:
 
     def commit(self) -> LoadReport:
         """Publish the load. The table goes last, as its commit marks the load as done."""
-        if self.quarantine and self.quarantine.table.report_of(self.run.run_id) is None:
+        if self.quarantine and not self.quarantine.table.has_run(self.run.run_id):
             self.quarantine.commit(self.run.run_id)
         self.rows.commit(self.run.run_id, asdict(self.report))
         log.info("%s", self.report)
@@ -117,58 +119,58 @@ def prepare_customers(
     With `scope`, the records are several deliveries, told apart by those columns, and the result
     is that of loading them one after the other.
     """
+    table, quarantine = warehouse.table(CUSTOMERS), warehouse.table(quarantine_of(CUSTOMERS))
+    rows_before = table.row_count()
+    judged = records.selectExpr(
+        "*", "seq AS source_seq", "IF(email IS NULL, 'no_email', NULL) AS rejection"
+    )
     staged = stage_customers(_with_breach(records, CUSTOMER, run), scope)
-    kept = [name for name in (*CUSTOMERS.columns, "breach") if name in staged.columns]
-    with cached(staged.select(*kept)) as staged:
+    with cached(_only(staged, {*CUSTOMERS.columns, "breach"})) as staged:
         counts = staged.agg(F.count("*").alias("staged"), *_breach_summary(F.lit(True))).first()
         _refuse_breaches(counts)
         merged = latest_customers(staged) if scope else staged
-        load = prepare_customer_upsert(warehouse.table(CUSTOMERS), merged, run)
-
-        judged = records.withColumnRenamed("seq", "source_seq").withColumn(
-            "rejection", F.when(F.col("email").isNull(), "no_email")
-        )
-        left_out = discards(judged, staged, "customer_id")
-        quarantine = warehouse.table(quarantine_of(CUSTOMERS)).write(left_out)
-    report = replace(
-        load.report,
-        extracted=counts.staged + quarantine.row_count,
+        writes = [
+            partial(write_customer_upsert, table, merged, run),
+            partial(quarantine.write, discards(judged, staged, "customer_id")),
+        ]
+        rows, left_out = side_by_side(warehouse.spark, writes)
+    inserted = rows.row_count - rows_before
+    report = LoadReport(
+        CUSTOMERS.name,
+        extracted=counts.staged + left_out.row_count,
         staged=counts.staged,
-        updated=counts.staged - load.report.inserted,
-        quarantined=quarantine.row_count,
+        inserted=inserted,
+        updated=counts.staged - inserted,
+        quarantined=left_out.row_count,
+        total_rows=rows.row_count,
     )
-    return replace(load, report=report, quarantine=quarantine)
+    return PreparedLoad(run, report, rows, left_out)
 
 
-def prepare_customer_upsert(
+def write_customer_upsert(
     table: Table, customers: DataFrame, run: Run, max_loads: int = 1
-) -> PreparedLoad:
+) -> PendingLoad:
     """Merge cleaned customers, one row per id, into the table.
 
     A known id has all its attributes overwritten, even by nulls, but keeps its key and its audit
     times. A new or null id is inserted. An empty table is numbered 1, 2, 3 by `first_seq`.
     """
-    permanent = ["customer_pk", "first_seq", *CUSTOMERS.stamps]
-    stored = table.read_matching(customers.select("customer_id").dropna())
-    known = customers.drop(*permanent).join(stored.select("customer_id", *permanent), "customer_id")
-    with cached(known) as known:
-        new = customers.join(known.select("source_seq"), "source_seq", "left_anti")
-        arrivals = new.agg(F.count("*").alias("rows"), *_arrival_span("first_seq")).first()
-        if table.head().last_key:
-            new = _with_keys(new, table, "first_seq", arrivals)
-        else:
-            new = number_rows(new, ["first_seq"], "customer_pk")
-        updated = known.count()
-        changes = stack([known, CUSTOMERS.stamped(new, run.loaded_at)])
-        rows = table.write_upsert(changes, max_loads)
-    report = LoadReport(
-        CUSTOMERS.name,
-        staged=arrivals.rows + updated,
-        inserted=arrivals.rows,
-        updated=updated,
-        total_rows=sum(rows.next_version.loads.values()),
+    as_if_new = CUSTOMERS.stamped(customers, run.loaded_at)
+    if not table.head().last_key:
+        return table.write(number_rows(as_if_new, ["first_seq"], "customer_pk"))
+
+    span = customers.agg(*_arrival_span("first_seq")).first()
+    permanent = ("customer_pk", "first_seq", *CUSTOMERS.stamps)
+    stored = table.read_matching(customers.select("customer_id"))
+    changes = lookup_join(
+        _with_keys(as_if_new, table, "first_seq", span),
+        stored.select("customer_id", F.struct(*permanent).alias("stored")),
+        ["customer_id"],
+        "left",
+        spread_by="source_seq",
     )
-    return PreparedLoad(run, report, rows)
+    kept = {name: F.coalesce(f"stored.{name}", name) for name in permanent}
+    return table.write_upsert(changes.withColumns(kept), max_loads)
 
 
 def prepare_fact(
@@ -182,11 +184,12 @@ def prepare_fact(
     quarantine_spec = quarantine_of(spec)
     staged = fact.stage(_with_breach(records, fact.feed, run), customers)
     needed = {*spec.columns, *quarantine_spec.columns, "rejection", "matching", "breach"}
-    with cached(staged.select(*(name for name in staged.columns if name in needed))) as staged:
+    with cached(_only(staged, needed)) as staged:
         counts = _count_staged(staged)
         _refuse_breaches(counts)
         new = without_stored(fact.winners(staged), table, candidates=staged)
-        rows = table.write(spec.stamped(_with_keys(new, table, "source_seq", counts), run.loaded_at))
+        keyed = _with_keys(new, table, "source_seq", counts)
+        rows = table.write(spec.stamped(keyed, run.loaded_at))
         quarantine = None
         if rows.row_count < counts.extracted:
             left_out = discards(staged, rows.read(), spec.natural_id)
@@ -212,7 +215,7 @@ def without_stored(rows: DataFrame, table: Table, candidates: DataFrame | None =
     natural_id = table.spec.natural_id
     if not table.head().loads:
         return rows
-    ids = (rows if candidates is None else candidates).select(natural_id).dropna()
+    ids = (rows if candidates is None else candidates).select(natural_id)
     taken = table.read_matching(ids).select(natural_id, F.lit(0).alias("_spread"))
     # Null ids match nothing; the second key keeps them from all landing in one task.
     spread = F.when(F.col(natural_id).isNull(), F.hash(*rows.columns)).otherwise(0)
@@ -220,6 +223,10 @@ def without_stored(rows: DataFrame, table: Table, candidates: DataFrame | None =
     return fresh.drop("_spread")
 
 
+def _only(rows: DataFrame, wanted: set[str]) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name not in wanted))
+
+
 def _count_staged(staged: DataFrame) -> Row:
     accepted = F.col("rejection").isNull()
     if "matching" in staged.columns:

@@ -6,8 +6,8 @@ treat the records received before it as a first delivery, and the others as a se
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from trastienda.functions.times import in_calendar, time_literal
 from trastienda.operators.frames import stack
 from trastienda.operators.joins import lookup_join
 from trastienda.plans.backfill import backfill
-from trastienda.plans.etl import load_feeds, require_loaded, summary
+from trastienda.plans.etl import load_feeds, load_temporary, require_loaded, summary
 from trastienda.plans.export import export_tables
 from trastienda.plans.loads import LoadReport, Run, prepare_fact
 from trastienda.plans.star import build_star, extend_products, fill_product_keys, write_calendar
@@ -49,16 +49,6 @@ SECOND_RUN_AT = datetime(2026, 1, 1)
 _ORDER_VALUES = ("total_amount", "currency", "order_date", "status")
 
 
-def loaded_warehouse(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> Warehouse:
-    """A temporary warehouse with the named tables loaded, and the customers if those need them."""
-    warehouse = Warehouse.temporary(spark)
-    feeds = [FACTS[name].feed for name in tables if name in FACTS]
-    if any(name not in FACTS or FACTS[name].link for name in tables):
-        feeds.append(CUSTOMER)
-    _load(warehouse, read_feeds(spark, data_dir, feeds))
-    return warehouse
-
-
 def _load(warehouse: Warehouse, feeds: Feeds, run: Run | None = None) -> list[LoadReport]:
     return require_loaded(load_feeds(warehouse, feeds, run))
 
@@ -76,7 +66,7 @@ def _load_and_show(spark: SparkSession, data_dir: str, name: str, *hidden: str)
     """Load one table and return it without the columns that only say how it was loaded."""
     spec = STAR_TABLES[name]
     left_out = {*spec.stamps, "first_seq", "received_at", "drop_id", "product_pk", *hidden}
-    rows = loaded_warehouse(spark, data_dir, [name])[name]
+    rows = load_temporary(spark, data_dir, [name])[name]
     return rows.select(*(column for column in spec.columns if column not in left_out))
 
 
@@ -232,12 +222,12 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_failure_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load year by year with column limits enforced; a bad value fails only its table and year."""
     warehouse, feeds = Warehouse.temporary(spark), read_feeds(spark, data_dir)
-    arrivals = stack(records.select(F.year("received_at").alias("year")) for records in feeds.values())
+    arrivals = stack(records.select("received_at") for records in feeds.values())
+    years = arrivals.select(F.year("received_at")).distinct().collect()
     runs = [summary(spark, []).withColumn("run_year", F.lit(0))]
-    for (year,) in sorted(arrivals.distinct().collect()):
-        delivery = _delivery(feeds, since=datetime(year, 1, 1), before=datetime(year + 1, 1, 1))
-        reports = load_feeds(warehouse, delivery, Run(enforce_limits=True))
-        runs.append(summary(spark, reports).withColumn("run_year", F.lit(year)))
+    for since, before in pairwise([*sorted(datetime(year, 1, 1) for (year,) in years), None]):
+        reports = load_feeds(warehouse, _delivery(feeds, since, before), Run(enforce_limits=True))
+        runs.append(summary(spark, reports).withColumn("run_year", F.lit(since.year)))
     return stack(runs).select("run_year", "table_name", "status", "inserted", "total_rows")
 
 
@@ -312,7 +302,8 @@ def build_dim_products(spark: SparkSession, data_dir: str, cutoff: datetime = CU
     """Derive the product tables from the earlier facts, then extend them from all facts."""
     warehouse, tables = Warehouse.temporary(spark), open_tables(spark, data_dir)
     named = stack(tables[spec.name].select("product_id", "received_at") for spec in PRODUCT_FACTS)
-    first_named = durable(named.groupBy("product_id").agg(F.min("received_at").alias("received_at")))
+    earliest = F.min("received_at").alias("received_at")
+    first_named = durable(named.groupBy("product_id").agg(earliest))
     extend_products(warehouse, [received(first_named, before=cutoff)], Run(loaded_at=cutoff))
     extend_products(warehouse, [first_named])
     products = warehouse["dim_products"].select("*", _run_no(cutoff))
@@ -335,8 +326,10 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the products, fill those keys in on the three written facts, and list each row's key."""
     names = [spec.name for spec in PRODUCT_FACTS]
-    warehouse = loaded_warehouse(spark, data_dir, names)
+    warehouse = load_temporary(spark, data_dir, names)
     extend_products(warehouse, [warehouse[name] for name in names])
     fill_product_keys(warehouse)
     columns = ("source_seq", "product_id", "product_pk")
-    return stack(warehouse[name].select(F.lit(name).alias("table_name"), *columns) for name in names)
+    return stack(
+        warehouse[name].select(F.lit(name).alias("table_name"), *columns) for name in names
+    )

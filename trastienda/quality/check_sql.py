@@ -163,6 +163,8 @@ INCOMPLETE_PAYMENTS = over_stored_rows(
        FROM payment_records WHERE order_id IS NULL OR total_amount IS NULL"""
 )
 _IDLE_CUSTOMERS = "FROM stored_customers ANTI JOIN stored_orders USING (customer_pk)"
+_ORPHAN_ORDERS = "FROM stored_orders ANTI JOIN stored_customers USING (customer_pk)"
+_INCOMPLETE_ORDERS = "FROM stored_orders WHERE order_id IS NULL OR total_amount IS NULL"
 _NEGATIVE_ORDERS = "FROM stored_orders WHERE total_amount < 0"
 _SHARED_EMAILS = """SELECT email, count(*) AS customer_count FROM stored_customers
                     GROUP BY ALL HAVING customer_count > 1"""
@@ -179,9 +181,9 @@ POST_LOAD_REPORT = over_stored_rows(
                    count(*) AS findings, count(*) = 0 AS passed
             FROM ({offenders})"""
         for name, table, offenders in (
-            ("orphan_orders", "orders", "FROM stored_orders ANTI JOIN customer_keys USING (customer_pk)"),
+            ("orphan_orders", "orders", _ORPHAN_ORDERS),
             ("negative_amounts", "orders", _NEGATIVE_ORDERS),
-            ("critical_nulls", "orders", "FROM stored_orders WHERE order_id || total_amount IS NULL"),
+            ("critical_nulls", "orders", _INCOMPLETE_ORDERS),
             ("customers_without_orders", "customers", _IDLE_CUSTOMERS),
             ("duplicate_emails", "customers", _SHARED_EMAILS),
         )
@@ -230,7 +232,8 @@ LIKELY_DUPLICATES = over_stored_rows(
              FROM people a JOIN people b USING (birth_date) WHERE a.customer_id < b.customer_id""",
 )
 IDENTITY_CLUSTERS = over_stored_rows(
-    "SELECT customer_id, min(relative) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY ALL",
+    """SELECT customer_id, min(relative) AS cluster_id, count(*) AS cluster_size
+       FROM reach GROUP BY ALL""",
     contacts=f"""
         SELECT customer_id, nullif({normalised("email")}, '') AS email,
                CASE WHEN regexp_matches(phone, '[1-9]')

@@ -121,8 +121,9 @@ def purchase_verdicts(reviews: DataFrame, orders: DataFrame) -> DataFrame:
                       WHEN date_pk IS NULL OR order_day IS NULL THEN 'undated'
                       WHEN date_pk < order_day THEN 'before_order'
                       ELSE 'confirmed' END AS verdict"""
+    unsupported = F.expr("verified_purchase IS TRUE AND verdict <> 'confirmed'")
     return (
         lookup_join(reviews, purchases, ["transaction_id"], "left", spread_by="source_seq")
         .selectExpr("source_seq", "review_id", "verified_purchase", verdict)
-        .selectExpr("*", "verified_purchase IS TRUE AND verdict <> 'confirmed' AS unsupported_claim")
+        .withColumn("unsupported_claim", unsupported)
     )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.frames import small_frame, stack
+from trastienda.operators.frames import ddl, small_frame, stack
 from trastienda.warehouse.schema import CUSTOMERS, LOADED_TABLES, PRODUCT_FACTS, STAR_TABLES
 from trastienda.warehouse.tables import Tables
 
@@ -57,11 +57,15 @@ def foreign_key_report(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
     Each table is read once for all its keys, and values are counted before they are looked up.
     """
     fields = ForeignKey._fields
-    uses = []
-    for name in dict.fromkeys(key.table_name for key in keys):
-        own = [key for key in keys if key.table_name == name]
-        cells = ", ".join(f"{', '.join(map(repr, key))}, string(`{key.column_name}`)" for key in own)
-        uses.append(tables[name].selectExpr(f"stack({len(own)}, {cells})").toDF(*fields, "value"))
+
+    def use(key: ForeignKey) -> Column:
+        labels = (F.lit(label).alias(field) for field, label in key._asdict().items())
+        return F.struct(*labels, F.col(key.column_name).cast("string").alias("value"))
+
+    uses = [
+        tables[name].select(F.inline(F.array([use(key) for key in keys if key.table_name == name])))
+        for name in dict.fromkeys(key.table_name for key in keys)
+    ]
     existing = stack(
         tables[parent].selectExpr(
             f"'{parent}' AS parent",
@@ -79,7 +83,7 @@ def foreign_key_report(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
         .join(existing.distinct(), ["parent", "parent_column", "value"], "left")
     )
     # The list of keys itself gives a row to those that have no values at all.
-    listed = small_frame(existing.sparkSession, keys, ", ".join(f"{name} string" for name in fields))
+    listed = small_frame(existing.sparkSession, keys, ddl(dict.fromkeys(fields, "string")))
     return (
         stack([looked_up, listed])
         .groupBy("table_name", "column_name", "parent")
@@ -92,7 +96,7 @@ def foreign_key_report(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
 
 
 def constraint_report(tables: Tables) -> DataFrame:
-    """The number of rows that break each unique, not-null and foreign key rule of the star schema."""
+    """How many rows break each unique, not-null and foreign key rule of the star schema."""
     findings = []
     for name, spec in STAR_TABLES.items():
         unique = [key for key in (spec.surrogate_key, spec.natural_id) if key]

@@ -10,7 +10,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.plans.queries import CUTOFF, loaded_warehouse
+from trastienda.plans.etl import load_temporary
+from trastienda.plans.queries import CUTOFF
 from trastienda.plans.star import build_star
 from trastienda.quality import audits, checks, constraints, identity
 from trastienda.scratch import durable
@@ -94,14 +95,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole star schema, and count the rows that break each of its key constraints."""
-    warehouse = loaded_warehouse(spark, data_dir, [spec.name for spec in LOADED_TABLES])
+    warehouse = load_temporary(spark, data_dir, [spec.name for spec in LOADED_TABLES])
     build_star(warehouse)
     return constraints.constraint_report(warehouse)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load customers and orders, and run the five post-load checks on the written tables."""
-    warehouse = loaded_warehouse(spark, data_dir, ["orders"])
+    warehouse = load_temporary(spark, data_dir, ["orders"])
     return checks.post_load_report(warehouse["orders"], warehouse["customers"])
 
 
@@ -134,7 +135,9 @@ def dq_duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.duplicate_emails(*read_tables(spark, data_dir, "customers"))
 
 
-def dq_orphan_products(spark: SparkSession, data_dir: str, built_at: datetime = CUTOFF) -> DataFrame:
+def dq_orphan_products(
+    spark: SparkSession, data_dir: str, built_at: datetime = CUTOFF
+) -> DataFrame:
     """The reviewed products that a product dimension last built at `built_at` would lack."""
     tables = open_tables(spark, data_dir)
     known = product_ids(received(tables[spec.name], before=built_at) for spec in PRODUCT_FACTS)

@@ -152,7 +152,8 @@ COHORT_RETENTION = over_stored_rows(
 )
 
 REVIEWS_BY_PRODUCT = over_stored_rows(
-    """SELECT product_id, product_name, count(source_seq) AS total_reviews, avg(rating) AS avg_rating
+    """SELECT product_id, product_name, count(source_seq) AS total_reviews,
+              avg(rating) AS avg_rating
        FROM stored_products LEFT JOIN stored_reviews USING (product_id) GROUP BY ALL"""
 )
 COMPETITORS_BY_PRODUCT = over_stored_rows(
@@ -229,15 +230,18 @@ MONTHLY_STOCK_BALANCE = over_stored_rows(
     """SELECT * EXCLUDE (first_stock),
               CASE WHEN row_number() OVER ledger = 1 THEN first_stock
                    ELSE lag(closing_stock) OVER ledger END AS opening_stock
-       FROM month_ends WINDOW ledger AS (PARTITION BY product_id, warehouse ORDER BY stock_month)""",
+       FROM month_ends
+       WINDOW ledger AS (PARTITION BY product_id, warehouse ORDER BY stock_month)""",
     readings=STOCK_READINGS,
     months="SELECT date_pk AS stock_month FROM calendar WHERE day_of_month = 1",
     month_ends="""
         SELECT product_id, warehouse, stock_month,
                CAST(coalesce(sum(quantity_change)
-                   FILTER (quantity_change > 0 AND date_pk >= stock_month), 0) AS BIGINT) AS units_in,
+                   FILTER (quantity_change > 0 AND date_pk >= stock_month), 0) AS BIGINT)
+                   AS units_in,
                CAST(coalesce(-sum(quantity_change)
-                   FILTER (quantity_change < 0 AND date_pk >= stock_month), 0) AS BIGINT) AS units_out,
+                   FILTER (quantity_change < 0 AND date_pk >= stock_month), 0) AS BIGINT)
+                   AS units_out,
                first(previous_stock ORDER BY adjustment_date, source_seq) AS first_stock,
                last(new_stock ORDER BY adjustment_date, source_seq) AS closing_stock
         FROM readings JOIN months ON date_pk <= last_day(stock_month) GROUP BY ALL""",
@@ -278,7 +282,8 @@ CAMPAIGN_AUDIENCE_SIZE = over_stored_rows(
     mailed="SELECT DISTINCT campaign_id, customer_id FROM stored_sends",
 )
 LAST_CLICK_ATTRIBUTION = over_stored_rows(
-    """SELECT order_id, o.customer_id, total_amount, s.source_seq AS send_seq, campaign_id, click_date
+    """SELECT order_id, o.customer_id, total_amount, s.source_seq AS send_seq, campaign_id,
+              click_date
        FROM stored_orders o
        LEFT JOIN (FROM stored_sends WHERE clicked) s ON s.customer_id = o.customer_id
            AND click_date BETWEEN order_date - INTERVAL 168 HOUR AND order_date

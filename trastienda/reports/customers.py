@@ -22,7 +22,11 @@ def customer_profile(customers: DataFrame) -> DataFrame:
 
 
 def customer_overview(
-    customers: DataFrame, orders: DataFrame, reviews: DataFrame, tickets: DataFrame, sends: DataFrame
+    customers: DataFrame,
+    orders: DataFrame,
+    reviews: DataFrame,
+    tickets: DataFrame,
+    sends: DataFrame,
 ) -> DataFrame:
     """One row per customer with an id: their orders, reviews, tickets and marketing response."""
     activity = (
@@ -42,7 +46,8 @@ def customer_overview(
             F.count("*").alias("emails_sent"), F.count_if("opened").alias("opens")
         ),
     )
-    overview = customers.where("customer_id IS NOT NULL").select("customer_pk", "customer_id", "country")
+    overview = customers.select("customer_pk", "customer_id", "country")
+    overview = overview.where("customer_id IS NOT NULL")
     for measures in activity:
         overview = overview.join(measures, "customer_pk", "left")
     counts = [name for name, kind in overview.dtypes if kind == "bigint"]
@@ -83,27 +88,22 @@ def value_scores(orders: DataFrame, customers: DataFrame, grades: int = 5) -> Da
         "score",
         "merit",
     )
+    better_grades = range(grades, 1, -1)
+
+    def lowest(score: str, grade: int) -> Column:
+        reaching = (F.col("score") == score) & (F.col("grade") >= grade)
+        return F.min(F.when(reaching, F.col("merit"))).alias(f"{score}_{grade}")
+
+    def graded(score: str) -> Column:
+        reached = (F.when(merits[score] >= F.col(f"{score}_{n}"), n) for n in better_grades)
+        return F.coalesce(*reached, F.lit(1)).alias(score)
+
     floors = (
         value_ranks(values, ["country", "score"], "merit")
         .withColumn("grade", F.expr(f"1 + {grades} * below DIV (below + copies + above)"))
         .groupBy("country")
-        .agg(
-            *(
-                F.expr(f"min(merit) FILTER (WHERE score = '{score}' AND grade >= {grade})").alias(
-                    f"{score}_{grade}"
-                )
-                for score in merits
-                for grade in range(2, grades + 1)
-            )
-        )
+        .agg(*(lowest(score, grade) for score in merits for grade in better_grades))
     )
-
-    def graded(score: str):
-        reached = (
-            F.when(merits[score] >= F.col(f"{score}_{grade}"), grade) for grade in range(grades, 1, -1)
-        )
-        return F.coalesce(*reached, F.lit(1)).alias(score)
-
     # Wrapped in a struct, the null country joins like any other.
     market = F.struct("country")
     with_floors = lookup_join(

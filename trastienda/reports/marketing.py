@@ -133,7 +133,10 @@ def audience_sizes(campaigns: DataFrame, customers: DataFrame, sends: DataFrame)
     mailed = (
         lookup_join(recipients, targets, ["campaign_id"], "inner", spread_by="customer_pk")
         .groupBy("campaign_id")
-        .agg(F.count("*").alias("mailed_customers"), F.count_if(targeted).alias("mailed_in_audience"))
+        .agg(
+            F.count("*").alias("mailed_customers"),
+            F.count_if(targeted).alias("mailed_in_audience"),
+        )
     )
     return (
         targets.select("campaign_id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import small_frame
-from trastienda.plans.queries import loaded_warehouse
+from trastienda.plans.etl import load_temporary
 from trastienda.plans.star import extend_products, write_calendar
 from trastienda.reports import (
     customers,
@@ -83,7 +83,7 @@ def vw_marketing_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds, publish the ten views over the written tables, and describe each from SQL."""
-    warehouse = loaded_warehouse(spark, data_dir, ["orders", "marketing_sends", *_PRODUCT_FACTS])
+    warehouse = load_temporary(spark, data_dir, ["orders", "marketing_sends", *_PRODUCT_FACTS])
     extend_products(warehouse, [warehouse[name] for name in _PRODUCT_FACTS])
     write_calendar(warehouse)
     register_views(warehouse)

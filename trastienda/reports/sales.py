@@ -28,7 +28,8 @@ def totals() -> tuple[Column, Column]:
 
 
 def _totals_of_totals() -> tuple[Column, Column]:
-    return money_sum("total_sales").alias("total_sales"), F.sum("total_orders").alias("total_orders")
+    sales, orders = money_sum("total_sales"), F.sum("total_orders")
+    return sales.alias("total_sales"), orders.alias("total_orders")
 
 
 def sales_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -133,7 +134,9 @@ def dollar_rates(quotes: DataFrame) -> DataFrame:
     )
     return (
         usable.select(
-            F.col("to_currency").alias("currency"), parse_day("date").alias("date_pk"), "exchange_rate"
+            F.col("to_currency").alias("currency"),
+            parse_day("date").alias("date_pk"),
+            "exchange_rate",
         )
         .dropna()
         .groupBy("currency", "date_pk")

@@ -22,7 +22,8 @@ from trastienda.warehouse.dimensions import calendar
 
 def current_tickets(records: DataFrame) -> DataFrame:
     """The last record of each ticket that has an id, cleaned, whoever its customer is."""
-    return clean_tickets(last_per_key(records.where("ticket_id IS NOT NULL"), ["ticket_id"], ["seq"]))
+    identified = records.where("ticket_id IS NOT NULL")
+    return clean_tickets(last_per_key(identified, ["ticket_id"], ["seq"]))
 
 
 def resolution_times(tickets: DataFrame) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.filesystem import Folder
@@ -15,8 +14,6 @@ from trastienda.scratch import durable
 from trastienda.sources.feeds import FEEDS, read_feeds
 from trastienda.sources.json_files import judge_files, parse_records, read_files
 
-log = logging.getLogger(__name__)
-
 
 class DeliveryError(ValueError):
     """A delivery is unfit to be loaded."""
@@ -73,15 +70,15 @@ def _require_sound_files(verdicts: DataFrame) -> None:
     for name in FEEDS:
         if name not in found:
             problems.append(f"no {name} file")
-        elif found[name].bad_files:
-            problems.append(f"{found[name].bad_files} bad {name} file(s), e.g. {found[name].example}")
+        elif bad_files := found[name].bad_files:
+            problems.append(f"{bad_files} bad {name} file(s), e.g. {found[name].example}")
         elif not found[name].records:
             problems.append(f"no {name} records")
     if problems:
         raise DeliveryError("; ".join(problems))
 
 
-def _fault(file_name: str):
+def _fault(file_name: str) -> Column:
     return F.concat_ws(": ", file_name, "status", "missing_keys")
 
 
@@ -92,7 +89,8 @@ def judge_drops(verdicts: DataFrame) -> DataFrame:
     """
     known_feed = F.when(F.col("feed").isin(*FEEDS), F.col("feed"))
     absent = F.array_except(F.lit(list(FEEDS)), F.collect_set(known_feed))
-    incomplete = F.when(F.size(absent) > 0, F.concat(F.lit("no file for "), F.array_join(absent, ", ")))
+    shortfall = F.format_string("no file for %s", F.array_join(absent, ", "))
+    incomplete = F.when(F.size(absent) > 0, shortfall)
     bad_file = F.min(F.when(F.col("status") != "ok", _fault("file_name")))
     return verdicts.groupBy("drop_id").agg(F.coalesce(bad_file, incomplete).alias("refusal"))
 

@@ -90,7 +90,7 @@ REVIEW = Feed(
     fields=_fields(
         """review_id product_id customer_id transaction_id rating title comment review_date
         verified_purchase helpful_votes unhelpful_votes""",
-        rating="int",
+        rating="double",
         verified_purchase="boolean",
         helpful_votes="int",
         unhelpful_votes="int",

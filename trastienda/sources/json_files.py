@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.text import STRICT_JSON
 from trastienda.operators.frames import ddl, small_frame
+from trastienda.scratch import durable
 from trastienda.sources.feeds import FEEDS, Feed
 
 log = logging.getLogger(__name__)
@@ -117,10 +118,7 @@ def judge_files(files: DataFrame) -> DataFrame:
             & (~is_single | (count == 1))
             & F.is_valid_utf8("body")
         )
-        absent = F.filter(
-            required,
-            lambda key: ~F.exists(records, lambda record: F.array_contains(F.map_keys(record), key)),
-        )
+        absent = F.filter(required, lambda key: ~_mentions(records, key))
         return F.struct(
             F.when(well_formed, count.cast("bigint")).alias("record_count"),
             F.when(well_formed & (count > 0), F.array_join(absent, ",")).alias("missing_keys"),
@@ -137,6 +135,10 @@ def judge_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _mentions(records: Column, key: Column) -> Column:
+    return F.exists(records, lambda record: F.array_contains(F.map_keys(record), key))
+
+
 def parse_records(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per record of the feed's well-formed files, with its fields in their declared types.
 
@@ -175,11 +177,11 @@ def read_record_text(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
     Numbers keep their spelling. Malformed files are logged by name and give no rows.
     """
-    judged = judge_files(read_files(spark, folder).where(F.col("feed") == feed.name))
-    malformed = judged.where("status = 'malformed'").select("path")
-    for file in malformed.hint("rebalance").toLocalIterator():
+    files = read_files(spark, folder).where(F.col("feed") == feed.name)
+    faulty = judge_files(files).where("status = 'malformed'").select("path")
+    malformed = durable(faulty.hint("rebalance"))
+    for file in malformed.toLocalIterator():
         log.warning("skipping malformed %s file %s", feed.name, file.path)
 
-    numbers_quoted = F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"')
-    readable = judged.where("status <> 'malformed'").select("path", numbers_quoted.alias("body"))
-    return _record_text(readable, feed)
+    numbers_quoted = F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"').alias("body")
+    return _record_text(files.join(malformed, "path", "anti").select("path", numbers_quoted), feed)

@@ -61,15 +61,12 @@ def start_complaint_matching(
 
     def match(batch: DataFrame, run: Run) -> None:
         with cached(batch) as batch:
-            jobs = [partial(_remember, table, batch, run) for table in (seen_tickets, seen_payments)]
-            side_by_side(warehouse.spark, jobs)
-        new_tickets = seen_tickets.rows_of(run.run_id)
-        new_payments = seen_payments.rows_of(run.run_id)
-        all_payments = seen_payments.read_matching(new_tickets.select("transaction_id").dropna())
-        old_tickets = seen_tickets.read_matching(new_payments.select("transaction_id").dropna()).join(
-            new_tickets, "ticket_id", "left_anti"
-        )
-        found = [_pairs(new_tickets, all_payments, within), _pairs(old_tickets, new_payments, within)]
+            sides = (seen_tickets, seen_payments)
+            side_by_side(warehouse.spark, [partial(_remember, side, batch, run) for side in sides])
+        found = [
+            _pairs(seen_tickets.rows_of(run.run_id), seen_payments.read(), within),
+            _pairs(seen_tickets.rows_except(run.run_id), seen_payments.rows_of(run.run_id), within),
+        ]
         warehouse.table(COMPLAINTS).append(stack(found), run.run_id)
 
     both = stack(

@@ -1,4 +1,4 @@
-"""Ingest JSON files as they land: good files' records into raw tables, bad files into quarantine."""
+"""Ingest JSON files as they land: good ones into raw tables, bad ones into quarantine."""
 
 from __future__ import annotations
 
@@ -43,16 +43,27 @@ def start_file_ingest(
     spark, quarantine = warehouse.spark, warehouse.table(QUARANTINED_FILES)
 
     def ingest(batch: DataFrame, run: Run) -> None:
-        new_blanks = without_stored(blank_files(spark, folder), quarantine)
-        with cached(judge_files(stack([batch, new_blanks]))) as files:
+        arrived = stack([batch, without_stored(blank_files(spark, folder), quarantine)])
+        # Small files make many tiny partitions, and every table's write would visit each of them.
+        with cached(judge_files(arrived.coalesce(spark.sparkContext.defaultParallelism))) as files:
             good = files.where("status = 'ok'").select(*_ORIGIN, "body")
-            outputs = [(raw_table(feed), parse_records(good, feed)) for feed in FEEDS.values()]
-            outputs.append((RAW_UNDECLARED, _undeclared_records(good)))
-            appends = [partial(warehouse.table(spec).append, rows, run.run_id) for spec, rows in outputs]
-            side_by_side(spark, appends)
-            quarantine.append(files.where("status <> 'ok'"), run.run_id)
-
-    return start_job("landing", watch_files(spark, folder, files_per_batch), warehouse, ingest, trigger)
+            declared = F.when(F.col("feed").isin(*FEEDS), F.col("feed"))
+            jobs = [
+                partial(_store_records, warehouse, good, FEEDS.get(name), run)
+                for (name,) in good.select(declared).distinct().collect()
+            ]
+            jobs.append(partial(quarantine.append, files.where("status <> 'ok'"), run.run_id))
+            side_by_side(spark, jobs)
+
+    files = watch_files(spark, folder, files_per_batch)
+    return start_job("landing", files, warehouse, ingest, trigger)
+
+
+def _store_records(warehouse: Warehouse, files: DataFrame, feed: Feed | None, run: Run) -> None:
+    if feed:
+        warehouse.table(raw_table(feed)).append(parse_records(files, feed), run.run_id)
+    else:
+        warehouse.table(RAW_UNDECLARED).append(_undeclared_records(files), run.run_id)
 
 
 def _undeclared_records(files: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trastienda.plans.loads import Run, cached, prepare_customer_upsert, prepare_fact
+from trastienda.plans.loads import Run, cached, prepare_fact, write_customer_upsert
 from trastienda.streaming.runtime import CATCH_UP, MAX_LOADS, Trigger, start_job
 from trastienda.warehouse.cleaning import clean_customers
 from trastienda.warehouse.schema import CUSTOMERS
@@ -22,10 +22,10 @@ def start_customer_upsert(
     table = warehouse.table(CUSTOMERS)
 
     def upsert(batch: DataFrame, run: Run) -> None:
-        if table.report_of(run.run_id) is None:
+        if not table.has_run(run.run_id):
             usable = clean_customers(batch.dropna(subset=["customer_id", "email"]))
             with cached(latest_customers(usable)) as customers:
-                prepare_customer_upsert(table, customers, run, MAX_LOADS).commit()
+                write_customer_upsert(table, customers, run, MAX_LOADS).commit(run.run_id)
 
     return start_job(CUSTOMERS.name, records, warehouse, upsert, trigger)
 
@@ -47,7 +47,7 @@ def start_fact_load(
     table = warehouse.table(fact.table)
 
     def load(batch: DataFrame, run: Run) -> None:
-        if table.report_of(run.run_id) is None:
+        if not table.has_run(run.run_id):
             known = CustomerLookup(warehouse[CUSTOMERS.name] if customers is None else customers)
             prepare_fact(warehouse, fact, batch, known, run).commit()
         if then:

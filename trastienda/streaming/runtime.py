@@ -62,7 +62,7 @@ def start_job(
 
 def add_to_totals(table: Table, increments: DataFrame, merged: list[Column], run: Run) -> None:
     """Fold one batch's aggregates into a table of running ones, touching only their keys."""
-    if table.report_of(run.run_id) is not None:
+    if table.has_run(run.run_id):
         return
     keys = table.spec.upsert_key
     with cached(table.spec.conform(increments)) as increments:

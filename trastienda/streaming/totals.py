@@ -109,7 +109,11 @@ def start_stock_levels(
             (newest["stock_level"] <= 0).alias("out_of_stock"),
         ]
         readings = new_adjustments.where(sets_stock_level()).selectExpr(
-            *LEDGER, "adjustment_date AS as_of", "source_seq", "new_stock AS stock_level", "1 AS adjustments"
+            *LEDGER,
+            "adjustment_date AS as_of",
+            "source_seq",
+            "new_stock AS stock_level",
+            "1 AS adjustments",
         )
         levels = readings.groupBy(*LEDGER).agg(*merged)
         add_to_totals(warehouse.table(STOCK_LEVELS), levels, merged, run)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.times import CALENDAR_END, CALENDAR_START
@@ -38,7 +38,9 @@ def product_ids(facts: Iterable[DataFrame]) -> DataFrame:
     return stack(fact.select("product_id") for fact in facts).dropna().distinct()
 
 
-def product_sightings(reviews: DataFrame, snapshots: DataFrame, adjustments: DataFrame) -> DataFrame:
+def product_sightings(
+    reviews: DataFrame, snapshots: DataFrame, adjustments: DataFrame
+) -> DataFrame:
     """When each product was first and last seen, in the first of these sources that names it.
 
     The other sources are ignored, even if the chosen one has no times at all.
@@ -53,7 +55,7 @@ def product_sightings(reviews: DataFrame, snapshots: DataFrame, adjustments: Dat
         for name, rows, time in sources
     )
 
-    def span(source: str):
+    def span(source: str) -> Column:
         here = F.col("source") == source
         seen = F.when(here, F.col("seen"))
         found = F.struct(

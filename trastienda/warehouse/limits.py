@@ -54,6 +54,6 @@ def limit_breaches(feed: Feed) -> Column:
         stored = _STORED_AS.get(name, F.col)(name)
         checks.append(breach(F.length(stored) > limit, name, "too_long"))
     for name, kind in DECIMAL_TYPES.get(feed.name, {}).items():
-        overflows = f"nanvl(double({name}), NULL) IS NOT NULL AND try_cast({name} AS {kind}) IS NULL"
-        checks.append(breach(F.expr(overflows), name, "too_large"))
+        is_number = F.isnotnull(name) & ~F.isnan(name)
+        checks.append(breach(is_number & F.col(name).try_cast(kind).isNull(), name, "too_large"))
     return F.array_compact(F.array(*checks))

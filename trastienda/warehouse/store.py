@@ -103,14 +103,22 @@ class Table:
         loads = self.head().loads
         return self._current(self.read_loads(loads), loads)
 
+    def row_count(self) -> int:
+        """The number of committed rows; without pending upserts, the commit itself tells it."""
+        loads = self.head().loads
+        has_versions = self.spec.upsert_key and len(loads) > 1
+        return self.read().count() if has_versions else sum(loads.values())
+
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The committed rows that agree with a row of `wanted`, whose columns no upsert changes.
+        """The committed rows with the natural ids, or else the upsert keys, listed in `wanted`.
 
         When little is wanted, the table is scanned but not shuffled.
         """
-        loads = self.head().loads
-        matching = join_groups(self.read_loads(loads), wanted.distinct(), wanted.columns, "semi")
-        return self._current(matching, loads)
+        loads, keys = self.head().loads, wanted.columns
+        rows, wanted = self.read_loads(loads), wanted.distinct()
+        if keys == [self.spec.natural_id]:
+            return self._current(rows.join(wanted, keys, "semi"), loads)
+        return self._current(join_groups(rows, wanted, keys, "semi"), loads)
 
     def read_loads(self, loads: Collection[str]) -> DataFrame:
         """The rows that the given loads wrote, with their `load_id`."""
@@ -125,14 +133,23 @@ class Table:
             rows = last_per_key(rows, self.spec.upsert_key, [LOAD_ID])
         return rows.drop(LOAD_ID)
 
-    def report_of(self, run_id: str) -> dict | None:
-        """What a recent run reported when it committed here; None if it hasn't committed."""
-        return self.head().runs.get(run_id, {}).get("report")
+    def has_run(self, run_id: str | None) -> bool:
+        """Whether this is one of the recent runs that committed here."""
+        return run_id in self.head().runs
+
+    def report_of(self, run_id: str) -> dict:
+        """What a recent run reported when it committed."""
+        return self.head().runs[run_id]["report"]
 
     def rows_of(self, run_id: str) -> DataFrame:
         """The rows that a recent run committed."""
         return self.read_loads([self.head().runs[run_id][LOAD_ID]]).drop(LOAD_ID)
 
+    def rows_except(self, run_id: str) -> DataFrame:
+        """The committed rows other than those of a recent run."""
+        head = self.head()
+        return self.read_loads(set(head.loads) - {head.runs[run_id][LOAD_ID]}).drop(LOAD_ID)
+
     def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> PendingLoad:
         """Write rows that, once committed, join the table in place of the loads `replacing`."""
         spec, head = self.spec, self.head()
@@ -160,7 +177,7 @@ class Table:
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Add rows, unless the run `run_id` has already committed here."""
-        if self.report_of(run_id) is None:
+        if not self.has_run(run_id):
             self.write(rows).commit(run_id)
 
     def overwrite(self, rows: DataFrame) -> None:
