@@ -14,10 +14,10 @@ CALENDAR_END = date(2025, 12, 31)
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
-_ISO_CLOCK = rf"T{_CLOCK}(\.\d{{1,6}})?"
-_ISO_IN_UTC = rf"^{_ISO_DAY}({_ISO_CLOCK}Z?| {_CLOCK})?\z"
-_ISO_WITH_OFFSET = rf"^{_ISO_DAY}{_ISO_CLOCK}[+-]([01]\d|2[0-3]):[0-5]\d\z"
-_DAY_FIRST = rf"^\d\d/\d\d/{_YEAR}( {_CLOCK})?\z"
+_ISO_CLOCK = rf"T{_CLOCK}(?:\.\d{{1,6}})?"
+_ISO_IN_UTC = rf"^{_ISO_DAY}(?:{_ISO_CLOCK}Z?| {_CLOCK})?\z"
+_ISO_WITH_OFFSET = rf"^{_ISO_DAY}{_ISO_CLOCK}[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
+_DAY_FIRST = rf"^\d\d/\d\d/{_YEAR}(?: {_CLOCK})?\z"
 
 
 def parse_time(column: str) -> Column:
@@ -32,8 +32,8 @@ def parse_time(column: str) -> Column:
             WHEN {text} RLIKE r'{_ISO_IN_UTC}'
                 THEN try_cast(replace({text}, 'Z') AS timestamp_ntz)
             WHEN {text} RLIKE r'{_DAY_FIRST}'
-                THEN try_cast(regexp_replace({text}, '^(..)/(..)/(....)', '$3-$2-$1')
-                              AS timestamp_ntz)
+                THEN try_cast(substr({text}, 7, 4) || '-' || substr({text}, 4, 2) || '-'
+                              || substr({text}, 1, 2) || substr({text}, 11) AS timestamp_ntz)
             WHEN {text} RLIKE r'{_ISO_WITH_OFFSET}'
                 THEN try_cast(substr({text}, 1, length({text}) - 6) AS timestamp_ntz)
                      - try_cast(substr({text}, -6) AS interval hour to minute)

@@ -1,8 +1,4 @@
-"""Keep the leading rows of each key.
-
-A filter on row_number() is planned as a group limit on both sides of the shuffle, so each input
-task sends at most the wanted number of rows per key, however often the key repeats.
-"""
+"""Find the leading rows of each key, however often a key repeats."""
 
 from __future__ import annotations
 
@@ -11,13 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trastienda.operators.frames import stack
+from trastienda.session import shuffle_tasks
+
 _RANK = "_rank"
+_CLAIM = "_claim"
 
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], n: int, rank: str
 ) -> DataFrame:
-    """The first `n` rows of each key by `order`, numbered from 1 in the column `rank`."""
+    """The first `n` rows of each key by `order`, numbered from 1 in the column `rank`.
+
+    Spark plans this as a group limit on both sides of the shuffle, so each input task sends at
+    most `n` rows per key.
+    """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= n)
 
@@ -32,10 +36,35 @@ def last_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[
     return top_per_key(rows, keys, [F.desc(name) for name in order], 1, _RANK).drop(_RANK)
 
 
-def first_per_id(rows: DataFrame, id_column: str, arrival: str) -> DataFrame:
-    """The earliest row of each id, and every row without one, as a unique index would admit.
+def first_per_id(
+    rows: DataFrame, id_column: str, arrival: str, taken: DataFrame | None = None
+) -> DataFrame:
+    """The rows that a unique index would admit: the earliest of each id, and all without one.
 
-    `arrival` must be unique: it makes each row without an id a group of its own.
+    No row is admitted for an id that occurs in `taken`. `arrival` must be unique and never null.
     """
+    if taken is not None:
+        # A taken id competes as a row without an arrival, which sorts first. That saves a join.
+        rows = stack([rows, taken.select(id_column).dropna()])
     own_group = F.when(F.col(id_column).isNull(), F.col(arrival))
-    return first_per_key(rows, [id_column, own_group], [arrival])
+    firsts = first_per_key(rows, [id_column, own_group], [arrival])
+    return firsts if taken is None else firsts.where(F.col(arrival).isNotNull())
+
+
+def flag_repeats(
+    rows: DataFrame, claim: Column, arrival: str, taken: DataFrame | None = None, hot: bool = True
+) -> DataFrame:
+    """Keep all rows, adding `is_repeat`: whether an earlier row or `taken` has their `claim`.
+
+    A null claim repeats nothing. `taken` has one column, and `arrival` is unique and never null.
+    If a claim may be `hot`, rows first compete in random lanes, and only the lanes' winners meet.
+    """
+    rivals = rows.withColumn(_CLAIM, claim)
+    if taken is not None:
+        rivals = stack([rivals, taken.toDF(_CLAIM).dropna()])
+    for lanes in [shuffle_tasks(rows.sparkSession), 1] if hot else [1]:
+        lane = F.expr(f"IF({_CLAIM} IS NULL, `{arrival}`, pmod(hash(`{arrival}`), {lanes}))")
+        position = F.row_number().over(Window.partitionBy(_CLAIM, lane).orderBy(arrival))
+        rivals = rivals.withColumn(_CLAIM, F.when(position == 1, F.col(_CLAIM)))
+    flagged = rivals.withColumn("is_repeat", claim.isNotNull() & F.isnull(_CLAIM))
+    return flagged.where(F.isnotnull(arrival)).drop(_CLAIM)

@@ -1,4 +1,4 @@
-"""Stack frames and build small ones."""
+"""Shape frames, stack them, and build small ones."""
 
 from __future__ import annotations
 
@@ -16,6 +16,13 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def shaped(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the given columns, cast to their SQL types; those that `rows` lacks are null."""
+    given = {name: f"`{name}`" for name in rows.columns}
+    casts = {name: f"CAST({given.get(name, 'NULL')} AS {kind})" for name, kind in columns.items()}
+    return rows.selectExpr(*(f"{cast} AS `{name}`" for name, cast in casts.items()))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included, matched by column name; absent columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -9,8 +9,12 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.session import shuffle_tasks
+
 # A key is hot from one row in this many, so no table has more hot keys than this.
 HOT_ONE_IN = 1000
+# The most 8-byte key hashes that are ever broadcast; their hash table stays under 300 MB.
+MAX_BROADCAST_KEYS = 4_000_000
 _MIN_SALTS = 32
 _SALT = "_salt"
 
@@ -67,14 +71,27 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks(rows.sparkSession), _MIN_SALTS)
     hashed_key = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    salts = F.expr(f"IF({hashed_key} IN ({', '.join(map(str, hot))}), {max(tasks, _MIN_SALTS)}, 1)")
+    salts = F.expr(f"IF({hashed_key} IN ({', '.join(map(str, hot))}), {tasks}, 1)")
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, max_wanted: int) -> DataFrame:
+    """Thin out a large table before it is shuffled to meet the keys in `wanted`.
+
+    Every row with a wanted key stays, and others may. `max_wanted` is a counted upper bound on the
+    rows of `wanted`; if their hashes are too many to broadcast, nothing is removed.
+    """
+    if max_wanted > MAX_BROADCAST_KEYS:
+        return rows
+    key_hash = F.xxhash64(*wanted.columns)
+    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
+    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on grouping keys, where null matches null."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -1,4 +1,4 @@
-"""Row numbers, running totals and look-backs that never put a whole group in one task.
+"""Running totals, look-backs and exact quantiles that never put a whole group in one task.
 
 A window function sorts each of its groups in a single task. These operators instead cut the
 sorted rows into slices of about equal size, work within each slice, and pass one summary from
@@ -12,35 +12,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trastienda.operators.frames import small_frame
 from trastienda.operators.joins import join_groups
 from trastienda.scratch import durable
 
 _SLICE = "_slice"
-_POSITION = "_position"
 _FROM_EARLIER_SLICES = "_from_earlier_slices"
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Add the column `name`, counting up from `start` without gaps in ascending `order`."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Range boundaries are sampled, so the slices are written down before anything relies on them.
-    sliced = durable(
-        ranged.withColumns(
-            {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-        )
-    )
-    shifts = []
-    sizes = sliced.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*")).collect()
-    for slice_no, first_position, size in sorted(sizes):
-        shifts.append((slice_no, start - first_position))
-        start += size
-    # One row per slice, and so at most one per shuffle partition.
-    shift = F.broadcast(small_frame(rows.sparkSession, shifts, f"{_SLICE} int, _shift bigint"))
-    numbered = sliced.join(shift, _SLICE).withColumn(name, F.col(_POSITION) + F.col("_shift"))
-    return numbered.drop(_SLICE, _POSITION, "_shift")
-
-
 def total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:

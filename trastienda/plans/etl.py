@@ -13,18 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.operators.frames import small_frame
 from trastienda.operators.joins import lookup_join
-from trastienda.plans.loads import (
-    LimitError,
-    LoadReport,
-    PreparedLoad,
-    Run,
-    prepare_customers,
-    prepare_fact,
-)
+from trastienda.plans.loads import LoadReport, PreparedLoad, Run, prepare_customers, prepare_fact
 from trastienda.scratch import durable
 from trastienda.session import side_by_side
 from trastienda.sources.delivery import read_delivery
 from trastienda.sources.feeds import CUSTOMER, Feeds, read_feeds
+from trastienda.warehouse.limits import LimitError
 from trastienda.warehouse.schema import CUSTOMERS, LOADED_TABLES
 from trastienda.warehouse.staging import FACTS, CustomerLookup, Fact, stage_customers
 from trastienda.warehouse.store import Table, Warehouse
@@ -49,7 +43,7 @@ def run_etl(
     fails stays as it was while the others go on.
     """
     with _timed("the whole run"):
-        with _timed("checking the delivery"):
+        with _timed("extracting the delivery"):
             feeds = read_delivery(spark, input_dir)
         return load_feeds(Warehouse(spark, warehouse_dir), feeds, run)
 

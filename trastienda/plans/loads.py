@@ -1,33 +1,32 @@
 """Load one table: upsert customers, or append a fact's new rows.
 
-A load first writes everything, and is then committed in a separate step. Keys follow from the
-records' arrival order alone, so a task that is run again gives its rows the same keys.
+A load first writes everything, and is then committed in a separate step. Every record ends up
+either in the table or in its quarantine. The records' ids and arrival numbers are read ahead of
+the load itself, so the records should come from Parquet rather than from a costly computation.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
-from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.joins import lookup_join
-from trastienda.operators.ordered import number_rows
-from trastienda.session import side_by_side
-from trastienda.sources.feeds import CUSTOMER, Feed
-from trastienda.warehouse.limits import limit_breaches
-from trastienda.warehouse.schema import CUSTOMERS, quarantine_of
+from trastienda.operators.frames import stack
+from trastienda.operators.joins import narrowed_to
+from trastienda.operators.numbering import number_rows
+from trastienda.sources.feeds import CUSTOMER
+from trastienda.warehouse.limits import refuse_breaches, with_breaches
+from trastienda.warehouse.schema import CUSTOMERS
 from trastienda.warehouse.staging import (
     CustomerLookup,
     Fact,
-    discards,
-    latest_customers,
+    discarded_customers,
+    merge_customers,
     stage_customers,
 )
 from trastienda.warehouse.store import PendingLoad, Table, Warehouse
@@ -38,10 +37,6 @@ log = logging.getLogger(__name__)
 _MAX_KEY_SPAN = 2**44
 
 
-class LimitError(ValueError):
-    """A load would store a value that is too long or too large for its column."""
-
-
 @dataclass(frozen=True)
 class Run:
     """One execution of a job.
@@ -91,24 +86,26 @@ class PreparedLoad:
     run: Run
     report: LoadReport
     rows: PendingLoad
-    quarantine: PendingLoad | None = None
 
     def commit(self) -> LoadReport:
-        """Publish the load. The table goes last, as its commit marks the load as done."""
-        if self.quarantine and not self.quarantine.table.has_run(self.run.run_id):
-            self.quarantine.commit(self.run.run_id)
+        """Publish the load along with its report."""
         self.rows.commit(self.run.run_id, asdict(self.report))
         log.info("%s", self.report)
         return self.report
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for several passes. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+class Extent(NamedTuple):
+    """How many records a delivery has, and the range of their arrival numbers."""
+
+    records: int
+    first_seq: int
+    last_seq: int
+
+    @classmethod
+    def of(cls, records: DataFrame) -> Extent:
+        """Measure raw records, reading only their `seq`."""
+        figures = records.selectExpr("count(*)", "zeroifnull(min(seq))", "zeroifnull(max(seq))")
+        return cls(*figures.first())
 
 
 def prepare_customers(
@@ -119,58 +116,52 @@ def prepare_customers(
     With `scope`, the records are several deliveries, told apart by those columns, and the result
     is that of loading them one after the other.
     """
-    table, quarantine = warehouse.table(CUSTOMERS), warehouse.table(quarantine_of(CUSTOMERS))
-    rows_before = table.row_count()
-    judged = records.selectExpr(
-        "*", "seq AS source_seq", "IF(email IS NULL, 'no_email', NULL) AS rejection"
-    )
-    staged = stage_customers(_with_breach(records, CUSTOMER, run), scope)
-    with cached(_only(staged, {*CUSTOMERS.columns, "breach"})) as staged:
-        counts = staged.agg(F.count("*").alias("staged"), *_breach_summary(F.lit(True))).first()
-        _refuse_breaches(counts)
-        merged = latest_customers(staged) if scope else staged
-        writes = [
-            partial(write_customer_upsert, table, merged, run),
-            partial(quarantine.write, discards(judged, staged, "customer_id")),
-        ]
-        rows, left_out = side_by_side(warehouse.spark, writes)
-    inserted = rows.row_count - rows_before
+    table = warehouse.table(CUSTOMERS)
+    if run.enforce_limits:
+        refuse_breaches(stage_customers(with_breaches(records, CUSTOMER), scope))
+
+    extent, staged = Extent.of(records), stage_customers(records, scope)
+    one_per_id = merge_customers(staged) if scope else staged
+    left_out = discarded_customers(records, staged)
+    rows = write_customer_upsert(table, one_per_id, left_out, extent, run)
+
+    staged_rows = extent.records - rows.quarantined
+    inserted = rows.row_count - table.row_count()
     report = LoadReport(
         CUSTOMERS.name,
-        extracted=counts.staged + left_out.row_count,
-        staged=counts.staged,
+        extracted=extent.records,
+        staged=staged_rows,
         inserted=inserted,
-        updated=counts.staged - inserted,
-        quarantined=left_out.row_count,
+        updated=staged_rows - inserted,
+        quarantined=rows.quarantined,
         total_rows=rows.row_count,
     )
-    return PreparedLoad(run, report, rows, left_out)
+    return PreparedLoad(run, report, rows)
 
 
 def write_customer_upsert(
-    table: Table, customers: DataFrame, run: Run, max_loads: int = 1
+    table: Table,
+    customers: DataFrame,
+    left_out: DataFrame,
+    extent: Extent,
+    run: Run,
+    whole: bool = True,
 ) -> PendingLoad:
-    """Merge cleaned customers, one row per id, into the table.
+    """Merge cleaned `customers`, one row per id, into the table, and quarantine `left_out`.
 
     A known id has all its attributes overwritten, even by nulls, but keeps its key and its audit
     times. A new or null id is inserted. An empty table is numbered 1, 2, 3 by `first_seq`.
+    `whole` is passed on to Table.write_upsert.
     """
     as_if_new = CUSTOMERS.stamped(customers, run.loaded_at)
     if not table.head().last_key:
-        return table.write(number_rows(as_if_new, ["first_seq"], "customer_pk"))
-
-    span = customers.agg(*_arrival_span("first_seq")).first()
-    permanent = ("customer_pk", "first_seq", *CUSTOMERS.stamps)
-    stored = table.read_matching(customers.select("customer_id"))
-    changes = lookup_join(
-        _with_keys(as_if_new, table, "first_seq", span),
-        stored.select("customer_id", F.struct(*permanent).alias("stored")),
-        ["customer_id"],
-        "left",
-        spread_by="source_seq",
-    )
-    kept = {name: F.coalesce(f"stored.{name}", name) for name in permanent}
-    return table.write_upsert(changes.withColumns(kept), max_loads)
+        return table.write(stack([number_rows(as_if_new, "first_seq", "customer_pk"), left_out]))
+
+    def merge(versions: DataFrame) -> DataFrame:
+        return stack([merge_customers(versions), left_out])
+
+    keyed = _with_keys(as_if_new, table, "first_seq", extent)
+    return table.write_upsert(keyed, extent.records, merge, whole)
 
 
 def prepare_fact(
@@ -181,100 +172,53 @@ def prepare_fact(
     Stored rows never change. Every other record goes to the table's quarantine with the reason.
     """
     spec, table = fact.table, warehouse.table(fact.table)
-    quarantine_spec = quarantine_of(spec)
-    staged = fact.stage(_with_breach(records, fact.feed, run), customers)
-    needed = {*spec.columns, *quarantine_spec.columns, "rejection", "matching", "breach"}
-    with cached(_only(staged, needed)) as staged:
-        counts = _count_staged(staged)
-        _refuse_breaches(counts)
-        new = without_stored(fact.winners(staged), table, candidates=staged)
-        keyed = _with_keys(new, table, "source_seq", counts)
-        rows = table.write(spec.stamped(keyed, run.loaded_at))
-        quarantine = None
-        if rows.row_count < counts.extracted:
-            left_out = discards(staged, rows.read(), spec.natural_id)
-            quarantine = warehouse.table(quarantine_spec).write(left_out)
+    if run.enforce_limits:
+        offenders = with_breaches(records, fact.feed).where("size(breaches) > 0")
+        refuse_breaches(fact.stage(offenders, customers).where("rejection IS NULL"))
+
+    extent = Extent.of(records)
+    taken = stored_ids(table, records.select(fact.feed.natural_id), extent.records)
+    keyed = _with_keys(fact.judge(records, customers, taken), table, "source_seq", extent)
+    judged = spec.stamped(keyed, run.loaded_at).withColumns(
+        {
+            spec.surrogate_key: F.when(F.isnull("rejection"), F.col(spec.surrogate_key)),
+            "rejected_rows": F.expr("IF(rejection <> 'duplicate', staged_rows, 0)"),
+        }
+    )
+    rows = table.write(judged, summing=["staged_rows", "rejected_rows"])
+
+    staged, rejected = rows.sums["staged_rows"], rows.sums["rejected_rows"]
     report = LoadReport(
         spec.name,
-        extracted=counts.extracted,
-        staged=counts.staged,
+        extracted=extent.records,
+        staged=staged,
         inserted=rows.row_count,
-        duplicate=counts.staged - counts.rejected - rows.row_count,
-        rejected=counts.rejected,
-        quarantined=counts.extracted - rows.row_count,
-        total_rows=sum(rows.next_version.loads.values()),
+        duplicate=staged - rejected - rows.row_count,
+        rejected=rejected,
+        quarantined=rows.quarantined,
+        total_rows=table.row_count() + rows.row_count,
     )
-    return PreparedLoad(run, report, rows, quarantine)
+    return PreparedLoad(run, report, rows)
 
 
-def without_stored(rows: DataFrame, table: Table, candidates: DataFrame | None = None) -> DataFrame:
-    """The rows whose natural id is null or not in the table yet.
+def stored_ids(table: Table, delivered_ids: DataFrame, max_delivered: int) -> DataFrame | None:
+    """At least those of the table's natural ids that are delivered again; None if it is empty.
 
-    `candidates` is a frame that holds at least the rows' ids and is cheaper to compute.
+    For a small delivery this scans the table's id column, but doesn't shuffle it.
     """
-    natural_id = table.spec.natural_id
     if not table.head().loads:
-        return rows
-    ids = (rows if candidates is None else candidates).select(natural_id)
-    taken = table.read_matching(ids).select(natural_id, F.lit(0).alias("_spread"))
-    # Null ids match nothing; the second key keeps them from all landing in one task.
-    spread = F.when(F.col(natural_id).isNull(), F.hash(*rows.columns)).otherwise(0)
-    fresh = rows.withColumn("_spread", spread).join(taken, [natural_id, "_spread"], "left_anti")
-    return fresh.drop("_spread")
-
-
-def _only(rows: DataFrame, wanted: set[str]) -> DataFrame:
-    return rows.drop(*(name for name in rows.columns if name not in wanted))
-
-
-def _count_staged(staged: DataFrame) -> Row:
-    accepted = F.col("rejection").isNull()
-    if "matching" in staged.columns:
-        # Matching is part of staging a payment, so an unmatched one isn't staged at all.
-        staged_rows, rejected = F.zeroifnull(F.sum(F.when(accepted, F.col("matching")))), F.lit(0)
-    else:
-        staged_rows, rejected = F.count("*"), F.count("rejection")
-    return staged.agg(
-        F.count("*").alias("extracted"),
-        staged_rows.alias("staged"),
-        rejected.alias("rejected"),
-        *_arrival_span("source_seq"),
-        *_breach_summary(accepted),
-    ).first()
-
-
-def _arrival_span(arrival: str) -> tuple[Column, Column]:
-    return F.min(arrival).alias("first_arrival"), F.max(arrival).alias("last_arrival")
+        return None
+    natural_id = table.spec.natural_id
+    stored = table.read().select(natural_id)
+    return narrowed_to(stored, delivered_ids.toDF(natural_id), max_delivered)
 
 
-def _with_keys(rows: DataFrame, table: Table, arrival: str, span: Row) -> DataFrame:
+def _with_keys(rows: DataFrame, table: Table, arrival: str, extent: Extent) -> DataFrame:
     """Give rows keys above all earlier ones, rising with `arrival`.
 
     Shifting the arrival numbers needs no shuffle, and leaves gaps as a database sequence does.
     """
     key, start = table.spec.surrogate_key, table.head().last_key + 1
-    first, last = span.first_arrival or 0, span.last_arrival or 0
-    if last - first > _MAX_KEY_SPAN:
-        return number_rows(rows, [arrival], key, start)
-    return rows.withColumn(key, F.col(arrival) - first + start)
-
-
-def _with_breach(records: DataFrame, feed: Feed, run: Run) -> DataFrame:
-    """Add `breach`, which describes a limit that the record breaks if the run enforces limits."""
-    if not run.enforce_limits:
-        return records.withColumn("breach", F.lit(None).cast("string"))
-    described = F.transform(
-        limit_breaches(feed), lambda found: F.concat_ws(" is ", found.column_name, found.problem)
-    )
-    return records.withColumn("breach", F.get(described, 0))
-
-
-def _breach_summary(counts: Column) -> tuple[Column, Column]:
-    offender = F.when(counts & F.col("breach").isNotNull(), F.struct("source_seq", "breach"))
-    return F.count(offender).alias("breaches"), F.min(offender).alias("first_breach")
-
-
-def _refuse_breaches(summary: Row) -> None:
-    if summary.breaches:
-        seq, breach = summary.first_breach
-        raise LimitError(f"{summary.breaches} record(s) break a limit; in seq {seq}, {breach}")
+    if extent.last_seq - extent.first_seq > _MAX_KEY_SPAN:
+        return number_rows(rows, arrival, key, start)
+    return rows.withColumn(key, F.col(arrival) - extent.first_seq + start)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from trastienda.functions.times import CALENDAR_END, CALENDAR_START
 from trastienda.operators.joins import lookup_join
-from trastienda.operators.ordered import number_rows
-from trastienda.plans.loads import Run, cached, without_stored
+from trastienda.operators.numbering import number_unordered
+from trastienda.plans.loads import Run
 from trastienda.session import side_by_side
 from trastienda.warehouse.dimensions import calendar, product_ids
 from trastienda.warehouse.schema import DIM_DATE, DIM_PRODUCTS, PRODUCT_FACTS, PRODUCTS
@@ -49,16 +49,12 @@ def extend_products(
     No feed describes products, so their name, category and brand are null.
     """
     loaded_at = (run or Run()).loaded_at
+    dimension, products = warehouse.table(DIM_PRODUCTS), warehouse.table(PRODUCTS)
 
-    def extend(table: Table, ids: DataFrame) -> None:
-        new = without_stored(ids, table)
-        if key := table.spec.surrogate_key:
-            new = number_rows(new, ["product_id"], key, start=table.head().last_key + 1)
-        table.append(table.spec.stamped(new, loaded_at))
-
-    with cached(product_ids(facts)) as ids:
-        tables = [warehouse.table(spec) for spec in (PRODUCTS, DIM_PRODUCTS)]
-        side_by_side(warehouse.spark, [partial(extend, table, ids) for table in tables])
+    new = product_ids(facts).join(dimension.read(), "product_id", "left_anti")
+    keyed = number_unordered(new, "product_id", "product_pk", start=dimension.head().last_key + 1)
+    dimension.append(DIM_PRODUCTS.stamped(keyed, loaded_at))
+    products.append(dimension.read().join(products.read(), "product_id", "left_anti"))
 
 
 def with_product_keys(facts: DataFrame, dim_products: DataFrame) -> DataFrame:

@@ -35,9 +35,8 @@ from trastienda.warehouse.schema import (
     PRODUCT_FACTS,
     TEXT,
     TableSpec,
-    quarantine_of,
 )
-from trastienda.warehouse.staging import discards
+from trastienda.warehouse.staging import FACTS, CustomerLookup
 from trastienda.warehouse.store import Warehouse
 from trastienda.warehouse.tables import FeedTables, open_tables, read_tables
 
@@ -47,25 +46,27 @@ UNKNOWN_CUSTOMER_QUARANTINE = TableSpec(
 )
 
 
-def _quarantined(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    table = Warehouse.temporary(rows.sparkSession).table(spec)
-    table.append(rows)
-    return table.read()
-
-
 def rejected_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every payment that doesn't become an order, with the reason."""
-    tables = FeedTables(spark, data_dir)
-    left_out = discards(tables.staged("orders"), tables["orders"], ORDERS.natural_id)
-    return _quarantined(quarantine_of(ORDERS), left_out).selectExpr(
-        "source_seq", "natural_id AS transaction_id", "raw_amount", "payer_email", "reason"
+    customers = CustomerLookup(FeedTables(spark, data_dir)["customers"])
+    judged = FACTS["orders"].judge(read_feed(spark, data_dir, PAYMENT), customers)
+    orders = Warehouse.temporary(spark).table(ORDERS)
+    orders.append(judged.where("rejection IS NOT NULL"))
+    return orders.read_quarantine().selectExpr(
+        "source_seq",
+        "order_id AS transaction_id",
+        "raw_amount",
+        "payer_email",
+        "rejection AS reason",
     )
 
 
 def rejected_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the reviews, tickets and sends whose customer isn't stored, with the cause."""
     feeds = read_feeds(spark, data_dir, [CUSTOMER, REVIEW, TICKET, SEND])
-    return _quarantined(UNKNOWN_CUSTOMER_QUARANTINE, audits.records_of_unknown_customers(feeds))
+    quarantine = Warehouse.temporary(spark).table(UNKNOWN_CUSTOMER_QUARANTINE)
+    quarantine.append(audits.records_of_unknown_customers(feeds))
+    return quarantine.read()
 
 
 def audit_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,6 @@ DIM_CUSTOMERS = over_stored_rows(
     " FROM stored_customers"
 )
 PRODUCTS = over_stored_rows("FROM stored_products")
-KEYED_PRODUCTS = over_stored_rows(
-    "SELECT row_number() OVER (ORDER BY product_id) AS product_pk, * FROM stored_products"
-)
 TABLE_ROW_COUNTS = over_stored_rows(
     union_all(
         f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {rows}"

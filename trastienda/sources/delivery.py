@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from trastienda.filesystem import Folder
 from trastienda.operators.joins import lookup_join
 from trastienda.operators.ordered import total_before
 from trastienda.scratch import durable
-from trastienda.sources.feeds import FEEDS, read_feeds
+from trastienda.session import side_by_side
+from trastienda.sources.feeds import FEEDS, Feed, read_feeds
 from trastienda.sources.json_files import judge_files, parse_records, read_files
 
 
@@ -104,7 +106,7 @@ def judge_archive(archive: DataFrame) -> DataFrame:
 def feeds_from_files(
     files: DataFrame, verdicts: DataFrame, order: Sequence[str], file_name: str
 ) -> dict[str, DataFrame]:
-    """Parse the files that `verdicts` lists into the eight feeds.
+    """Parse the files that `verdicts` lists into the eight feeds, kept as Parquet for the load.
 
     The columns in `order` identify a file and say when it arrived. `seq` numbers each feed's
     records by file, then position, and `source_file` repeats the column `file_name`.
@@ -112,9 +114,10 @@ def feeds_from_files(
     sizes = verdicts.select("feed", *order, "record_count")
     starts = durable(total_before(sizes, ["feed"], order, "record_count", "earlier_records"))
     placed = files.join(starts, ["feed", *order]).withColumn("source_file", F.col(file_name))
-    return {
-        feed.name: parse_records(placed, feed)
-        .withColumn("seq", F.col("earlier_records") + F.col("record_no"))
-        .drop("feed", "record_count", "earlier_records")
-        for feed in FEEDS.values()
-    }
+
+    def extract(feed: Feed) -> DataFrame:
+        numbered = parse_records(placed, feed).selectExpr("earlier_records + record_no AS seq", "*")
+        return durable(numbered.drop("feed", file_name, "record_count", "earlier_records"))
+
+    jobs = [partial(extract, feed) for feed in FEEDS.values()]
+    return dict(zip(FEEDS, side_by_side(files.sparkSession, jobs), strict=True))

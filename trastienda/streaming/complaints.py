@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trastienda.functions.times import parse_time
-from trastienda.operators.dedup import first_per_key
+from trastienda.operators.dedup import first_per_id
 from trastienda.operators.frames import stack
-from trastienda.operators.joins import lookup_join
-from trastienda.plans.loads import Run, cached, without_stored
+from trastienda.operators.joins import lookup_join, narrowed_to
+from trastienda.plans.loads import Run, stored_ids
 from trastienda.session import side_by_side
-from trastienda.streaming.runtime import CATCH_UP, Trigger, start_job
+from trastienda.streaming.runtime import CATCH_UP, MAX_LOADS, Trigger, start_job
 from trastienda.warehouse.schema import TEXT, TIME, TableSpec
 from trastienda.warehouse.store import Table, Warehouse
 
@@ -58,16 +58,22 @@ def start_complaint_matching(
     pair is found whichever side comes first, and however late the other one is.
     """
     seen_tickets, seen_payments = warehouse.table(SEEN_TICKETS), warehouse.table(SEEN_PAYMENTS)
+    complaints = warehouse.table(COMPLAINTS)
 
     def match(batch: DataFrame, run: Run) -> None:
-        with cached(batch) as batch:
-            sides = (seen_tickets, seen_payments)
-            side_by_side(warehouse.spark, [partial(_remember, side, batch, run) for side in sides])
+        size, sides = batch.count(), (seen_tickets, seen_payments)
+        side_by_side(warehouse.spark, [partial(_remember, it, batch, size, run) for it in sides])
+
+        def related(history: DataFrame) -> DataFrame:
+            return narrowed_to(history, batch.select("transaction_id").dropna(), size)
+
+        earlier_tickets = related(seen_tickets.rows_except(run.run_id))
         found = [
-            _pairs(seen_tickets.rows_of(run.run_id), seen_payments.read(), within),
-            _pairs(seen_tickets.rows_except(run.run_id), seen_payments.rows_of(run.run_id), within),
+            _pairs(seen_tickets.rows_of(run.run_id), related(seen_payments.read()), within),
+            _pairs(earlier_tickets, seen_payments.rows_of(run.run_id), within),
         ]
-        warehouse.table(COMPLAINTS).append(stack(found), run.run_id)
+        complaints.append(stack(found), run.run_id)
+        complaints.compact(MAX_LOADS)
 
     both = stack(
         [
@@ -90,10 +96,15 @@ def start_complaint_matching(
     return start_job(COMPLAINTS.name, both, warehouse, match, trigger)
 
 
-def _remember(table: Table, batch: DataFrame, run: Run) -> None:
-    own = batch.dropna(subset=[table.spec.natural_id])
-    first = first_per_key(own, [table.spec.natural_id], ["seq"])
-    table.append(without_stored(first, table, candidates=own), run.run_id)
+def _remember(table: Table, batch: DataFrame, batch_size: int, run: Run) -> None:
+    """Add the first record of each id that one side's table hasn't seen yet."""
+    if table.has_run(run.run_id):
+        return
+    table.compact(MAX_LOADS)
+    natural_id = table.spec.natural_id
+    own = batch.dropna(subset=[natural_id])
+    taken = stored_ids(table, own.select(natural_id), batch_size)
+    table.append(first_per_id(own, natural_id, "seq", taken), run.run_id)
 
 
 def _pairs(tickets: DataFrame, payments: DataFrame, within: timedelta) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trastienda.operators.frames import stack
-from trastienda.plans.loads import Run, cached, without_stored
+from trastienda.plans.loads import Run
+from trastienda.scratch import cached
 from trastienda.session import side_by_side
 from trastienda.sources.feeds import FEEDS, Feed
 from trastienda.sources.json_files import blank_files, judge_files, parse_records, watch_files
@@ -43,7 +44,8 @@ def start_file_ingest(
     spark, quarantine = warehouse.spark, warehouse.table(QUARANTINED_FILES)
 
     def ingest(batch: DataFrame, run: Run) -> None:
-        arrived = stack([batch, without_stored(blank_files(spark, folder), quarantine)])
+        new_blanks = blank_files(spark, folder).join(quarantine.read(), "path", "left_anti")
+        arrived = stack([batch, new_blanks])
         # Small files make many tiny partitions, and every table's write would visit each of them.
         with cached(judge_files(arrived.coalesce(spark.sparkContext.defaultParallelism))) as files:
             good = files.where("status = 'ok'").select(*_ORIGIN, "body")

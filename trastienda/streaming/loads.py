@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trastienda.plans.loads import Run, cached, prepare_fact, write_customer_upsert
+from trastienda.plans.loads import Extent, Run, prepare_fact, write_customer_upsert
 from trastienda.streaming.runtime import CATCH_UP, MAX_LOADS, Trigger, start_job
+from trastienda.streaming.totals import RunningTotal
 from trastienda.warehouse.cleaning import clean_customers
 from trastienda.warehouse.schema import CUSTOMERS
-from trastienda.warehouse.staging import FACTS, CustomerLookup, latest_customers
+from trastienda.warehouse.staging import FACTS, CustomerLookup, merge_customers
 from trastienda.warehouse.store import Warehouse
 
 
@@ -20,12 +21,18 @@ def start_customer_upsert(
 ) -> StreamingQuery:
     """Keep the customers table current: every record with an id and an email is an upsert."""
     table = warehouse.table(CUSTOMERS)
+    rejection = """CASE WHEN customer_id IS NULL THEN 'missing_customer_id'
+                        WHEN email IS NULL THEN 'no_email' END AS rejection"""
 
     def upsert(batch: DataFrame, run: Run) -> None:
-        if not table.has_run(run.run_id):
-            usable = clean_customers(batch.dropna(subset=["customer_id", "email"]))
-            with cached(latest_customers(usable)) as customers:
-                write_customer_upsert(table, customers, run, MAX_LOADS).commit(run.run_id)
+        if table.has_run(run.run_id):
+            return
+        table.compact(MAX_LOADS)
+        judged = clean_customers(batch.selectExpr("*", rejection))
+        latest = merge_customers(judged.where("rejection IS NULL"))
+        left_out = judged.where("rejection IS NOT NULL")
+        written = write_customer_upsert(table, latest, left_out, Extent.of(batch), run, whole=False)
+        written.commit(run.run_id)
 
     return start_job(CUSTOMERS.name, records, warehouse, upsert, trigger)
 
@@ -35,22 +42,24 @@ def start_fact_load(
     records: DataFrame,
     warehouse: Warehouse,
     customers: DataFrame | None = None,
-    then: Callable[[DataFrame, Run], None] | None = None,
+    totals: Sequence[RunningTotal] = (),
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
     """Append a stream of records to a fact table, storing each natural id once and for all time.
 
-    Facts link to `customers`, or else to the warehouse's customers as of each batch. `then` is
-    given the rows that each batch added, to keep other tables in step.
+    Facts link to `customers`, or else to the warehouse's customers as of each batch. The rows
+    that a batch adds are then folded into each of the `totals`.
     """
     fact = FACTS[table_name]
     table = warehouse.table(fact.table)
 
     def load(batch: DataFrame, run: Run) -> None:
         if not table.has_run(run.run_id):
+            table.compact(MAX_LOADS)
             known = CustomerLookup(warehouse[CUSTOMERS.name] if customers is None else customers)
             prepare_fact(warehouse, fact, batch, known, run).commit()
-        if then:
-            then(table.rows_of(run.run_id), run)
+        for total in totals:
+            inserted = table.report_of(run.run_id)["inserted"]
+            total.fold_in(warehouse, table.rows_of(run.run_id), inserted, run)
 
     return start_job(table_name, records, warehouse, load, trigger)

@@ -10,19 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trastienda.operators.frames import stack
-from trastienda.plans.loads import Run, cached
+from trastienda.plans.loads import Run
 from trastienda.sources.feeds import Feed
-from trastienda.warehouse.store import Table, Warehouse
+from trastienda.warehouse.store import Warehouse
 
 Trigger = Mapping[str, object]
 
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP: Trigger = {"availableNow": True}
-# How many batches of changes an upserted table collects before it is rewritten as one.
+# How many separate loads a table collects from batches before they are merged.
 MAX_LOADS = 16
 
 
@@ -58,14 +57,3 @@ def start_job(
         .trigger(**trigger)
         .start()
     )
-
-
-def add_to_totals(table: Table, increments: DataFrame, merged: list[Column], run: Run) -> None:
-    """Fold one batch's aggregates into a table of running ones, touching only their keys."""
-    if table.has_run(run.run_id):
-        return
-    keys = table.spec.upsert_key
-    with cached(table.spec.conform(increments)) as increments:
-        before = table.read_matching(increments.select(*keys))
-        after = stack([before, increments]).groupBy(*keys).agg(*merged)
-        table.write_upsert(after, MAX_LOADS).commit(run.run_id)

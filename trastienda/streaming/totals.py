@@ -1,15 +1,13 @@
-"""Running totals over streamed facts. A late record corrects the total that it belongs to.
-
-Each job loads its fact table as well, so it runs in place of that table's plain load.
-"""
+"""Running totals over streamed facts. A late record corrects the total that it belongs to."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trastienda.functions.numbers import MONEY_TOTAL
 from trastienda.functions.times import in_calendar
@@ -17,105 +15,113 @@ from trastienda.plans.loads import Run
 from trastienda.reports.inventory import LEDGER, sets_stock_level
 from trastienda.reports.marketing import FUNNEL_STEPS, funnel
 from trastienda.reports.sales import totals
-from trastienda.streaming.loads import start_fact_load
-from trastienda.streaming.runtime import CATCH_UP, Trigger, add_to_totals
+from trastienda.streaming.runtime import MAX_LOADS
 from trastienda.warehouse.schema import BIGINT, DAY, FLAG, INT, TEXT, TIME, TableSpec
 from trastienda.warehouse.store import Warehouse
 
-DAILY_SALES = TableSpec(
-    "daily_sales",
-    {
-        "date_pk": DAY,
-        "currency": TEXT,
-        "total_orders": BIGINT,
-        "total_sales": MONEY_TOTAL,
-        "late_orders": BIGINT,
-    },
-    upsert_key=("date_pk", "currency"),
-)
-CAMPAIGN_FUNNEL = TableSpec(
-    "campaign_funnel",
-    {"campaign_id": TEXT, "emails_sent": BIGINT, **dict.fromkeys(FUNNEL_STEPS, BIGINT)},
-    upsert_key=("campaign_id",),
-)
-STOCK_LEVELS = TableSpec(
-    "stock_levels",
-    {
-        "product_id": TEXT,
-        "warehouse": TEXT,
-        "stock_level": INT,
-        "as_of": TIME,
-        "adjustments": BIGINT,
-        "out_of_stock": FLAG,
-        "source_seq": BIGINT,
-    },
-    upsert_key=LEDGER,
-)
-
-
-def _add_up(warehouse: Warehouse, spec: TableSpec, increments: DataFrame, run: Run) -> None:
-    sums = [F.sum(name).alias(name) for name in spec.columns if name not in spec.upsert_key]
-    add_to_totals(warehouse.table(spec), increments, sums, run)
-
-
-def start_daily_sales(
-    payments: DataFrame,
-    warehouse: Warehouse,
-    customers: DataFrame | None = None,
-    late_after: timedelta = timedelta(hours=168),
-    trigger: Trigger = CATCH_UP,
-) -> StreamingQuery:
-    """Load orders, and keep sales per calendar day and currency current in daily_sales."""
-
-    def update(orders: DataFrame, run: Run) -> None:
-        is_late = F.col("received_at") > F.col("order_date") + F.lit(late_after)
-        days = (
-            orders.where(in_calendar("date_pk"))
-            .groupBy(*DAILY_SALES.upsert_key)
-            .agg(*totals(), F.count_if(is_late).alias("late_orders"))
-        )
-        _add_up(warehouse, DAILY_SALES, days, run)
+# An order is late if its payment is received more than this long after it was made.
+LATE_AFTER = timedelta(hours=168)
 
-    return start_fact_load("orders", payments, warehouse, customers, update, trigger)
 
+@dataclass(frozen=True)
+class RunningTotal:
+    """A table of aggregates that a streamed fact load keeps current.
 
-def start_campaign_funnel(
-    sends: DataFrame,
-    warehouse: Warehouse,
-    customers: DataFrame | None = None,
-    trigger: Trigger = CATCH_UP,
-) -> StreamingQuery:
-    """Load marketing sends, and keep each campaign's email funnel current in campaign_funnel."""
-
-    def update(new_sends: DataFrame, run: Run) -> None:
-        _add_up(warehouse, CAMPAIGN_FUNNEL, funnel(new_sends), run)
-
-    return start_fact_load("marketing_sends", sends, warehouse, customers, update, trigger)
-
-
-def start_stock_levels(
-    adjustments: DataFrame, warehouse: Warehouse, trigger: Trigger = CATCH_UP
-) -> StreamingQuery:
-    """Load stock adjustments, and keep each ledger's current level in stock_levels.
-
-    An adjustment that arrives after a newer one is counted, but doesn't change the level.
+    Attributes:
+        spec: The table. Its upsert key names the groups.
+        contribution: Turns newly stored facts into rows of the table.
+        merge: Reduces rows of the table to one per group. Without it, their columns are added up.
     """
 
-    def update(new_adjustments: DataFrame, run: Run) -> None:
-        newest = F.max(F.struct("as_of", "source_seq", "stock_level"))
-        merged = [
-            *(newest[name].alias(name) for name in ("as_of", "source_seq", "stock_level")),
-            F.sum("adjustments").alias("adjustments"),
-            (newest["stock_level"] <= 0).alias("out_of_stock"),
-        ]
-        readings = new_adjustments.where(sets_stock_level()).selectExpr(
-            *LEDGER,
-            "adjustment_date AS as_of",
-            "source_seq",
-            "new_stock AS stock_level",
-            "1 AS adjustments",
-        )
-        levels = readings.groupBy(*LEDGER).agg(*merged)
-        add_to_totals(warehouse.table(STOCK_LEVELS), levels, merged, run)
-
-    return start_fact_load("inventory_adjustments", adjustments, warehouse, None, update, trigger)
+    spec: TableSpec
+    contribution: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] | None = None
+
+    def fold_in(self, warehouse: Warehouse, facts: DataFrame, fact_count: int, run: Run) -> None:
+        """Update the groups of one run's new facts, unless that has been done already."""
+        table = warehouse.table(self.spec)
+        if not table.has_run(run.run_id):
+            table.compact(MAX_LOADS)
+            changes, merge = self.contribution(facts), self.merge or self._add_up
+            table.write_upsert(changes, fact_count, merge, whole=False).commit(run.run_id)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The totals as of the last finished batch."""
+        return warehouse.table(self.spec).read()
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        keys = self.spec.upsert_key
+        sums = (F.sum(name).alias(name) for name in self.spec.columns if name not in keys)
+        return rows.groupBy(*keys).agg(*sums)
+
+
+def _sales_per_day(orders: DataFrame) -> DataFrame:
+    is_late = F.col("received_at") - F.col("order_date") > F.lit(LATE_AFTER)
+    return (
+        orders.where(in_calendar("date_pk"))
+        .groupBy("date_pk", "currency")
+        .agg(*totals(), F.count_if(is_late).alias("late_orders"))
+    )
+
+
+def _stock_readings(adjustments: DataFrame) -> DataFrame:
+    return adjustments.where(sets_stock_level()).selectExpr(
+        *LEDGER,
+        "adjustment_date AS as_of",
+        "source_seq",
+        "new_stock AS stock_level",
+        "1 AS adjustments",
+    )
+
+
+def _newest_readings(readings: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("as_of", "source_seq", "stock_level"))
+    return (
+        readings.groupBy(*LEDGER)
+        .agg(newest.alias("newest"), F.sum("adjustments").alias("adjustments"))
+        .selectExpr(*LEDGER, "newest.*", "adjustments", "newest.stock_level <= 0 AS out_of_stock")
+    )
+
+
+# Over orders: sales per calendar day and currency.
+DAILY_SALES = RunningTotal(
+    TableSpec(
+        "daily_sales",
+        {
+            "date_pk": DAY,
+            "currency": TEXT,
+            "total_orders": BIGINT,
+            "total_sales": MONEY_TOTAL,
+            "late_orders": BIGINT,
+        },
+        upsert_key=("date_pk", "currency"),
+    ),
+    _sales_per_day,
+)
+# Over marketing_sends: each campaign's email funnel.
+CAMPAIGN_FUNNEL = RunningTotal(
+    TableSpec(
+        "campaign_funnel",
+        {"campaign_id": TEXT, "emails_sent": BIGINT, **dict.fromkeys(FUNNEL_STEPS, BIGINT)},
+        upsert_key=("campaign_id",),
+    ),
+    funnel,
+)
+# Over inventory_adjustments: each ledger's level. A late, older adjustment is only counted.
+STOCK_LEVELS = RunningTotal(
+    TableSpec(
+        "stock_levels",
+        {
+            "product_id": TEXT,
+            "warehouse": TEXT,
+            "stock_level": INT,
+            "as_of": TIME,
+            "adjustments": BIGINT,
+            "out_of_stock": FLAG,
+            "source_seq": BIGINT,
+        },
+        upsert_key=LEDGER,
+    ),
+    _stock_readings,
+    _newest_readings,
+)

@@ -33,6 +33,7 @@ def clean_customers(records: DataFrame) -> DataFrame:
             "language": normalise("preferred_language"),
             "birth_date": parse_day("birth_date"),
             "registration_date": parse_time("registration_date"),
+            "first_seq": F.col("source_seq"),
         }
     )
 

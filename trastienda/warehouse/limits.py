@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.numbers import MONEY
@@ -40,6 +40,10 @@ DECIMAL_TYPES = {
 _STORED_AS = {"address": address_country, "preferred_language": normalise}
 
 
+class LimitError(ValueError):
+    """A load would store a value that is too long or too large for its column."""
+
+
 def limit_breaches(feed: Feed) -> Column:
     """For a raw record, an array of the `column_name` and `problem` of each value beyond its limit.
 
@@ -57,3 +61,20 @@ def limit_breaches(feed: Feed) -> Column:
         is_number = F.isnotnull(name) & ~F.isnan(name)
         checks.append(breach(is_number & F.col(name).try_cast(kind).isNull(), name, "too_large"))
     return F.array_compact(F.array(*checks))
+
+
+def with_breaches(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add `breaches` to raw records, so that it is still known once they are cleaned."""
+    return records.withColumn("breaches", limit_breaches(feed))
+
+
+def refuse_breaches(staged: DataFrame) -> None:
+    """Raise LimitError, naming the earliest offender, if any staged row has `breaches`."""
+    count, first = (
+        staged.where("size(breaches) > 0")
+        .selectExpr("count(*)", "min(struct(source_seq, breaches[0]))")
+        .first()
+    )
+    if count:
+        seq, (column_name, problem) = first
+        raise LimitError(f"{count} record(s) break a limit; seq {seq}: {column_name} is {problem}")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from trastienda.functions.numbers import MONEY
 from trastienda.functions.times import day_of, time_literal
+from trastienda.operators.frames import shaped
 
 TEXT = "string"
 INT = "int"
@@ -33,6 +34,7 @@ class TableSpec:
         month: The name of a partition column that holds the month of the main calendar key.
         sort_by: The order of rows within a file, by which Parquet statistics can skip data.
         upsert_key: If set, a later row with these values replaces an earlier one.
+        evidence: Further columns that only quarantined rows have, besides their `rejection`.
     """
 
     name: str
@@ -45,6 +47,7 @@ class TableSpec:
     month: str | None = None
     sort_by: tuple[str, ...] = ()
     upsert_key: tuple[str, ...] = ()
+    evidence: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def main_date_key(self) -> str | None:
@@ -53,13 +56,7 @@ class TableSpec:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns, in its types; those that `rows` lacks are null."""
-        given = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({f'`{name}`' if name in given else 'NULL'} AS {kind}) AS `{name}`"
-                for name, kind in self.columns.items()
-            )
-        )
+        return shaped(rows, self.columns)
 
     def with_date_keys(self, rows: DataFrame) -> DataFrame:
         """Add the calendar keys. A null time gives a null key; a far-off day is kept."""
@@ -73,6 +70,7 @@ class TableSpec:
 _AUDIT = {"created_at": TIME, "updated_at": TIME}
 # Which record a row was made from, when it arrived and, if it was backfilled, in which drop.
 _LINEAGE = {"source_seq": BIGINT, "received_at": TIME, "drop_id": BIGINT}
+_PLACE_IN_FILE = {"source_file": TEXT, "record_no": INT}
 _OWNER = {"customer_pk": BIGINT, "customer_id": TEXT}
 _PRODUCT = {
     "product_id": TEXT,
@@ -98,6 +96,7 @@ CUSTOMERS = TableSpec(
     stamps=tuple(_AUDIT),
     sort_by=("customer_pk",),
     upsert_key=("customer_pk",),
+    evidence=_PLACE_IN_FILE,
 )
 ORDERS = TableSpec(
     "orders",
@@ -120,6 +119,7 @@ ORDERS = TableSpec(
     not_null=("customer_pk",),
     month="order_month",
     sort_by=("customer_pk",),
+    evidence={**_PLACE_IN_FILE, "payer_email": TEXT, "raw_amount": TEXT},
 )
 REVIEWS = TableSpec(
     "reviews",
@@ -147,6 +147,7 @@ REVIEWS = TableSpec(
     stamps=("created_at",),
     month="review_month",
     sort_by=("product_id", "customer_pk"),
+    evidence=_PLACE_IN_FILE,
 )
 COMPETITOR_PRICING = TableSpec(
     "competitor_pricing",
@@ -168,6 +169,7 @@ COMPETITOR_PRICING = TableSpec(
     surrogate_key="pricing_pk",
     natural_id="snapshot_id",
     sort_by=("product_id", "snapshot_date"),
+    evidence=_PLACE_IN_FILE,
 )
 SUPPORT_TICKETS = TableSpec(
     "support_tickets",
@@ -195,6 +197,7 @@ SUPPORT_TICKETS = TableSpec(
     date_keys={"date_pk": "created_at"},
     month="ticket_month",
     sort_by=("customer_pk",),
+    evidence=_PLACE_IN_FILE,
 )
 MARKETING_SENDS = TableSpec(
     "marketing_sends",
@@ -222,6 +225,7 @@ MARKETING_SENDS = TableSpec(
     date_keys={"sent_date_pk": "sent_date", "open_date_pk": "open_date"},
     month="sent_month",
     sort_by=("customer_pk",),
+    evidence=_PLACE_IN_FILE,
 )
 CAMPAIGNS = TableSpec(
     "campaigns",
@@ -248,6 +252,7 @@ CAMPAIGNS = TableSpec(
     natural_id="campaign_id",
     date_keys={"start_date_pk": "start_date", "end_date_pk": "end_date"},
     sort_by=("start_date_pk",),
+    evidence=_PLACE_IN_FILE,
 )
 INVENTORY_ADJUSTMENTS = TableSpec(
     "inventory_adjustments",
@@ -272,6 +277,7 @@ INVENTORY_ADJUSTMENTS = TableSpec(
     date_keys={"date_pk": "adjustment_date"},
     month="adjustment_month",
     sort_by=("product_id",),
+    evidence=_PLACE_IN_FILE,
 )
 PRODUCTS = TableSpec(
     "products",
@@ -321,12 +327,3 @@ LOADED_TABLES = (
 STAR_TABLES = {spec.name: spec for spec in (*LOADED_TABLES, PRODUCTS, DIM_PRODUCTS, DIM_DATE)}
 # The facts that name products, in the order in which they are trusted about one.
 PRODUCT_FACTS = (REVIEWS, COMPETITOR_PRICING, INVENTORY_ADJUSTMENTS)
-
-
-def quarantine_of(spec: TableSpec) -> TableSpec:
-    """The table that lists the records that loads kept out of `spec`, and why."""
-    evidence = dict.fromkeys(["natural_id", "customer_id", "payer_email", "raw_amount"], TEXT)
-    return TableSpec(
-        f"{spec.name}_quarantine",
-        {**_LINEAGE, "source_file": TEXT, "record_no": INT, **evidence, "reason": TEXT},
-    )

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.dedup import first_per_id, first_per_key
-from trastienda.operators.joins import lookup_join
+from trastienda.operators.dedup import first_per_id, first_per_key, flag_repeats
+from trastienda.operators.joins import hot_keys, lookup_join
 from trastienda.sources import feeds
 from trastienda.warehouse import cleaning, schema
 
@@ -25,22 +25,33 @@ def stage_customers(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     reachable = records.where("email IS NOT NULL")
     first = first_per_key(reachable, [*scope, "customer_id"], ["seq"])
-    return cleaning.clean_customers(first).withColumn("first_seq", F.col("source_seq"))
+    return cleaning.clean_customers(first)
 
 
-def latest_customers(versions: DataFrame) -> DataFrame:
-    """What upserting cleaned customer rows one by one, in `source_seq` order, would leave.
+def discarded_customers(records: DataFrame, staged: DataFrame) -> DataFrame:
+    """The customer records that `stage_customers` left out, cleaned, with their `rejection`."""
+    left_out = records.join(staged.selectExpr("source_seq AS seq"), "seq", "left_anti")
+    rejection = F.expr("IF(email IS NULL, 'no_email', 'duplicate')")
+    return cleaning.clean_customers(left_out).withColumn("rejection", rejection)
 
-    Each id has the values of its last row and the `first_seq` of its first. Rows without an id
-    overwrite nothing, so they all stay.
+
+def merge_customers(versions: DataFrame) -> DataFrame:
+    """What upserting customer rows one by one would leave, in key order or else in arrival order.
+
+    Each id keeps the key, `first_seq` and audit times of its first row, and takes all other values
+    from its last. Rows without an id overwrite nothing, so they all stay.
     """
-    overwritten = set(schema.CUSTOMERS.columns) - {"customer_id", "first_seq"}
-    values = F.struct(*(name for name in versions.columns if name in overwritten))
-    own_group = F.when(F.col("customer_id").isNull(), F.col("source_seq"))
+    permanent = ["customer_pk", "customer_id", "first_seq", *schema.CUSTOMERS.stamps]
+    overwritten = [name for name in schema.CUSTOMERS.columns if name not in permanent]
+    order = F.coalesce("customer_pk", "source_seq")
     return (
-        versions.groupBy("customer_id", own_group)
-        .agg(F.max_by(values, "source_seq").alias("last"), F.min("source_seq").alias("first_seq"))
-        .select("customer_id", "first_seq", "last.*")
+        schema.CUSTOMERS.conform(versions)
+        .groupBy("customer_id", F.when(F.isnull("customer_id"), order))
+        .agg(
+            F.min_by(F.struct(*permanent), order).alias("first"),
+            F.max_by(F.struct(*overwritten), order).alias("last"),
+        )
+        .select("first.*", "last.*")
     )
 
 
@@ -59,7 +70,11 @@ class CustomerLookup:
     scope: tuple[str, ...] = ()
 
     def link_by_email(self, payments: DataFrame) -> DataFrame:
-        """Give cleaned payments their owner, the number of customers `matching`, or a rejection."""
+        """Give cleaned payments their owner, or a rejection.
+
+        A usable payment counts as one staged row per customer with its email, though it isn't
+        multiplied.
+        """
         owners = (
             self.customers.where("customer_id IS NOT NULL")
             .groupBy(*self.scope, F.col("email").alias("payer_email"))
@@ -74,7 +89,8 @@ class CustomerLookup:
                             WHEN payer_email IS NULL THEN 'no_email'
                             WHEN customer_pk IS NULL THEN 'unknown_customer' END"""
         linked = lookup_join(payments, owners, [*self.scope, "payer_email"], "left", "source_seq")
-        return linked.withColumn("rejection", F.expr(rejection))
+        judged = linked.withColumn("rejection", F.expr(rejection))
+        return judged.withColumn("staged_rows", F.expr("IF(rejection IS NULL, matching, 0)"))
 
     def link_by_id(self, facts: DataFrame) -> DataFrame:
         """Give cleaned facts the key of exactly their `customer_id`, or a rejection."""
@@ -96,16 +112,32 @@ class Fact:
     link: Callable[[CustomerLookup, DataFrame], DataFrame] | None = None
 
     def stage(self, records: DataFrame, customers: CustomerLookup | None) -> DataFrame:
-        """Every record, cleaned and linked to its customer, with a `rejection` or null."""
+        """Every record, cleaned and linked to its customer, with a `rejection` or null.
+
+        `staged_rows` is what the record counts for in a load's report.
+        """
         rows = self.table.with_date_keys(self.clean(records))
-        if self.link:
-            return self.link(customers, rows)
-        return rows.withColumn("rejection", F.lit(None).cast("string"))
+        rows = rows.selectExpr("*", "string(NULL) AS rejection", "1 AS staged_rows")
+        return self.link(customers, rows) if self.link else rows
 
     def winners(self, staged: DataFrame) -> DataFrame:
         """Of the unrejected rows, the first per natural id, and all that have none."""
         return first_per_id(staged.where("rejection IS NULL"), self.table.natural_id, "source_seq")
 
+    def judge(
+        self, records: DataFrame, customers: CustomerLookup | None, taken: DataFrame | None = None
+    ) -> DataFrame:
+        """Like `stage`, but a row that isn't a winner, or whose id is `taken`, is a 'duplicate'."""
+        ids = records.select(self.feed.natural_id).dropna()
+        flagged = flag_repeats(
+            self.stage(records, customers),
+            claim=F.when(F.isnull("rejection"), F.col(self.table.natural_id)),
+            arrival="source_seq",
+            taken=taken,
+            hot=bool(hot_keys(ids, ids.columns)),
+        )
+        return flagged.withColumn("rejection", F.expr("IF(is_repeat, 'duplicate', rejection)"))
+
 
 _BY_EMAIL, _BY_ID = CustomerLookup.link_by_email, CustomerLookup.link_by_id
 
@@ -131,11 +163,3 @@ def match_payments(payments: DataFrame, customers: DataFrame) -> DataFrame:
     usable = cleaning.clean_payments(payments).dropna(subset=["order_id", "total_amount"])
     holders = customers.selectExpr("email AS payer_email", "customer_id").dropna()
     return lookup_join(usable, holders, ["payer_email"], "inner", spread_by="source_seq")
-
-
-def discards(staged: DataFrame, stored: DataFrame, natural_id: str) -> DataFrame:
-    """The staged rows that didn't become `stored` rows, with their `natural_id` and a `reason`."""
-    left_out = staged.join(stored.select("source_seq"), "source_seq", "left_anti")
-    return left_out.withColumns(
-        {"natural_id": F.col(natural_id), "reason": F.coalesce("rejection", F.lit("duplicate"))}
-    )

@@ -6,14 +6,19 @@ is never seen. Nothing is overwritten or deleted: a frame read before a commit s
 it. Each table is meant to have one writer at a time.
 
     orders/_commits/00000002.json
-    orders/order_month=2025-06-01/load_id=00000001-9f2c41aa/part-....parquet
-    orders/order_month=2025-06-01/load_id=00000002-07be5d13/part-....parquet
+    orders/area=rows/order_month=2025-06-01/load_id=00000001-9f2c41aa/part-....parquet
+    orders/area=rows/order_month=2025-06-01/load_id=00000002-07be5d13/part-....parquet
+    orders/area=quarantine/...
+
+Rows that are written with a `rejection` go to the table's quarantine, in the same Spark job and
+the same commit as the others.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -23,12 +28,13 @@ from pyspark.sql import functions as F
 from trastienda.filesystem import Folder
 from trastienda.functions.times import month_of
 from trastienda.operators.dedup import last_per_key
-from trastienda.operators.frames import ddl, small_frame, stack
-from trastienda.operators.joins import join_groups
+from trastienda.operators.frames import ddl, shaped, small_frame, stack
+from trastienda.operators.joins import narrowed_to
 from trastienda.scratch import scratch_path
-from trastienda.warehouse.schema import STAR_TABLES, TableSpec
+from trastienda.warehouse.schema import BIGINT, DAY, STAR_TABLES, TEXT, TableSpec
 
 LOAD_ID = "load_id"
+_AREA = "area"
 _REMEMBERED_RUNS = 100
 
 
@@ -38,12 +44,14 @@ class Commit:
 
     Attributes:
         loads: The number of rows in each load that belongs to this version.
+        quarantine: The same for the table's quarantine.
         last_key: The highest surrogate key ever given.
-        runs: What the latest runs reported, by run id, so that a repeated run is recognised.
+        runs: What the latest runs wrote and reported, by run id, so that a repeat is recognised.
     """
 
     version: int = 0
     loads: Mapping[str, int] = field(default_factory=dict)
+    quarantine: Mapping[str, int] = field(default_factory=dict)
     last_key: int = 0
     runs: Mapping[str, dict] = field(default_factory=dict)
 
@@ -55,17 +63,16 @@ class PendingLoad:
     table: Table
     load_id: str
     row_count: int
+    quarantined: int
+    sums: Mapping[str, int]
     next_version: Commit
 
-    def read(self) -> DataFrame:
-        """The rows as they were written."""
-        return self.table.read_loads([self.load_id] if self.row_count else [])
-
     def commit(self, run_id: str | None = None, report: Mapping | None = None) -> None:
         """Make the rows part of the table, noting which run wrote them and what it reported."""
         runs = dict(self.next_version.runs)
         if run_id:
-            runs[run_id] = {LOAD_ID: self.load_id, "report": dict(report or {})}
+            written = [self.load_id] if self.row_count else []
+            runs[run_id] = {"loads": written, "report": dict(report or {})}
         latest_runs = dict(list(runs.items())[-_REMEMBERED_RUNS:])
         self.table.publish(replace(self.next_version, runs=latest_runs))
 
@@ -79,6 +86,7 @@ class Table:
         self.spec = spec
         self._commits = Folder(spark, f"{path}/_commits")
         self._known = Commit()
+        self._all_columns = {**spec.columns, **spec.evidence, "rejection": TEXT}
 
     def head(self) -> Commit:
         """The latest version; version 0 is the empty table that precedes any commit."""
@@ -101,7 +109,11 @@ class Table:
     def read(self) -> DataFrame:
         """The committed rows. A filter on the table's month column reads only those folders."""
         loads = self.head().loads
-        return self._current(self.read_loads(loads), loads)
+        return self._newest(self.read_loads(loads), loads)
+
+    def read_quarantine(self) -> DataFrame:
+        """The rows that loads kept out of the table, each with its `rejection`."""
+        return self._scan("quarantine", self._all_columns, self.head().quarantine).drop(LOAD_ID)
 
     def row_count(self) -> int:
         """The number of committed rows; without pending upserts, the commit itself tells it."""
@@ -109,26 +121,22 @@ class Table:
         has_versions = self.spec.upsert_key and len(loads) > 1
         return self.read().count() if has_versions else sum(loads.values())
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The committed rows with the natural ids, or else the upsert keys, listed in `wanted`.
-
-        When little is wanted, the table is scanned but not shuffled.
-        """
-        loads, keys = self.head().loads, wanted.columns
-        rows, wanted = self.read_loads(loads), wanted.distinct()
-        if keys == [self.spec.natural_id]:
-            return self._current(rows.join(wanted, keys, "semi"), loads)
-        return self._current(join_groups(rows, wanted, keys, "semi"), loads)
-
     def read_loads(self, loads: Collection[str]) -> DataFrame:
-        """The rows that the given loads wrote, with their `load_id`."""
-        month = {self.spec.month: "date"} if self.spec.month else {}
-        schema = ddl({**self.spec.columns, **month, LOAD_ID: "string"})
+        """The rows that the given loads added to the table, with their `load_id`."""
+        return self._scan("rows", self.spec.columns, loads)
+
+    def _scan(self, area: str, columns: Mapping[str, str], loads: Collection[str]) -> DataFrame:
+        month = {self.spec.month: DAY} if self.spec.month else {}
+        schema = ddl({**columns, **month, LOAD_ID: TEXT})
         if not loads:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path).where(F.col(LOAD_ID).isin(*loads))
+        folder = f"{self.path}/{_AREA}={area}"
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        if month:
+            return reader.parquet(folder).where(F.col(LOAD_ID).isin(*loads))
+        return reader.parquet(*(f"{folder}/{LOAD_ID}={load}" for load in loads))
 
-    def _current(self, rows: DataFrame, loads: Collection[str]) -> DataFrame:
+    def _newest(self, rows: DataFrame, loads: Collection[str]) -> DataFrame:
         if self.spec.upsert_key and len(loads) > 1:
             rows = last_per_key(rows, self.spec.upsert_key, [LOAD_ID])
         return rows.drop(LOAD_ID)
@@ -143,37 +151,60 @@ class Table:
 
     def rows_of(self, run_id: str) -> DataFrame:
         """The rows that a recent run committed."""
-        return self.read_loads([self.head().runs[run_id][LOAD_ID]]).drop(LOAD_ID)
+        return self.read_loads(self.head().runs[run_id]["loads"]).drop(LOAD_ID)
 
     def rows_except(self, run_id: str) -> DataFrame:
-        """The committed rows other than those of a recent run."""
+        """The committed rows other than those of the latest run, `run_id`."""
         head = self.head()
-        return self.read_loads(set(head.loads) - {head.runs[run_id][LOAD_ID]}).drop(LOAD_ID)
+        return self.read_loads(head.loads.keys() - head.runs[run_id]["loads"]).drop(LOAD_ID)
 
-    def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> PendingLoad:
-        """Write rows that, once committed, join the table in place of the loads `replacing`."""
+    def write(
+        self, rows: DataFrame, replacing: Collection[str] = (), summing: Sequence[str] = ()
+    ) -> PendingLoad:
+        """Write rows that, once committed, join the table in place of the loads `replacing`.
+
+        The integer columns in `summing` aren't stored, but added up on the way.
+        """
         spec, head = self.spec, self.head()
         load_id = f"{head.version + 1:08d}-{uuid4().hex[:8]}"
-        rows, months = spec.conform(rows), [spec.month] if spec.month else []
-        if months:
-            rows = rows.withColumn(spec.month, month_of(spec.main_date_key))
-        # Rebalancing merges small months into one task and splits large ones over many.
-        laid_out = (
-            rows.hint("rebalance", *months)
-            .withColumn(LOAD_ID, F.lit(load_id))
-            .sortWithinPartitions(*months, LOAD_ID, *spec.sort_by)
-        )
-        written = Observation()
-        last_key = F.max(spec.surrogate_key or F.lit(0)).alias("last_key")
-        observed = laid_out.observe(written, F.count("*").alias("rows"), last_key)
-        observed.write.mode("append").partitionBy(*months, LOAD_ID).parquet(self.path)
+        rows = shaped(rows, {**self._all_columns, **dict.fromkeys(summing, BIGINT)})
+        rows, folders = self._laid_out(rows, load_id)
 
-        row_count, last_key = written.get["rows"], written.get["last_key"] or 0
-        loads = {load: size for load, size in head.loads.items() if load not in replacing}
-        if row_count:
-            loads[load_id] = row_count
-        version = Commit(head.version + 1, loads, max(head.last_key, last_key), head.runs)
-        return PendingLoad(self, load_id, row_count, version)
+        # Measured in the writing stage, every row counts once, even if tasks are run again.
+        written = Observation()
+        rows.observe(
+            written,
+            F.expr("count_if(rejection IS NULL) AS stored"),
+            F.expr("count(rejection) AS quarantined"),
+            F.max(spec.surrogate_key or F.lit(0)).alias("last_key"),
+            *(F.sum(name).alias(name) for name in summing),
+        ).drop(*summing).write.mode("append").partitionBy(*folders).parquet(self.path)
+        sums = {name: value or 0 for name, value in written.get.items()}
+
+        stored, quarantined = sums.pop("stored"), sums.pop("quarantined")
+        version = replace(
+            head,
+            version=head.version + 1,
+            loads=_listed({**head.loads, load_id: stored}, replacing),
+            quarantine=_listed({**head.quarantine, load_id: quarantined}),
+            last_key=max(head.last_key, sums.pop("last_key")),
+        )
+        return PendingLoad(self, load_id, stored, quarantined, sums, version)
+
+    def _laid_out(self, rows: DataFrame, load_id: str) -> tuple[DataFrame, list[str]]:
+        """The rows in the order of writing, and the columns that name their folders."""
+        spec, is_stored = self.spec, F.isnull("rejection")
+        folders = {_AREA: F.when(is_stored, "rows").otherwise("quarantine")}
+        if spec.month:
+            folders[spec.month] = F.when(is_stored, month_of(spec.main_date_key))
+        evidence = {name: F.when(~is_stored, F.col(name)) for name in spec.evidence}
+        rows = rows.withColumns({**evidence, **folders})
+        if spec.month:
+            # Rebalancing merges small months into one task and splits large ones over many.
+            rows = rows.hint("rebalance", *folders)
+        names = [*folders, LOAD_ID]
+        placed = rows.withColumn(LOAD_ID, F.lit(load_id))
+        return placed.sortWithinPartitions(*names, *spec.sort_by), names
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Add rows, unless the run `run_id` has already committed here."""
@@ -184,22 +215,40 @@ class Table:
         """Replace all rows."""
         self.write(rows, replacing=self.head().loads).commit()
 
-    def write_upsert(self, changes: DataFrame, max_loads: int = 1) -> PendingLoad:
-        """Write rows that replace the stored ones with the same upsert key, or else are new.
-
-        While the table has fewer than `max_loads` loads only the changes are written, and readers
-        pick each key's newest row. Beyond that, the table is rewritten as a single load.
+    def write_upsert(
+        self,
+        changes: DataFrame,
+        max_changes: int,
+        merge: Callable[[DataFrame], DataFrame],
+        whole: bool = True,
+    ) -> PendingLoad:
+        """Write what `merge` makes of the stored rows and `changes`: one row per upsert key.
+
+        Either the `whole` table is rewritten, which suits its readers, or only the keys in
+        `changes`, of which there are at most `max_changes`. That suits frequent small changes, but
+        readers must then pick each key's newest row until the table is compacted.
         """
-        loads = self.head().loads
-        if len(loads) < max_loads:
-            return self.write(changes)
-        keys = self.spec.upsert_key
-        unchanged = join_groups(self.read(), changes.select(*keys), keys, "anti")
-        return self.write(stack([unchanged, self.spec.conform(changes)]), replacing=loads)
-
-    def compact(self) -> None:
-        """Rewrite many small loads as one. The rows stay the same."""
-        self.overwrite(self.read())
+        spec, loads = self.spec, self.head().loads
+        stored, replacing = self.read_loads(loads), loads
+        if loads and not whole:
+            ids = changes.select(spec.natural_id or list(spec.upsert_key))
+            stored, replacing = narrowed_to(stored, ids, max_changes), ()
+        versions = self._newest(stored, loads).unionByName(spec.conform(changes))
+        return self.write(merge(versions), replacing)
+
+    def compact(self, max_loads: int = 1) -> None:
+        """If there are over `max_loads` loads, rewrite the smaller ones as one. No row changes."""
+        head = self.head()
+        sizes = Counter(head.loads) + Counter(head.quarantine)
+        if len(sizes) <= max_loads:
+            return
+        # A rewritten row would pass for its key's newest, so upserted tables are rewritten whole.
+        spared = 0 if self.spec.upsert_key else max_loads // 2
+        small = {load for load, _ in sizes.most_common()[spared:]}
+        rows = self._newest(self.read_loads(small & head.loads.keys()), head.loads)
+        rejected = self._scan("quarantine", self._all_columns, small & head.quarantine.keys())
+        merged = self.write(stack([rows, rejected]), replacing=small).next_version
+        self.publish(replace(merged, quarantine=_listed(merged.quarantine, small)))
 
     def truncate(self) -> None:
         """Make the table empty, and start its keys anew."""
@@ -210,6 +259,10 @@ def _commit_file(version: int) -> str:
     return f"{version:08d}.json"
 
 
+def _listed(sizes: Mapping[str, int], replaced: Collection[str] = ()) -> dict[str, int]:
+    return {load: size for load, size in sizes.items() if size and load not in replaced}
+
+
 class Warehouse:
     """A folder of tables. `warehouse["orders"]` reads one table of the star schema."""
 

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.operators.ordered import number_rows
+from trastienda.operators.numbering import number_unordered
 from trastienda.sources.feeds import CUSTOMER, read_feed
 from trastienda.warehouse.dimensions import calendar, product_ids
 from trastienda.warehouse.schema import PRODUCT_FACTS, STAR_TABLES
@@ -50,7 +50,7 @@ class FeedTables:
         if name == "products":
             return product_ids(self[spec.name] for spec in PRODUCT_FACTS)
         if name == "dim_products":
-            return number_rows(self["products"], ["product_id"], "product_pk")
+            return number_unordered(self["products"], "product_id", "product_pk")
         if name == "customers":
             rows = stage_customers(read_feed(self._spark, self._data_dir, CUSTOMER))
         else:
