@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
@@ -19,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.times import time_literal
+from trastienda.models.segments import with_cluster
 from trastienda.operators.dedup import top_per_key
 from trastienda.operators.joins import lookup_join
 from trastienda.operators.ordered import total_before
@@ -68,11 +67,8 @@ def _with_taste_group(rated: DataFrame, groups: int, seed: int) -> DataFrame:
     tastes = factors.userFactors.select(
         F.col("id").alias("user"), array_to_vector("features").alias("factors")
     )
-    stages = [
-        Normalizer(inputCol="factors", outputCol="features"),
-        KMeans(k=groups, seed=seed, tol=0.01, maxIter=12, predictionCol="taste"),
-    ]
-    members = Pipeline(stages=stages).fit(tastes).transform(tastes).select("user", "taste")
+    directions = Normalizer(inputCol="factors", outputCol="features").transform(tastes)
+    members = with_cluster(directions, "taste", groups, seed).select("user", "taste")
     return lookup_join(hashed, members, ["user"], "inner", spread_by="item").drop("user", "item")
 
 

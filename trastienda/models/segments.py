@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +12,15 @@ from trastienda.reports.customers import buying_habits
 from trastienda.scratch import durable
 
 
+def with_cluster(points: DataFrame, name: str, clusters: int, seed: int) -> DataFrame:
+    """Add the column `name`: the k-means cluster, from 0, of each row's `features` vector."""
+    # Spark's k-means fails unless there are at least two different points.
+    if not points.selectExpr("min(xxhash64(features)) < max(xxhash64(features))").first()[0]:
+        return points.withColumn(name, F.lit(0))
+    k_means = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=15, predictionCol=name)
+    return k_means.fit(points).transform(points)
+
+
 def behaviour_segments(orders: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Cluster buyers by recency, order count and sales with k-means.
 
@@ -24,9 +32,7 @@ def behaviour_segments(orders: DataFrame, segments: int = 5, seed: int = 1) -> D
         return habits.withColumn("segment", F.lit(0))
     measures = ("recency_days", "total_orders", "total_sales")
     logs = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in measures))
-    points = habits.withColumn("logs", array_to_vector(logs))
-    stages = [
-        StandardScaler(inputCol="logs", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment"),
-    ]
-    return Pipeline(stages=stages).fit(points).transform(points).select(*habits.columns, "segment")
+    logged = habits.withColumn("logs", array_to_vector(logs))
+    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
+    points = scaler.fit(logged).transform(logged)
+    return with_cluster(points, "segment", segments, seed).select(*habits.columns, "segment")

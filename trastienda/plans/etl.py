@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trastienda.operators.frames import small_frame
 from trastienda.operators.joins import lookup_join
 from trastienda.plans.loads import LoadReport, PreparedLoad, Run, prepare_customers, prepare_fact
+from trastienda.plans.star import build_star
 from trastienda.scratch import durable
 from trastienda.session import side_by_side
 from trastienda.sources.delivery import read_delivery
@@ -93,6 +94,20 @@ def load_temporary(spark: SparkSession, data_dir: str, tables: Collection[str])
     return warehouse
 
 
+def open_or_load(spark: SparkSession, data_dir: str, tables: Collection[str]) -> Warehouse:
+    """The warehouse in `data_dir` or, if that holds feeds, a temporary one with the named tables.
+
+    Naming a dimension builds all of them, from the facts that are named.
+    """
+    if (warehouse := Warehouse(spark, data_dir)).exists():
+        return warehouse
+    loaded = [spec.name for spec in LOADED_TABLES if spec.name in tables]
+    warehouse = load_temporary(spark, data_dir, loaded)
+    if len(loaded) < len(tables):
+        build_star(warehouse)
+    return warehouse
+
+
 def require_loaded(reports: Iterable[LoadReport]) -> list[LoadReport]:
     """The reports, provided that every table was loaded; otherwise raise LoadError."""
     reports = list(reports)

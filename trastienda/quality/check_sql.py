@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from trastienda.sources.feeds import FEEDS
 from trastienda.warehouse.check_sql import (
     CUTOFF,
@@ -12,6 +14,7 @@ from trastienda.warehouse.check_sql import (
     time_of,
     union_all,
 )
+from trastienda.warehouse.schema import CUSTOMER_ATTRIBUTES
 
 REJECTED_PAYMENTS = over_stored_rows(
     """SELECT source_seq, order_id AS transaction_id, raw_amount, payer_email,
@@ -34,13 +37,18 @@ RECORDS_OF_UNKNOWN_CUSTOMERS = over_stored_rows(
         for name in ("review", "ticket", "send")
     ),
 )
+
+
+def _same_as_first(fields: Iterable[str]) -> str:
+    return " AND ".join(
+        f'"{name}" IS NOT DISTINCT FROM first_value("{name}") OVER repeats' for name in fields
+    )
+
+
 REPEATED_IDS = union_all(
     f"""SELECT '{feed.name}' AS feed, seq AS source_seq, {feed.natural_id} AS natural_id,
                first_value(seq) OVER repeats AS first_seq,
-               {" AND ".join(
-                   f'"{name}" IS NOT DISTINCT FROM first_value("{name}") OVER repeats'
-                   for name in feed.fields
-               )} AS identical,
+               {_same_as_first(feed.fields)} AS identical,
                CAST(date_diff('day', first_value(received_at) OVER repeats, received_at) AS INT)
                    AS days_later
         FROM {feed.table_name} WHERE {feed.natural_id} IS NOT NULL
@@ -248,3 +256,68 @@ IDENTITY_CLUSTERS = over_stored_rows(
              UNION
              SELECT customer_id, there FROM reach JOIN links ON here = relative""",
 )
+
+PAYMENT_CONTROL_TOTALS = over_stored_rows(
+    f"""SELECT currency, coalesce(reason, 'stored') AS outcome, count(*) AS records,
+               CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_amount
+        FROM payment_records LEFT JOIN ({REJECTED_PAYMENTS}) USING (source_seq) GROUP BY ALL"""
+)
+RECOVERABLE_ORDERS = over_stored_rows(
+    f"""SELECT order_id, any_value(customer_id) AS customer_id, payer_email, total_amount, currency,
+               order_date
+        FROM ({OWNERLESS_TRANSACTIONS}) JOIN customer_records c ON email = payer_email
+        WHERE email <> '' GROUP BY ALL HAVING count(DISTINCT c.customer_id) = 1"""
+)
+ATTRIBUTE_CHANGES = over_stored_rows(
+    union_all(
+        f"""SELECT customer_id, source_seq, received_at, '{name}' AS attribute,
+                   CAST(lag({name}) OVER versions AS VARCHAR) AS old_value,
+                   CAST({name} AS VARCHAR) AS new_value
+            FROM customer_records WHERE customer_id IS NOT NULL AND email IS NOT NULL
+            WINDOW versions AS (PARTITION BY customer_id ORDER BY source_seq)
+            QUALIFY row_number() OVER versions > 1 AND old_value IS DISTINCT FROM new_value"""
+        for name in CUSTOMER_ATTRIBUTES
+    )
+)
+
+_ARRIVALS = union_all(
+    f"""SELECT '{feed.name}' AS feed, CAST(received_at AS DATE) AS day,
+               day - CAST({time_of(f"f.{feed.time_fields[0]}")} AS DATE) AS delay
+        FROM {feed.table_name} f"""
+    for feed in FEEDS.values()
+)
+ARRIVAL_DELAYS = f"""
+    SELECT feed, CAST(date_trunc('month', day) AS DATE) AS received_month, count(*) AS records,
+           count(*) - count(delay) AS undated, count(*) FILTER (delay < 0) AS future_dated,
+           count(*) FILTER (delay IN (0, 1)) AS on_time,
+           count(*) FILTER (delay > 1 AND delay <= 7) AS within_week,
+           count(*) FILTER (delay > 7 AND delay <= 30) AS within_month,
+           count(*) FILTER (delay > 30) AS later
+    FROM ({_ARRIVALS}) GROUP BY ALL"""
+DELIVERY_VOLUMES = over_stored_rows(
+    """SELECT *, CASE WHEN records = 0 THEN 'missing'
+                      WHEN records < usual_records - 5 * sqrt(usual_records + 1) THEN 'low'
+                      WHEN records > usual_records + 5 * sqrt(usual_records + 1) THEN 'high'
+                      ELSE 'normal' END AS verdict
+       FROM compared""",
+    arrivals=f"FROM ({_ARRIVALS})",
+    days="""SELECT feed, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE)
+                       AS day
+            FROM arrivals GROUP BY feed""",
+    counted="""SELECT d.feed, d.day, count(a.day) AS records
+               FROM days d LEFT JOIN arrivals a USING (feed, day) GROUP BY ALL""",
+    compared="""SELECT *, (SELECT avg(records) FROM counted
+                           WHERE feed = c.feed AND c.day - day IN (7, 14, 21, 28)) AS usual_records
+                FROM counted c""",
+)
+TEXT_PROFILE = union_all(
+    f"""SELECT '{feed.table_name}' AS table_name, '{name}' AS column_name, count(*) AS records,
+               count(*) FILTER (raw IS NULL) AS null_values,
+               count(*) FILTER (length(raw) = 0) AS empty_values,
+               count(*) FILTER (raw LIKE ' %' OR raw LIKE '% ') AS padded_values,
+               CAST(max(length(raw)) AS INT) AS max_length
+        FROM (SELECT "{name}" AS raw FROM {feed.table_name})"""
+    for feed in FEEDS.values()
+    for name, kind in feed.fields.items()
+    if kind == "string"
+)

@@ -90,6 +90,12 @@ def unlisted_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return not_in(reviewed, products, "product_id", spread_by="first_seq")
 
 
+def orphan_product_keys(facts: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """The distinct `product_pk` values in the facts that the dimension lacks."""
+    used = facts.select("product_pk").dropna().distinct()
+    return used.join(dim_products, "product_pk", "left_anti")
+
+
 def ledger_breaks(adjustments: DataFrame) -> DataFrame:
     """The stock adjustments that don't add up, or don't start where the one before them ended."""
     entries = adjustments.dropna(subset=[*LEDGER, "adjustment_date"]).selectExpr(

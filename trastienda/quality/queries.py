@@ -10,10 +10,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.plans.etl import load_temporary
+from trastienda.plans.etl import open_or_load
 from trastienda.plans.queries import CUTOFF
-from trastienda.plans.star import build_star
-from trastienda.quality import audits, checks, constraints, identity
+from trastienda.quality import audits, checks, constraints, identity, losses, monitoring
 from trastienda.scratch import durable
 from trastienda.sources.feeds import (
     CUSTOMER,
@@ -30,9 +29,9 @@ from trastienda.warehouse.dimensions import product_ids
 from trastienda.warehouse.schema import (
     BIGINT,
     CUSTOMER_ATTRIBUTES,
-    LOADED_TABLES,
     ORDERS,
     PRODUCT_FACTS,
+    STAR_TABLES,
     TEXT,
     TableSpec,
 )
@@ -46,12 +45,20 @@ UNKNOWN_CUSTOMER_QUARANTINE = TableSpec(
 )
 
 
+def _judged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    customers = CustomerLookup(FeedTables(spark, data_dir)["customers"])
+    return FACTS["orders"].judge(read_feed(spark, data_dir, PAYMENT), customers)
+
+
+def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals that account for every payment record and cent, stored or not."""
+    return losses.control_totals(_judged_payments(spark, data_dir))
+
+
 def rejected_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every payment that doesn't become an order, with the reason."""
-    customers = CustomerLookup(FeedTables(spark, data_dir)["customers"])
-    judged = FACTS["orders"].judge(read_feed(spark, data_dir, PAYMENT), customers)
     orders = Warehouse.temporary(spark).table(ORDERS)
-    orders.append(judged.where("rejection IS NOT NULL"))
+    orders.append(_judged_payments(spark, data_dir).where("rejection IS NOT NULL"))
     return orders.read_quarantine().selectExpr(
         "source_seq",
         "order_id AS transaction_id",
@@ -79,6 +86,21 @@ def audit_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.time_shapes(read_feeds(spark, data_dir))
 
 
+def audit_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null, empty and padded values of each text field, and its greatest length."""
+    return monitoring.text_profile(read_feeds(spark, data_dir))
+
+
+def audit_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each feed's records arrive, month by month."""
+    return monitoring.arrival_delays(read_feeds(spark, data_dir))
+
+
+def audit_delivery_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's records per day, with missing, unusually small and large deliveries marked."""
+    return monitoring.delivery_volumes(read_feeds(spark, data_dir))
+
+
 def check_unique_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls and repeats in each feed's natural id."""
     return audits.natural_id_profile(read_feeds(spark, data_dir))
@@ -95,15 +117,13 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole star schema, and count the rows that break each of its key constraints."""
-    warehouse = load_temporary(spark, data_dir, [spec.name for spec in LOADED_TABLES])
-    build_star(warehouse)
-    return constraints.constraint_report(warehouse)
+    """How many written rows break each unique, not-null and foreign key rule of the schema."""
+    return constraints.constraint_report(open_or_load(spark, data_dir, STAR_TABLES))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load customers and orders, and run the five post-load checks on the written tables."""
-    warehouse = load_temporary(spark, data_dir, ["orders"])
+    """The findings of the five post-load checks on the written customers and orders."""
+    warehouse = open_or_load(spark, data_dir, ["customers", "orders"])
     return checks.post_load_report(warehouse["orders"], warehouse["customers"])
 
 
@@ -112,6 +132,17 @@ def dq_orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.ownerless_transactions(FeedTables(spark, data_dir).staged("orders"))
 
 
+def recoverable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphan orders that were paid under another email of a known customer."""
+    customer_records = read_feed(spark, data_dir, CUSTOMER)
+    return losses.recoverable_orders(dq_orphan_orders(spark, data_dir), customer_records)
+
+
+def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change to a customer's attributes, with the old and the new value."""
+    return losses.attribute_changes(read_feed(spark, data_dir, CUSTOMER))
+
+
 def dq_critical_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that can't become orders because they lack an id or a readable amount."""
     payments = checks.critical_nulls(clean_payments(read_feed(spark, data_dir, PAYMENT)))

@@ -321,6 +321,28 @@ PAYMENT_METHOD_SUMMARY = over_stored_rows(
               QUALIFY source_seq = max(source_seq) OVER (PARTITION BY payment_id)""",
 )
 
+# The exact figures that the estimates and previews are held against.
+EXACT_BUYERS = over_stored_rows(
+    f"""SELECT ['month_country', 'month', 'country', 'all'][grouping(order_month, country) + 1]
+                   AS level,
+               order_month, country, {_ORDERS}, count(DISTINCT customer_id) AS buyers
+        FROM dated GROUP BY CUBE (order_month, country)""",
+    dated=f"""SELECT *, CAST(date_trunc('month', date_pk) AS DATE) AS order_month
+              FROM {_CALENDAR_ORDERS}""",
+)
+SORTED_AMOUNTS = over_stored_rows(
+    "SELECT currency, list_sort(list(total_amount)) FROM stored_orders GROUP BY ALL"
+)
+PAYMENTS_PER_PAYER = over_stored_rows(
+    "SELECT payer_email, count(*) FROM payment_records WHERE payer_email <> '' GROUP BY ALL"
+)
+PREVIEWABLE_ROWS = over_stored_rows(
+    """SELECT 'customers', customer_id, email FROM stored_customers
+       UNION ALL SELECT 'orders', order_id, status FROM stored_orders
+       UNION ALL SELECT 'products', product_id, NULL FROM stored_products
+       UNION ALL SELECT 'dim_date', CAST(date_pk AS VARCHAR), day_name FROM calendar"""
+)
+
 _VIEWS = {
     "dim_customers": DIM_CUSTOMERS,
     "products_view": PRODUCTS,

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import small_frame
-from trastienda.plans.etl import load_temporary
-from trastienda.plans.star import extend_products, write_calendar
+from trastienda.plans.etl import open_or_load
 from trastienda.reports import (
     customers,
     inspection,
@@ -82,11 +81,9 @@ def vw_marketing_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feeds, publish the ten views over the written tables, and describe each from SQL."""
-    warehouse = load_temporary(spark, data_dir, ["orders", "marketing_sends", *_PRODUCT_FACTS])
-    extend_products(warehouse, [warehouse[name] for name in _PRODUCT_FACTS])
-    write_calendar(warehouse)
-    register_views(warehouse)
+    """Publish the ten views over the written tables, and tell each one's size and columns."""
+    needed = ["orders", "marketing_sends", *_PRODUCT_FACTS, "products", "dim_date"]
+    register_views(open_or_load(spark, data_dir, needed))
 
     views = {name: spark.sql(f"SELECT * FROM {name}") for name in VIEWS}
     headings = [(name, ",".join(sorted(view.columns))) for name, view in views.items()]

@@ -23,7 +23,14 @@ ARRIVAL_COLUMNS = {"seq": "bigint", "received_at": "timestamp_ntz"}
 
 @dataclass(frozen=True)
 class Feed:
-    """The declared shape of one kind of record."""
+    """The declared shape of one kind of record.
+
+    Attributes:
+        natural_id: The field by which the source identifies a record.
+        fields: Each field's SQL type.
+        time_fields: The fields that hold time text; the first says when the record happened.
+        optional: The fields that a file may lack altogether.
+    """
 
     name: str
     natural_id: str

@@ -75,6 +75,7 @@ def _stock_readings(adjustments: DataFrame) -> DataFrame:
 
 
 def _newest_readings(readings: DataFrame) -> DataFrame:
+    """An adjustment that arrives after a newer one is counted, but doesn't change the level."""
     newest = F.max(F.struct("as_of", "source_seq", "stock_level"))
     return (
         readings.groupBy(*LEDGER)
@@ -83,7 +84,6 @@ def _newest_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-# Over orders: sales per calendar day and currency.
 DAILY_SALES = RunningTotal(
     TableSpec(
         "daily_sales",
@@ -98,7 +98,6 @@ DAILY_SALES = RunningTotal(
     ),
     _sales_per_day,
 )
-# Over marketing_sends: each campaign's email funnel.
 CAMPAIGN_FUNNEL = RunningTotal(
     TableSpec(
         "campaign_funnel",
@@ -107,7 +106,6 @@ CAMPAIGN_FUNNEL = RunningTotal(
     ),
     funnel,
 )
-# Over inventory_adjustments: each ledger's level. A late, older adjustment is only counted.
 STOCK_LEVELS = RunningTotal(
     TableSpec(
         "stock_levels",
@@ -125,3 +123,10 @@ STOCK_LEVELS = RunningTotal(
     _stock_readings,
     _newest_readings,
 )
+
+# The totals that can be kept over each fact table.
+TOTALS = {
+    "orders": (DAILY_SALES,),
+    "marketing_sends": (CAMPAIGN_FUNNEL,),
+    "inventory_adjustments": (STOCK_LEVELS,),
+}
