@@ -90,16 +90,13 @@ def test_every_payment_is_stored_or_quarantined_with_a_reason(warehouse):
     report = load(warehouse, customer=sharing_an_email, payment=payments)["orders"]
 
     assert rows(warehouse["orders"], "source_seq", "customer_id", "total_amount") == [(5, "C9", -5)]
-    assert rows(warehouse.table(ORDERS).read_quarantine(), "source_seq", "rejection") == [
-        (1, "missing_order_id"),
-        (2, "bad_amount"),
-        (3, "no_email"),
-        (4, "unknown_customer"),
-        (6, "duplicate"),
-    ]
-    assert report == LoadReport(
-        "orders", extracted=6, staged=4, inserted=1, duplicate=3, quarantined=5, total_rows=1
-    )
+    reasons = {1: "missing_order_id", 2: "bad_amount", 3: "no_email", 4: "unknown_customer"}
+    reasons[6] = "duplicate"
+    quarantine = warehouse.table(ORDERS).read_quarantine()
+    assert rows(quarantine, "source_seq", "rejection") == list(reasons.items())
+    assert report.quarantined == dict.fromkeys(reasons.values(), 1)
+    assert (report.extracted, report.staged, report.total_rows) == (6, 4, 1)
+    assert (report.inserted, report.duplicate, report.rejected) == (1, 3, 0)
 
 
 def test_a_later_load_adds_only_new_and_null_ids(warehouse):

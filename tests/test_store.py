@@ -94,13 +94,11 @@ def test_compaction_spares_large_loads_and_keeps_the_quarantine(spark, warehouse
 
 @pytest.mark.parametrize(("whole", "rows_written"), [(True, 4), (False, 2)])
 def test_upserts_merge_by_key(spark, warehouse, whole, rows_written):
-    def add_up(versions):
-        return versions.groupBy("name").agg(F.sum("n").alias("n"))
-
     table = warehouse.table(TALLIES)
     for changes in ([("a", 1), ("b", 1), (None, 1)], [("a", 10), (None, 10)], [("a", 5), ("c", 5)]):
         frame = small_frame(spark, changes, "name string, n bigint")
-        written = table.write_upsert(frame, len(changes), add_up, whole)
+        versions, replaced = table.plan_upsert(frame, len(changes), whole)
+        written = table.write(versions.groupBy("name").agg(F.sum("n").alias("n")), replaced)
         written.commit()
 
     expected = [(None, 11), ("a", 16), ("b", 1), ("c", 5)]

@@ -123,7 +123,7 @@ def _complete_load(
     spark: SparkSession, args: argparse.Namespace, run: Run, reports: list[LoadReport]
 ) -> None:
     warehouse = Warehouse(spark, args.warehouse)
-    summary(spark, reports).show(truncate=60)
+    summary(spark, reports).show(truncate=120)
     build_star(warehouse, run, *args.calendar)
     post_load_report(warehouse["orders"], warehouse["customers"]).show(truncate=False)
     require_loaded(reports)

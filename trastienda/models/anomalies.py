@@ -75,7 +75,7 @@ def _with_shop_norms(cleaned: DataFrame) -> DataFrame:
 
     described = payments
     for trait, figures in norms.items():
-        by_trait = payments.groupBy(trait).agg(*figures)
+        by_trait = durable(payments.groupBy(trait).agg(*figures))
         described = lookup_join(described, by_trait, [trait], "left", spread_by="source_seq")
     return described.withColumn("z", F.expr("(size - usual_size) / greatest(spread, 0.01)"))
 

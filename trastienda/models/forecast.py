@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.times import CALENDAR_START
-from trastienda.operators.joins import join_groups, lookup_join
+from trastienda.operators.joins import join_groups
 from trastienda.scratch import durable
 from trastienda.warehouse.dimensions import calendar
 
@@ -30,11 +30,12 @@ def forecast_orders(
     """
     eve, last_day = first_day - timedelta(days=1), first_day + timedelta(days=days - 1)
     dated = orders.where(F.col("date_pk").between(CALENDAR_START, last_day))
-    homes = customers.select("customer_pk", "country")
     daily = durable(
-        lookup_join(dated, homes, ["customer_pk"], "inner", spread_by="order_pk")
+        dated.groupBy("customer_pk", "date_pk")
+        .count()
+        .join(customers, "customer_pk")
         .groupBy("country", "date_pk")
-        .agg(F.count("*").alias("actual_orders"))
+        .agg(F.sum("count").alias("actual_orders"))
     )
     past = daily.where(F.col("date_pk") <= eve)
     if past.isEmpty():

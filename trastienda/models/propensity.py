@@ -39,7 +39,7 @@ def open_probabilities(sends: DataFrame, cutoff: datetime, prior_sends: float =
     the same campaign and at the same hour. Each starts from `prior_sends` average emails, so
     that a short history counts for little and none counts for nothing.
     """
-    contexts = ("customer_id", "campaign_id", "hour")
+    contexts = ("hour", "campaign_id", "customer_id")
     is_past = F.col("sent_date") < time_literal(cutoff)
     dated = durable(
         sends.where(~is_past | (is_past & F.col("opened").isNotNull())).select(
@@ -59,8 +59,8 @@ def open_probabilities(sends: DataFrame, cutoff: datetime, prior_sends: float =
 
     described = dated
     for context in contexts:
-        record = history.groupBy(context).agg(
-            F.sum(own_lift).alias("lift"), F.count("*").alias("n")
+        record = durable(
+            history.groupBy(context).agg(F.sum(own_lift).alias("lift"), F.count("*").alias("n"))
         )
         lift = (F.col("lift") - own_lift) / (F.col("n") - own_send + prior_sends)
         described = (

@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.operators.sizes import broadcast_limit, estimated_bytes, has_small_input
 from trastienda.session import shuffle_tasks
 
 # A key is hot from one row in this many, so no table has more hot keys than this.
@@ -19,28 +20,13 @@ _MIN_SALTS = 32
 _SALT = "_salt"
 
 
-def _broadcast_limit(frame: DataFrame) -> int:
-    return frame._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _will_be_broadcast(frame: DataFrame) -> bool:
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _broadcast_limit(frame)
-
-
-def _has_small_input(frame: DataFrame) -> bool:
-    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    limit = _broadcast_limit(frame)
-    return all(scans.apply(i).stats().sizeInBytes() <= limit for i in range(scans.size()))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that are too frequent to leave to one task.
 
     They come from one pass of a fixed-size sketch over the key columns. Inputs below the
     session's broadcast threshold fit in a task anyway, and are not scanned.
     """
-    if _has_small_input(rows):
+    if has_small_input(rows):
         return []
     summary = (
         rows.select(F.xxhash64(*keys).alias("key"))
@@ -65,15 +51,19 @@ def lookup_join(
     of `spread_by`, a column that varies within a key, and only those keys' lookup rows are
     copied to meet them. A caller that joins the same rows often can pass `hot_keys` as `hot`.
     """
-    if hot is None:
-        unshuffled = _has_small_input(rows) or _will_be_broadcast(lookup)
-        hot = [] if unshuffled else hot_keys(rows, keys)
+    if has_small_input(rows) or (size := estimated_bytes(lookup)) <= broadcast_limit(rows):
+        return rows.join(lookup, list(keys), how)
+
+    tasks = shuffle_tasks(rows.sparkSession)
+    if size / tasks <= broadcast_limit(rows):
+        # Each task's share of the lookup fits in memory, which spares sorting the rows.
+        lookup = lookup.hint("shuffle_hash")
+    hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    tasks = max(shuffle_tasks(rows.sparkSession), _MIN_SALTS)
     hashed_key = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    salts = F.expr(f"IF({hashed_key} IN ({', '.join(map(str, hot))}), {tasks}, 1)")
+    salts = F.expr(f"IF({hashed_key} IN ({', '.join(map(str, hot))}), {max(tasks, _MIN_SALTS)}, 1)")
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 from trastienda.quality.check_sql import VALUES_BEYOND_LIMITS
 from trastienda.sources.check_sql import FILE_RECORDS, FILE_VERDICTS
+from trastienda.sources.feeds import FEEDS
 from trastienda.warehouse.check_sql import (
     CUTOFF,
     IN_CALENDAR,
@@ -228,8 +229,10 @@ INCREMENTAL_RUN_COUNTS = over_stored_rows(
         {1: f"received_at < {CUTOFF}", 2: f"received_at >= {CUTOFF}"}, "FROM breaches WHERE false"
     ),
 )
-# Holds for feeds that were received in each of these three years and no other.
+# Holds for feeds that were received from 2023 to 2025.
 YEARLY_RUN_OUTCOMES = over_stored_rows(
-    "SELECT run AS run_year, table_name, status, inserted, total_rows FROM reports",
+    """SELECT run AS run_year, table_name, status, inserted, total_rows FROM reports
+       WHERE run IN (SELECT year(received_at) FROM arrivals)""",
+    arrivals=union_all(f"SELECT received_at FROM {feed.table_name}" for feed in FEEDS.values()),
     **_runs({year: f"year(received_at) = {year}" for year in (2023, 2024, 2025)}, "FROM breaches"),
 )

@@ -27,8 +27,8 @@ from trastienda.warehouse.store import Table, Warehouse
 log = logging.getLogger(__name__)
 
 _SUMMARY_SCHEMA = """table_name string, status string, extracted bigint, staged bigint,
-    inserted bigint, updated bigint, duplicate bigint, rejected bigint, quarantined bigint,
-    total_rows bigint, error string"""
+    inserted bigint, updated bigint, duplicate bigint, rejected bigint,
+    quarantined map<string,bigint>, total_rows bigint, error string"""
 
 
 class LoadError(RuntimeError):

@@ -8,12 +8,13 @@ the load itself, so the records should come from Parquet rather than from a cost
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import stack
@@ -23,6 +24,7 @@ from trastienda.sources.feeds import CUSTOMER
 from trastienda.warehouse.limits import refuse_breaches, with_breaches
 from trastienda.warehouse.schema import CUSTOMERS
 from trastienda.warehouse.staging import (
+    REJECTIONS,
     CustomerLookup,
     Fact,
     discarded_customers,
@@ -62,7 +64,7 @@ class LoadReport:
         staged: The rows after cleaning. A payment gives one for each customer that it matches.
         duplicate: Staged rows that lost to an earlier or stored row with their natural id.
         rejected: Staged rows whose customer is unknown.
-        quarantined: Records that were left out for any reason, before staging or after.
+        quarantined: The records that were left out, before staging or after, by reason.
         total_rows: The size of the table afterwards.
     """
 
@@ -74,7 +76,7 @@ class LoadReport:
     updated: int = 0
     duplicate: int = 0
     rejected: int = 0
-    quarantined: int = 0
+    quarantined: Mapping[str, int] = field(default_factory=dict)
     total_rows: int = 0
     error: str | None = None
 
@@ -133,7 +135,7 @@ def prepare_customers(
         staged=staged_rows,
         inserted=inserted,
         updated=staged_rows - inserted,
-        quarantined=rows.quarantined,
+        quarantined=_quarantined(rows),
         total_rows=rows.row_count,
     )
     return PreparedLoad(run, report, rows)
@@ -151,17 +153,16 @@ def write_customer_upsert(
 
     A known id has all its attributes overwritten, even by nulls, but keeps its key and its audit
     times. A new or null id is inserted. An empty table is numbered 1, 2, 3 by `first_seq`.
-    `whole` is passed on to Table.write_upsert.
+    `whole` is passed on to Table.plan_upsert.
     """
     as_if_new = CUSTOMERS.stamped(customers, run.loaded_at)
-    if not table.head().last_key:
-        return table.write(stack([number_rows(as_if_new, "first_seq", "customer_pk"), left_out]))
-
-    def merge(versions: DataFrame) -> DataFrame:
-        return stack([merge_customers(versions), left_out])
-
-    keyed = _with_keys(as_if_new, table, "first_seq", extent)
-    return table.write_upsert(keyed, extent.records, merge, whole)
+    if table.head().last_key:
+        keyed = _with_keys(as_if_new, table, "first_seq", extent)
+        versions, replaced = table.plan_upsert(keyed, extent.records, whole)
+        merged = merge_customers(versions)
+    else:
+        merged, replaced = number_rows(as_if_new, "first_seq", "customer_pk"), ()
+    return table.write(stack([merged, left_out]), replaced, _count_per_rejection())
 
 
 def prepare_fact(
@@ -179,15 +180,18 @@ def prepare_fact(
     extent = Extent.of(records)
     taken = stored_ids(table, records.select(fact.feed.natural_id), extent.records)
     keyed = _with_keys(fact.judge(records, customers, taken), table, "source_seq", extent)
-    judged = spec.stamped(keyed, run.loaded_at).withColumns(
-        {
-            spec.surrogate_key: F.when(F.isnull("rejection"), F.col(spec.surrogate_key)),
-            "rejected_rows": F.expr("IF(rejection <> 'duplicate', staged_rows, 0)"),
-        }
+    key_if_stored = F.when(F.isnull("rejection"), F.col(spec.surrogate_key))
+    rows = table.write(
+        spec.stamped(keyed, run.loaded_at).withColumn(spec.surrogate_key, key_if_stored),
+        counts=[
+            F.expr("sum(staged_rows) AS staged"),
+            F.expr("sum(IF(rejection <> 'duplicate', staged_rows, 0)) AS rejected"),
+            *_count_per_rejection(),
+        ],
+        weights=["staged_rows"],
     )
-    rows = table.write(judged, summing=["staged_rows", "rejected_rows"])
 
-    staged, rejected = rows.sums["staged_rows"], rows.sums["rejected_rows"]
+    staged, rejected = rows.counts["staged"], rows.counts["rejected"]
     report = LoadReport(
         spec.name,
         extracted=extent.records,
@@ -195,7 +199,7 @@ def prepare_fact(
         inserted=rows.row_count,
         duplicate=staged - rejected - rows.row_count,
         rejected=rejected,
-        quarantined=rows.quarantined,
+        quarantined=_quarantined(rows),
         total_rows=table.row_count() + rows.row_count,
     )
     return PreparedLoad(run, report, rows)
@@ -213,6 +217,14 @@ def stored_ids(table: Table, delivered_ids: DataFrame, max_delivered: int) -> Da
     return narrowed_to(stored, delivered_ids.toDF(natural_id), max_delivered)
 
 
+def _count_per_rejection() -> list[Column]:
+    return [F.expr(f"count_if(rejection = '{reason}') AS {reason}") for reason in REJECTIONS]
+
+
+def _quarantined(rows: PendingLoad) -> dict[str, int]:
+    return {reason: rows.counts[reason] for reason in REJECTIONS if rows.counts[reason]}
+
+
 def _with_keys(rows: DataFrame, table: Table, arrival: str, extent: Extent) -> DataFrame:
     """Give rows keys above all earlier ones, rising with `arrival`.
 

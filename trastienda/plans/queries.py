@@ -268,7 +268,8 @@ def export_orders_to_database(
     Without a `database`, an embedded one stands in, which only a local session can reach.
     """
     database, tables = database or Database.embedded(spark), open_tables(spark, data_dir)
-    customers, orders = tables["customers"].where("customer_id IS NOT NULL"), tables["orders"]
+    customers = tables["customers"].where("customer_id IS NOT NULL")
+    orders = durable(tables["orders"])
     export_tables({"customers": customers, "orders": received(orders, before=cutoff)}, database, 1)
     export_tables({"orders": orders}, database, 2)
     exported = database.read(spark, "orders", split_by="order_pk")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.times import day_of, parse_day, parse_time
 from trastienda.operators.frames import stack
-from trastienda.operators.joins import lookup_join
+from trastienda.operators.joins import lookup_join, narrowed_to
 from trastienda.quality.constraints import ForeignKey, foreign_key_report, key_profile
+from trastienda.scratch import durable
 from trastienda.sources.feeds import FEEDS, Feeds
 from trastienda.warehouse.limits import limit_breaches
 from trastienda.warehouse.tables import Tables
@@ -41,33 +42,40 @@ def repeated_ids(feeds: Feeds) -> DataFrame:
 
     A repeat that isn't `identical` carries a change that loading the first record loses.
     """
-    # A SHA-256 digest stands in for the record, so that long texts aren't shuffled.
-    digests = stack(
-        records.where(F.col(FEEDS[name].natural_id).isNotNull()).select(
+    keys = ["feed", "natural_id"]
+    identified = [
+        records.select(
             F.lit(name).alias("feed"),
-            F.col("seq").alias("source_seq"),
             F.col(FEEDS[name].natural_id).alias("natural_id"),
+            F.col("seq").alias("source_seq"),
             day_of("received_at").alias("day"),
-            F.sha2(F.to_json(F.struct(*FEEDS[name].fields)), 256).alias("digest"),
-        )
+            F.struct(*FEEDS[name].fields).alias("content"),
+        ).where("natural_id IS NOT NULL")
         for name, records in feeds.items()
+    ]
+    repeated = durable(
+        stack(records.drop("content") for records in identified)
+        .groupBy(*keys)
+        .agg(F.min("source_seq").alias("first_seq"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
-    firsts = (
-        digests.groupBy("feed", "natural_id")
-        .agg(F.min(F.struct("source_seq", "day", "digest")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    return (
-        lookup_join(digests, firsts, ["feed", "natural_id"], "inner", spread_by="source_seq")
-        .where("source_seq > first.source_seq")
-        .selectExpr(
-            "feed",
-            "source_seq",
-            "natural_id",
-            "first.source_seq AS first_seq",
-            "digest = first.digest AS identical",
-            "datediff(day, first.day) AS days_later",
-        )
+    ids, id_count = repeated.select("natural_id"), repeated.count()
+
+    # A SHA-256 digest stands in for the record, so that long texts aren't shuffled.
+    digest = F.unhex(F.sha2(F.to_json("content"), 256))
+    suspects = (narrowed_to(records, ids, id_count) for records in identified)
+    digested = stack(records.withColumn("content", digest) for records in suspects)
+    copies = durable(lookup_join(digested, repeated, keys, "inner", spread_by="source_seq"))
+    first = F.struct("day", "content").alias("first")
+    firsts = copies.where("source_seq = first_seq").select(*keys, first)
+    repeats = copies.where("source_seq > first_seq")
+    return lookup_join(repeats, firsts, keys, "inner", spread_by="source_seq").selectExpr(
+        "feed",
+        "source_seq",
+        "natural_id",
+        "first_seq",
+        "content = first.content AS identical",
+        "datediff(day, first.day) AS days_later",
     )
 
 

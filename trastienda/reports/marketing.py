@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import MINYEAR, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.numbers import ratio
@@ -104,43 +104,56 @@ def audience_sizes(campaigns: DataFrame, customers: DataFrame, sends: DataFrame)
     people = customers.where("customer_id IS NOT NULL").select(
         "customer_pk", "country", "birth_date", day_of("registration_date").alias("registered")
     )
-    targeted = (
-        F.array_contains("countries", F.col("country"))
-        & completed_years("birth_date", "start_day").between(F.col("age_min"), F.col("age_max"))
-        & (F.col("registered") <= F.col("start_day"))
-    )
-
-    # Customers who are alike count as one row, and meet only campaigns aimed at their birth year.
-    alike = people.groupBy("country", "birth_date", "registered").count()
-    birth_years = (
-        f"sequence(greatest(year(start_day) - age_max - 1, {MINYEAR}),"
-        f" greatest(year(start_day) - age_min, {MINYEAR}))"
-    )
-    reach = (
-        targets.where("age_min <= age_max AND start_day IS NOT NULL")
-        .withColumn("country", F.explode("countries"))
-        .withColumn("birth_year", F.explode(F.expr(birth_years)))
-    )
-    born = alike.withColumn("birth_year", F.year("birth_date"))
-    audience = (
-        lookup_join(born, reach, ["country", "birth_year"], "inner", spread_by="registered")
-        .where(targeted)
-        .groupBy("campaign_id")
-        .agg(F.sum("count").alias("audience_size"))
-    )
-
     recipients = sends.select("campaign_id", "customer_pk").distinct().join(people, "customer_pk")
     mailed = (
         lookup_join(recipients, targets, ["campaign_id"], "inner", spread_by="customer_pk")
         .groupBy("campaign_id")
         .agg(
             F.count("*").alias("mailed_customers"),
-            F.count_if(targeted).alias("mailed_in_audience"),
+            F.count_if(_is_targeted()).alias("mailed_in_audience"),
         )
     )
     return (
         targets.select("campaign_id")
-        .join(audience, "campaign_id", "left")
+        .join(_count_targeted(targets, people), "campaign_id", "left")
         .join(mailed, "campaign_id", "left")
         .fillna(0)
     )
+
+
+def _is_targeted() -> Column:
+    return (
+        F.array_contains("countries", F.col("country"))
+        & completed_years("birth_date", "start_day").between(F.col("age_min"), F.col("age_max"))
+        & (F.col("registered") <= F.col("start_day"))
+    )
+
+
+def _count_targeted(targets: DataFrame, people: DataFrame) -> DataFrame:
+    """Add up each campaign's audience from head counts, without pairing it with its members.
+
+    The exact birthday matters only in the first and the last birth year of an age range. For the
+    years in between, everybody who registered on the same day counts as one row.
+    """
+    birth_date = F.expr("IF(is_exact, birth_date, trunc(birth_date, 'year')) AS birth_date")
+    head_counts = (
+        people.withColumn("is_exact", F.explode(F.lit([True, False])))
+        .groupBy("country", "is_exact", birth_date, "registered")
+        .count()
+        .withColumn("birth_year", F.year("birth_date"))
+    )
+    first_year = F.greatest(F.year("start_day") - F.col("age_max") - 1, F.lit(MINYEAR - 1))
+    last_year = F.greatest(F.year("start_day") - F.col("age_min"), F.lit(MINYEAR - 1))
+    reach = (
+        targets.where("age_min <= age_max AND start_day IS NOT NULL")
+        .withColumn("country", F.explode("countries"))
+        .withColumn("birth_year", F.explode(F.sequence(first_year, last_year)))
+        .withColumn("is_exact", F.col("birth_year").isin(first_year, last_year))
+    )
+    keys = ["country", "birth_year", "is_exact"]
+    return (
+        lookup_join(head_counts, reach, keys, "inner", spread_by="registered")
+        .where(_is_targeted())
+        .groupBy("campaign_id")
+        .agg(F.sum("count").alias("audience_size"))
+    )

@@ -12,6 +12,9 @@ from trastienda.operators.joins import hot_keys, lookup_join
 from trastienda.reports.inventory import latest_stock, sets_stock_level
 from trastienda.scratch import durable
 
+# Within one plan Spark reuses the shuffles of the ratings, but a long plan is slow to optimise.
+_ITERATIONS_PER_PLAN = 3
+
 
 def _for_every_product(products: DataFrame, measures: DataFrame) -> DataFrame:
     return products.select("product_id", "product_name").join(measures, "product_id", "left")
@@ -116,13 +119,14 @@ def fair_ratings(reviews: DataFrame, iterations: int = 10, damping: float = 5.0)
         f"sum(stars - reviews * ({overall!r}D + effect)) / (sum(reviews) + {damping!r}D) AS effect"
     )
 
-    # Every step shuffles the pairs in one of the same two ways, and Spark reuses those shuffles.
     def fit(key: str, other_key: str, other_effects: DataFrame) -> DataFrame:
         known = lookup_join(pairs, other_effects, [other_key], "inner", key, hot[other_key])
         return known.groupBy(key).agg(fitted)
 
     effects = pairs.withColumn("effect", F.lit(0.0)).groupBy("product_id").agg(fitted)
-    for _ in range(iterations - 1):
+    for done in range(1, iterations):
+        if done % _ITERATIONS_PER_PLAN == 0:
+            effects = durable(effects)
         effects = fit("product_id", "customer_pk", fit("customer_pk", "product_id", effects))
 
     plain = pairs.groupBy("product_id").agg(

@@ -21,7 +21,6 @@ log = logging.getLogger(__name__)
 
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_END_MARK = "end of file"
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
@@ -98,30 +97,21 @@ def judge_files(files: DataFrame) -> DataFrame:
     is_single = F.col("body").rlike(r"^[ \t\r\n]*\{")
     as_array = F.when(is_single, F.expr("'[' || body || ']'")).otherwise(F.col("body"))
     # Spark ignores whatever follows a complete value, so it is made to read on up to an end mark.
-    framed = F.concat(F.lit("["), as_array, F.lit(f', [{{"{_END_MARK}": null}}]]'))
-    parsed = F.from_json(framed, "array<array<map<string,string>>>", STRICT_JSON)
-    required = F.expr(
-        "CASE feed "
-        + " ".join(
-            f"WHEN '{feed.name}' THEN array({', '.join(map(repr, feed.required))})"
-            for feed in FEEDS.values()
-        )
-        + " ELSE array() END"
-    )
+    framed = F.concat(F.lit("["), as_array, F.lit(', [{"end_mark": ""}]]'))
+    parsed = F.from_json(framed, "array<array<struct<end_mark:string>>>", STRICT_JSON)
 
     def verdict(parts: Column) -> Column:
         records, count = F.get(parts, 0), F.array_size(F.get(parts, 0))
         well_formed = (
             (F.array_size(parts) == 2)
-            & F.map_contains_key(F.get(F.get(parts, 1), 0), _END_MARK)
+            & F.get(F.get(parts, 1), 0)["end_mark"].isNotNull()
             & F.forall(records, lambda record: record.isNotNull())
             & (~is_single | (count == 1))
             & F.is_valid_utf8("body")
         )
-        absent = F.filter(required, lambda key: ~_mentions(records, key))
         return F.struct(
             F.when(well_formed, count.cast("bigint")).alias("record_count"),
-            F.when(well_formed & (count > 0), F.array_join(absent, ",")).alias("missing_keys"),
+            F.when(well_formed & (count > 0), _missing_keys(as_array)).alias("missing_keys"),
         )
 
     # Filters aren't pushed below inline(), so a body is parsed once however the result is used.
@@ -135,8 +125,16 @@ def judge_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(records: Column, key: Column) -> Column:
-    return F.exists(records, lambda record: F.array_contains(F.map_keys(record), key))
+def _missing_keys(as_array: Column) -> Column:
+    """The required keys that no record of a well-formed file mentions, joined by commas."""
+    per_feed = (f"WHEN '{name}' THEN array{tuple(feed.required)}" for name, feed in FEEDS.items())
+    required = F.expr(f"CASE feed {' '.join(per_feed)} ELSE array() END")
+    # The first record usually has them all, which spares collecting the keys of the others.
+    in_first = F.expr("json_object_keys(substr(body, instr(body, '{')))")
+    in_any = F.flatten(F.transform(F.from_json(as_array, "array<map<string,string>>"), F.map_keys))
+    first_is_complete = F.array_size(F.array_except(required, in_first)) == 0
+    mentioned = F.when(first_is_complete, in_first).otherwise(in_any)
+    return F.array_join(F.array_except(required, mentioned), ",")
 
 
 def parse_records(files: DataFrame, feed: Feed) -> DataFrame:

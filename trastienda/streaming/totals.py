@@ -40,10 +40,12 @@ class RunningTotal:
     def fold_in(self, warehouse: Warehouse, facts: DataFrame, fact_count: int, run: Run) -> None:
         """Update the groups of one run's new facts, unless that has been done already."""
         table = warehouse.table(self.spec)
-        if not table.has_run(run.run_id):
-            table.compact(MAX_LOADS)
-            changes, merge = self.contribution(facts), self.merge or self._add_up
-            table.write_upsert(changes, fact_count, merge, whole=False).commit(run.run_id)
+        if table.has_run(run.run_id):
+            return
+        table.compact(MAX_LOADS)
+        versions, replaced = table.plan_upsert(self.contribution(facts), fact_count, whole=False)
+        merge = self.merge or self._add_up
+        table.write(merge(versions), replaced).commit(run.run_id)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The totals as of the last finished batch."""

@@ -17,6 +17,16 @@ from trastienda.operators.joins import hot_keys, lookup_join
 from trastienda.sources import feeds
 from trastienda.warehouse import cleaning, schema
 
+# Every reason for which a record may be kept out of its table.
+REJECTIONS = (
+    "missing_order_id",
+    "bad_amount",
+    "no_email",
+    "missing_customer_id",
+    "unknown_customer",
+    "duplicate",
+)
+
 
 def stage_customers(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The customers of a delivery: of the records with an email, the first per `customer_id`.

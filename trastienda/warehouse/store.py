@@ -18,11 +18,11 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.filesystem import Folder
@@ -64,7 +64,7 @@ class PendingLoad:
     load_id: str
     row_count: int
     quarantined: int
-    sums: Mapping[str, int]
+    counts: Mapping[str, int]
     next_version: Commit
 
     def commit(self, run_id: str | None = None, report: Mapping | None = None) -> None:
@@ -159,15 +159,20 @@ class Table:
         return self.read_loads(head.loads.keys() - head.runs[run_id]["loads"]).drop(LOAD_ID)
 
     def write(
-        self, rows: DataFrame, replacing: Collection[str] = (), summing: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        counts: Sequence[Column] = (),
+        weights: Sequence[str] = (),
     ) -> PendingLoad:
         """Write rows that, once committed, join the table in place of the loads `replacing`.
 
-        The integer columns in `summing` aren't stored, but added up on the way.
+        `counts` are named aggregates to take on the way. Besides the table's columns, they may use
+        the integer columns `weights`, which aren't stored.
         """
         spec, head = self.spec, self.head()
         load_id = f"{head.version + 1:08d}-{uuid4().hex[:8]}"
-        rows = shaped(rows, {**self._all_columns, **dict.fromkeys(summing, BIGINT)})
+        rows = shaped(rows, {**self._all_columns, **dict.fromkeys(weights, BIGINT)})
         rows, folders = self._laid_out(rows, load_id)
 
         # Measured in the writing stage, every row counts once, even if tasks are run again.
@@ -177,34 +182,33 @@ class Table:
             F.expr("count_if(rejection IS NULL) AS stored"),
             F.expr("count(rejection) AS quarantined"),
             F.max(spec.surrogate_key or F.lit(0)).alias("last_key"),
-            *(F.sum(name).alias(name) for name in summing),
-        ).drop(*summing).write.mode("append").partitionBy(*folders).parquet(self.path)
-        sums = {name: value or 0 for name, value in written.get.items()}
+            *counts,
+        ).drop(*weights).write.mode("append").partitionBy(*folders).parquet(self.path)
+        found = {name: value or 0 for name, value in written.get.items()}
 
-        stored, quarantined = sums.pop("stored"), sums.pop("quarantined")
+        stored, quarantined = found.pop("stored"), found.pop("quarantined")
         version = replace(
             head,
             version=head.version + 1,
             loads=_listed({**head.loads, load_id: stored}, replacing),
             quarantine=_listed({**head.quarantine, load_id: quarantined}),
-            last_key=max(head.last_key, sums.pop("last_key")),
+            last_key=max(head.last_key, found.pop("last_key")),
         )
-        return PendingLoad(self, load_id, stored, quarantined, sums, version)
+        return PendingLoad(self, load_id, stored, quarantined, found, version)
 
     def _laid_out(self, rows: DataFrame, load_id: str) -> tuple[DataFrame, list[str]]:
         """The rows in the order of writing, and the columns that name their folders."""
         spec, is_stored = self.spec, F.isnull("rejection")
         folders = {_AREA: F.when(is_stored, "rows").otherwise("quarantine")}
-        if spec.month:
-            folders[spec.month] = F.when(is_stored, month_of(spec.main_date_key))
-        evidence = {name: F.when(~is_stored, F.col(name)) for name in spec.evidence}
-        rows = rows.withColumns({**evidence, **folders})
         if spec.month:
             # Rebalancing merges small months into one task and splits large ones over many.
-            rows = rows.hint("rebalance", *folders)
-        names = [*folders, LOAD_ID]
-        placed = rows.withColumn(LOAD_ID, F.lit(load_id))
-        return placed.sortWithinPartitions(*names, *spec.sort_by), names
+            rows = rows.withColumn(spec.month, month_of(spec.main_date_key))
+            rows = rows.hint("rebalance", spec.month)
+            folders[spec.month] = F.when(is_stored, F.col(spec.month))
+        folders[LOAD_ID] = F.lit(load_id)
+        evidence = {name: F.when(~is_stored, F.col(name)) for name in spec.evidence}
+        placed = rows.withColumns({**evidence, **folders})
+        return placed.sortWithinPartitions(*folders, *spec.sort_by), list(folders)
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Add rows, unless the run `run_id` has already committed here."""
@@ -215,26 +219,21 @@ class Table:
         """Replace all rows."""
         self.write(rows, replacing=self.head().loads).commit()
 
-    def write_upsert(
-        self,
-        changes: DataFrame,
-        max_changes: int,
-        merge: Callable[[DataFrame], DataFrame],
-        whole: bool = True,
-    ) -> PendingLoad:
-        """Write what `merge` makes of the stored rows and `changes`: one row per upsert key.
+    def plan_upsert(
+        self, changes: DataFrame, max_changes: int, whole: bool = True
+    ) -> tuple[DataFrame, Collection[str]]:
+        """The stored and changed rows to merge into one per key, and the loads that these replace.
 
         Either the `whole` table is rewritten, which suits its readers, or only the keys in
         `changes`, of which there are at most `max_changes`. That suits frequent small changes, but
         readers must then pick each key's newest row until the table is compacted.
         """
         spec, loads = self.spec, self.head().loads
-        stored, replacing = self.read_loads(loads), loads
+        stored, replaced = self.read_loads(loads), loads
         if loads and not whole:
             ids = changes.select(spec.natural_id or list(spec.upsert_key))
-            stored, replacing = narrowed_to(stored, ids, max_changes), ()
-        versions = self._newest(stored, loads).unionByName(spec.conform(changes))
-        return self.write(merge(versions), replacing)
+            stored, replaced = narrowed_to(stored, ids, max_changes), ()
+        return self._newest(stored, loads).unionByName(spec.conform(changes)), replaced
 
     def compact(self, max_loads: int = 1) -> None:
         """If there are over `max_loads` loads, rewrite the smaller ones as one. No row changes."""
