@@ -128,7 +128,7 @@ def test_recommendations_hit_more_often_than_bestsellers(spark, sample):
     assert hits >= 1.1 * bestseller_hits
 
 
-def test_odd_customers_get_full_lists_of_new_products(odd):
+def test_hot_and_odd_customers_get_full_lists_of_new_products(odd, as_if_large):
     recommendations_and_bestsellers(odd["reviews"], recommend(odd["reviews"], TRAINED_UNTIL))
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows, values
+from tests.support import plan_of, rows, settings, values
 from trastienda.operators import joins
 from trastienda.operators.components import connected_components
 from trastienda.operators.dedup import first_per_id, first_per_key, flag_repeats, last_per_key
@@ -91,11 +91,26 @@ def test_lookup_join_spreads_hot_and_null_keys(spark, events):
     assert largest_share_of_a_task(joins.lookup_join(events, lookup, ["key"], "left", "seq")) < 0.25
 
 
+def test_many_to_many_join_spreads_a_key_that_is_hot_on_the_right(spark, events):
+    even = [("hot", 0), *((f"k{n}", n) for n in range(900))]
+    left = small_frame(spark, even, "key string, n int")
+    joined = joins.many_to_many_join(left, events, ["key"], spread_by=("n", "seq"))
+    assert rows(joined) == rows(left.join(events, "key"))
+    assert largest_share_of_a_task(joined) < 0.25
+
+
+def test_many_to_many_join_finds_each_pair_of_a_doubly_hot_key_once(events):
+    others = events.where("seq < 0").selectExpr("key", "seq AS other")
+    joined = joins.many_to_many_join(events, others, ["key"], spread_by=("seq", "other"))
+    assert rows(joined) == rows(events.join(others, "key"))
+    assert largest_share_of_a_task(joined) < 0.2
+
+
 def test_narrowing_broadcasts_only_a_counted_few(spark, events):
     wanted = keys_frame(spark, "k3", None)
-    narrowed = joins.narrowed_to(events, wanted, 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        narrowed, too_many = (joins.narrowed_to(events, wanted, bound) for bound in (128, 129))
     assert rows(narrowed) == [event for event in EVENTS if event[1] in ("k3", None)]
-    too_many = joins.narrowed_to(events, wanted, joins.MAX_BROADCAST_KEYS + 1)
     assert "Broadcast" not in plan_of(too_many)
     assert rows(too_many) == EVENTS
 

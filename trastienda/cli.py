@@ -18,7 +18,7 @@ from trastienda.models import queries as model_queries
 from trastienda.plans import queries as load_queries
 from trastienda.plans.backfill import backfill
 from trastienda.plans.etl import LoadError, require_loaded, run_etl, summary
-from trastienda.plans.export import export_tables
+from trastienda.plans.export import export_tables, refresh_customers
 from trastienda.plans.loads import LoadReport, Run
 from trastienda.plans.star import build_star
 from trastienda.quality import queries as quality_queries
@@ -34,7 +34,7 @@ from trastienda.streaming.landing import start_file_ingest
 from trastienda.streaming.loads import start_customer_upsert, start_fact_load
 from trastienda.streaming.runtime import CATCH_UP, Trigger, read_feed_stream
 from trastienda.streaming.totals import TOTALS
-from trastienda.warehouse.schema import CUSTOMERS, LOADED_TABLES
+from trastienda.warehouse.schema import CUSTOMERS, STAR_TABLES
 from trastienda.warehouse.staging import FACTS
 from trastienda.warehouse.store import Warehouse
 from trastienda.warehouse.tables import open_tables
@@ -45,7 +45,6 @@ Query = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 QUERY_MODULES = (report_queries, quality_queries, model_queries, source_queries, load_queries)
-_LOADED_NAMES = [spec.name for spec in LOADED_TABLES]
 
 
 def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Query]:
@@ -103,11 +102,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Insert the rows that a relational database doesn't hold yet."""
+    """Insert the rows that a relational database lacks, and update its changed customers."""
     warehouse = Warehouse(spark, args.warehouse)
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    tables = {name: warehouse[name] for name in args.tables}
-    export_tables(tables, Database(args.url, properties), args.export_no)
+    database = Database(args.url, properties)
+    export_tables({name: warehouse[name] for name in args.tables}, database, args.export_no)
+    if CUSTOMERS.name in args.tables:
+        refresh_customers(warehouse[CUSTOMERS.name], database)
 
 
 def _run_of(args: argparse.Namespace) -> Run:
@@ -154,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     query = command(_query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
 
-    stream.add_argument("table", choices=_LOADED_NAMES)
+    stream.add_argument("table", choices=[CUSTOMERS.name, *FACTS])
     for loader in (load, fill, stream, ingest):
         loader.add_argument("input", help="the folder to read")
         loader.add_argument("warehouse", help="the warehouse's folder")
@@ -184,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("warehouse", help="the warehouse's folder")
     export.add_argument("url", help="the database's JDBC URL")
     export.add_argument("--properties", type=Path, help="a JSON file with user, password and so on")
-    export.add_argument("--tables", nargs="+", choices=_LOADED_NAMES, default=_LOADED_NAMES)
+    export.add_argument("--tables", nargs="+", choices=STAR_TABLES, default=list(STAR_TABLES))
     export.add_argument("--export-no", type=int, default=1, help="recorded in each new row")
     return parser
 

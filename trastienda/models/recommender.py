@@ -13,16 +13,19 @@ from datetime import datetime
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.times import time_literal
 from trastienda.models.segments import with_cluster
 from trastienda.operators.dedup import top_per_key
-from trastienda.operators.joins import lookup_join
+from trastienda.operators.joins import hot_keys, lookup_join, salt_of
 from trastienda.operators.ordered import total_before
 from trastienda.scratch import durable
 
+# A customer with very many reviews has their places listed by several tasks.
+_PLACES_PER_ROW = 10_000
+
 
 def recommend(
     reviews: DataFrame, cutoff: datetime, list_size: int = 10, groups: int = 12, seed: int = 1
@@ -40,9 +43,7 @@ def recommend(
     grouped = durable(_with_taste_group(rated, groups, seed))
     ranking = _group_rankings(grouped, groups)
 
-    # However a customer's own products are ranked, their list lies within this many places.
-    depth = grouped.groupBy("customer_id", "taste").agg((F.count("*") + list_size).alias("depth"))
-    places = depth.withColumn("place", F.expr("explode(sequence(0, depth - 1))"))
+    places = _places_to_try(grouped, list_size)
     candidates = lookup_join(places, ranking, ["taste", "place"], "inner", spread_by="customer_id")
     unseen = candidates.join(rated, ["customer_id", "product_id"], "left_anti")
     best = top_per_key(unseen, ["customer_id"], ["place"], list_size, "list_rank")
@@ -50,8 +51,14 @@ def recommend(
 
 
 def _with_taste_group(rated: DataFrame, groups: int, seed: int) -> DataFrame:
-    # ALS wants 32-bit ids. Ids that share a hash merely share a taste vector.
-    hashed = rated.withColumns({"user": F.hash("customer_id"), "item": F.hash("product_id")})
+    # ALS wants 32-bit ids, and solves each in a single task, so it gets a hot id in several parts.
+    # Ids that share a hash merely share a taste vector.
+    def als_id(key: str, other_key: str) -> Column:
+        return F.hash(key, salt_of([key], hot_keys(rated, [key]), spread_by=other_key))
+
+    hashed = rated.withColumns(
+        {"user": als_id("customer_id", "product_id"), "item": als_id("product_id", "customer_id")}
+    )
     blocks = max(len(rated.inputFiles()), 2)
     factors = ALS(
         rank=8,
@@ -84,3 +91,16 @@ def _group_rankings(grouped: DataFrame, groups: int) -> DataFrame:
     order = ["group_order", "overall_order", "product_id"]
     ranked = total_before(listed, ["taste"], order, "one", "place")
     return ranked.select("taste", "place", "product_id")
+
+
+def _places_to_try(grouped: DataFrame, list_size: int) -> DataFrame:
+    """The places in their group's ranking that hold a customer's list, wherever their own are."""
+    depths = grouped.groupBy("customer_id").agg(
+        F.min("taste").alias("taste"), (F.count("*") + list_size).alias("depth")
+    )
+    stretch = f"sequence(start, least(start + {_PLACES_PER_ROW}, depth) - 1)"
+    return (
+        depths.withColumn("start", F.expr(f"explode(sequence(0, depth - 1, {_PLACES_PER_ROW}))"))
+        .repartition("customer_id", "start")
+        .selectExpr("customer_id", "taste", f"explode({stretch}) AS place")
+    )

@@ -2,38 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.sizes import broadcast_limit, estimated_bytes, has_small_input
 from trastienda.session import shuffle_tasks
 
-# A key is hot from one row in this many, so no table has more hot keys than this.
-HOT_ONE_IN = 1000
-# The most 8-byte key hashes that are ever broadcast; their hash table stays under 300 MB.
-MAX_BROADCAST_KEYS = 4_000_000
-_MIN_SALTS = 32
-_SALT = "_salt"
+_HASH_BYTES = 8
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that are too frequent to leave to one task.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that is too frequent for one task, and into how many parts to cut it.
 
     They come from one pass of a fixed-size sketch over the key columns. Inputs below the
     session's broadcast threshold fit in a task anyway, and are not scanned.
     """
     if has_small_input(rows):
-        return []
-    summary = (
+        return {}
+    # A part is at most a quarter of a task's fair share, and there are no more hot keys than parts.
+    parts = min(max(4 * shuffle_tasks(rows.sparkSession), 100), 100_000)
+    total, frequent = (
         rows.select(F.xxhash64(*keys).alias("key"))
-        .selectExpr("count(*) AS total", f"approx_top_k(key, {HOT_ONE_IN}) AS frequent")
+        .selectExpr("count(*)", f"approx_top_k(key, {parts}, {10 * parts})")
         .first()
     )
-    return [key for key, count in summary.frequent if count * HOT_ONE_IN >= summary.total]
+    filled_parts = {key: count * parts // total for key, count in frequent}
+    return {key: 2 ** filled.bit_length() for key, filled in filled_parts.items() if filled}
+
+
+def salt_of(keys: Sequence[str], hot: Mapping[int, int], spread_by: str) -> Column:
+    """The part of its key that a row goes to, by a column `spread_by` that varies within a key."""
+    return F.pmod(F.hash(spread_by), _parts_of(keys, hot))
+
+
+def _parts_of(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """A row's number of parts. These are powers of two, so a few set lookups cover all hot keys."""
+    hashes_by_parts = defaultdict(list)
+    for hot_hash, parts in hot.items():
+        hashes_by_parts[parts].append(hot_hash)
+    key_hash = F.xxhash64(*keys)
+    tiers = (F.when(key_hash.isin(hashes), parts) for parts, hashes in hashes_by_parts.items())
+    return F.coalesce(*tiers, F.lit(1))
+
+
+def _every_salt(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    return F.explode(F.sequence(F.lit(0), _parts_of(keys, hot) - 1))
 
 
 def lookup_join(
@@ -42,40 +60,60 @@ def lookup_join(
     keys: Sequence[str],
     how: str,
     spread_by: str,
-    hot: Sequence[int] | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """`rows.join(lookup, keys, how)` for an inner, left, semi or anti join with skewed `rows`.
+    """An inner, left, semi or anti join of skewed `rows` with a `lookup` of few rows per key.
 
     A lookup below the session's broadcast threshold is left to Spark, which then doesn't shuffle
-    the rows at all. Otherwise the rows of each hot key are dealt out over many tasks by a hash
-    of `spread_by`, a column that varies within a key, and only those keys' lookup rows are
-    copied to meet them. A caller that joins the same rows often can pass `hot_keys` as `hot`.
+    the rows at all. Otherwise the rows of each hot key are dealt out over many tasks by
+    `spread_by`, and only those keys' lookup rows are copied to meet them. A caller that joins the
+    same rows often can pass their `hot_keys` as `hot`.
     """
     if has_small_input(rows) or (size := estimated_bytes(lookup)) <= broadcast_limit(rows):
         return rows.join(lookup, list(keys), how)
 
-    tasks = shuffle_tasks(rows.sparkSession)
-    if size / tasks <= broadcast_limit(rows):
+    if size / shuffle_tasks(rows.sparkSession) <= broadcast_limit(rows):
         # Each task's share of the lookup fits in memory, which spares sorting the rows.
         lookup = lookup.hint("shuffle_hash")
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    hashed_key = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    salts = F.expr(f"IF({hashed_key} IN ({', '.join(map(str, hot))}), {max(tasks, _MIN_SALTS)}, 1)")
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
+    dealt = rows.withColumn("_salt", salt_of(keys, hot, spread_by))
+    copies = lookup.withColumn("_salt", _every_salt(keys, hot))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner join in which either side may have hot keys; `spread_by` names a column of each.
+
+    A key that is hot on both sides is cut into a grid, so that its matches spread over many tasks.
+    """
+    if estimated_bytes(right) <= broadcast_limit(right):
+        return left.join(right, list(keys))
+
+    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
+    salts = []
+    if hot_left:
+        left = left.withColumn("_left_salt", salt_of(keys, hot_left, spread_by[0]))
+        right = right.withColumn("_left_salt", _every_salt(keys, hot_left))
+        salts.append("_left_salt")
+    if hot_right:
+        right = right.withColumn("_right_salt", salt_of(keys, hot_right, spread_by[1]))
+        left = left.withColumn("_right_salt", _every_salt(keys, hot_right))
+        salts.append("_right_salt")
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, max_wanted: int) -> DataFrame:
     """Thin out a large table before it is shuffled to meet the keys in `wanted`.
 
     Every row with a wanted key stays, and others may. `max_wanted` is a counted upper bound on the
-    rows of `wanted`; if their hashes are too many to broadcast, nothing is removed.
+    rows of `wanted`; if their hashes exceed the session's broadcast threshold, nothing is removed.
     """
-    if max_wanted > MAX_BROADCAST_KEYS:
+    if max_wanted * _HASH_BYTES > broadcast_limit(rows):
         return rows
     key_hash = F.xxhash64(*wanted.columns)
     hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))

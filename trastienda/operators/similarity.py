@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import stack
-from trastienda.operators.joins import lookup_join
+from trastienda.operators.joins import lookup_join, many_to_many_join
 from trastienda.scratch import durable
 
 MAX_EDITS = 2
@@ -52,7 +52,7 @@ def near_texts(
     long = entries.where("is_long").select("bucket", *keys, "text")
     short = entries.where("NOT is_long").select("bucket", *keys, F.col("text").alias("other"))
     return (
-        lookup_join(long, short, ["bucket", *keys], "inner", spread_by="text")
+        many_to_many_join(long, short, ["bucket", *keys], spread_by=("text", "other"))
         .where("text < other OR length(text) > length(other)")
         .select(
             *keys,

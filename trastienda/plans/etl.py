@@ -61,6 +61,7 @@ def load_feeds(
     `seq`, and a fact links only to the customers of its own delivery.
     """
     run = run or Run()
+    log.info("run %s is loading %s", run.run_id, warehouse.path)
     facts = [fact for fact in FACTS.values() if fact.feed.name in feeds]
 
     def load_fact(fact: Fact, customers: CustomerLookup | None = None) -> LoadReport:

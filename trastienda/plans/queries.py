@@ -210,12 +210,12 @@ def etl_replay_same_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run with one table written but not committed, restart it, and list every row's key."""
-    stopped, feeds, run = Warehouse.temporary(spark), read_feeds(spark, data_dir), Run()
+    stopped, feeds, run = Warehouse.temporary(spark), read_feeds(spark, data_dir), Run("nightly")
     _load(stopped, {name: feeds[name] for name in ("customer", "payment", "review")}, run)
     prepare_fact(stopped, FACTS["competitor_pricing"], feeds["competitor"], None, run)
 
     restarted = Warehouse(spark, stopped.path)
-    _load(restarted, feeds, run)
+    _load(restarted, read_feeds(spark, data_dir), Run("nightly"))
     return _row_keys(restarted).where("natural_id IS NOT NULL")
 
 

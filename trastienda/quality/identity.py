@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trastienda.functions.text import normalise, phone_digits
 from trastienda.operators.components import connected_components
 from trastienda.operators.frames import stack
-from trastienda.operators.joins import lookup_join
+from trastienda.operators.joins import lookup_join, many_to_many_join
 from trastienda.operators.similarity import near_texts
 from trastienda.scratch import durable
 
@@ -32,9 +32,9 @@ def likely_duplicates(customers: DataFrame) -> DataFrame:
     def side(letter: str) -> DataFrame:
         return people.toDF(f"id_{letter}", f"email_{letter}", "birth_date", f"text_{letter}")
 
-    halves = lookup_join(side("a"), spellings, ["birth_date", "text_a"], "inner", "id_a")
+    halves = many_to_many_join(side("a"), spellings, ["birth_date", "text_a"], ("id_a", "text_b"))
     return (
-        lookup_join(side("b"), halves, ["birth_date", "text_b"], "inner", "id_b")
+        many_to_many_join(side("b"), halves, ["birth_date", "text_b"], ("id_b", "id_a"))
         .where("distance > 0 OR id_a < id_b")
         .selectExpr(
             "least(id_a, id_b) AS customer_id_a",

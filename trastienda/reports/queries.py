@@ -111,7 +111,7 @@ def list_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All buying customers, ranked by the sum of their orders."""
     buyers = vw_sales_by_customer(spark, data_dir).select("customer_id", "full_name", "total_sales")
-    return buyers.orderBy(F.desc_nulls_first("total_sales"))
+    return buyers.orderBy(F.desc_nulls_first("total_sales"), "customer_id")
 
 
 def orders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from trastienda.functions.times import parse_time
 from trastienda.operators.dedup import first_per_id
 from trastienda.operators.frames import stack
-from trastienda.operators.joins import lookup_join, narrowed_to
+from trastienda.operators.joins import many_to_many_join, narrowed_to
 from trastienda.plans.loads import Run, stored_ids
 from trastienda.session import side_by_side
-from trastienda.streaming.runtime import CATCH_UP, MAX_LOADS, Trigger, start_job
+from trastienda.streaming.runtime import CATCH_UP, Trigger, append_batch, start_job
 from trastienda.warehouse.schema import TEXT, TIME, TableSpec
 from trastienda.warehouse.store import Table, Warehouse
 
@@ -58,7 +58,6 @@ def start_complaint_matching(
     pair is found whichever side comes first, and however late the other one is.
     """
     seen_tickets, seen_payments = warehouse.table(SEEN_TICKETS), warehouse.table(SEEN_PAYMENTS)
-    complaints = warehouse.table(COMPLAINTS)
 
     def match(batch: DataFrame, run: Run) -> None:
         size, sides = batch.count(), (seen_tickets, seen_payments)
@@ -72,8 +71,7 @@ def start_complaint_matching(
             _pairs(seen_tickets.rows_of(run.run_id), related(seen_payments.read()), within),
             _pairs(earlier_tickets, seen_payments.rows_of(run.run_id), within),
         ]
-        complaints.append(stack(found), run.run_id)
-        complaints.compact(MAX_LOADS)
+        append_batch(warehouse.table(COMPLAINTS), stack(found), run)
 
     both = stack(
         [
@@ -98,13 +96,10 @@ def start_complaint_matching(
 
 def _remember(table: Table, batch: DataFrame, batch_size: int, run: Run) -> None:
     """Add the first record of each id that one side's table hasn't seen yet."""
-    if table.has_run(run.run_id):
-        return
-    table.compact(MAX_LOADS)
     natural_id = table.spec.natural_id
     own = batch.dropna(subset=[natural_id])
     taken = stored_ids(table, own.select(natural_id), batch_size)
-    table.append(first_per_id(own, natural_id, "seq", taken), run.run_id)
+    append_batch(table, first_per_id(own, natural_id, "seq", taken), run)
 
 
 def _pairs(tickets: DataFrame, payments: DataFrame, within: timedelta) -> DataFrame:
@@ -116,6 +111,7 @@ def _pairs(tickets: DataFrame, payments: DataFrame, within: timedelta) -> DataFr
     paid = payments.withColumn("period", period("payment_date"))
     this_or_last = F.array(period("created_at"), period("created_at") - 1)
     raised = tickets.withColumn("period", F.explode(this_or_last))
-    nearby = lookup_join(paid, raised, ["transaction_id", "period"], "inner", "payment_id")
+    keys = ["transaction_id", "period"]
+    nearby = many_to_many_join(paid, raised, keys, spread_by=("payment_id", "ticket_id"))
     paid_at = F.col("payment_date")
     return nearby.where(F.col("created_at").between(paid_at, paid_at + F.lit(within)))

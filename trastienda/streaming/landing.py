@@ -14,7 +14,7 @@ from trastienda.scratch import cached
 from trastienda.session import side_by_side
 from trastienda.sources.feeds import FEEDS, Feed
 from trastienda.sources.json_files import blank_files, judge_files, parse_records, watch_files
-from trastienda.streaming.runtime import CATCH_UP, Trigger, start_job
+from trastienda.streaming.runtime import CATCH_UP, Trigger, append_batch, start_job
 from trastienda.warehouse.schema import INT, TEXT, TIME, TableSpec
 from trastienda.warehouse.store import Warehouse
 
@@ -54,7 +54,7 @@ def start_file_ingest(
                 partial(_store_records, warehouse, good, FEEDS.get(name), run)
                 for (name,) in good.select(declared).distinct().collect()
             ]
-            jobs.append(partial(quarantine.append, files.where("status <> 'ok'"), run.run_id))
+            jobs.append(partial(append_batch, quarantine, files.where("status <> 'ok'"), run))
             side_by_side(spark, jobs)
 
     files = watch_files(spark, folder, files_per_batch)
@@ -63,9 +63,9 @@ def start_file_ingest(
 
 def _store_records(warehouse: Warehouse, files: DataFrame, feed: Feed | None, run: Run) -> None:
     if feed:
-        warehouse.table(raw_table(feed)).append(parse_records(files, feed), run.run_id)
+        append_batch(warehouse.table(raw_table(feed)), parse_records(files, feed), run)
     else:
-        warehouse.table(RAW_UNDECLARED).append(_undeclared_records(files), run.run_id)
+        append_batch(warehouse.table(RAW_UNDECLARED), _undeclared_records(files), run)
 
 
 def _undeclared_records(files: DataFrame) -> DataFrame:

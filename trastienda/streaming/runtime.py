@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trastienda.plans.loads import Run
 from trastienda.sources.feeds import Feed
-from trastienda.warehouse.store import Warehouse
+from trastienda.warehouse.store import Table, Warehouse
 
 Trigger = Mapping[str, object]
 
@@ -57,3 +57,10 @@ def start_job(
         .trigger(**trigger)
         .start()
     )
+
+
+def append_batch(table: Table, rows: DataFrame, run: Run) -> None:
+    """Add a batch's rows to a table, unless it has them already."""
+    if not table.has_run(run.run_id):
+        table.compact(MAX_LOADS)
+        table.append(rows, run.run_id)

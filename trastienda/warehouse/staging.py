@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.dedup import first_per_id, first_per_key, flag_repeats
-from trastienda.operators.joins import hot_keys, lookup_join
+from trastienda.operators.joins import hot_keys, lookup_join, many_to_many_join
 from trastienda.sources import feeds
 from trastienda.warehouse import cleaning, schema
 
@@ -172,4 +172,4 @@ def match_payments(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """
     usable = cleaning.clean_payments(payments).dropna(subset=["order_id", "total_amount"])
     holders = customers.selectExpr("email AS payer_email", "customer_id").dropna()
-    return lookup_join(usable, holders, ["payer_email"], "inner", spread_by="source_seq")
+    return many_to_many_join(usable, holders, ["payer_email"], ("source_seq", "customer_id"))

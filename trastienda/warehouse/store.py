@@ -1,7 +1,7 @@
 """Parquet tables that change whole or not at all.
 
 Every write goes to a partition of its own, load_id=<id>, and counts only once a small commit
-file lists it. Readers filter on the listed loads, so a write that is under way, or was cut off,
+file lists it. Readers open only the listed loads, so a write that is under way, or was cut off,
 is never seen. Nothing is overwritten or deleted: a frame read before a commit stays valid after
 it. Each table is meant to have one writer at a time.
 
@@ -30,6 +30,7 @@ from trastienda.functions.times import month_of
 from trastienda.operators.dedup import last_per_key
 from trastienda.operators.frames import ddl, shaped, small_frame, stack
 from trastienda.operators.joins import narrowed_to
+from trastienda.operators.sizes import has_small_input
 from trastienda.scratch import scratch_path
 from trastienda.warehouse.schema import BIGINT, DAY, STAR_TABLES, TEXT, TableSpec
 
@@ -131,10 +132,8 @@ class Table:
         if not loads:
             return small_frame(self.spark, [], schema)
         folder = f"{self.path}/{_AREA}={area}"
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        if month:
-            return reader.parquet(folder).where(F.col(LOAD_ID).isin(*loads))
-        return reader.parquet(*(f"{folder}/{LOAD_ID}={load}" for load in loads))
+        pattern = f"{folder}/{'*/' if month else ''}{LOAD_ID}={{{','.join(loads)}}}"
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(pattern)
 
     def _newest(self, rows: DataFrame, loads: Collection[str]) -> DataFrame:
         if self.spec.upsert_key and len(loads) > 1:
@@ -201,9 +200,7 @@ class Table:
         spec, is_stored = self.spec, F.isnull("rejection")
         folders = {_AREA: F.when(is_stored, "rows").otherwise("quarantine")}
         if spec.month:
-            # Rebalancing merges small months into one task and splits large ones over many.
-            rows = rows.withColumn(spec.month, month_of(spec.main_date_key))
-            rows = rows.hint("rebalance", spec.month)
+            rows = _gathered(rows.withColumn(spec.month, month_of(spec.main_date_key)), spec.month)
             folders[spec.month] = F.when(is_stored, F.col(spec.month))
         folders[LOAD_ID] = F.lit(load_id)
         evidence = {name: F.when(~is_stored, F.col(name)) for name in spec.evidence}
@@ -258,6 +255,15 @@ def _commit_file(version: int) -> str:
     return f"{version:08d}.json"
 
 
+def _gathered(rows: DataFrame, month: str) -> DataFrame:
+    """Bring each month's rows together, so that they make few files."""
+    if has_small_input(rows):
+        # Opening the files then takes longer than filling them, so it is done side by side.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, month)
+    # Rebalancing merges small months into one task and splits large ones over many.
+    return rows.hint("rebalance", month)
+
+
 def _listed(sizes: Mapping[str, int], replaced: Collection[str] = ()) -> dict[str, int]:
     return {load: size for load, size in sizes.items() if size and load not in replaced}
 
