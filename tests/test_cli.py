@@ -50,6 +50,7 @@ def test_a_stream_catches_up_and_stops(spark, warehouse, tmp_path):
 
 def test_failures_show_in_the_exit_code(spark, warehouse, tmp_path):
     assert main(["load", str(tmp_path / "nowhere"), warehouse.path], spark) == 1
+    assert main(["query", "avg_ticket", warehouse.path], spark) == 1
     oversized = {FILE_NAMES["review"]: record("review", rating=80)}
     delivery = write_json_delivery(tmp_path / "input", oversized)
     assert main(["load", delivery, warehouse.path, "--enforce-limits"], spark) == 1

@@ -13,7 +13,7 @@ from tests.support import plan_of, rows, values
 from trastienda.operators.frames import small_frame
 from trastienda.scratch import durable
 from trastienda.warehouse.schema import ORDERS, STAR_TABLES, TableSpec
-from trastienda.warehouse.store import Warehouse
+from trastienda.warehouse.store import Commit, Warehouse
 
 NOTES = TableSpec("notes", {"n": "bigint"}, evidence={"raw": "string"})
 TALLIES = TableSpec("tallies", {"name": "string", "n": "bigint"}, upsert_key=("name",))
@@ -68,6 +68,14 @@ def test_of_two_writers_only_the_first_commits(spark, warehouse):
     assert values(second.table.read(), "n") == [1]
 
 
+def test_a_committed_load_that_is_gone_is_an_error(spark, warehouse):
+    table = warehouse.table(NOTES)
+    table.append(notes(spark, 1))
+    table.publish(Commit(version=2, loads={**table.head().loads, "gone": 5}))
+    with pytest.raises(FileNotFoundError, match="gone"):
+        table.read()
+
+
 def test_a_run_appends_once(spark, warehouse):
     table = warehouse.table(NOTES)
     for run_id, numbers in [("a", [1]), ("a", [1]), ("nothing", []), ("b", [2])]:

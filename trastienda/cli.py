@@ -11,6 +11,7 @@ from datetime import date
 from pathlib import Path
 from types import ModuleType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.functions.times import CALENDAR_END, CALENDAR_START
@@ -191,13 +192,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. Returns 1 if a delivery was refused or a table wasn't loaded, else 0."""
+    """Run one command. Returns 1 for a refused delivery, a failed table or a faulty query."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("trastienda").setLevel(logging.INFO)
     try:
         args.action(spark or build_session(args.master), args)
-    except (DeliveryError, LoadError) as error:
+    except (DeliveryError, LoadError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

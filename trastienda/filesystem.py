@@ -22,6 +22,10 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._fs.exists(self._child(name))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths below the folder that match a pattern, which may use * and {a,b}."""
+        return [match.getPath().toString() for match in self._fs.globStatus(self._child(pattern))]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -131,9 +131,12 @@ class Table:
         schema = ddl({**columns, **month, LOAD_ID: TEXT})
         if not loads:
             return small_frame(self.spark, [], schema)
-        folder = f"{self.path}/{_AREA}={area}"
-        pattern = f"{folder}/{'*/' if month else ''}{LOAD_ID}={{{','.join(loads)}}}"
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(pattern)
+        folder = Folder(self.spark, f"{self.path}/{_AREA}={area}")
+        any_load = f"{LOAD_ID}={{{','.join(loads)}}}"
+        paths = folder.glob(f"*/{any_load}" if month else any_load)
+        if lost := set(loads) - {path.rpartition("=")[2] for path in paths}:
+            raise FileNotFoundError(f"{folder.path} lacks the committed loads {sorted(lost)}")
+        return self.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
 
     def _newest(self, rows: DataFrame, loads: Collection[str]) -> DataFrame:
         if self.spec.upsert_key and len(loads) > 1:
