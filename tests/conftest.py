@@ -13,8 +13,9 @@ from trastienda.warehouse.store import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A task may fail once, as it would on losing its executor.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the time zone, so the tests run in one far from UTC.

@@ -8,7 +8,9 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.shop import FILE_NAMES, delivery, feed_frame, record, write_json_delivery
@@ -223,3 +225,27 @@ def test_the_result_does_not_depend_on_partitioning(spark, tmp_path, as_if_large
         stored.append(rows(warehouse["inventory_adjustments"]))
     assert len(stored[0]) == 140
     assert stored[0] == stored[1]
+
+
+def test_tasks_that_are_run_again_change_no_row_and_no_count(spark, warehouse, as_if_large):
+    @F.udf("string")
+    def surviving_only_a_retry(text):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return text
+
+    repeating = [{"transaction_id": f"T{n % 50}"} for n in range(200)]
+    feeds = delivery(spark, customer=[{}], payment=repeating)
+    feeds["payment"] = feeds["payment"].withColumn("status", surviving_only_a_retry("status"))
+    _, orders = require_loaded(load_feeds(warehouse, feeds))
+    assert (orders.staged, orders.inserted, orders.quarantined) == (200, 50, {"duplicate": 150})
+    assert rows(warehouse["orders"], "order_pk", "source_seq") == [(n, n) for n in range(1, 51)]
+
+
+def test_a_load_sorts_each_file_by_customer(warehouse, as_if_large):
+    people = [{"customer_id": f"C{n}", "email": f"{n}@shop.example"} for n in range(20)]
+    paid = [{"transaction_id": f"T{n}", "email": f"{n * 7 % 23}@shop.example"} for n in range(99)]
+    load(warehouse, customer=people, payment=paid)
+    (file,) = Path(warehouse.path).glob("orders/area=rows/*/*/*.parquet")
+    keys = pq.ParquetFile(file).read()["customer_pk"].to_pylist()
+    assert len(set(keys)) == 20 and keys == sorted(keys)

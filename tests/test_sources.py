@@ -62,15 +62,17 @@ def test_a_file_belongs_to_the_feed_of_its_folder_or_else_its_name(spark, tmp_pa
     assert found == {**by_name, "reviewed.json": "payment", "notes.json": None}
 
 
-def test_records_arrive_by_file_name_then_position(spark, tmp_path):
+def test_records_arrive_by_file_name_then_position(spark, tmp_path, caplog):
     files = {
         "customer_reviews_april.json": [record("review", review_id=name) for name in "ba"],
         "customer_reviews_june.json": [],
         "customer_reviews_march.json": record("review", review_id="c"),
+        "opinions.json": "no feed's",
     }
     feeds = read_delivery(spark, write_json_delivery(tmp_path, files))
     assert list(feeds) == list(FEEDS)
     assert rows(feeds["review"], "seq", "review_id") == [(1, "b"), (2, "a"), (3, "c")]
+    assert "opinions.json" in caplog.text
 
 
 @pytest.mark.parametrize(

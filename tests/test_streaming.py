@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,10 +13,9 @@ from pyspark.errors import StreamingQueryException
 from tests.shop import delivery, feed_frame, record
 from tests.support import rows, values
 from trastienda.plans.etl import load_feeds
-from trastienda.sources.feeds import FEEDS, REVIEW
+from trastienda.sources.feeds import FEEDS, REVIEW, read_feed_stream
 from trastienda.streaming import landing, loads
 from trastienda.streaming.complaints import COMPLAINTS, start_complaint_matching
-from trastienda.streaming.runtime import read_feed_stream
 from trastienda.streaming.totals import CAMPAIGN_FUNNEL, DAILY_SALES, STOCK_LEVELS, TOTALS
 from trastienda.warehouse.schema import INVENTORY_ADJUSTMENTS
 from trastienda.warehouse.store import Table, Warehouse
@@ -150,6 +150,7 @@ def test_each_landed_file_is_taken_in_once(warehouse, tmp_path):
     (folder / "weather.json").write_text('{"rain": true}')
     crash_before_commit_of(landing.QUARANTINED_FILES.name, ingest)
     (folder / "reviews_3.json").write_text('[{"review_id": "R2"}]')
+    os.utime(folder / "reviews_3.json", (1e9, 1e9))
     ingest()
     (folder / "reviews_4.json").write_text("")
     ingest()

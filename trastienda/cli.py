@@ -29,11 +29,11 @@ from trastienda.reports.views import register_tables, register_views
 from trastienda.session import build_session
 from trastienda.sources import queries as source_queries
 from trastienda.sources.delivery import DeliveryError
-from trastienda.sources.feeds import CUSTOMER, read_file_archive
+from trastienda.sources.feeds import CUSTOMER, read_feed_stream, read_file_archive
 from trastienda.sources.jdbc import Database
 from trastienda.streaming.landing import start_file_ingest
 from trastienda.streaming.loads import start_customer_upsert, start_fact_load
-from trastienda.streaming.runtime import CATCH_UP, Trigger, read_feed_stream
+from trastienda.streaming.runtime import CATCH_UP, Trigger
 from trastienda.streaming.totals import TOTALS
 from trastienda.warehouse.schema import CUSTOMERS, STAR_TABLES
 from trastienda.warehouse.staging import FACTS

@@ -24,17 +24,12 @@ def country_name(country: Column) -> Column:
 
 def address_country(address: Column | str) -> Column:
     """The country in an address given as JSON text; null unless an object holds it as a string."""
-
-    def cleaned(parts: Column) -> Column:
-        country, is_whole = F.get(parts, 0)["country"], F.get(parts, 1)["end_mark"]
-        is_text = F.schema_of_variant(country) == "STRING"
-        return F.when(is_whole & is_text, country_name(strip(country.cast("string"))))
-
     # Spark ignores whatever follows a complete value, so it is made to read on up to an end mark.
     framed = F.concat(F.lit("["), address, F.lit(', {"end_mark": true}]'))
-    parsed = F.from_json(framed, "array<struct<country:variant,end_mark:boolean>>", STRICT_JSON)
-    # Passing the value through a one-element array parses the address once, not once per use.
-    return F.transform(F.array(parsed), cleaned)[0]
+    parts = F.from_json(framed, "array<struct<country:variant,end_mark:boolean>>", STRICT_JSON)
+    country, is_whole = F.get(parts, 0)["country"], F.get(parts, 1)["end_mark"]
+    is_text = F.to_json(country).startswith('"')
+    return F.when(is_whole & is_text, country_name(strip(country.cast("string"))))
 
 
 def age_bounds(age_range: Column | str) -> tuple[Column, Column]:

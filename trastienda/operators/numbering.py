@@ -13,11 +13,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trastienda.operators.sizes import estimated_bytes
 from trastienda.session import shuffle_tasks
 
 _SLICE = "_slice"
 # Slices are hashed to tasks, which evens out only if there are more slices than tasks.
 _SLICES_PER_TASK = 4
+_MIN_SLICE_BYTES = 4096
 
 
 def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataFrame:
@@ -26,7 +28,8 @@ def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataF
     The rows are cut at quantiles of `order`. Each slice is numbered on its own, and shifted by the
     sizes of the slices before it. `rows` is evaluated more than once and must not change.
     """
-    slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    worthwhile = 2 + estimated_bytes(rows) // _MIN_SLICE_BYTES
+    slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), worthwhile)
     cuts = rows.approxQuantile(order, [n / slices for n in range(1, slices)], 0.25 / slices)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
     sliced = Bucketizer(splits=splits, inputCol=order, outputCol=_SLICE).transform(rows)

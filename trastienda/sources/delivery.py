@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -14,7 +15,9 @@ from trastienda.operators.ordered import total_before
 from trastienda.scratch import durable
 from trastienda.session import side_by_side
 from trastienda.sources.feeds import FEEDS, Feed, read_feeds
-from trastienda.sources.json_files import judge_files, parse_records, read_files
+from trastienda.sources.json_files import declared_feed, judge_files, parse_records, read_files
+
+log = logging.getLogger(__name__)
 
 
 class DeliveryError(ValueError):
@@ -45,8 +48,8 @@ def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     if any(place.exists(f"{feed.table_name}.parquet") for feed in FEEDS.values()):
         return _read_tables(spark, place)
 
-    files = read_files(spark, folder).where(F.col("feed").isin(*FEEDS))
-    verdicts = durable(judge_files(files).drop("body"))
+    files = read_files(spark, folder)
+    verdicts = _verdicts_on(files)
     _require_sound_files(verdicts)
     return feeds_from_files(files, verdicts, order=["path"], file_name="path")
 
@@ -60,14 +63,21 @@ def _read_tables(spark: SparkSession, place: Folder) -> dict[str, DataFrame]:
     return read_feeds(spark, place.path)
 
 
+def _verdicts_on(files: DataFrame) -> DataFrame:
+    return durable(judge_files(files).drop("body").hint("rebalance"))
+
+
 def _require_sound_files(verdicts: DataFrame) -> None:
     fault = F.when(F.col("status").isin("malformed", "missing_keys"), _fault("path"))
-    per_feed = verdicts.groupBy("feed").agg(
+    per_feed = verdicts.groupBy(declared_feed().alias("feed")).agg(
+        F.min("path").alias("first_file"),
         F.sum("record_count").alias("records"),
         F.count(fault).alias("bad_files"),
         F.min(fault).alias("example"),
     )
     found = {row.feed: row for row in per_feed.collect()}
+    if strays := found.get(None):
+        log.warning("ignoring files that belong to no feed, such as %s", strays.first_file)
     problems = []
     for name in FEEDS:
         if name not in found:
@@ -89,8 +99,7 @@ def judge_drops(verdicts: DataFrame) -> DataFrame:
 
     A drop is the folder of files for one run. It needs a file for every feed, and no bad file.
     """
-    known_feed = F.when(F.col("feed").isin(*FEEDS), F.col("feed"))
-    absent = F.array_except(F.lit(list(FEEDS)), F.collect_set(known_feed))
+    absent = F.array_except(F.lit(list(FEEDS)), F.collect_set(declared_feed()))
     shortfall = F.format_string("no file for %s", F.array_join(absent, ", "))
     incomplete = F.when(F.size(absent) > 0, shortfall)
     bad_file = F.min(F.when(F.col("status") != "ok", _fault("file_name")))
@@ -99,7 +108,7 @@ def judge_drops(verdicts: DataFrame) -> DataFrame:
 
 def judge_archive(archive: DataFrame) -> DataFrame:
     """Every archived file without its body, with its own verdict and its drop's `refusal`."""
-    verdicts = durable(judge_files(archive).drop("body"))
+    verdicts = _verdicts_on(archive)
     return lookup_join(verdicts, judge_drops(verdicts), ["drop_id"], "inner", spread_by="file_id")
 
 

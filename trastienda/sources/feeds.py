@@ -1,4 +1,4 @@
-"""The eight raw feeds, and readers for a folder that holds them as Parquet tables.
+"""The eight raw feeds, and readers for folders that hold them as Parquet.
 
 A feed frame has one row per delivered record, with values as delivered, after two columns of
 our own: `seq`, the unique arrival order, and `received_at`, when the record's file landed.
@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trastienda.functions.times import time_literal
 from trastienda.operators.frames import ddl
@@ -194,6 +195,23 @@ def read_feeds(
     return {feed.name: read_feed(spark, data_dir, feed) for feed in feeds}
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for the files that land anywhere below a folder, oldest first."""
+    # By default Spark would ignore a file that lands with a modification time over a week old.
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def read_feed_stream(
+    spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None
+) -> DataFrame:
+    """A feed's records as Parquet files of them land below `folder`.
+
+    Files must land in `seq` order for the first record of an id to be the one that counts.
+    """
+    return file_stream(spark, files_per_batch).schema(feed.schema).parquet(folder)
+
+
 def read_file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that keeps delivered JSON files unparsed, one row per file."""
     return spark.read.schema(FILE_ARCHIVE_SCHEMA).parquet(f"{data_dir}/landed_files.parquet")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trastienda.functions.text import STRICT_JSON
 from trastienda.operators.frames import ddl, small_frame
 from trastienda.scratch import durable
-from trastienda.sources.feeds import FEEDS, Feed
+from trastienda.sources.feeds import FEEDS, Feed, file_stream
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +37,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The streaming form of `read_files`. It doesn't see files of zero bytes; see `blank_files`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_LISTING)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _described(reader.load(folder))
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _described(reader.load(folder, **_LISTING))
 
 
 def blank_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,15 +76,21 @@ def _described(scan: DataFrame) -> DataFrame:
 
 def _skipped_files(scan: DataFrame) -> DataFrame:
     """The files that Spark lists but never scans, which are those without a single byte."""
-    listed = small_frame(scan.sparkSession, [[uri] for uri in scan.inputFiles()], "uri string")
+    spark = scan.sparkSession
+    listed = small_frame(spark, [[uri] for uri in scan.inputFiles()], "uri string")
     scanned = scan.select(_decoded(F.col("_metadata.file_path")).alias("path"))
     return (
         listed.select(_decoded(F.col("uri")).alias("path"))
-        .join(scanned, "path", "left_anti")
+        .join(scanned.coalesce(spark.sparkContext.defaultParallelism), "path", "left_anti")
         .withColumns({"feed": _feed_of(F.col("path")), "body": F.lit("")})
     )
 
 
+def declared_feed() -> Column:
+    """A file's `feed` if that is one of the eight, or else null."""
+    return F.when(F.col("feed").isin(*FEEDS), F.col("feed"))
+
+
 def judge_files(files: DataFrame) -> DataFrame:
     """Add each file's `status`, `record_count` and `missing_keys`.
 

@@ -19,6 +19,8 @@ from trastienda.streaming.runtime import CATCH_UP, Trigger, append_batch, start_
 from trastienda.warehouse.schema import TEXT, TIME, TableSpec
 from trastienda.warehouse.store import Table, Warehouse
 
+_TIMES = ("created_at", "payment_date")
+
 SEEN_TICKETS = TableSpec(
     "seen_tickets",
     {"ticket_id": TEXT, "transaction_id": TEXT, "created_at": TIME, "priority": TEXT},
@@ -61,45 +63,32 @@ def start_complaint_matching(
 
     def match(batch: DataFrame, run: Run) -> None:
         size, sides = batch.count(), (seen_tickets, seen_payments)
-        side_by_side(warehouse.spark, [partial(_remember, it, batch, size, run) for it in sides])
+        timed = batch.withColumns({name: parse_time(name) for name in _TIMES})
+        jobs = [partial(_remember, side, timed, size, run) for side in sides]
+        new_tickets, new_payments = side_by_side(warehouse.spark, jobs)
 
-        def related(history: DataFrame) -> DataFrame:
-            return narrowed_to(history, batch.select("transaction_id").dropna(), size)
+        def related(history: DataFrame, new: DataFrame) -> DataFrame:
+            return narrowed_to(history, new.select("transaction_id").dropna(), size)
 
-        earlier_tickets = related(seen_tickets.rows_except(run.run_id))
+        earlier_tickets = seen_tickets.rows_except(run.run_id)
         found = [
-            _pairs(seen_tickets.rows_of(run.run_id), related(seen_payments.read()), within),
-            _pairs(earlier_tickets, seen_payments.rows_of(run.run_id), within),
+            _pairs(new_tickets, related(seen_payments.read(), new_tickets), within),
+            _pairs(related(earlier_tickets, new_payments), new_payments, within),
         ]
         append_batch(warehouse.table(COMPLAINTS), stack(found), run)
 
-    both = stack(
-        [
-            tickets.select(
-                "seq",
-                "ticket_id",
-                "transaction_id",
-                parse_time("created_at").alias("created_at"),
-                "priority",
-            ),
-            payments.select(
-                "seq",
-                "payment_id",
-                "transaction_id",
-                parse_time("payment_date").alias("payment_date"),
-                F.col("status").alias("payment_status"),
-            ),
-        ]
-    )
+    paid = payments.withColumnRenamed("status", "payment_status")
+    both = stack([tickets, paid]).select("seq", *COMPLAINTS.columns)
     return start_job(COMPLAINTS.name, both, warehouse, match, trigger)
 
 
-def _remember(table: Table, batch: DataFrame, batch_size: int, run: Run) -> None:
-    """Add the first record of each id that one side's table hasn't seen yet."""
+def _remember(table: Table, batch: DataFrame, batch_size: int, run: Run) -> DataFrame:
+    """Store and return the first record of each id that one side's table hasn't seen yet."""
     natural_id = table.spec.natural_id
     own = batch.dropna(subset=[natural_id])
     taken = stored_ids(table, own.select(natural_id), batch_size)
     append_batch(table, first_per_id(own, natural_id, "seq", taken), run)
+    return table.rows_of(run.run_id)
 
 
 def _pairs(tickets: DataFrame, payments: DataFrame, within: timedelta) -> DataFrame:

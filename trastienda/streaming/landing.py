@@ -13,7 +13,13 @@ from trastienda.plans.loads import Run
 from trastienda.scratch import cached
 from trastienda.session import side_by_side
 from trastienda.sources.feeds import FEEDS, Feed
-from trastienda.sources.json_files import blank_files, judge_files, parse_records, watch_files
+from trastienda.sources.json_files import (
+    blank_files,
+    declared_feed,
+    judge_files,
+    parse_records,
+    watch_files,
+)
 from trastienda.streaming.runtime import CATCH_UP, Trigger, append_batch, start_job
 from trastienda.warehouse.schema import INT, TEXT, TIME, TableSpec
 from trastienda.warehouse.store import Warehouse
@@ -41,26 +47,30 @@ def start_file_ingest(
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
     """Watch `folder`, and take in each new JSON file exactly once, judged on its own."""
-    spark, quarantine = warehouse.spark, warehouse.table(QUARANTINED_FILES)
+    spark = warehouse.spark
 
     def ingest(batch: DataFrame, run: Run) -> None:
-        new_blanks = blank_files(spark, folder).join(quarantine.read(), "path", "left_anti")
-        arrived = stack([batch, new_blanks])
         # Small files make many tiny partitions, and every table's write would visit each of them.
-        with cached(judge_files(arrived.coalesce(spark.sparkContext.defaultParallelism))) as files:
+        with cached(judge_files(batch.coalesce(spark.sparkContext.defaultParallelism))) as files:
             good = files.where("status = 'ok'").select(*_ORIGIN, "body")
-            declared = F.when(F.col("feed").isin(*FEEDS), F.col("feed"))
-            jobs = [
+            stores = [
                 partial(_store_records, warehouse, good, FEEDS.get(name), run)
-                for (name,) in good.select(declared).distinct().collect()
+                for (name,) in good.select(declared_feed()).distinct().collect()
             ]
-            jobs.append(partial(append_batch, quarantine, files.where("status <> 'ok'"), run))
-            side_by_side(spark, jobs)
+            bad = files.where("status <> 'ok'")
+            side_by_side(spark, [partial(_quarantine, warehouse, bad, folder, run), *stores])
 
     files = watch_files(spark, folder, files_per_batch)
     return start_job("landing", files, warehouse, ingest, trigger)
 
 
+def _quarantine(warehouse: Warehouse, bad_files: DataFrame, folder: str, run: Run) -> None:
+    """Store a batch's bad files, and any new files of zero bytes, which no batch contains."""
+    table = warehouse.table(QUARANTINED_FILES)
+    new_blanks = blank_files(warehouse.spark, folder).join(table.read(), "path", "left_anti")
+    append_batch(table, stack([bad_files, judge_files(new_blanks)]), run)
+
+
 def _store_records(warehouse: Warehouse, files: DataFrame, feed: Feed | None, run: Run) -> None:
     if feed:
         append_batch(warehouse.table(raw_table(feed)), parse_records(files, feed), run)
@@ -71,7 +81,7 @@ def _store_records(warehouse: Warehouse, files: DataFrame, feed: Feed | None, ru
 def _undeclared_records(files: DataFrame) -> DataFrame:
     records = "coalesce(from_json(body, 'array<string>'), array(body))"
     return (
-        files.where(F.col("feed").isNull() | ~F.col("feed").isin(*FEEDS))
+        files.where(declared_feed().isNull())
         .selectExpr(*_ORIGIN, f"posexplode({records}) AS (position, record)")
         .withColumn("record_no", F.col("position") + 1)
     )

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: their source, and a sink that takes each batch exactly once.
+"""What all streaming jobs share: a sink that takes each batch exactly once.
 
 Records come up to months late and ids may repeat after any delay, so no watermark would be safe.
 The jobs therefore keep no state in Spark's state store. What they must remember is in warehouse
@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trastienda.plans.loads import Run
-from trastienda.sources.feeds import Feed
 from trastienda.warehouse.store import Table, Warehouse
 
 Trigger = Mapping[str, object]
@@ -25,19 +24,6 @@ CATCH_UP: Trigger = {"availableNow": True}
 MAX_LOADS = 16
 
 
-def read_feed_stream(
-    spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None
-) -> DataFrame:
-    """A feed's records as Parquet files of them land below `folder`, oldest file first.
-
-    Files must land in `seq` order for the first record of an id to be the one that counts.
-    """
-    reader = spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def start_job(
     name: str,
     stream: DataFrame,
