@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "10",
             # No result may depend on the time zone, so the tests run in one far from UTC.
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -27,6 +27,7 @@ def test_views_need_no_python_no_all_pairs_and_no_broadcast(spark, as_if_large,
         reports.campaign_audience_size,
         reports.daily_sales_trend,
         reports.monthly_sales_in_usd,
+        reports.support_daily_backlog,
         reports.top_customers_by_country,
         quality.check_foreign_keys,
         quality.dq_orphan_products,

@@ -6,8 +6,6 @@ ticket feed for each ticket's latest state instead.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,25 +47,26 @@ def resolution_times(tickets: DataFrame) -> DataFrame:
 
 def daily_backlog(tickets: DataFrame) -> DataFrame:
     """For every calendar day, the tickets opened, closed, and still pending at its end."""
-    eve = CALENDAR_START - timedelta(days=1)
-    opened = F.greatest(day_of("created_at"), F.lit(eve))
-    closed = F.when(F.col("resolved_at").isNotNull(), F.greatest(day_of("resolved_at"), opened))
-    # Whatever happened before the calendar is booked on its eve, as the opening balance.
+    opened = day_of("created_at")
+    closed = F.when(F.isnotnull("resolved_at"), F.greatest(day_of("resolved_at"), opened))
+    years = F.sequence(F.lit(CALENDAR_START.year), F.lit(CALENDAR_END.year))
     changes = (
         tickets.where("created_at IS NOT NULL")
-        .select(F.posexplode(F.array(opened, closed)).alias("closes", "date_pk"))
-        .groupBy("date_pk")
+        .select(F.explode(F.create_map(F.lit(1), opened, F.lit(-1), closed)).alias("step", "day"))
+        .withColumn("year", F.explode(years))
+        .where("year(day) <= year")
+        # What happened before a year is booked on its first day, as that year's opening balance.
+        .groupBy(F.expr("greatest(day, make_date(year, 1, 1)) AS date_pk"))
         .agg(
-            F.expr("count_if(closes = 0) AS tickets_opened"),
-            F.expr("count_if(closes = 1) AS tickets_closed"),
+            F.expr("count_if(step = 1 AND year(day) = year) AS tickets_opened"),
+            F.expr("count_if(step = -1 AND year(day) = year) AS tickets_closed"),
+            F.sum("step").alias("net_change"),
         )
     )
-    days = calendar(tickets.sparkSession, eve, CALENDAR_END).select("date_pk")
-    # The running total is over the calendar's days alone, whatever the number of tickets.
-    pending = F.sum(F.expr("tickets_opened - tickets_closed")).over(Window.orderBy("date_pk"))
+    pending = F.sum("net_change").over(Window.partitionBy("year").orderBy("date_pk"))
     return (
-        days.join(changes, "date_pk", "left")
+        calendar(tickets.sparkSession)
+        .join(changes, "date_pk", "left")
         .fillna(0)
-        .withColumn("tickets_pending", pending)
-        .where(F.col("date_pk") > eve)
+        .select("date_pk", "tickets_opened", "tickets_closed", pending.alias("tickets_pending"))
     )
