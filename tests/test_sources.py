@@ -1,4 +1,4 @@
-"""Finding, judging and parsing JSON files. The broken files are made up for the tests."""
+"""Finding, validating and parsing JSON files. The broken files are made up for the tests."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from trastienda.operators.frames import small_frame
 from trastienda.sources.delivery import DeliveryError, read_delivery, require_columns, require_rows
 from trastienda.sources.extracts import extract_customers, extract_payments
 from trastienda.sources.feeds import FEEDS, REVIEW
-from trastienda.sources.json_files import judge_files, parse_records, read_files
+from trastienda.sources.json_files import validate_files, parse_records, read_files
 
 FILE_NAME = "substring_index(path, '/', -1)"
 
@@ -29,15 +29,15 @@ def test_a_file_is_one_object_or_one_array_of_objects(spark):
     malformed += ["{} {}", "{}, {}", "[{}] x", "[{}]]", "[{}], [{}]", "{'a': 1}", '{"a": NaN}']
     expected = {"{}": ("ok", 1), '\r\n[{"a": [1]}, {}] ': ("ok", 2), "[ ]": ("empty", 0)}
     expected |= dict.fromkeys(malformed, ("malformed", None))
-    judged = judge_files(files_frame(spark, "weather", expected)).collect()
-    assert {file.body: (file.status, file.record_count) for file in judged} == expected
+    marked = validate_files(files_frame(spark, "weather", expected)).collect()
+    assert {file.body: (file.status, file.record_count) for file in marked} == expected
 
 
 def test_a_required_key_must_occur_in_some_record(spark):
     sparse = [{"transaction_id": None, "amount": 1, "extra": 1}, {"currency": "USD"}]
     bodies = [[*sparse, {"status": None, "payment_date": ""}], [*sparse, {"Status": "completed"}]]
-    judged = judge_files(files_frame(spark, "payment", map(json.dumps, bodies)))
-    assert rows(judged, "status", "missing_keys") == [
+    marked = validate_files(files_frame(spark, "payment", map(json.dumps, bodies)))
+    assert rows(marked, "status", "missing_keys") == [
         ("missing_keys", "payment_date,status"),
         ("ok", None),
     ]

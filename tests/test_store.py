@@ -90,8 +90,8 @@ def test_compaction_spares_large_loads_and_keeps_the_quarantine(spark, warehouse
     table.append(notes(spark, *range(10)))
     (large,) = table.head().loads
     small = [(10, "10", None), (None, "x", "bad")], [(None, "y", "bad")], [(11, "11", None)]
-    for judged in small:
-        table.append(small_frame(spark, judged, "n bigint, raw string, rejection string"))
+    for marked in small:
+        table.append(small_frame(spark, marked, "n bigint, raw string, rejection string"))
 
     table.compact(max_loads=3)
     assert large in table.head().loads

@@ -21,7 +21,7 @@ _DAY_FIRST = rf"^\d\d/\d\d/{_YEAR}(?: {_CLOCK})?\z"
 
 
 def parse_time(column: str) -> Column:
-    """Read a text column as a UTC time, judging each value by its own shape.
+    """Read a text column as a UTC time, taking each value by its own shape.
 
     Accepts yyyy-MM-ddTHH:mm:ss with an optional fraction and zone, and yyyy-MM-dd or dd/MM/yyyy
     with an optional clock. Other text, padded text and impossible dates give null.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from trastienda.plans.etl import load_feeds
 from trastienda.plans.loads import LoadReport, Run
-from trastienda.sources.delivery import feeds_from_files, judge_archive
+from trastienda.sources.delivery import feeds_from_files, validate_archive
 from trastienda.warehouse.schema import BIGINT, TEXT, TableSpec
 from trastienda.warehouse.store import Warehouse
 
@@ -25,7 +25,7 @@ def backfill(warehouse: Warehouse, archive: DataFrame, run: Run | None = None) -
     the cause in the table refused_drops. Facts link only to the customers of their own drop.
     """
     run = run or Run()
-    verdicts = judge_archive(archive)
+    verdicts = validate_archive(archive)
     refused = warehouse.table(REFUSED_DROPS)
     refused.append(verdicts.select("drop_id", "refusal").dropna().distinct(), run.run_id)
     if count := refused.rows_of(run.run_id).count():

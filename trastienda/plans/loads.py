@@ -179,7 +179,7 @@ def prepare_fact(
 
     extent = Extent.of(records)
     taken = stored_ids(table, records.select(fact.feed.natural_id), extent.records)
-    keyed = _with_keys(fact.judge(records, customers, taken), table, "source_seq", extent)
+    keyed = _with_keys(fact.triage(records, customers, taken), table, "source_seq", extent)
     key_if_stored = F.when(F.isnull("rejection"), F.col(spec.surrogate_key))
     rows = table.write(
         spec.stamped(keyed, run.loaded_at).withColumn(spec.surrogate_key, key_if_stored),

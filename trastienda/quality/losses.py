@@ -13,13 +13,13 @@ from trastienda.warehouse.cleaning import clean_customers
 from trastienda.warehouse.schema import CUSTOMER_ATTRIBUTES
 
 
-def control_totals(judged_payments: DataFrame) -> DataFrame:
+def control_totals(triaged_payments: DataFrame) -> DataFrame:
     """The payment records and their amounts per currency and `outcome`: 'stored' or a rejection.
 
     The rows add up to the payment feed, and the stored ones to the orders table.
     """
     outcome = F.coalesce("rejection", F.lit("stored")).alias("outcome")
-    return judged_payments.groupBy("currency", outcome).agg(
+    return triaged_payments.groupBy("currency", outcome).agg(
         F.count("*").alias("records"), money_sum("total_amount").alias("total_amount")
     )
 

@@ -45,20 +45,20 @@ UNKNOWN_CUSTOMER_QUARANTINE = TableSpec(
 )
 
 
-def _judged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def _triaged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = CustomerLookup(FeedTables(spark, data_dir)["customers"])
-    return FACTS["orders"].judge(read_feed(spark, data_dir, PAYMENT), customers)
+    return FACTS["orders"].triage(read_feed(spark, data_dir, PAYMENT), customers)
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals that account for every payment record and cent, stored or not."""
-    return losses.control_totals(_judged_payments(spark, data_dir))
+    return losses.control_totals(_triaged_payments(spark, data_dir))
 
 
 def rejected_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every payment that doesn't become an order, with the reason."""
     orders = Warehouse.temporary(spark).table(ORDERS)
-    orders.append(_judged_payments(spark, data_dir).where("rejection IS NOT NULL"))
+    orders.append(_triaged_payments(spark, data_dir).where("rejection IS NOT NULL"))
     return orders.read_quarantine().selectExpr(
         "source_seq",
         "order_id AS transaction_id",

@@ -18,7 +18,7 @@ FILE_RECORDS = """
 FILE_VERDICTS = f"""
     WITH keyed AS (
         SELECT *, flatten([json_keys(r) FOR r IN records]) AS present FROM ({FILE_RECORDS})),
-    judged AS (
+    marked AS (
         SELECT file_id, drop_id, feed, len(records) AS record_count,
                [k FOR k IN CASE feed {_REQUIRED_KEYS} ELSE [] END IF k NOT IN present] AS absent,
                CASE WHEN records IS NULL THEN 'malformed' WHEN record_count = 0 THEN 'empty'
@@ -28,4 +28,4 @@ FILE_VERDICTS = f"""
            CASE WHEN status = 'missing_keys' THEN array_to_string(absent, ',') END AS missing_keys,
            bool_and(status = 'ok') OVER siblings
                AND list_has_all(list(feed) OVER siblings, {list(FEEDS)}) AS drop_accepted
-    FROM judged WINDOW siblings AS (PARTITION BY drop_id)"""
+    FROM marked WINDOW siblings AS (PARTITION BY drop_id)"""

@@ -10,12 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.filesystem import Folder
+from trastienda.operators.frames import stack
 from trastienda.operators.joins import lookup_join
 from trastienda.operators.ordered import total_before
 from trastienda.scratch import durable
 from trastienda.session import side_by_side
 from trastienda.sources.feeds import FEEDS, Feed, read_feeds
-from trastienda.sources.json_files import declared_feed, judge_files, parse_records, read_files
+from trastienda.sources.json_files import (
+    blank_files,
+    declared_feed,
+    parse_records,
+    read_files,
+    validate_files,
+)
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +56,7 @@ def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         return _read_tables(spark, place)
 
     files = read_files(spark, folder)
-    verdicts = _verdicts_on(files)
+    verdicts = _verdicts_on(stack([files, blank_files(files)]))
     _require_sound_files(verdicts)
     return feeds_from_files(files, verdicts, order=["path"], file_name="path")
 
@@ -64,7 +71,7 @@ def _read_tables(spark: SparkSession, place: Folder) -> dict[str, DataFrame]:
 
 
 def _verdicts_on(files: DataFrame) -> DataFrame:
-    return durable(judge_files(files).drop("body").hint("rebalance"))
+    return durable(validate_files(files).drop("body").hint("rebalance"))
 
 
 def _require_sound_files(verdicts: DataFrame) -> None:
@@ -94,8 +101,8 @@ def _fault(file_name: str) -> Column:
     return F.concat_ws(": ", file_name, "status", "missing_keys")
 
 
-def judge_drops(verdicts: DataFrame) -> DataFrame:
-    """One row per `drop_id` of judged files, with the `refusal` that keeps it out, or null.
+def validate_drops(verdicts: DataFrame) -> DataFrame:
+    """One row per `drop_id` of validated files, with the `refusal` that keeps it out, or null.
 
     A drop is the folder of files for one run. It needs a file for every feed, and no bad file.
     """
@@ -106,10 +113,11 @@ def judge_drops(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("drop_id").agg(F.coalesce(bad_file, incomplete).alias("refusal"))
 
 
-def judge_archive(archive: DataFrame) -> DataFrame:
+def validate_archive(archive: DataFrame) -> DataFrame:
     """Every archived file without its body, with its own verdict and its drop's `refusal`."""
     verdicts = _verdicts_on(archive)
-    return lookup_join(verdicts, judge_drops(verdicts), ["drop_id"], "inner", spread_by="file_id")
+    drops = validate_drops(verdicts)
+    return lookup_join(verdicts, drops, ["drop_id"], "inner", spread_by="file_id")
 
 
 def feeds_from_files(

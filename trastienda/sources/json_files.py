@@ -1,4 +1,4 @@
-"""Find, judge and parse delivered JSON files.
+"""Find, validate and parse delivered JSON files.
 
 A file holds one array of objects or a single object. Such a file can't be split, so each is
 handled whole by one task, and the work spreads over the files. A *files* frame has one row per
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.text import STRICT_JSON
-from trastienda.operators.frames import ddl, small_frame
+from trastienda.operators.frames import ddl, small_frame, stack
 from trastienda.scratch import durable
 from trastienda.sources.feeds import FEEDS, Feed, file_stream
 
@@ -29,25 +29,28 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every *.json file below `folder`: its `path`, `feed`, `received_at` and `body`.
 
     A file below a folder named feed=<name> belongs to that feed. Otherwise the last feed that
-    its name mentions decides, so that customer_reviews_may.json holds reviews.
+    its name mentions decides, so that customer_reviews_may.json holds reviews. Spark skips files
+    of zero bytes; `blank_files` finds those.
     """
-    scan = _scan(spark, folder)
-    return _described(scan).unionByName(_skipped_files(scan), allowMissingColumns=True)
+    return _described(spark.read.format("binaryFile").load(folder, **_LISTING))
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The streaming form of `read_files`. It doesn't see files of zero bytes; see `blank_files`."""
+    """The streaming form of `read_files`."""
     reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return _described(reader.load(folder, **_LISTING))
 
 
-def blank_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path`, `feed` and empty `body` of the files of zero bytes below `folder`."""
-    return _skipped_files(_scan(spark, folder))
-
-
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(**_LISTING).load(folder)
+def blank_files(files: DataFrame) -> DataFrame:
+    """The `path`, `feed` and empty `body` of what `read_files` listed but skipped."""
+    spark = files.sparkSession
+    listed = small_frame(spark, [[uri] for uri in files.inputFiles()], "uri string")
+    scanned = files.select("path").coalesce(spark.sparkContext.defaultParallelism)
+    return (
+        listed.select(_decoded(F.col("uri")).alias("path"))
+        .join(scanned, "path", "left_anti")
+        .withColumns({"feed": _feed_of(F.col("path")), "body": F.lit("")})
+    )
 
 
 def _decoded(uri: Column) -> Column:
@@ -74,24 +77,12 @@ def _described(scan: DataFrame) -> DataFrame:
     )
 
 
-def _skipped_files(scan: DataFrame) -> DataFrame:
-    """The files that Spark lists but never scans, which are those without a single byte."""
-    spark = scan.sparkSession
-    listed = small_frame(spark, [[uri] for uri in scan.inputFiles()], "uri string")
-    scanned = scan.select(_decoded(F.col("_metadata.file_path")).alias("path"))
-    return (
-        listed.select(_decoded(F.col("uri")).alias("path"))
-        .join(scanned.coalesce(spark.sparkContext.defaultParallelism), "path", "left_anti")
-        .withColumns({"feed": _feed_of(F.col("path")), "body": F.lit("")})
-    )
-
-
 def declared_feed() -> Column:
     """A file's `feed` if that is one of the eight, or else null."""
     return F.when(F.col("feed").isin(*FEEDS), F.col("feed"))
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame) -> DataFrame:
     """Add each file's `status`, `record_count` and `missing_keys`.
 
     The status is 'malformed' unless the body is one object or one array of objects in UTF-8,
@@ -119,12 +110,12 @@ def judge_files(files: DataFrame) -> DataFrame:
         )
 
     # Filters aren't pushed below inline(), so a body is parsed once however the result is used.
-    judged = files.select("*", F.inline_outer(F.transform(F.array(parsed), verdict)))
+    marked = files.select("*", F.inline_outer(F.transform(F.array(parsed), verdict)))
     status = """CASE WHEN record_count IS NULL THEN 'malformed'
                      WHEN record_count = 0 THEN 'empty'
                      WHEN missing_keys <> '' THEN 'missing_keys'
                      ELSE 'ok' END"""
-    return judged.withColumns(
+    return marked.withColumns(
         {"status": F.expr(status), "missing_keys": F.expr("nullif(missing_keys, '')")}
     )
 
@@ -179,9 +170,10 @@ def read_record_text(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
     Numbers keep their spelling. Malformed files are logged by name and give no rows.
     """
-    files = read_files(spark, folder).where(F.col("feed") == feed.name)
-    faulty = judge_files(files).where("status = 'malformed'").select("path")
-    malformed = durable(faulty.hint("rebalance"))
+    everything, is_wanted = read_files(spark, folder), F.col("feed") == feed.name
+    files = everything.where(is_wanted)
+    verdicts = validate_files(stack([files, blank_files(everything).where(is_wanted)]))
+    malformed = durable(verdicts.where("status = 'malformed'").select("path").hint("rebalance"))
     for file in malformed.toLocalIterator():
         log.warning("skipping malformed %s file %s", feed.name, file.path)
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.sources.delivery import judge_archive
+from trastienda.sources.delivery import validate_archive
 from trastienda.sources.feeds import read_file_archive
 
 
 def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every archived file's form, records and keys, and tell whether its drop may load."""
-    return judge_archive(read_file_archive(spark, data_dir)).selectExpr(
+    """Check every archived file's form, records and keys, and tell whether its drop may load."""
+    return validate_archive(read_file_archive(spark, data_dir)).selectExpr(
         "file_id",
         "drop_id",
         "feed",

@@ -16,8 +16,9 @@ from trastienda.sources.feeds import FEEDS, Feed
 from trastienda.sources.json_files import (
     blank_files,
     declared_feed,
-    judge_files,
     parse_records,
+    read_files,
+    validate_files,
     watch_files,
 )
 from trastienda.streaming.runtime import CATCH_UP, Trigger, append_batch, start_job
@@ -46,12 +47,12 @@ def start_file_ingest(
     files_per_batch: int | None = None,
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
-    """Watch `folder`, and take in each new JSON file exactly once, judged on its own."""
+    """Watch `folder`, and take in each new JSON file exactly once, validated on its own."""
     spark = warehouse.spark
 
     def ingest(batch: DataFrame, run: Run) -> None:
         # Small files make many tiny partitions, and every table's write would visit each of them.
-        with cached(judge_files(batch.coalesce(spark.sparkContext.defaultParallelism))) as files:
+        with cached(validate_files(batch.coalesce(spark.sparkContext.defaultParallelism))) as files:
             good = files.where("status = 'ok'").select(*_ORIGIN, "body")
             stores = [
                 partial(_store_records, warehouse, good, FEEDS.get(name), run)
@@ -66,9 +67,9 @@ def start_file_ingest(
 
 def _quarantine(warehouse: Warehouse, bad_files: DataFrame, folder: str, run: Run) -> None:
     """Store a batch's bad files, and any new files of zero bytes, which no batch contains."""
-    table = warehouse.table(QUARANTINED_FILES)
-    new_blanks = blank_files(warehouse.spark, folder).join(table.read(), "path", "left_anti")
-    append_batch(table, stack([bad_files, judge_files(new_blanks)]), run)
+    table, landed = warehouse.table(QUARANTINED_FILES), read_files(warehouse.spark, folder)
+    new_blanks = blank_files(landed).join(table.read(), "path", "left_anti")
+    append_batch(table, stack([bad_files, validate_files(new_blanks)]), run)
 
 
 def _store_records(warehouse: Warehouse, files: DataFrame, feed: Feed | None, run: Run) -> None:

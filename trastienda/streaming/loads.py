@@ -28,9 +28,9 @@ def start_customer_upsert(
         if table.has_run(run.run_id):
             return
         table.compact(MAX_LOADS)
-        judged = clean_customers(batch.selectExpr("*", rejection))
-        latest = merge_customers(judged.where("rejection IS NULL"))
-        left_out = judged.where("rejection IS NOT NULL")
+        marked = clean_customers(batch.selectExpr("*", rejection))
+        latest = merge_customers(marked.where("rejection IS NULL"))
+        left_out = marked.where("rejection IS NOT NULL")
         written = write_customer_upsert(table, latest, left_out, Extent.of(batch), run, whole=False)
         written.commit(run.run_id)
 

@@ -99,8 +99,8 @@ class CustomerLookup:
                             WHEN payer_email IS NULL THEN 'no_email'
                             WHEN customer_pk IS NULL THEN 'unknown_customer' END"""
         linked = lookup_join(payments, owners, [*self.scope, "payer_email"], "left", "source_seq")
-        judged = linked.withColumn("rejection", F.expr(rejection))
-        return judged.withColumn("staged_rows", F.expr("IF(rejection IS NULL, matching, 0)"))
+        marked = linked.withColumn("rejection", F.expr(rejection))
+        return marked.withColumn("staged_rows", F.expr("IF(rejection IS NULL, matching, 0)"))
 
     def link_by_id(self, facts: DataFrame) -> DataFrame:
         """Give cleaned facts the key of exactly their `customer_id`, or a rejection."""
@@ -134,7 +134,7 @@ class Fact:
         """Of the unrejected rows, the first per natural id, and all that have none."""
         return first_per_id(staged.where("rejection IS NULL"), self.table.natural_id, "source_seq")
 
-    def judge(
+    def triage(
         self, records: DataFrame, customers: CustomerLookup | None, taken: DataFrame | None = None
     ) -> DataFrame:
         """Like `stage`, but a row that isn't a winner, or whose id is `taken`, is a 'duplicate'."""
