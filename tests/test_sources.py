@@ -15,7 +15,7 @@ from trastienda.operators.frames import small_frame
 from trastienda.sources.delivery import DeliveryError, read_delivery, require_columns, require_rows
 from trastienda.sources.extracts import extract_customers, extract_payments
 from trastienda.sources.feeds import FEEDS, REVIEW
-from trastienda.sources.json_files import validate_files, parse_records, read_files
+from trastienda.sources.json_files import blank_files, parse_records, read_files, validate_files
 
 FILE_NAME = "substring_index(path, '/', -1)"
 
@@ -57,9 +57,10 @@ def test_a_file_belongs_to_the_feed_of_its_folder_or_else_its_name(spark, tmp_pa
     folder = tmp_path / "tickets + más 100%"
     (folder / "feed=payment").mkdir(parents=True)
     extras = {"feed=payment/reviewed.json": "{}", "notes.json": "", "payments.csv": "a,b"}
-    found = dict(rows(read_files(spark, write_json_delivery(folder, extras)), FILE_NAME, "feed"))
+    files = read_files(spark, write_json_delivery(folder, extras))
     by_name = {name: feed for feed, name in FILE_NAMES.items()}
-    assert found == {**by_name, "reviewed.json": "payment", "notes.json": None}
+    assert dict(rows(files, FILE_NAME, "feed")) == {**by_name, "reviewed.json": "payment"}
+    assert rows(blank_files(files), FILE_NAME, "feed") == [("notes.json", None)]
 
 
 def test_records_arrive_by_file_name_then_position(spark, tmp_path, caplog):
