@@ -13,24 +13,35 @@ from datetime import datetime
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.times import time_literal
 from trastienda.models.segments import with_cluster
 from trastienda.operators.dedup import top_per_key
-from trastienda.operators.joins import hot_keys, lookup_join, salt_of
+from trastienda.operators.joins import lookup_join
 from trastienda.operators.ordered import total_before
 from trastienda.scratch import durable
 
 # A customer with very many reviews has their places listed by several tasks.
 _PLACES_PER_ROW = 10_000
+# ALS solves each id in a single task, so a customer or product with more ratings gets several ids.
+_RATINGS_PER_ID = 1_000_000
 
 
 def recommend(
-    reviews: DataFrame, cutoff: datetime, list_size: int = 10, groups: int = 12, seed: int = 1
+    reviews: DataFrame,
+    cutoff: datetime,
+    list_size: int = 10,
+    groups: int = 12,
+    seed: int = 1,
+    blocks: int = 4,
 ) -> DataFrame:
-    """Up to `list_size` new products for everyone who gave a rating of 1 to 5 before `cutoff`."""
+    """Up to `list_size` new products for everyone who gave a rating of 1 to 5 before `cutoff`.
+
+    The lists follow from the reviews and these arguments, never from the session's settings.
+    `blocks` is the number of tasks that factorise; give about one for every five million ratings.
+    """
     rated = durable(
         reviews.where("product_id IS NOT NULL AND rating BETWEEN 1 AND 5")
         .where(F.col("review_date") < time_literal(cutoff))
@@ -40,7 +51,7 @@ def recommend(
     )
     if rated.isEmpty():
         return rated.selectExpr("customer_id", "1 AS list_rank", "product_id")
-    grouped = durable(_with_taste_group(rated, groups, seed))
+    grouped = durable(_with_taste_group(rated, groups, seed, blocks))
     ranking = _group_rankings(grouped, groups)
 
     places = _places_to_try(grouped, list_size)
@@ -50,16 +61,18 @@ def recommend(
     return best.select("customer_id", "list_rank", "product_id")
 
 
-def _with_taste_group(rated: DataFrame, groups: int, seed: int) -> DataFrame:
-    # ALS wants 32-bit ids, and solves each in a single task, so it gets a hot id in several parts.
-    # Ids that share a hash merely share a taste vector.
-    def als_id(key: str, other_key: str) -> Column:
-        return F.hash(key, salt_of([key], hot_keys(rated, [key]), spread_by=other_key))
+def _with_model_id(rated: DataFrame, key: str, other_key: str, name: str) -> DataFrame:
+    """Number the values of `key` from 0 in their order, so that no two share an id."""
+    counted = rated.groupBy(key).agg(F.ceil(F.count("*") / _RATINGS_PER_ID).alias("parts"))
+    ids = total_before(counted, [], [key], "parts", "first_id")
+    model_id = F.col("first_id") + F.pmod(F.xxhash64(other_key), "parts")
+    joined = lookup_join(rated, ids, [key], "inner", spread_by=other_key)
+    return durable(joined.select(*rated.columns, model_id.cast("int").alias(name)))
 
-    hashed = rated.withColumns(
-        {"user": als_id("customer_id", "product_id"), "item": als_id("product_id", "customer_id")}
-    )
-    blocks = max(len(rated.inputFiles()), 2)
+
+def _with_taste_group(rated: DataFrame, groups: int, seed: int, blocks: int) -> DataFrame:
+    numbered = _with_model_id(rated, "customer_id", "product_id", "user")
+    numbered = _with_model_id(numbered, "product_id", "customer_id", "item")
     factors = ALS(
         rank=8,
         maxIter=8,
@@ -70,13 +83,13 @@ def _with_taste_group(rated: DataFrame, groups: int, seed: int) -> DataFrame:
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(hashed)
+    ).fit(numbered)
     tastes = factors.userFactors.select(
         F.col("id").alias("user"), array_to_vector("features").alias("factors")
     )
     directions = Normalizer(inputCol="factors", outputCol="features").transform(tastes)
     members = with_cluster(directions, "taste", groups, seed).select("user", "taste")
-    return lookup_join(hashed, members, ["user"], "inner", spread_by="item").drop("user", "item")
+    return lookup_join(numbered, members, ["user"], "inner", spread_by="item").drop("user", "item")
 
 
 def _group_rankings(grouped: DataFrame, groups: int) -> DataFrame:
