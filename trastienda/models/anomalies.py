@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trastienda.operators.dedup import first_per_key
 from trastienda.operators.joins import lookup_join
 from trastienda.scratch import durable
 from trastienda.warehouse.cleaning import clean_payments
@@ -31,17 +32,21 @@ def payment_anomalies(
     Scores are surprise in nats, so they add up to `anomaly_score`: a payment that scores one more
     is e times less to be expected. A payer's habits are those of their other payments, plus
     `prior_payments` typical ones of the shop, which is all there is to go by without an email.
-    A score is null where its value is missing, as is the time of day of a bare date.
+    A score is null where its value is missing, as is the time of day of a bare date. A payment that
+    is delivered several times counts once, so its copies can't vouch for it.
     """
-    payments = _with_habits(_with_shop_norms(clean_payments(records)))
+    described = _described(clean_payments(records))
+    distinct = durable(first_per_key(described, ["identity"], ["source_seq"]).drop("payment"))
+    payments = _with_habits(_with_shop_norms(distinct))
     scores = {
         "amount": _amount_surprise(prior_payments),
         "time": _choice_surprise("day_part", prior_payments),
         "method": _choice_surprise("payment_method", prior_payments),
     }
-    scored = payments.select(
-        "payment.*", *(score.alias(f"{name}_score") for name, score in scores.items())
-    )
+    named = [score.alias(f"{name}_score") for name, score in scores.items()]
+    by_payment = payments.select("identity", *named)
+    joined = lookup_join(described, by_payment, ["identity"], "inner", spread_by="source_seq")
+    scored = joined.select("payment.*", *by_payment.columns[1:])
     total = sum(F.zeroifnull(f"{name}_score") for name in scores)
     factors = (F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in scores)
     return scored.withColumns(
@@ -53,12 +58,13 @@ def payment_anomalies(
     )
 
 
-def _with_shop_norms(cleaned: DataFrame) -> DataFrame:
-    """Add the shop-wide share of each payment's day part and method, and its amount's z-score."""
+def _described(cleaned: DataFrame) -> DataFrame:
+    """Each record's traits, and an `identity` that its resends and refund notices share."""
     day_part = f"hour(order_date) DIV {_HOURS_PER_DAY_PART}"
-    payments = durable(
+    return durable(
         cleaned.selectExpr(
             f"struct({', '.join(_SHOWN)}) AS payment",
+            f"unhex(md5(to_json(struct({', '.join(_SHOWN[1:])})))) AS identity",
             "source_seq",
             "nullif(payer_email, '') AS payer",
             # Like a logarithm, but defined for refunds and zeros too.
@@ -68,6 +74,10 @@ def _with_shop_norms(cleaned: DataFrame) -> DataFrame:
             "payment_method",
         )
     )
+
+
+def _with_shop_norms(payments: DataFrame) -> DataFrame:
+    """Add the shop-wide share of each payment's day part and method, and its amount's z-score."""
     known = payments.selectExpr(*(f"count({trait}) AS {trait}" for trait in _TRAITS)).first()
     norms = {"money": [F.avg("size").alias("usual_size"), F.stddev_pop("size").alias("spread")]}
     for trait in ("day_part", "payment_method"):

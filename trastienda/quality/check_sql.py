@@ -295,19 +295,24 @@ ARRIVAL_DELAYS = f"""
            count(*) FILTER (delay > 30) AS later
     FROM ({_ARRIVALS}) GROUP BY ALL"""
 DELIVERY_VOLUMES = over_stored_rows(
-    """SELECT *, CASE WHEN records = 0 THEN 'missing'
+    """SELECT *, CASE WHEN records = 0 AND usual_records >= 8 THEN 'missing'
+                      WHEN abs(records - usual_records) <= usual_records / 4 THEN 'normal'
                       WHEN records < usual_records - 5 * sqrt(usual_records + 1) THEN 'low'
                       WHEN records > usual_records + 5 * sqrt(usual_records + 1) THEN 'high'
                       ELSE 'normal' END AS verdict
        FROM compared""",
     arrivals=f"FROM ({_ARRIVALS})",
-    days="""SELECT feed, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE)
-                       AS day
+    days="""SELECT feed, max(day) AS last_delivery,
+                   CAST(unnest(generate_series(
+                       min(day), (SELECT max(day) FROM arrivals), INTERVAL 1 DAY)) AS DATE) AS day
             FROM arrivals GROUP BY feed""",
-    counted="""SELECT d.feed, d.day, count(a.day) AS records
+    counted="""SELECT d.feed, d.day, count(a.day) AS records,
+                      7 * (greatest(d.day - last_delivery - 1, 0) // 7) AS days_stopped
                FROM days d LEFT JOIN arrivals a USING (feed, day) GROUP BY ALL""",
-    compared="""SELECT *, (SELECT avg(records) FROM counted
-                           WHERE feed = c.feed AND c.day - day IN (7, 14, 21, 28)) AS usual_records
+    compared="""SELECT feed, day, records,
+                       (SELECT avg(records) FROM counted
+                        WHERE feed = c.feed AND c.day - day - c.days_stopped IN (7, 14, 21, 28))
+                           AS usual_records
                 FROM counted c""",
 )
 TEXT_PROFILE = union_all(
@@ -321,3 +326,23 @@ TEXT_PROFILE = union_all(
     for name, kind in feed.fields.items()
     if kind == "string"
 )
+BROKEN_RULES = over_stored_rows(
+    """SELECT table_name, source_seq, string_agg(rule, ',' ORDER BY rule) AS broken_rules,
+              bool_or(is_error) AS quarantined
+       FROM breaks GROUP BY ALL""",
+    breaks="""
+        SELECT 'reviews' AS table_name, source_seq, 'rating_range' AS rule, true AS is_error
+        FROM stored_reviews WHERE rating < 1 OR rating > 5
+        UNION ALL SELECT 'competitor_pricing', source_seq, 'price_positive', true
+        FROM stored_snapshots WHERE competitor_price <= 0
+        UNION ALL SELECT 'support_tickets', source_seq, 'resolved_after_created', true
+        FROM stored_tickets WHERE resolved_at < created_at
+        UNION ALL SELECT 'marketing_sends', source_seq, 'converted_after_sent', true
+        FROM stored_sends WHERE conversion_date < sent_date
+        UNION ALL SELECT 'marketing_sends', source_seq, 'opened_after_sent', false
+        FROM stored_sends WHERE open_date < sent_date
+        UNION ALL SELECT 'marketing_sends', source_seq, 'click_needs_open', false
+        FROM stored_sends WHERE clicked AND NOT opened
+        UNION ALL SELECT 'orders', source_seq, 'currency_code', false
+        FROM stored_orders WHERE NOT regexp_full_match(currency, '[A-Z]{3}')""",
+)

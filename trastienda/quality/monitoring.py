@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.functions.times import day_of, month_of, parse_day
 from trastienda.operators.frames import stack
+from trastienda.scratch import durable
 from trastienda.sources.feeds import FEEDS, Feeds
 
 
@@ -35,36 +38,49 @@ def arrival_delays(feeds: Feeds) -> DataFrame:
     )
 
 
-def delivery_volumes(feeds: Feeds, weeks: int = 4, tolerance: float = 5.0) -> DataFrame:
-    """Each feed's records for every day between its first and last delivery, with a verdict.
+def delivery_volumes(
+    feeds: Feeds,
+    as_of: date | None = None,
+    weeks: int = 4,
+    deviations: float = 5.0,
+    relative_tolerance: float = 0.25,
+    min_expected: float = 8.0,
+) -> DataFrame:
+    """Each feed's records for every day from its first delivery through `as_of`, with a verdict.
 
-    `usual_records` is the mean of the same weekday over the `weeks` before. A day is 'missing'
-    without records, and 'low' or 'high' if it is further from the usual than `tolerance` times
-    what chance would explain for a Poisson count.
+    `as_of` defaults to the latest arrival of any feed, so a feed that has stopped shows as missing.
+    `usual_records` is the mean of the same weekday over the `weeks` before or, once a feed has
+    stopped, over its last weeks. An empty day is 'missing' if that mean is `min_expected` or more.
+    A day is 'low' or 'high' if it is off by more than `relative_tolerance` of the mean, and by
+    more than `deviations` standard deviations of a Poisson count.
     """
     arrivals = stack(
         records.select(F.lit(name).alias("feed"), day_of("received_at").alias("delivered"))
         for name, records in feeds.items()
     )
+    counted = durable(arrivals.groupBy("feed", "delivered").count())
+    last_day = F.lit(as_of or counted.agg(F.max("delivered")).first()[0]).cast("date")
     # The windows hold one row per day, so their size doesn't depend on the number of records.
     next_delivery = F.lead("delivered").over(Window.partitionBy("feed").orderBy("delivered"))
     gapless = (
-        arrivals.groupBy("feed", "delivered")
-        .count()
-        .withColumn("until", F.coalesce(next_delivery - 1, "delivered"))
-        .withColumn("day", F.explode(F.sequence("delivered", "until")))
-        .selectExpr("feed", "day", "IF(day = delivered, count, 0) AS records")
+        counted.where(F.col("delivered") <= last_day)
+        .withColumn("until", next_delivery - 1)
+        .withColumn("day", F.explode(F.sequence("delivered", F.coalesce("until", last_day))))
+        .withColumn("records", F.expr("IF(day = delivered, count, 0)"))
     )
     same_weekday = Window.partitionBy("feed", F.weekday("day")).orderBy("day")
-    usual = F.avg("records").over(same_weekday.rowsBetween(-weeks, -1))
-    margin = tolerance * F.sqrt(F.col("usual_records") + 1)
+    recent = F.avg("records").over(same_weekday.rowsBetween(-weeks, -1))
+    while_running = F.when(F.expr("until IS NOT NULL OR day <= delivered + 7"), recent)
+    usual = F.last(while_running, ignorenulls=True).over(same_weekday).alias("usual_records")
+    expected = F.col("usual_records")
+    margin = F.greatest(deviations * F.sqrt(expected + 1), relative_tolerance * expected)
     verdict = (
-        F.when(F.col("records") == 0, "missing")
+        F.when((F.col("records") == 0) & (expected >= min_expected), "missing")
         .when(F.expr("usual_records - records") > margin, "low")
         .when(F.expr("records - usual_records") > margin, "high")
         .otherwise("normal")
     )
-    return gapless.withColumn("usual_records", usual).withColumn("verdict", verdict)
+    return gapless.select("feed", "day", "records", usual).withColumn("verdict", verdict)
 
 
 def text_profile(feeds: Feeds) -> DataFrame:
