@@ -92,7 +92,9 @@ def many_to_many_join(
     A key that is hot on both sides is cut into a grid, so that its matches spread over many tasks.
     """
     if estimated_bytes(right) <= broadcast_limit(right):
-        return left.join(right, list(keys))
+        # A few scan tasks may hold all rows of a key whose matches far outnumber them.
+        spread = left.repartition(shuffle_tasks(left.sparkSession), spread_by[0])
+        return spread.join(F.broadcast(right), list(keys))
 
     hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
     salts = []

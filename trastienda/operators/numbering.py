@@ -20,21 +20,28 @@ _SLICE = "_slice"
 # Slices are hashed to tasks, which evens out only if there are more slices than tasks.
 _SLICES_PER_TASK = 4
 _MIN_SLICE_BYTES = 4096
+# The numbers depend on the lanes, so these are fixed and not sized by the session.
+_LANES = 1024
 
 
-def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: str, name: str, start: int = 1, values: DataFrame | None = None
+) -> DataFrame:
     """Set the column `name`, counting up from `start` without gaps by the unique number `order`.
 
     The rows are cut at quantiles of `order`. Each slice is numbered on its own, and shifted by the
-    sizes of the slices before it. `rows` is evaluated more than once and must not change.
+    sizes of the slices before it. Cuts and sizes take two passes over `values`, a cheap frame with
+    just the same values of `order`, or else over `rows`, which must then not change.
     """
-    worthwhile = 2 + estimated_bytes(rows) // _MIN_SLICE_BYTES
+    values = (rows if values is None else values).select(order)
+    worthwhile = 2 + estimated_bytes(values) // _MIN_SLICE_BYTES
     slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), worthwhile)
-    cuts = rows.approxQuantile(order, [n / slices for n in range(1, slices)], 0.25 / slices)
+    cuts = values.approxQuantile(order, [n / slices for n in range(1, slices)], 0.25 / slices)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol=order, outputCol=_SLICE).transform(rows)
+    cutter = Bucketizer(splits=splits, inputCol=order, outputCol=_SLICE)
+    sliced = cutter.transform(rows)
 
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    sizes = dict(cutter.transform(values).groupBy(_SLICE).count().collect())
     shifts = accumulate((sizes.get(n, 0) for n in range(len(splits))), initial=start - 1)
     shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[int({_SLICE})]")
     position = F.row_number().over(Window.partitionBy(_SLICE).orderBy(order))
@@ -47,7 +54,6 @@ def number_unordered(rows: DataFrame, id_column: str, name: str, start: int = 1)
     Ids are hashed into lanes that take turns at the numbers. That takes a single pass, and leaves
     gaps only at the end, where some lanes have run out.
     """
-    lanes = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
-    lane = F.pmod(F.xxhash64(id_column), F.lit(lanes))
+    lane = F.pmod(F.xxhash64(id_column), F.lit(_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(id_column)).cast("bigint") - 1
-    return rows.withColumn(name, start + turn * lanes + lane)
+    return rows.withColumn(name, start + turn * _LANES + lane)

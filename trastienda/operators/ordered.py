@@ -28,6 +28,15 @@ def total_before(
     return joined.withColumn(name, total).drop(_SLICE, _FROM_EARLIER_SLICES)
 
 
+def greatest_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add the column `name`: the highest `value` among the group's earlier rows."""
+    joined, in_slice = _look_back(rows, keys, order, value, F.max, F.max(value))
+    highest = F.greatest(in_slice, _FROM_EARLIER_SLICES)
+    return joined.withColumn(name, highest).drop(_SLICE, _FROM_EARLIER_SLICES)
+
+
 def last_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
