@@ -130,10 +130,12 @@ def feeds_from_files(
     """
     sizes = verdicts.select("feed", *order, "record_count")
     starts = durable(total_before(sizes, ["feed"], order, "record_count", "earlier_records"))
-    placed = files.join(starts, ["feed", *order]).withColumn("source_file", F.col(file_name))
+    named = files.withColumn("source_file", F.col(file_name))
 
     def extract(feed: Feed) -> DataFrame:
-        numbered = parse_records(placed, feed).selectExpr("earlier_records + record_no AS seq", "*")
+        # Parsed first, so that no file's text is shuffled however many files there are.
+        placed = parse_records(named, feed).join(starts, ["feed", *order])
+        numbered = placed.selectExpr("earlier_records + record_no AS seq", "*")
         return durable(numbered.drop("feed", file_name, "record_count", "earlier_records"))
 
     jobs = [partial(extract, feed) for feed in FEEDS.values()]

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from trastienda.functions.numbers import parse_amount
 from trastienda.functions.times import parse_time
 from trastienda.sources.feeds import CUSTOMER, PAYMENT
-from trastienda.sources.json_files import read_record_text
+from trastienda.sources.json_files import read_record_text, with_numbers_quoted
 
 
 def extract_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The uncleaned customer records below `folder`, by file and position, address flattened."""
-    address = F.from_json("address", "street string, city string, state string, country string")
+    parts = "street string, city string, state string, country string"
+    address = F.from_json(with_numbers_quoted("address"), parts)
     return (
         read_record_text(spark, folder, CUSTOMER)
         .withColumn("address", address)

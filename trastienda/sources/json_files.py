@@ -7,13 +7,15 @@ file, with at least its `feed` and its text as `body`.
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trastienda.filesystem import Folder
 from trastienda.functions.text import STRICT_JSON
-from trastienda.operators.frames import ddl, small_frame, stack
+from trastienda.operators.frames import ddl, stack
 from trastienda.scratch import durable
 from trastienda.sources.feeds import FEEDS, Feed, file_stream
 
@@ -23,6 +25,8 @@ _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# A code point that Unicode keeps for internal use. It tells quoted numbers from strings.
+_WAS_NUMBER = "\uffff"
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,18 +45,35 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _described(reader.load(folder, **_LISTING))
 
 
-def blank_files(files: DataFrame) -> DataFrame:
-    """The `path`, `feed` and empty `body` of what `read_files` listed but skipped."""
+def blank_files(files: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """The `path`, `feed` and empty `body` of what Spark listed for `files` but skipped.
+
+    For a batch of `watch_files`, `listed` must be its `offered_files`.
+    """
     spark = files.sparkSession
-    listed = small_frame(spark, [[uri] for uri in files.inputFiles()], "uri string")
+    if listed is None:
+        # Spark holds the listing in its JVM already, so it becomes a frame without leaving there.
+        sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+        uris = sequence.unsafeWrapArray(files._jdf.inputFiles())
+        as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+        listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
     scanned = files.select("path").coalesce(spark.sparkContext.defaultParallelism)
     return (
-        listed.select(_decoded(F.col("uri")).alias("path"))
+        listed.select(_decoded(listed[0]).alias("path"))
         .join(scanned, "path", "left_anti")
         .withColumns({"feed": _feed_of(F.col("path")), "body": F.lit("")})
     )
 
 
+def offered_files(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The URI of each file in one batch of `watch_files`, from the log in the stream's checkpoint."""
+    offsets = Folder(spark, checkpoint).read_text(f"offsets/{batch_id}")
+    entry = json.loads(offsets.splitlines()[-1])["logOffset"]
+    source_log = f"{checkpoint}/sources/0/{{{entry},{entry}.compact}}"
+    logged = spark.read.json(source_log, schema="path string, batchId bigint")
+    return logged.where(F.col("batchId") == entry).select("path")
+
+
 def _decoded(uri: Column) -> Column:
     """A file's URI as a plain path, spelled alike whether it comes from a listing or a scan."""
     one_slash = F.regexp_replace(uri, "^([^/:]+):///", "$1:/")
@@ -136,7 +157,8 @@ def parse_records(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per record of the feed's well-formed files, with its fields in their declared types.
 
     The files' columns but `body` stay, and `record_no` counts each file's records from 1. Absent
-    keys and values of the wrong kind give null, and unknown keys are ignored.
+    keys and values of the wrong kind give null, and unknown keys are ignored. A number in a text
+    field keeps its spelling.
     """
     records = _record_text(files.where(F.col("feed") == feed.name), feed)
     return records.withColumns(
@@ -153,29 +175,39 @@ def _typed(name: str, kind: str) -> Column:
     return F.col(name).try_cast(kind)
 
 
+def with_numbers_quoted(json_text: Column | str, mark: str = "") -> Column:
+    """JSON in which each number is a string, as Spark would otherwise pass it through a double."""
+    return F.regexp_replace(json_text, _NEXT_NUMBER, f'$1"{mark}$2"')
+
+
 def _record_text(files: DataFrame, feed: Feed) -> DataFrame:
-    # An address stays JSON text, quotes and all, so that a string can't pass for an object.
+    # An address stays JSON text, so that a string can't pass for an object, nor a number for text.
     kinds = {name: "variant" if name == "address" else "string" for name in feed.fields}
-    parsed = F.from_json("body", f"array<struct<{ddl(kinds)}>>", STRICT_JSON)
+    mark = _WAS_NUMBER if "address" in kinds else ""
+    exact = with_numbers_quoted("body", mark)
+    parsed = F.from_json(exact, f"array<struct<{ddl(kinds)}>>", STRICT_JSON)
     records = files.select("*", F.posexplode(parsed).alias("position", "record")).selectExpr(
         *(name for name in files.columns if name != "body"), "position + 1 AS record_no", "record.*"
     )
-    if "address" in kinds:
-        records = records.withColumn("address", F.expr("nullif(to_json(address), 'null')"))
-    return records
+    if not mark:
+        return records
+    address = F.regexp_replace(F.expr("nullif(to_json(address), 'null')"), f'"{mark}([^"]*)"', "$1")
+    unmarked = {name: F.expr(f"trim(LEADING '{mark}' FROM `{name}`)") for name in kinds}
+    return records.withColumns({**unmarked, "address": address})
 
 
 def read_record_text(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The records of one feed's files below `folder`, with every field as the text that was sent.
 
-    Numbers keep their spelling. Malformed files are logged by name and give no rows.
+    Numbers keep their spelling. Malformed files give no rows; the log says where they are listed.
     """
     everything, is_wanted = read_files(spark, folder), F.col("feed") == feed.name
     files = everything.where(is_wanted)
     verdicts = validate_files(stack([files, blank_files(everything).where(is_wanted)]))
     malformed = durable(verdicts.where("status = 'malformed'").select("path").hint("rebalance"))
-    for file in malformed.toLocalIterator():
-        log.warning("skipping malformed %s file %s", feed.name, file.path)
-
-    numbers_quoted = F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"').alias("body")
-    return _record_text(files.join(malformed, "path", "anti").select("path", numbers_quoted), feed)
+    count, first = malformed.agg(F.count("*"), F.min("path")).first()
+    if count:
+        listing = malformed.inputFiles()[0].rpartition("/")[0]
+        log.warning("skipping %d malformed file(s), such as %s; see %s", count, first, listing)
+    records = _record_text(files.select("path", "body"), feed)
+    return records.join(malformed, "path", "left_anti")
