@@ -51,6 +51,35 @@ def test_json_files_become_eight_tables(spark, warehouse, tmp_path):
     assert (rejected.record_no, rejected.rejection) == (2, "no_email")
 
 
+def test_json_numbers_are_loaded_as_they_were_written(spark, warehouse, tmp_path):
+    def payment(order_id: str, amount: str) -> str:
+        text = json.dumps(record("payment", transaction_id="ID", amount="AMOUNT"))
+        return text.replace('"ID"', order_id).replace('"AMOUNT"', amount)
+
+    files = {
+        FILE_NAMES["payment"]: f"[{payment('1.10', '2.6749999999999998')}, {payment('1.1', '1e1')}]",
+        FILE_NAMES["customer"]: [record("customer", name=7, address={"country": 52})],
+    }
+    run_etl(spark, write_json_delivery(tmp_path / "in", files), warehouse.path)
+    stored = rows(warehouse["orders"], "order_id", "total_amount")
+    assert stored == [("1.1", 10), ("1.10", Decimal("2.67"))]
+    assert rows(warehouse["customers"], "full_name", "country") == [("7", None)]
+
+
+def test_an_upsert_writes_only_the_delivered_customers(warehouse, as_if_large):
+    load(warehouse, customer=[{"customer_id": f"C{n}"} for n in range(50)])
+    report = load(warehouse, customer=[{"customer_id": "C7", "name": "Moved"}])["customers"]
+    assert list(warehouse.table(CUSTOMERS).head().loads.values()) == [50, 1]
+    assert (report.updated, report.total_rows, warehouse["customers"].count()) == (1, 50, 50)
+
+
+@pytest.mark.parametrize("gap", [1, 1000, 2**50])
+def test_keys_do_not_depend_on_gaps_between_arrival_numbers(warehouse, gap):
+    spaced = [{"seq": n * gap, "adjustment_id": name} for n, name in enumerate("AABC")]
+    load(warehouse, inventory=spaced)
+    assert values(warehouse["inventory_adjustments"], "inv_pk") == [1, 3, 4]
+
+
 def test_a_bad_file_stops_the_run_before_anything_is_written(spark, warehouse, tmp_path):
     folder = write_json_delivery(tmp_path / "input", {FILE_NAMES["campaign"]: "[{"})
     with pytest.raises(DeliveryError):

@@ -12,8 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import feed_frame
-from tests.support import assert_matches_sql, rows, values
-from trastienda.functions.times import CALENDAR_END
+from tests.support import assert_matches_sql, rows, values, settings
 from trastienda.models import check_sql, queries
 from trastienda.models.anomalies import payment_anomalies
 from trastienda.models.forecast import forecast_orders
@@ -132,6 +131,16 @@ def test_hot_and_odd_customers_get_full_lists_of_new_products(odd, as_if_large):
     recommendations_and_bestsellers(odd["reviews"], recommend(odd["reviews"], TRAINED_UNTIL))
 
 
+def test_recommendations_ignore_the_session_settings(spark, samples):
+    def lists() -> list[tuple]:
+        return rows(queries.product_recommendations(spark, str(samples / "sf0.01")))
+
+    usual = lists()
+    other = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, other):
+        assert lists() == usual
+
+
 def same_predictions(one, other, *columns: str) -> bool:
     expected = rows(one, *columns)
     return bool(expected) and rows(other, *columns) == [pytest.approx(row) for row in expected]
@@ -153,7 +162,7 @@ def test_later_opens_do_not_leak_into_open_probabilities(odd):
 
 def test_later_orders_do_not_leak_into_churn_or_forecasts(odd):
     versions = odd["orders"], odd["orders"].where(F.col("date_pk") < MIDYEAR)
-    churn = (churn_probabilities(orders, MIDYEAR, CALENDAR_END) for orders in versions)
+    churn = (churn_probabilities(orders, MIDYEAR) for orders in versions)
     forecasts = (forecast_orders(orders, odd["customers"], MIDYEAR) for orders in versions)
     assert same_predictions(*churn, "customer_id", "churn_probability")
     assert same_predictions(*forecasts, "country", "date_pk", "forecast_orders")
@@ -193,8 +202,25 @@ def test_planted_faults_are_the_most_anomalous_payments(spark):
         habit("day@shop.example", 110, 3, "card"),
         habit("day@shop.example", 110, 12, "wallet"),
     ]
-    scored = payment_anomalies(feed_frame(spark, "payment", [*planted, *usual, *unreadable]))
+    payments = [{**p, "payment_id": f"P{n}"} for n, p in enumerate([*planted, *usual, *unreadable])]
+    scored = payment_anomalies(feed_frame(spark, "payment", payments))
     ranking = rows(scored, "anomaly_score", "source_seq", "main_factor")
     ranking.sort(reverse=True)
     assert len(ranking) == 404 and all(math.isfinite(score) for score, _, _ in ranking)
     assert sorted(row[1:] for row in ranking[:3]) == [(1, "amount"), (2, "time"), (3, "method")]
+
+
+def test_a_resent_fault_does_not_vouch_for_itself(spark):
+    # The payers and the hundredfold amount are made up for the test.
+    usual = [
+        {"payment_id": f"P{n}", "email": f"payer{n % 40}@shop.example", "amount": str(50 + n % 11)}
+        for n in range(400)
+    ]
+    fault = {"payment_id": "fault", "email": "payer0@shop.example", "amount": "5500"}
+
+    def verdicts(copies: int) -> list[tuple]:
+        scored = payment_anomalies(feed_frame(spark, "payment", [*usual, *[fault] * copies]))
+        return rows(scored.where("payment_id = 'fault'"), "is_anomaly", "anomaly_score")
+
+    ((flagged, score),) = verdicts(1)
+    assert flagged and verdicts(3) == [(True, pytest.approx(score))] * 3

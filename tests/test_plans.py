@@ -52,3 +52,16 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, odd_shop):
 def test_repeats_are_dropped_before_the_shuffle(spark, odd_shop):
     plan = plan_of(FeedTables(spark, odd_shop)["inventory_adjustments"])
     assert "row_number(), 1, Partial" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.vw_reviews_by_product,
+        reports.vw_competitors_by_product,
+        reports.vw_inventory_by_product,
+        reports.product_scorecard,
+    ],
+)
+def test_a_product_report_scans_each_feed_once(spark, odd_shop, query):
+    assert plan_of(query(spark, odd_shop)).count("ReadSchema") == 4

@@ -49,7 +49,7 @@ def test_each_post_load_check_finds_its_offender(spark, damaged):
         ("negative_amounts", 3, 1, False),
         ("orphan_orders", 3, 1, False),
     ]
-    assert values(spark.sql("SELECT * FROM dq_orphan_orders"), "order_pk") == [2]
+    assert values(spark.sql("SELECT * FROM findings_orphan_orders"), "order_pk") == [2]
 
 
 def test_each_kind_of_constraint_is_checked(damaged):
@@ -66,7 +66,7 @@ def test_each_kind_of_constraint_is_checked(damaged):
 
 def test_products_that_the_dimensions_lack_are_named(damaged):
     reviews, products = damaged["reviews"], damaged["products"]
-    assert rows(orphan_product_keys(reviews, damaged["dim_products"])) == [(7,)]
+    assert rows(orphan_product_keys(reviews, damaged["dim_products"])) == [(7, "desk", 1, None)]
     assert values(unlisted_products(reviews, products), "product_id") == ["desk"]
     against_nothing = unlisted_products(reviews, products.limit(0))
     assert values(against_nothing, "product_id") == [None, "desk", "lamp"]

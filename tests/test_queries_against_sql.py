@@ -29,6 +29,7 @@ ON_STORED_ROWS = {
     reports.table_row_counts: reports_sql.TABLE_ROW_COUNTS,
     reports.product_first_last_seen: reports_sql.PRODUCT_SIGHTINGS,
     reports.publish_sql_views: reports_sql.VIEW_SHAPES,
+    reports.dim_customers: reports_sql.DIM_CUSTOMERS,
     reports.products_view: reports_sql.PRODUCTS,
     reports.vw_avg_ticket: reports_sql.GLOBAL_MEAN_ORDER,
     reports.vw_sales_by_customer: reports_sql.SALES_BY_CUSTOMER,
@@ -52,6 +53,7 @@ ON_STORED_ROWS = {
     reports.email_order_attribution: reports_sql.LAST_CLICK_ATTRIBUTION,
     quality.quality_report: quality_sql.POST_LOAD_REPORT,
     quality.dq_customers_without_orders: quality_sql.CUSTOMERS_WITHOUT_ORDERS,
+    quality.apply_quality_rules: quality_sql.BROKEN_RULES,
     quality.dq_negative_amounts: quality_sql.NEGATIVE_AMOUNTS,
     quality.dq_duplicate_emails: quality_sql.DUPLICATE_EMAILS,
     quality.dq_orphan_products: quality_sql.UNLISTED_PRODUCTS,
@@ -71,7 +73,10 @@ ON_RAW_RECORDS = {
     plans.write_orders_by_month: plans_sql.ORDERS_BY_MONTH,
     plans.export_orders_to_database: plans_sql.EXPORTED_ORDERS,
     plans.stage_orders: plans_sql.STAGED_ORDERS,
-    reports.dim_customers: reports_sql.DIM_CUSTOMERS,
+    plans.audit_file_lineage: plans_sql.FILE_LINEAGE,
+    plans.retry_quarantined_records: plans_sql.RETRIED_RECORDS,
+    reports.order_final_status: reports_sql.SETTLED_ORDERS,
+    reports.orders_as_of_customer: reports_sql.ORDERS_WITH_CUSTOMER_VERSION,
     reports.monthly_sales_in_usd: reports_sql.MONTHLY_DOLLAR_SALES,
     reports.support_resolution_times: reports_sql.SUPPORT_RESOLUTION_TIMES,
     reports.support_daily_backlog: reports_sql.SUPPORT_DAILY_BACKLOG,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from tests.support import plan_of, rows, values
 from trastienda.operators.frames import small_frame
 from trastienda.scratch import durable
 from trastienda.warehouse.schema import ORDERS, STAR_TABLES, TableSpec
-from trastienda.warehouse.store import Commit, Warehouse
+from trastienda.warehouse.store import Commit, Warehouse, stream_run_id
 
 NOTES = TableSpec("notes", {"n": "bigint"}, evidence={"raw": "string"})
 TALLIES = TableSpec("tallies", {"name": "string", "n": "bigint"}, upsert_key=("name",))
@@ -100,21 +101,36 @@ def test_compaction_spares_large_loads_and_keeps_the_quarantine(spark, warehouse
     assert rows(table.read_quarantine()) == [(None, "x", "bad"), (None, "y", "bad")]
 
 
-@pytest.mark.parametrize(("whole", "rows_written"), [(True, 4), (False, 2)])
-def test_upserts_merge_by_key(spark, warehouse, whole, rows_written):
+@pytest.mark.parametrize("max_changes", [3, 10**9])
+def test_upserts_merge_by_key_and_write_only_changed_keys(spark, warehouse, max_changes):
     table = warehouse.table(TALLIES)
     for changes in ([("a", 1), ("b", 1), (None, 1)], [("a", 10), (None, 10)], [("a", 5), ("c", 5)]):
         frame = small_frame(spark, changes, "name string, n bigint")
-        versions, replaced = table.plan_upsert(frame, len(changes), whole)
-        written = table.write(versions.groupBy("name").agg(F.sum("n").alias("n")), replaced)
+        versions = table.versions_of(frame, max_changes)
+        written = table.write(versions.groupBy("name").agg(F.sum("n").alias("n")))
         written.commit()
 
     expected = [(None, 11), ("a", 16), ("b", 1), ("c", 5)]
-    assert (rows(table.read()), table.row_count(), written.row_count) == (expected, 4, rows_written)
+    assert (rows(table.read()), table.row_count(), written.row_count) == (expected, 4, 2)
     table.compact()
     assert rows(table.read()) == expected
 
 
+def test_a_run_is_remembered_however_many_follow(spark, warehouse):
+    table = warehouse.table(NOTES)
+    table.append(notes(spark, 1), "first")
+    nothing = table.write(notes(spark))
+    for n in range(150):
+        for run_id in (f"night {n}", stream_run_id("notes", n)):
+            head = table.head()
+            replace(nothing, next_version=replace(head, version=head.version + 1)).commit(run_id)
+
+    for run_id in ("first", stream_run_id("notes", 3)):
+        table.append(notes(spark, 2), run_id)
+    assert values(table.read(), "n") == [1]
+    assert len(table.head().runs) == 152 and not table.has_run(stream_run_id("notes", 150))
+
+
 def test_orders_are_laid_out_by_month_and_customer(spark, warehouse):
     table = warehouse.table(ORDERS)
     march, april = date(2024, 3, 9), date(2024, 4, 30)

@@ -11,7 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.shop import delivery, feed_frame, record
-from tests.support import rows, values
+from tests.support import rows, settings, values
+from trastienda.functions.times import Calendar
 from trastienda.plans.etl import load_feeds
 from trastienda.sources.feeds import FEEDS, REVIEW, read_feed_stream
 from trastienda.streaming import landing, loads
@@ -101,6 +102,18 @@ def test_a_late_adjustment_is_counted_but_sets_no_level(warehouse, monkeypatch):
     assert len(warehouse.table(INVENTORY_ADJUSTMENTS).head().loads) == 2
 
 
+def test_a_wider_calendar_lets_later_days_count(shop):
+    period = Calendar(date(2023, 1, 1), date(2026, 12, 31))
+    payments, adjustments = Inbox(shop, "payment"), Inbox(shop, "inventory")
+    payments.deliver({"payment_date": "2026-01-02"})
+    adjustments.deliver({}, {"adjustment_id": "A2", "date": "2026-01-02", "new_stock": 0})
+    for name, inbox in (("orders", payments), ("inventory_adjustments", adjustments)):
+        job = loads.start_fact_load(name, inbox.stream(), shop, totals=TOTALS[name], period=period)
+        job.awaitTermination()
+    assert rows(DAILY_SALES.read(shop), "date_pk", "total_sales") == [(date(2026, 1, 2), 10)]
+    assert rows(STOCK_LEVELS.read(shop), "stock_level", "out_of_stock") == [(0, True)]
+
+
 def test_every_customer_record_is_an_upsert_that_keeps_the_key(warehouse):
     records = Inbox(warehouse, "customer")
     records.deliver({"customer_id": "C2"}, {}, {"customer_id": None})
@@ -162,3 +175,29 @@ def test_each_landed_file_is_taken_in_once(warehouse, tmp_path):
         ("review", "ok", 1, 2),
     ]
     assert values(warehouse.table(landing.raw_table(REVIEW)).read(), "record_no") == [1, 2]
+
+
+def test_a_file_that_lands_during_a_batch_counts_once(warehouse, tmp_path, monkeypatch):
+    folder, validate = tmp_path / "landing zone", landing.validate_files
+    folder.mkdir()
+    (folder / "reviews_1.json").write_text(json.dumps(record("review")))
+
+    def validate_while_a_file_is_created(files):
+        (folder / "reviews_2.json").touch()
+        return validate(files)
+
+    monkeypatch.setattr(landing, "validate_files", validate_while_a_file_is_created)
+    landing.start_file_ingest(str(folder), warehouse).awaitTermination()
+    (folder / "reviews_2.json").write_text(json.dumps(record("review")))
+    landing.start_file_ingest(str(folder), warehouse).awaitTermination()
+    assert rows(landing.ingest_summary(warehouse)) == [("review", "ok", 2, 2)]
+
+
+def test_empty_files_count_once_when_the_source_log_is_compacted(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for n in range(3):
+        (folder / f"reviews_{n}.json").touch()
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        landing.start_file_ingest(str(folder), warehouse, files_per_batch=1).awaitTermination()
+    assert rows(landing.ingest_summary(warehouse)) == [("review", "malformed", 3, 0)]

@@ -14,8 +14,10 @@ from types import ModuleType
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.functions.times import CALENDAR_END, CALENDAR_START
+from trastienda.functions.times import SHOP_CALENDAR, Calendar
 from trastienda.models import queries as model_queries
+from trastienda.operators.frames import stack
+from trastienda.plans import maintenance
 from trastienda.plans import queries as load_queries
 from trastienda.plans.backfill import backfill
 from trastienda.plans.etl import LoadError, require_loaded, run_etl, summary
@@ -24,6 +26,7 @@ from trastienda.plans.loads import LoadReport, Run
 from trastienda.plans.star import build_star
 from trastienda.quality import queries as quality_queries
 from trastienda.quality.checks import post_load_report
+from trastienda.quality.rules import RULE_OFFENDERS, SHOP_RULES, RuleCheck, RuleError, parse_rules
 from trastienda.reports import queries as report_queries
 from trastienda.reports.views import register_tables, register_views
 from trastienda.session import build_session
@@ -67,7 +70,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every sound drop in the folder's landed_files archive, as if one after the other."""
     run, archive = _run_of(args), read_file_archive(spark, args.input)
-    _complete_load(spark, args, run, backfill(Warehouse(spark, args.warehouse), archive, run))
+    reports = backfill(Warehouse(spark, args.warehouse), archive, run, args.trace)
+    _complete_load(spark, args, run, reports)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,8 +82,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = start_customer_upsert(records, warehouse, trigger)
     else:
         records = read_feed_stream(spark, args.input, FACTS[args.table].feed)
-        totals = TOTALS.get(args.table, ())
-        job = start_fact_load(args.table, records, warehouse, totals=totals, trigger=trigger)
+        totals, period = TOTALS.get(args.table, ()), Calendar(*args.calendar)
+        job = start_fact_load(
+            args.table, records, warehouse, totals=totals, trigger=trigger, period=period
+        )
     job.awaitTermination()
 
 
@@ -89,9 +95,40 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     start_file_ingest(args.input, warehouse, trigger=_trigger_of(args)).awaitTermination()
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the quarantined records whose customer has arrived since."""
+    warehouse = Warehouse(spark, args.warehouse)
+    maintenance.retry_quarantine(warehouse).groupBy("feed", "outcome").count().show()
+    build_star(warehouse, period=Calendar(*args.calendar))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of repeated loads, and print the folders that can now be deleted."""
+    print(*maintenance.compact(Warehouse(spark, args.warehouse)), sep="\n")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase customers and their rows, and print the folders that must then be deleted."""
+    warehouse, requests = Warehouse(spark, args.warehouse), spark.read.parquet(args.requests)
+    print(*maintenance.erase_customers(warehouse, requests), sep="\n")
+
+
+def _rules(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the tables against quality rules, and keep the offenders in rule_offenders."""
+    warehouse = Warehouse(spark, args.warehouse)
+    check = RuleCheck(warehouse, parse_rules(args.file.read_text()) if args.file else SHOP_RULES)
+    table = warehouse.table(RULE_OFFENDERS)
+    head = table.head()
+    table.write(check.offenders(), head.loads, replacing_quarantine=head.quarantine).commit()
+    check.report(stack([table.read(), table.read_quarantine()])).show(1000, truncate=False)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named report, check, model or trial load."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    query = named_queries()[args.name]
+    counts_days = "period" in inspect.signature(query).parameters
+    options = {"period": Calendar(*args.calendar)} if counts_days else {}
+    _deliver(query(spark, args.data, **options), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,7 +163,7 @@ def _complete_load(
 ) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     summary(spark, reports).show(truncate=120)
-    build_star(warehouse, run, *args.calendar)
+    build_star(warehouse, run, Calendar(*args.calendar))
     post_load_report(warehouse["orders"], warehouse["customers"]).show(truncate=False)
     require_loaded(reports)
 
@@ -154,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     load, fill, stream, ingest, sql, export = map(
         command, (_load, _backfill, _stream, _ingest, _sql, _export)
     )
+    retry, compact, erase, rules = map(command, (_retry, _compact, _erase, _rules))
     query = command(_query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
 
     stream.add_argument("table", choices=[CUSTOMERS.name, *FACTS])
@@ -165,17 +203,24 @@ def _parser() -> argparse.ArgumentParser:
         batch_loader.add_argument(
             "--enforce-limits", action="store_true", help="fail a table for an oversized value"
         )
-        batch_loader.add_argument(
+    fill.add_argument("--trace", action="store_true", help="keep each record's fate in a table")
+    for dated in (load, fill, stream, retry, query):
+        dated.add_argument(
             "--calendar",
             nargs=2,
             type=date.fromisoformat,
-            default=(CALENDAR_START, CALENDAR_END),
+            default=(SHOP_CALENDAR.first_day, SHOP_CALENDAR.last_day),
             metavar=("FIRST", "LAST"),
-            help="the days of dim_date",
+            help="the days of dim_date, and those that trends, totals and models count",
         )
     for watcher in (stream, ingest):
         watcher.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
 
+    for upkeep in (retry, compact, erase, rules):
+        upkeep.add_argument("warehouse", help="the warehouse's folder")
+    erase.add_argument("requests", help="a Parquet table with the column customer_id")
+    rules.add_argument("--file", type=Path, help="a JSON array of rules, in place of the shop's")
+
     query.add_argument("name", choices=queries, metavar="name", help="one of those below")
     for reader in (query, sql):
         reader.add_argument("data", help="a warehouse or a folder of Parquet feeds")
@@ -198,7 +243,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("trastienda").setLevel(logging.INFO)
     try:
         args.action(spark or build_session(args.master), args)
-    except (DeliveryError, LoadError, AnalysisException) as error:
+    except (DeliveryError, LoadError, RuleError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -24,7 +24,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths below the folder that match a pattern, which may use * and {a,b}."""
-        return [match.getPath().toString() for match in self._fs.globStatus(self._child(pattern))]
+        matches = self._fs.globStatus(self._child(pattern)) or []
+        return [match.getPath().toString() for match in matches]
+
+    def remove(self) -> None:
+        """Delete the folder and all in it. Only for a folder that this run has made itself."""
+        self._fs.delete(self._hadoop_path(self.path), True)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The days that the shop reports on. Rows dated outside them are stored but join no calendar day.
-CALENDAR_START = date(2023, 1, 1)
-CALENDAR_END = date(2025, 12, 31)
-
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
@@ -20,6 +17,21 @@ _ISO_WITH_OFFSET = rf"^{_ISO_DAY}{_ISO_CLOCK}[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
 _DAY_FIRST = rf"^\d\d/\d\d/{_YEAR}(?: {_CLOCK})?\z"
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """The days to report on. Rows dated outside them, as in 1970 or 2099, are stored but left out."""
+
+    first_day: date
+    last_day: date
+
+    def contains(self, column: str) -> Column:
+        """Whether a time or day column lies within these days."""
+        return day_of(column).between(self.first_day, self.last_day)
+
+
+SHOP_CALENDAR = Calendar(date(2023, 1, 1), date(2025, 12, 31))
+
+
 def parse_time(column: str) -> Column:
     """Read a text column as a UTC time, taking each value by its own shape.
 
@@ -68,11 +80,6 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(time, "month")
 
 
-def in_calendar(column: str) -> Column:
-    """Whether a time or day column lies within the reporting calendar."""
-    return day_of(column).between(CALENDAR_START, CALENDAR_END)
-
-
 def completed_years(since: str, until: str) -> Column:
     """Whole years between two day columns. In common years, 29 February recurs on 1 March."""
 

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.functions.times import CALENDAR_START
+from trastienda.functions.times import SHOP_CALENDAR, Calendar
 from trastienda.operators.joins import join_groups
 from trastienda.scratch import durable
 from trastienda.warehouse.dimensions import calendar
@@ -21,6 +21,7 @@ def forecast_orders(
     first_day: date,
     days: int = 28,
     half_life_days: float = 60.0,
+    period: Calendar = SHOP_CALENDAR,
 ) -> DataFrame:
     """Each country's expected orders on `days` days from `first_day` on, beside the actual ones.
 
@@ -29,7 +30,7 @@ def forecast_orders(
     level weighs the country's past days by their age. Only days before `first_day` are used.
     """
     eve, last_day = first_day - timedelta(days=1), first_day + timedelta(days=days - 1)
-    dated = orders.where(F.col("date_pk").between(CALENDAR_START, last_day))
+    dated = orders.where(F.col("date_pk").between(period.first_day, last_day))
     daily = durable(
         dated.groupBy("customer_pk", "date_pk")
         .count()
@@ -41,8 +42,8 @@ def forecast_orders(
     if past.isEmpty():
         return past.withColumn("forecast_orders", F.lit(0.0))
 
-    past_days = calendar(orders.sparkSession, CALENDAR_START, eve).select("date_pk")
-    season = _fit_season(past, past_days, range(CALENDAR_START.year, eve.year + 1))
+    past_days = calendar(orders.sparkSession, Calendar(period.first_day, eve)).select("date_pk")
+    season = _fit_season(past, past_days, range(period.first_day.year, eve.year + 1))
     weight = F.pow(F.lit(0.5), F.datediff(F.lit(eve), "date_pk") / half_life_days)
     exposure = past_days.agg(F.sum(weight * season)).first()[0]
     ahead = (

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.functions.times import in_calendar, time_literal
+from trastienda.functions.times import SHOP_CALENDAR, Calendar, time_literal
 from trastienda.operators.joins import lookup_join
 from trastienda.scratch import durable
 
@@ -76,17 +76,19 @@ def open_probabilities(sends: DataFrame, cutoff: datetime, prior_sends: float =
     )
 
 
-def churn_probabilities(orders: DataFrame, cutoff: date, last_day: date) -> DataFrame:
-    """Each earlier buyer's chance of not ordering from `cutoff` through `last_day`.
+def churn_probabilities(
+    orders: DataFrame, cutoff: date, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
+    """Each earlier buyer's chance of not ordering from `cutoff` to the period's end.
 
     The model learns from the period of equal length that ends at the cutoff. `churned` shows
     what really happened afterwards, and plays no part in the prediction.
     """
-    horizon = last_day - cutoff + timedelta(days=1)
+    horizon = period.last_day - cutoff + timedelta(days=1)
     before = "FILTER (WHERE age > 0)"
     as_of = F.explode(F.lit([cutoff - horizon, cutoff])).alias("as_of")
     histories = durable(
-        orders.where(in_calendar("date_pk"))
+        orders.where(period.contains("date_pk"))
         .select("customer_id", "date_pk", as_of)
         .withColumn("age", F.datediff("as_of", "date_pk"))
         .groupBy("customer_id", "as_of")

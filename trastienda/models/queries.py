@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.functions.times import CALENDAR_END
+from trastienda.functions.times import SHOP_CALENDAR, Calendar
 from trastienda.models.anomalies import payment_anomalies
 from trastienda.models.forecast import forecast_orders
 from trastienda.models.propensity import churn_probabilities, open_probabilities
@@ -34,15 +34,22 @@ def email_open_model(
 
 
 def customer_churn_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2025,
+    7,
+    1),
+    period: Calendar = SHOP_CALENDAR,
 ) -> DataFrame:
     """The chance that each buyer places no order from `cutoff` to the end of the calendar."""
-    return churn_probabilities(*read_tables(spark, data_dir, "orders"), cutoff, CALENDAR_END)
+    return churn_probabilities(*read_tables(spark, data_dir, "orders"), cutoff, period)
 
 
-def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_behaviour_clusters(
+    spark: SparkSession, data_dir: str, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """Each buyer's place in one of five segments learned from recency, frequency and spend."""
-    return behaviour_segments(*read_tables(spark, data_dir, "orders"))
+    return behaviour_segments(*read_tables(spark, data_dir, "orders"), period=period)
 
 
 def product_recommendations(
@@ -53,10 +60,16 @@ def product_recommendations(
 
 
 def daily_orders_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 10, 1)
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2025,
+    10,
+    1),
+    period: Calendar = SHOP_CALENDAR,
 ) -> DataFrame:
     """Each country's expected daily orders for four weeks from `first_day` on."""
-    return forecast_orders(*read_tables(spark, data_dir, "orders", "customers"), first_day)
+    orders, customers = read_tables(spark, data_dir, "orders", "customers")
+    return forecast_orders(orders, customers, first_day, period=period)
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.functions.times import SHOP_CALENDAR, Calendar
 from trastienda.reports.customers import buying_habits
 from trastienda.scratch import durable
 
@@ -21,13 +22,15 @@ def with_cluster(points: DataFrame, name: str, clusters: int, seed: int) -> Data
     return k_means.fit(points).transform(points)
 
 
-def behaviour_segments(orders: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def behaviour_segments(
+    orders: DataFrame, segments: int = 5, seed: int = 1, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """Cluster buyers by recency, order count and sales with k-means.
 
     The three are taken as standardised logarithms, so that trade accounts don't get a segment
     each while everybody else shares one.
     """
-    habits = durable(buying_habits(orders))
+    habits = durable(buying_habits(orders, period))
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     measures = ("recency_days", "total_orders", "total_sales")

@@ -6,7 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from trastienda.plans.etl import load_feeds
+from trastienda.operators.frames import stack
+from trastienda.plans.etl import load_feeds, require_loaded
+from trastienda.plans.lineage import RECORD_LINEAGE, loaded_records, refused_records
 from trastienda.plans.loads import LoadReport, Run
 from trastienda.sources.delivery import feeds_from_files, validate_archive
 from trastienda.warehouse.schema import BIGINT, TEXT, TableSpec
@@ -17,12 +19,15 @@ log = logging.getLogger(__name__)
 REFUSED_DROPS = TableSpec("refused_drops", {"drop_id": BIGINT, "refusal": TEXT})
 
 
-def backfill(warehouse: Warehouse, archive: DataFrame, run: Run | None = None) -> list[LoadReport]:
+def backfill(
+    warehouse: Warehouse, archive: DataFrame, run: Run | None = None, trace: bool = False
+) -> list[LoadReport]:
     """Load archived files with the result of running the job on each drop in `drop_id` order.
 
     All drops go through one set of Spark jobs, so the time depends on the amount of data and not
     on the number of drops. A drop with a bad or missing file changes nothing, and is listed with
     the cause in the table refused_drops. Facts link only to the customers of their own drop.
+    With `trace`, the fate of every record is added to the table record_lineage.
     """
     run = run or Run()
     verdicts = validate_archive(archive)
@@ -33,4 +38,9 @@ def backfill(warehouse: Warehouse, archive: DataFrame, run: Run | None = None) -
 
     accepted = verdicts.where("refusal IS NULL")
     feeds = feeds_from_files(archive, accepted, order=["drop_id", "file_id"], file_name="file_name")
-    return load_feeds(warehouse, feeds, run, scope=("drop_id",))
+    reports = load_feeds(warehouse, feeds, run, scope=("drop_id",))
+    if trace:
+        require_loaded(reports)
+        fates = [loaded_records(warehouse, feeds, run.run_id), refused_records(archive, verdicts)]
+        warehouse.table(RECORD_LINEAGE).append(stack(fates), run.run_id)
+    return reports

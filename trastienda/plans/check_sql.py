@@ -126,6 +126,12 @@ CALENDAR_USE = over_stored_rows(
             UNION ALL SELECT unnest([sent_date_pk, open_date_pk]) FROM stored_sends
             UNION ALL SELECT unnest([start_date_pk, end_date_pk]) FROM stored_campaigns""",
 )
+_ACCEPTED_RECORDS = f"""
+    SELECT *, row_number() OVER (ORDER BY drop_id, file_id, record_no) AS arrival
+    FROM (SELECT drop_id, file_id, feed, unnest(records) AS r,
+                 generate_subscripts(records, 1) AS record_no
+          FROM ({FILE_RECORDS})
+          SEMI JOIN (FROM ({FILE_VERDICTS}) WHERE drop_accepted) USING (file_id))"""
 BACKFILLED_ORDERS = over_stored_rows(
     """SELECT order_id, p.drop_id, customer_id, latest.email, latest.country, total_amount,
               currency, order_date, status
@@ -134,12 +140,7 @@ BACKFILLED_ORDERS = over_stored_rows(
            USING (customer_id)
        WHERE order_id IS NOT NULL AND total_amount IS NOT NULL
        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY p.arrival, owner.arrival) = 1""",
-    accepted=f"""
-        SELECT *, row_number() OVER (ORDER BY drop_id, file_id, record_no) AS arrival
-        FROM (SELECT drop_id, file_id, feed, unnest(records) AS r,
-                     generate_subscripts(records, 1) AS record_no
-              FROM ({FILE_RECORDS})
-              SEMI JOIN (FROM ({FILE_VERDICTS}) WHERE drop_accepted) USING (file_id))""",
+    accepted=_ACCEPTED_RECORDS,
     people=f"""
         SELECT drop_id, arrival, r ->> 'customer_id' AS customer_id,
                {normalised("(r ->> 'email')")} AS email, {country_of("(r -> 'address')")} AS country
@@ -152,6 +153,46 @@ BACKFILLED_ORDERS = over_stored_rows(
                {normalised("coalesce(r ->> 'paypal_email', r ->> 'email')")} AS payer_email
         FROM accepted WHERE feed = 'payment'""",
 )
+_ID_KEYS = " ".join(f"WHEN '{name}' THEN r ->> '{feed.natural_id}'" for name, feed in FEEDS.items())
+FILE_LINEAGE = over_stored_rows(
+    f"""SELECT file_id, v.drop_id, v.feed, coalesce(record_count, 0) AS records,
+               coalesce(record_count, 0) - count(fate) AS refused,
+               count(*) FILTER (fate = 'rejected') AS rejected,
+               count(*) FILTER (fate = 'duplicate') AS duplicate,
+               count(*) FILTER (fate = 'updated') AS updated,
+               count(*) FILTER (fate = 'inserted') AS inserted
+        FROM ({FILE_VERDICTS}) v LEFT JOIN fates USING (file_id)
+        GROUP BY file_id, v.drop_id, v.feed, record_count""",
+    accepted=_ACCEPTED_RECORDS,
+    described=f"""
+        SELECT file_id, drop_id, feed, arrival, CASE feed {_ID_KEYS} END AS id,
+               r ->> 'customer_id' AS customer_id, {normalised("(r ->> 'email')")} AS email,
+               {normalised("coalesce(r ->> 'paypal_email', r ->> 'email')")} AS payer_email,
+               {amount_of("(r ->> 'amount')")} AS amount
+        FROM accepted WHERE feed IN {tuple(FEEDS)}""",
+    people="""FROM described WHERE feed = 'customer' AND email IS NOT NULL AND id IS NOT NULL
+              QUALIFY arrival = min(arrival) OVER (PARTITION BY drop_id, id)""",
+    linked="""
+        SELECT *, CASE
+            WHEN feed = 'customer' THEN email IS NOT NULL
+            WHEN feed = 'payment' THEN id IS NOT NULL AND amount IS NOT NULL
+                AND EXISTS (FROM people p WHERE p.drop_id = d.drop_id AND p.email = d.payer_email)
+            WHEN feed IN ('review', 'ticket', 'send')
+                THEN EXISTS (FROM people p WHERE p.drop_id = d.drop_id AND p.id = d.customer_id)
+            ELSE true END AS is_sound
+        FROM described d""",
+    fates="""
+        SELECT file_id, CASE
+            WHEN NOT is_sound THEN 'rejected'
+            WHEN feed = 'customer'
+                AND arrival > min(arrival) OVER (PARTITION BY feed, is_sound, id, drop_id)
+                THEN 'duplicate'
+            WHEN id IS NULL OR arrival = min(arrival) OVER (PARTITION BY feed, is_sound, id)
+                THEN 'inserted'
+            WHEN feed = 'customer' THEN 'updated'
+            ELSE 'duplicate' END AS fate
+        FROM linked""",
+)
 
 
 def _one_run(run: int, earlier: int | None, delivery: str, offenders: str) -> dict[str, str]:
@@ -236,3 +277,53 @@ YEARLY_RUN_OUTCOMES = over_stored_rows(
     arrivals=union_all(f"SELECT received_at FROM {feed.table_name}" for feed in FEEDS.values()),
     **_runs({year: f"year(received_at) = {year}" for year in (2023, 2024, 2025)}, "FROM breaches"),
 )
+
+
+def _in_two_runs() -> dict[str, str]:
+    """Steps that give the customers as `known` after each run, and each record's `attempt`."""
+    run_no = f"IF(received_at < {CUTOFF}, 1, 2) AS run_no"
+    by_id = (
+        f"""SELECT '{name}', seq, {FEEDS[name].natural_id}, {run_no}, 'id ' || customer_id
+            FROM {FEEDS[name].table_name}"""
+        for name in ("review", "ticket", "send")
+    )
+    by_email = f"""SELECT 'payment' AS feed, source_seq, order_id AS natural_id, {run_no},
+                          'email ' || payer_email AS handle
+                   FROM payment_records WHERE order_id IS NOT NULL AND total_amount IS NOT NULL"""
+    return {
+        "delivered": f"""
+            SELECT *, {run_no} FROM customer_records WHERE email IS NOT NULL
+            QUALIFY source_seq = min(source_seq) OVER (PARTITION BY customer_id, run_no)""",
+        "known": """
+            SELECT CAST(run AS INT) AS run, customer_id, email, country,
+                   min([run_no, source_seq]) OVER (PARTITION BY customer_id) AS seniority
+            FROM delivered JOIN range(1, 3) runs(run) ON run_no <= run
+            QUALIFY customer_id IS NULL
+                OR run_no = max(run_no) OVER (PARTITION BY run, customer_id)""",
+        "handles": """
+            SELECT run, 'id ' || customer_id AS handle, customer_id FROM known
+            UNION ALL SELECT run, 'email ' || email, first(customer_id ORDER BY seniority)
+            FROM known WHERE customer_id IS NOT NULL GROUP BY run, email""",
+        "attempt": f"""
+            SELECT r.*, customer_id FROM ({union_all([by_email, *by_id])}) r
+            LEFT JOIN handles h ON h.handle = r.handle AND run = run_no
+            WHERE r.handle IS NOT NULL""",
+        "loaded": """
+            FROM attempt WHERE customer_id IS NOT NULL
+            QUALIFY natural_id IS NULL
+                OR row_number() OVER (PARTITION BY feed, natural_id ORDER BY run_no, source_seq) = 1""",
+    }
+
+
+RETRIED_RECORDS = over_stored_rows(
+    """SELECT feed, source_seq, natural_id, run_no, h.customer_id, CASE
+           WHEN h.customer_id IS NULL THEN 'waiting'
+           WHEN natural_id IS NULL THEN 'recovered'
+           WHEN EXISTS (FROM loaded l WHERE l.feed = a.feed AND l.natural_id = a.natural_id)
+               OR source_seq > min(source_seq)
+                   OVER (PARTITION BY feed, natural_id, h.customer_id IS NULL) THEN 'duplicate'
+           ELSE 'recovered' END AS outcome
+       FROM attempt a LEFT JOIN handles h ON h.handle = a.handle AND run = 2
+       WHERE a.customer_id IS NULL""",
+    **_in_two_runs(),
+)

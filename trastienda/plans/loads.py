@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trastienda.operators.frames import stack
 from trastienda.operators.joins import narrowed_to
 from trastienda.operators.numbering import number_rows
+from trastienda.scratch import durable
 from trastienda.sources.feeds import CUSTOMER
 from trastienda.warehouse.limits import refuse_breaches, with_breaches
 from trastienda.warehouse.schema import CUSTOMERS
@@ -27,17 +28,14 @@ from trastienda.warehouse.staging import (
     REJECTIONS,
     CustomerLookup,
     Fact,
-    discarded_customers,
     merge_customers,
     stage_customers,
+    triage_customers,
 )
 from trastienda.warehouse.store import PendingLoad, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The most keys that one load may use up, gaps included. It leaves room for 500,000 such loads.
-_MAX_KEY_SPAN = 2**44
-
 
 @dataclass(frozen=True)
 class Run:
@@ -47,11 +45,13 @@ class Run:
         run_id: Started again under the same id, a job skips the tables that it has committed.
         loaded_at: The time that goes into the audit columns.
         enforce_limits: Whether a value beyond its column's limit fails the table's load.
+        batch_id: For a stream, the number of the batch that this run takes in.
     """
 
     run_id: str = field(default_factory=lambda: uuid4().hex)
     loaded_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     enforce_limits: bool = False
+    batch_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -122,47 +122,41 @@ def prepare_customers(
     if run.enforce_limits:
         refuse_breaches(stage_customers(with_breaches(records, CUSTOMER), scope))
 
-    extent, staged = Extent.of(records), stage_customers(records, scope)
-    one_per_id = merge_customers(staged) if scope else staged
-    left_out = discarded_customers(records, staged)
-    rows = write_customer_upsert(table, one_per_id, left_out, extent, run)
+    triaged = durable(triage_customers(records, scope))
+    staged, extracted = triaged.where("rejection IS NULL"), triaged.count()
+    one_per_id = durable(merge_customers(staged)) if scope else staged
+    left_out = triaged.where("rejection IS NOT NULL")
+    rows = write_customer_upsert(table, one_per_id, left_out, extracted, run)
 
-    staged_rows = extent.records - rows.quarantined
-    inserted = rows.row_count - table.row_count()
+    staged_rows, inserted = extracted - rows.quarantined, rows.counts["inserted"]
     report = LoadReport(
         CUSTOMERS.name,
-        extracted=extent.records,
+        extracted=extracted,
         staged=staged_rows,
         inserted=inserted,
         updated=staged_rows - inserted,
         quarantined=_quarantined(rows),
-        total_rows=rows.row_count,
+        total_rows=table.row_count() + inserted,
     )
     return PreparedLoad(run, report, rows)
 
 
 def write_customer_upsert(
-    table: Table,
-    customers: DataFrame,
-    left_out: DataFrame,
-    extent: Extent,
-    run: Run,
-    whole: bool = True,
+    table: Table, customers: DataFrame, left_out: DataFrame, max_customers: int, run: Run
 ) -> PendingLoad:
     """Merge cleaned `customers`, one row per id, into the table, and quarantine `left_out`.
 
     A known id has all its attributes overwritten, even by nulls, but keeps its key and its audit
-    times. A new or null id is inserted. An empty table is numbered 1, 2, 3 by `first_seq`.
-    `whole` is passed on to Table.plan_upsert.
+    times. A new or null id is inserted. The delivered customers are numbered by `first_seq`, on
+    from the table's last key, and only they are written.
     """
-    as_if_new = CUSTOMERS.stamped(customers, run.loaded_at)
-    if table.head().last_key:
-        keyed = _with_keys(as_if_new, table, "first_seq", extent)
-        versions, replaced = table.plan_upsert(keyed, extent.records, whole)
-        merged = merge_customers(versions)
-    else:
-        merged, replaced = number_rows(as_if_new, "first_seq", "customer_pk"), ()
-    return table.write(stack([merged, left_out]), replaced, _count_per_rejection())
+    last_key = table.head().last_key
+    keyed = number_rows(customers, "first_seq", "customer_pk", start=last_key + 1)
+    merged = as_if_new = CUSTOMERS.stamped(keyed, run.loaded_at)
+    if table.head().loads:
+        merged = merge_customers(table.versions_of(durable(as_if_new), max_customers))
+    counts = [F.expr(f"count_if(customer_pk > {last_key}) AS inserted"), *_count_per_rejection()]
+    return table.write(stack([merged, left_out]), counts=counts)
 
 
 def prepare_fact(
@@ -179,7 +173,7 @@ def prepare_fact(
 
     extent = Extent.of(records)
     taken = stored_ids(table, records.select(fact.feed.natural_id), extent.records)
-    keyed = _with_keys(fact.triage(records, customers, taken), table, "source_seq", extent)
+    keyed = _with_keys(fact.triage(records, customers, taken), table, records, extent)
     key_if_stored = F.when(F.isnull("rejection"), F.col(spec.surrogate_key))
     rows = table.write(
         spec.stamped(keyed, run.loaded_at).withColumn(spec.surrogate_key, key_if_stored),
@@ -225,12 +219,13 @@ def _quarantined(rows: PendingLoad) -> dict[str, int]:
     return {reason: rows.counts[reason] for reason in REJECTIONS if rows.counts[reason]}
 
 
-def _with_keys(rows: DataFrame, table: Table, arrival: str, extent: Extent) -> DataFrame:
-    """Give rows keys above all earlier ones, rising with `arrival`.
+def _with_keys(rows: DataFrame, table: Table, records: DataFrame, extent: Extent) -> DataFrame:
+    """Number the rows, one per record, in order of arrival and on from the table's last key.
 
-    Shifting the arrival numbers needs no shuffle, and leaves gaps as a database sequence does.
+    Rejected records use up their numbers, as with a database sequence. If the arrival numbers have
+    no gaps, as in a delivery of JSON files, shifting them gives the same keys without a shuffle.
     """
     key, start = table.spec.surrogate_key, table.head().last_key + 1
-    if extent.last_seq - extent.first_seq > _MAX_KEY_SPAN:
-        return number_rows(rows, arrival, key, start)
-    return rows.withColumn(key, F.col(arrival) - extent.first_seq + start)
+    if extent.last_seq - extent.first_seq < max(extent.records, 1):
+        return rows.withColumn(key, F.col("source_seq") - extent.first_seq + start)
+    return number_rows(rows, "source_seq", key, start, records.selectExpr("seq AS source_seq"))

@@ -13,18 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.numbers import money_sum
-from trastienda.functions.times import in_calendar, time_literal
+from trastienda.functions.times import SHOP_CALENDAR, Calendar, time_literal
 from trastienda.operators.frames import stack
 from trastienda.operators.joins import lookup_join
 from trastienda.plans.backfill import backfill
 from trastienda.plans.etl import load_feeds, load_temporary, require_loaded, summary
 from trastienda.plans.export import export_tables
+from trastienda.plans.lineage import RECORD_LINEAGE, fates_by_file
 from trastienda.plans.loads import LoadReport, Run, prepare_fact
+from trastienda.plans.maintenance import CUSTOMER_FACTS, retry_quarantine
 from trastienda.plans.star import build_star, extend_products, fill_product_keys, write_calendar
+from trastienda.reports.views import control_totals, register_views
 from trastienda.scratch import durable
 from trastienda.sources.feeds import (
     CUSTOMER,
     PAYMENT,
+    SEND,
     Feeds,
     read_feed,
     read_feeds,
@@ -240,6 +244,42 @@ def etl_landed_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.select("order_id", "drop_id", "customer_id", "email", "country", *_ORDER_VALUES)
 
 
+def audit_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill from the archive, and count what each file inserted, overwrote, repeated or lost."""
+    warehouse, archive = Warehouse.temporary(spark), read_file_archive(spark, data_dir)
+    backfill(warehouse, archive, trace=True)
+    return fates_by_file(archive, warehouse.table(RECORD_LINEAGE).read())
+
+
+def retry_quarantined_records(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Load two deliveries, then try again every record that found no customer in its own run."""
+    warehouse = Warehouse.temporary(spark)
+    feeds = read_feeds(spark, data_dir, [CUSTOMER, *(fact.feed for fact in CUSTOMER_FACTS)])
+    _load(warehouse, _delivery(feeds, before=cutoff))
+    _load(warehouse, _delivery(feeds, since=cutoff))
+    run_no = F.when(F.col("received_at") < time_literal(cutoff), 1).otherwise(2).alias("run_no")
+    tried = retry_quarantine(warehouse)
+    return tried.select("feed", "source_seq", "natural_id", run_no, "customer_id", "outcome")
+
+
+def views_follow_loads(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Publish the views once, and take their figures in SQL before and after each of two loads."""
+    warehouse, product_facts = Warehouse.temporary(spark), [spec.name for spec in PRODUCT_FACTS]
+    wanted = [CUSTOMER, PAYMENT, SEND, *(FACTS[name].feed for name in product_facts)]
+    feeds = read_feeds(spark, data_dir, wanted)
+    write_calendar(warehouse)
+    register_views(warehouse)
+
+    figures = [durable(control_totals(spark))]
+    for delivery in (_delivery(feeds, before=cutoff), _delivery(feeds, since=cutoff)):
+        _load(warehouse, delivery)
+        extend_products(warehouse, [warehouse[name] for name in product_facts])
+        figures.append(durable(control_totals(spark)))
+    return stack(rows.selectExpr(f"{run_no} AS run_no", "*") for run_no, rows in enumerate(figures))
+
+
 def write_orders_by_month(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
@@ -276,17 +316,20 @@ def export_orders_to_database(
     return exported.select("order_id", "customer_id", *_ORDER_VALUES, "export_no")
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, data_dir: str, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """Build all eleven tables, and count their rows, calendar days in range and product keys."""
     warehouse, run = Warehouse.temporary(spark), Run()
     warehouse.create_tables()
     _load(warehouse, read_feeds(spark, data_dir), run)
-    build_star(warehouse, run)
+    build_star(warehouse, run, period)
 
     not_applicable = F.lit(None).cast("bigint")
     counts = []
     for name, spec in STAR_TABLES.items():
-        dated = F.count_if(in_calendar(spec.main_date_key)) if spec.date_keys else not_applicable
+        day = spec.main_date_key
+        dated = F.count_if(period.contains(day)) if day else not_applicable
         keyed = F.count("product_pk") if spec in PRODUCT_FACTS else not_applicable
         counts.append(
             warehouse[name].agg(
@@ -311,10 +354,12 @@ def build_dim_products(spark: SparkSession, data_dir: str, cutoff: datetime = CU
     return products.drop("created_at", "updated_at").orderBy("product_pk")
 
 
-def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_date(
+    spark: SparkSession, data_dir: str, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """Write the calendar, and count for each day the facts' date keys that point to it."""
     warehouse, tables = Warehouse.temporary(spark), open_tables(spark, data_dir)
-    write_calendar(warehouse)
+    write_calendar(warehouse, period)
     keys = stack(
         tables[spec.name].select(F.explode(F.array(*spec.date_keys)).alias("date_pk"))
         for spec in LOADED_TABLES

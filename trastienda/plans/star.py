@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from trastienda.functions.times import CALENDAR_END, CALENDAR_START
+from trastienda.functions.times import SHOP_CALENDAR, Calendar
 from trastienda.operators.joins import lookup_join
 from trastienda.operators.numbering import number_unordered
 from trastienda.plans.loads import Run
@@ -19,10 +18,7 @@ from trastienda.warehouse.store import LOAD_ID, Table, Warehouse
 
 
 def build_star(
-    warehouse: Warehouse,
-    run: Run | None = None,
-    first_day: date = CALENDAR_START,
-    last_day: date = CALENDAR_END,
+    warehouse: Warehouse, run: Run | None = None, period: Calendar = SHOP_CALENDAR
 ) -> None:
     """Bring the dimensions and the facts' product keys up to date. Safe to repeat at any time."""
 
@@ -30,15 +26,13 @@ def build_star(
         extend_products(warehouse, [warehouse[spec.name] for spec in PRODUCT_FACTS], run)
         fill_product_keys(warehouse)
 
-    days = partial(write_calendar, warehouse, first_day, last_day)
+    days = partial(write_calendar, warehouse, period)
     side_by_side(warehouse.spark, [products_then_keys, days])
 
 
-def write_calendar(
-    warehouse: Warehouse, first_day: date = CALENDAR_START, last_day: date = CALENDAR_END
-) -> None:
-    """Replace dim_date by the days from `first_day` through `last_day`."""
-    warehouse.table(DIM_DATE).overwrite(calendar(warehouse.spark, first_day, last_day))
+def write_calendar(warehouse: Warehouse, period: Calendar = SHOP_CALENDAR) -> None:
+    """Replace dim_date by the days of the period."""
+    warehouse.table(DIM_DATE).overwrite(calendar(warehouse.spark, period))
 
 
 def extend_products(

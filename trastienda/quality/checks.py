@@ -12,9 +12,9 @@ from trastienda.reports.inventory import LEDGER, LEDGER_ORDER
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders whose customer key belongs to no customer."""
-    keys = customers.select("customer_pk")
-    return lookup_join(orders, keys, ["customer_pk"], "left_anti", spread_by="order_pk")
+    """The orders whose customer key belongs to no customer. A null key points to nobody."""
+    keys, keyed = customers.select("customer_pk"), orders.where("customer_pk IS NOT NULL")
+    return lookup_join(keyed, keys, ["customer_pk"], "left_anti", spread_by="order_pk")
 
 
 def negative_amounts(orders: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def duplicate_emails(customers: DataFrame) -> DataFrame:
 def post_load_report(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Run the five checks that follow every load: one row each, with its number of findings.
 
-    Each check's offenders can then be queried in the session's SQL as dq_<check_name>.
+    Each check's offenders can then be queried in the session's SQL as findings_<check_name>.
     """
     checks = {
         "orphan_orders": (orders, orphan_orders(orders, customers)),
@@ -52,7 +52,7 @@ def post_load_report(orders: DataFrame, customers: DataFrame) -> DataFrame:
     }
     counts = []
     for name, (checked, offenders) in checks.items():
-        offenders.createOrReplaceTempView(f"dq_{name}")
+        offenders.createOrReplaceTempView(f"findings_{name}")
         counts.append(checked.selectExpr(f"'{name}' AS check_name", "count(*) AS checked_rows"))
         counts.append(offenders.selectExpr(f"'{name}' AS check_name", "count(*) AS findings"))
     return (
@@ -91,8 +91,9 @@ def unlisted_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def orphan_product_keys(facts: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """The distinct `product_pk` values in the facts that the dimension lacks."""
-    used = facts.select("product_pk").dropna().distinct()
+    """Each `product_pk` in the facts that the dimension lacks, with its id, rows and first row."""
+    keyed = facts.where("product_pk IS NOT NULL").groupBy("product_pk", "product_id")
+    used = keyed.agg(F.count("*").alias("row_count"), F.min("source_seq").alias("first_seq"))
     return used.join(dim_products, "product_pk", "left_anti")
 
 

@@ -6,13 +6,17 @@ loaded warehouse.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trastienda.operators.frames import stack
 from trastienda.plans.etl import open_or_load
 from trastienda.plans.queries import CUTOFF
 from trastienda.quality import audits, checks, constraints, identity, losses, monitoring
+from trastienda.quality.rules import RULE_OFFENDERS, SHOP_RULES, Rule, RuleCheck
 from trastienda.scratch import durable
 from trastienda.sources.feeds import (
     CUSTOMER,
@@ -39,6 +43,10 @@ from trastienda.warehouse.staging import FACTS, CustomerLookup
 from trastienda.warehouse.store import Warehouse
 from trastienda.warehouse.tables import FeedTables, open_tables, read_tables
 
+log = logging.getLogger(__name__)
+
+_STORED_ORDER = "order_pk order_id customer_pk total_amount currency order_date status source_seq"
+
 UNKNOWN_CUSTOMER_QUARANTINE = TableSpec(
     "unknown_customer_quarantine",
     {"feed": TEXT, "source_seq": BIGINT, "natural_id": TEXT, "customer_id": TEXT, "reason": TEXT},
@@ -176,6 +184,48 @@ def dq_orphan_products(
     return checks.unlisted_products(tables["reviews"], durable(known))
 
 
+def dq_stored_orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written orders whose customer key belongs to no customer, as after a partial restore."""
+    orphans = checks.orphan_orders(*read_tables(spark, data_dir, "orders", "customers"))
+    return orphans.select(_STORED_ORDER.split())
+
+
+def dq_stored_critical_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written orders that lack an id or an amount."""
+    incomplete = checks.critical_nulls(*read_tables(spark, data_dir, "orders"))
+    return incomplete.select(_STORED_ORDER.split())
+
+
+def dq_orphan_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product keys that written facts carry but the product dimension lacks."""
+    tables = open_tables(spark, data_dir)
+    return stack(
+        checks.orphan_product_keys(tables[spec.name], tables["dim_products"]).selectExpr(
+            f"'{spec.name}' AS table_name", "*"
+        )
+        for spec in PRODUCT_FACTS
+    )
+
+
+def apply_quality_rules(
+    spark: SparkSession, data_dir: str, rules: Iterable[Rule] = SHOP_RULES
+) -> DataFrame:
+    """The stored rows that break a rule; those with an error are quarantined.
+
+    Each rule's count is logged, and SQL finds the rows without an error as accepted_<table>.
+    """
+    rules = list(rules)
+    check = RuleCheck(open_tables(spark, data_dir), rules)
+    table = Warehouse.temporary(spark).table(RULE_OFFENDERS)
+    table.append(check.offenders())
+    offenders = RULE_OFFENDERS.conform(stack([table.read(), table.read_quarantine()]))
+    for rule in check.report(offenders).collect():
+        log.info("%s %s has %d offender(s)", rule.severity, rule.rule, rule.offenders)
+    for name in {rule.table for rule in rules}:
+        check.accepted(name).createOrReplaceTempView(f"accepted_{name}")
+    return offenders
+
+
 def stock_ledger_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock adjustments that don't add up or don't follow on from the one before."""
     return checks.ledger_breaks(*read_tables(spark, data_dir, "inventory_adjustments"))

@@ -18,10 +18,7 @@ _ORDERS = "count(*) AS total_orders"
 _MEAN = "avg(total_amount) AS avg_ticket"
 _CALENDAR_ORDERS = f"stored_orders WHERE date_pk {IN_CALENDAR}"
 
-DIM_CUSTOMERS = over_stored_rows(
-    "SELECT * EXCLUDE (customer_pk, source_seq, received_at), source_seq AS customer_pk"
-    " FROM stored_customers"
-)
+DIM_CUSTOMERS = over_stored_rows("SELECT * EXCLUDE (source_seq, received_at) FROM stored_customers")
 PRODUCTS = over_stored_rows("FROM stored_products")
 TABLE_ROW_COUNTS = over_stored_rows(
     union_all(
@@ -361,3 +358,33 @@ VIEW_SHAPES = union_all(
         FROM (DESCRIBE {view})"""
     for name, view in _VIEWS.items()
 )
+SETTLED_ORDERS = over_stored_rows(
+    f"""SELECT order_id, customer_id, total_amount, currency, status AS stored_status, attempts,
+               final_status,
+               final_status IS NOT NULL AND final_status IS DISTINCT FROM {normalised("status")}
+                   AS status_outdated,
+               CAST(IF(final_status = 'completed', total_amount, 0) AS DECIMAL(12,2)) AS net_amount
+        FROM stored_orders JOIN settled USING (order_id)""",
+    reported=f"""SELECT order_id, count(DISTINCT payment_id) AS attempts,
+                        list({normalised("status")}) AS states
+                 FROM payment_records GROUP BY order_id""",
+    settled="""SELECT *, [s FOR s IN ['refunded', 'completed', 'cancelled', 'pending', 'failed']
+                          IF list_contains(states, s)][1] AS final_status
+               FROM reported""",
+)
+ORDERS_WITH_CUSTOMER_VERSION = over_stored_rows(
+    """SELECT order_id, o.customer_id, order_date, total_amount, version_no,
+              v.source_seq AS version_seq, v.received_at AS valid_from, v.email, v.country,
+              is_current
+       FROM stored_orders o JOIN versions v
+           ON v.customer_id = o.customer_id AND (version_no = 1 OR v.received_at <= order_date)
+       QUALIFY version_no = max(version_no) OVER (PARTITION BY order_id)""",
+    states="""SELECT *, to_json([full_name, email, country, language, CAST(birth_date AS VARCHAR),
+                                 CAST(registration_date AS VARCHAR)]) AS state
+              FROM customer_records WHERE customer_id IS NOT NULL AND email IS NOT NULL""",
+    changes="""FROM states QUALIFY state IS DISTINCT FROM
+                   lag(state) OVER (PARTITION BY customer_id ORDER BY source_seq)""",
+    versions="""SELECT *, CAST(row_number() OVER person AS INT) AS version_no,
+                       lead(source_seq) OVER person IS NULL AS is_current
+                FROM changes WINDOW person AS (PARTITION BY customer_id ORDER BY source_seq)""",
+)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.functions.numbers import MONEY_TOTAL, mean, money_sum, ratio
-from trastienda.functions.times import CALENDAR_END, in_calendar, month_of
+from trastienda.functions.times import SHOP_CALENDAR, Calendar, month_of
 from trastienda.operators.joins import lookup_join
 from trastienda.operators.ordered import value_ranks
 from trastienda.scratch import durable
@@ -54,11 +54,11 @@ def customer_overview(
     return overview.fillna(0, subset=counts).drop("customer_pk")
 
 
-def buying_habits(orders: DataFrame) -> DataFrame:
+def buying_habits(orders: DataFrame, period: Calendar = SHOP_CALENDAR) -> DataFrame:
     """Each buyer's recency, order count and sales within the calendar, as of the day after it."""
-    today = F.lit(CALENDAR_END + timedelta(days=1))
+    today = F.lit(period.last_day + timedelta(days=1))
     return (
-        orders.where(in_calendar("date_pk"))
+        orders.where(period.contains("date_pk"))
         .groupBy("customer_id")
         .agg(
             F.datediff(today, F.max("date_pk")).alias("recency_days"),
@@ -68,7 +68,9 @@ def buying_habits(orders: DataFrame) -> DataFrame:
     )
 
 
-def value_scores(orders: DataFrame, customers: DataFrame, grades: int = 5) -> DataFrame:
+def value_scores(
+    orders: DataFrame, customers: DataFrame, grades: int = 5, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """Grade buyers from 1 up on recency, frequency and spend among those of their country.
 
     A score is 1 + floor(grades * share of the country's buyers who are strictly worse), so equal
@@ -80,7 +82,7 @@ def value_scores(orders: DataFrame, customers: DataFrame, grades: int = 5) -> Da
         "monetary_score": F.col("total_sales"),
     }
     buyers = durable(
-        customers.select("customer_id", "country").join(buying_habits(orders), "customer_id")
+        customers.select("customer_id", "country").join(buying_habits(orders, period), "customer_id")
     )
     values = buyers.unpivot(
         "country",
@@ -116,12 +118,12 @@ def value_scores(orders: DataFrame, customers: DataFrame, grades: int = 5) -> Da
     return with_floors.select(*buyers.columns, *map(graded, merits))
 
 
-def cohorts(orders: DataFrame) -> DataFrame:
+def cohorts(orders: DataFrame, period: Calendar = SHOP_CALENDAR) -> DataFrame:
     """For the buyers who first ordered in each month, the share who ordered in each later month."""
     # A customer's set holds at most the calendar's months, however many orders they have.
     months = F.collect_set(month_of("date_pk")).alias("months")
     active = (
-        orders.where(in_calendar("date_pk"))
+        orders.where(period.contains("date_pk"))
         .groupBy("customer_pk")
         .agg(months)
         .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))

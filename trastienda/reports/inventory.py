@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trastienda.functions.times import CALENDAR_END, in_calendar, month_of
+from trastienda.functions.times import SHOP_CALENDAR, Calendar, month_of
 
 LEDGER = ("product_id", "warehouse")
 LEDGER_ORDER = ("adjustment_date", "source_seq")
 
 
-def sets_stock_level() -> Column:
+def sets_stock_level(period: Calendar) -> Column:
     """Whether an adjustment tells a ledger's level at a time within the calendar."""
     complete = F.expr("product_id IS NOT NULL AND warehouse IS NOT NULL AND new_stock IS NOT NULL")
-    return complete & in_calendar("adjustment_date")
+    return complete & period.contains("adjustment_date")
 
 
 def latest_stock(among: Column | None = None) -> Column:
@@ -23,13 +23,13 @@ def latest_stock(among: Column | None = None) -> Column:
     return F.max_by("new_stock", position if among is None else F.when(among, position))
 
 
-def monthly_balance(adjustments: DataFrame) -> DataFrame:
+def monthly_balance(adjustments: DataFrame, period: Calendar = SHOP_CALENDAR) -> DataFrame:
     """Each ledger's opening stock, movements and closing stock, for every month from its first.
 
     Quiet months carry the last level on, up to the end of the calendar.
     """
     active_months = (
-        adjustments.where(sets_stock_level())
+        adjustments.where(sets_stock_level(period))
         .groupBy(*LEDGER, month_of("adjustment_date").alias("active_month"))
         .agg(
             F.min_by("previous_stock", F.struct(*LEDGER_ORDER)).alias("stock_before"),
@@ -43,7 +43,7 @@ def monthly_balance(adjustments: DataFrame) -> DataFrame:
     stretches = active_months.withColumns(
         {
             "opening_stock": F.coalesce(F.lag("closing_stock").over(months), "stock_before"),
-            "until": F.coalesce(F.lead("active_month").over(months) - 1, F.lit(CALENDAR_END)),
+            "until": F.coalesce(F.lead("active_month").over(months) - 1, F.lit(period.last_day)),
         }
     )
     every_month = F.expr("explode(sequence(active_month, until, INTERVAL 1 MONTH))")

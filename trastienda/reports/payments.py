@@ -14,6 +14,9 @@ from trastienda.functions.times import month_of
 from trastienda.operators.dedup import last_per_key
 from trastienda.warehouse.cleaning import clean_payments
 
+# An order is in the first of these states that any of its payments reports.
+STATUS_PRECEDENCE = ["refunded", "completed", "cancelled", "pending", "failed"]
+
 
 def method_summary(records: DataFrame) -> DataFrame:
     """Volume, fees, success rate and refunds per month, payment method and currency.
@@ -55,3 +58,29 @@ def frequent_payers(
         .where(F.col("payments") >= threshold * F.col("total"))
         .drop("total")
     )
+
+
+def final_statuses(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """Each order's real state by all its payment records, and the amount that it really earned.
+
+    A load keeps an order as it first came, which is often before its retry or refund.
+    """
+    precedence = F.lit(STATUS_PRECEDENCE)
+    rank = F.nullif(F.array_position(precedence, normalise("status")), F.lit(0)).cast("int")
+    settled = records.groupBy(F.col("transaction_id").alias("order_id")).agg(
+        F.count_distinct("payment_id").alias("attempts"),
+        F.element_at(precedence, F.min(rank)).alias("final_status"),
+    )
+    outdated = F.isnotnull("final_status") & ~normalise("status").eqNullSafe(F.col("final_status"))
+    earned = F.expr("IF(final_status = 'completed', total_amount, 0)")
+    return orders.join(settled, "order_id").select(
+        "order_id",
+        "customer_id",
+        "total_amount",
+        "currency",
+        F.col("status").alias("stored_status"),
+        "attempts",
+        "final_status",
+        outdated.alias("status_outdated"),
+        earned.cast(MONEY).alias("net_amount"),
+    )

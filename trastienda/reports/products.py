@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.numbers import MONEY_TOTAL, mean, ratio
-from trastienda.functions.times import day_of, in_calendar
+from trastienda.functions.times import SHOP_CALENDAR, Calendar, day_of
 from trastienda.operators.dedup import last_per_key
+from trastienda.operators.frames import stack
 from trastienda.operators.joins import hot_keys, lookup_join
 from trastienda.reports.inventory import latest_stock, sets_stock_level
 from trastienda.scratch import durable
@@ -16,8 +17,10 @@ from trastienda.scratch import durable
 _ITERATIONS_PER_PLAN = 3
 
 
-def _for_every_product(products: DataFrame, measures: DataFrame) -> DataFrame:
-    return products.select("product_id", "product_name").join(measures, "product_id", "left")
+def _for_every_product(products: DataFrame, measures: DataFrame, how: str) -> DataFrame:
+    """A `how` of "full" also keeps the products that the measures name and `products` lacks."""
+    named = measures.where("product_id IS NOT NULL")
+    return products.select("product_id", "product_name").join(named, "product_id", how)
 
 
 def _review_totals(reviews: DataFrame) -> DataFrame:
@@ -26,21 +29,25 @@ def _review_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
-def reviews_by_product(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def reviews_by_product(products: DataFrame, reviews: DataFrame, how: str = "left") -> DataFrame:
     """Each product's number of reviews and mean rating; 0 and null if nobody reviewed it."""
-    return _for_every_product(products, _review_totals(reviews)).fillna({"total_reviews": 0})
+    return _for_every_product(products, _review_totals(reviews), how).fillna({"total_reviews": 0})
 
 
-def competitors_by_product(products: DataFrame, snapshots: DataFrame) -> DataFrame:
+def competitors_by_product(
+    products: DataFrame, snapshots: DataFrame, how: str = "left"
+) -> DataFrame:
     """Our mean price beside each competitor's; an untracked product gets one row of nulls."""
     prices = snapshots.groupBy("product_id", "competitor_name").agg(
         mean("competitor_price").alias("avg_competitor_price"),
         mean("our_price").alias("avg_our_price"),
     )
-    return _for_every_product(products, prices)
+    return _for_every_product(products, prices, how)
 
 
-def inventory_by_product(products: DataFrame, adjustments: DataFrame) -> DataFrame:
+def inventory_by_product(
+    products: DataFrame, adjustments: DataFrame, how: str = "left"
+) -> DataFrame:
     """Each product's net stock change and `latest_stock_level`.
 
     Despite its name, which SQL users rely on, that is the highest level ever recorded. The
@@ -50,11 +57,14 @@ def inventory_by_product(products: DataFrame, adjustments: DataFrame) -> DataFra
         F.sum("quantity_change").alias("net_stock_change"),
         F.max("new_stock").alias("latest_stock_level"),
     )
-    return _for_every_product(products, stock)
+    return _for_every_product(products, stock, how)
 
 
 def scorecard(
-    products: DataFrame, reviews: DataFrame, snapshots: DataFrame, adjustments: DataFrame
+    reviews: DataFrame,
+    snapshots: DataFrame,
+    adjustments: DataFrame,
+    period: Calendar = SHOP_CALENDAR,
 ) -> DataFrame:
     """One row per product: its reviews, price against competitors, units sold and current stock."""
     both_priced = F.expr("our_price > 0 AND competitor_price > 0")
@@ -66,23 +76,23 @@ def scorecard(
         adjustments.groupBy("product_id", "warehouse")
         .agg(
             F.expr("-sum(quantity_change) FILTER (WHERE movement_type = 'sale') AS sold"),
-            latest_stock(among=sets_stock_level()).alias("level"),
+            latest_stock(among=sets_stock_level(period)).alias("level"),
         )
         .groupBy("product_id")
         .agg(F.sum("sold").alias("units_sold"), F.sum("level").alias("current_stock"))
     )
-    card = products.select("product_id")
-    for measures in (_review_totals(reviews), pricing, stock):
-        card = card.join(measures, "product_id", "left")
+    measures = stack([_review_totals(reviews), pricing, stock]).where("product_id IS NOT NULL")
+    figures = (F.max(name).alias(name) for name in measures.columns[1:])
+    card = measures.groupBy("product_id").agg(*figures)
     return card.fillna({"total_reviews": 0, "competitors": 0})
 
 
-def price_position(snapshots: DataFrame) -> DataFrame:
+def price_position(snapshots: DataFrame, period: Calendar = SHOP_CALENDAR) -> DataFrame:
     """Each product's cheapest current offer among competitors that have it in stock.
 
     A competitor's current offer is its latest priced snapshot within the calendar.
     """
-    priced = snapshots.where(in_calendar("snapshot_date") & (F.col("competitor_price") > 0))
+    priced = snapshots.where(period.contains("snapshot_date") & (F.col("competitor_price") > 0))
     seller = ["product_id", "competitor_name"]
     current = last_per_key(priced.dropna(subset=seller), seller, ["snapshot_date", "source_seq"])
     offer = F.struct(

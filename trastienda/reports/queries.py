@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trastienda.functions.times import SHOP_CALENDAR, Calendar
 from trastienda.operators.frames import small_frame
 from trastienda.plans.etl import open_or_load
 from trastienda.reports import (
@@ -22,9 +23,11 @@ from trastienda.reports import (
     support,
 )
 from trastienda.reports.views import VIEWS, register_views
-from trastienda.sources.feeds import PAYMENT, TICKET, read_exchange_rates, read_feed
+from trastienda.sources.feeds import CUSTOMER, PAYMENT, TICKET, read_exchange_rates, read_feed
 from trastienda.warehouse.dimensions import product_sightings
+from trastienda.warehouse.history import CUSTOMER_VERSIONS, customer_versions, with_customer_version
 from trastienda.warehouse.schema import PRODUCT_FACTS, STAR_TABLES
+from trastienda.warehouse.store import Warehouse
 from trastienda.warehouse.tables import open_tables, read_tables
 
 _PRODUCT_FACTS = tuple(spec.name for spec in PRODUCT_FACTS)
@@ -32,7 +35,7 @@ _PRODUCT_FACTS = tuple(spec.name for spec in PRODUCT_FACTS)
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: every customer's key, id and attributes."""
-    return VIEWS["dim_customers"](open_tables(spark, data_dir))
+    return VIEWS["dim_customers"](open_or_load(spark, data_dir, ["customers"]))
 
 
 def products_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +158,11 @@ def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_customers(*read_tables(spark, data_dir, "orders", "customers"))
 
 
-def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_trend(
+    spark: SparkSession, data_dir: str, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """A gapless daily sales series per currency, with weekly and yearly comparisons."""
-    return sales.daily_trend(*read_tables(spark, data_dir, "orders"))
+    return sales.daily_trend(*read_tables(spark, data_dir, "orders"), period)
 
 
 def monthly_sales_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +171,12 @@ def monthly_sales_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_dollar_sales(orders, read_exchange_rates(spark, data_dir))
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(
+    spark: SparkSession, data_dir: str, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """Estimated buyers per month and country, with totals that count nobody twice."""
-    return sales.distinct_buyers(*read_tables(spark, data_dir, "orders", "customers"))
+    tables = read_tables(spark, data_dir, "orders", "customers")
+    return sales.distinct_buyers(*tables, period=period)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,19 +190,26 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_overview(*read_tables(spark, data_dir, *names))
 
 
-def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_scores(
+    spark: SparkSession, data_dir: str, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """Buyers scored from 1 to 5 on recency, frequency and spend within their country."""
-    return customers.value_scores(*read_tables(spark, data_dir, "orders", "customers"))
+    tables = read_tables(spark, data_dir, "orders", "customers")
+    return customers.value_scores(*tables, period=period)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """The share of each month's new buyers who order again in each later month."""
-    return customers.cohorts(*read_tables(spark, data_dir, "orders"))
+    return customers.cohorts(*read_tables(spark, data_dir, "orders"), period)
 
 
-def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_scorecard(
+    spark: SparkSession, data_dir: str, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """Each product's reviews, price tracking, units sold and current stock in one row."""
-    return products.scorecard(*read_tables(spark, data_dir, "products", *_PRODUCT_FACTS))
+    return products.scorecard(*read_tables(spark, data_dir, *_PRODUCT_FACTS), period)
 
 
 def product_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +217,11 @@ def product_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_sightings(*read_tables(spark, data_dir, *_PRODUCT_FACTS))
 
 
-def competitor_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def competitor_price_position(
+    spark: SparkSession, data_dir: str, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """Each product's cheapest current competitor offer, and how far our price is from it."""
-    return products.price_position(*read_tables(spark, data_dir, "competitor_pricing"))
+    return products.price_position(*read_tables(spark, data_dir, "competitor_pricing"), period)
 
 
 def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,9 +229,11 @@ def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.fair_ratings(*read_tables(spark, data_dir, "reviews"))
 
 
-def monthly_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_stock_balance(
+    spark: SparkSession, data_dir: str, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """A gapless monthly stock balance for each product and warehouse."""
-    return inventory.monthly_balance(*read_tables(spark, data_dir, "inventory_adjustments"))
+    return inventory.monthly_balance(*read_tables(spark, data_dir, "inventory_adjustments"), period)
 
 
 def campaign_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,9 +258,12 @@ def support_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return support.resolution_times(support.current_tickets(read_feed(spark, data_dir, TICKET)))
 
 
-def support_daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def support_daily_backlog(
+    spark: SparkSession, data_dir: str, period: Calendar = SHOP_CALENDAR
+) -> DataFrame:
     """The tickets opened, closed and still pending on every calendar day."""
-    return support.daily_backlog(support.current_tickets(read_feed(spark, data_dir, TICKET)))
+    tickets = support.current_tickets(read_feed(spark, data_dir, TICKET))
+    return support.daily_backlog(tickets, period)
 
 
 def payment_method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,3 +274,20 @@ def payment_method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few payer emails that are behind at least one in two hundred payments."""
     return payments.frequent_payers(read_feed(spark, data_dir, PAYMENT))
+
+
+def order_final_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's state after all its retries and refund notices, and what it really earned."""
+    orders = open_tables(spark, data_dir)["orders"]
+    return payments.final_statuses(orders, read_feed(spark, data_dir, PAYMENT))
+
+
+def orders_as_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the email and country that its customer was known by at the time."""
+    history = Warehouse.temporary(spark).table(CUSTOMER_VERSIONS)
+    history.overwrite(customer_versions(read_feed(spark, data_dir, CUSTOMER)))
+    shown = ["order_id", "customer_id", "order_date", "total_amount"]
+    orders = open_tables(spark, data_dir)["orders"].select(*shown, "source_seq")
+    return with_customer_version(orders, history.read()).select(
+        *shown, "version_no", "version_seq", "valid_from", "email", "country", "is_current"
+    )

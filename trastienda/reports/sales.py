@@ -10,13 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.functions.numbers import MONEY_TOTAL, mean, money_sum, ratio
-from trastienda.functions.times import (
-    CALENDAR_END,
-    CALENDAR_START,
-    in_calendar,
-    month_of,
-    parse_day,
-)
+from trastienda.functions.times import SHOP_CALENDAR, Calendar, month_of, parse_day
 from trastienda.operators.dedup import top_per_key
 from trastienda.operators.frames import stack
 from trastienda.operators.joins import join_groups
@@ -91,13 +85,13 @@ def top_customers(orders: DataFrame, customers: DataFrame, n: int = 10) -> DataF
     )
 
 
-def daily_trend(orders: DataFrame) -> DataFrame:
+def daily_trend(orders: DataFrame, period: Calendar = SHOP_CALENDAR) -> DataFrame:
     """Sales for every calendar day and currency, with 7-day, year-to-date and prior-year figures.
 
     The prior year's day is 364 days back, which is the same weekday.
     """
     daily = (
-        orders.where(in_calendar("date_pk") & F.col("currency").isNotNull())
+        orders.where(period.contains("date_pk") & F.col("currency").isNotNull())
         .groupBy("currency", F.col("date_pk").alias("sales_day"))
         .agg(*totals())
     )
@@ -106,8 +100,8 @@ def daily_trend(orders: DataFrame) -> DataFrame:
     is_first = F.lag("sales_day").over(by_day).isNull()
     stretches = daily.withColumns(
         {
-            "since": F.when(is_first, CALENDAR_START).otherwise(F.col("sales_day")),
-            "until": F.coalesce(F.lead("sales_day").over(by_day) - 1, F.lit(CALENDAR_END)),
+            "since": F.when(is_first, period.first_day).otherwise(F.col("sales_day")),
+            "until": F.coalesce(F.lead("sales_day").over(by_day) - 1, F.lit(period.last_day)),
         }
     )
     gapless = stretches.withColumn("date_pk", F.explode(F.sequence("since", "until"))).selectExpr(
@@ -167,14 +161,19 @@ def monthly_dollar_sales(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def distinct_buyers(orders: DataFrame, customers: DataFrame, precision_bits: int = 14) -> DataFrame:
+def distinct_buyers(
+    orders: DataFrame,
+    customers: DataFrame,
+    precision_bits: int = 14,
+    period: Calendar = SHOP_CALENDAR,
+) -> DataFrame:
     """Estimated buyers per month and country, per month, per country and in all.
 
     The coarser levels merge the finest level's HyperLogLog sketches, so the orders are read once
     and nobody is counted twice. The default precision gives a standard error of 0.8%.
     """
     active = (
-        orders.where(in_calendar("date_pk"))
+        orders.where(period.contains("date_pk"))
         .groupBy("customer_pk", month_of("date_pk").alias("order_month"))
         .count()
     )

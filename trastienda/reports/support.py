@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.functions.text import normalise
-from trastienda.functions.times import CALENDAR_END, CALENDAR_START, day_of
+from trastienda.functions.times import SHOP_CALENDAR, Calendar, day_of
 from trastienda.operators.dedup import last_per_key
 from trastienda.operators.joins import join_groups
 from trastienda.operators.ordered import exact_quantiles
@@ -45,27 +45,29 @@ def resolution_times(tickets: DataFrame) -> DataFrame:
     return join_groups(counts, quantiles, group, "left")
 
 
-def daily_backlog(tickets: DataFrame) -> DataFrame:
+def daily_backlog(tickets: DataFrame, period: Calendar = SHOP_CALENDAR) -> DataFrame:
     """For every calendar day, the tickets opened, closed, and still pending at its end."""
     opened = day_of("created_at")
     closed = F.when(F.isnotnull("resolved_at"), F.greatest(day_of("resolved_at"), opened))
-    years = F.sequence(F.lit(CALENDAR_START.year), F.lit(CALENDAR_END.year))
+    years = F.sequence(F.lit(period.first_day.year), F.lit(period.last_day.year))
+    year_start = F.greatest(F.expr("make_date(year, 1, 1)"), F.lit(period.first_day))
     changes = (
         tickets.where("created_at IS NOT NULL")
         .select(F.explode(F.create_map(F.lit(1), opened, F.lit(-1), closed)).alias("step", "day"))
         .withColumn("year", F.explode(years))
         .where("year(day) <= year")
+        .withColumn("year_start", year_start)
         # What happened before a year is booked on its first day, as that year's opening balance.
-        .groupBy(F.expr("greatest(day, make_date(year, 1, 1)) AS date_pk"))
+        .groupBy(F.expr("greatest(day, year_start) AS date_pk"))
         .agg(
-            F.expr("count_if(step = 1 AND year(day) = year) AS tickets_opened"),
-            F.expr("count_if(step = -1 AND year(day) = year) AS tickets_closed"),
+            F.expr("count_if(step = 1 AND day >= year_start) AS tickets_opened"),
+            F.expr("count_if(step = -1 AND day >= year_start) AS tickets_closed"),
             F.sum("step").alias("net_change"),
         )
     )
     pending = F.sum("net_change").over(Window.partitionBy("year").orderBy("date_pk"))
     return (
-        calendar(tickets.sparkSession)
+        calendar(tickets.sparkSession, period)
         .join(changes, "date_pk", "left")
         .fillna(0)
         .select("date_pk", "tickets_opened", "tickets_closed", pending.alias("tickets_pending"))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+import time
+from collections.abc import Callable, Mapping
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.reports import marketing, products, sales
 from trastienda.warehouse.schema import CUSTOMER_ATTRIBUTES, STAR_TABLES
-from trastienda.warehouse.tables import Tables
+from trastienda.warehouse.store import Table, Warehouse, commit_listeners
+from trastienda.warehouse.tables import FeedTables, Tables
+
+View = Callable[[Tables], DataFrame]
 
 
 def _dim_customers(tables: Tables) -> DataFrame:
@@ -23,38 +29,126 @@ def _marketing_performance(tables: Tables) -> DataFrame:
     return marketing.funnel(tables["marketing_sends"]).drop("bounces", "unsubscribes")
 
 
-def _over(report: Callable[..., DataFrame], *names: str) -> Callable[[Tables], DataFrame]:
+def _over(report: Callable[..., DataFrame], *names: str) -> View:
     return lambda tables: report(*(tables[name] for name in names))
 
 
-VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
+def _per_product(report: Callable[..., DataFrame], fact: str) -> View:
+    def view(tables: Tables) -> DataFrame:
+        if isinstance(tables, FeedTables):
+            return report(tables.products_beside(fact), tables[fact], how="full")
+        return report(tables["products"], tables[fact])
+
+    return view
+
+
+VIEWS: dict[str, View] = {
     "dim_customers": _dim_customers,
     "products_view": lambda tables: tables["products"].drop("created_at", "updated_at"),
     "vw_avg_ticket": _average_ticket,
     "vw_sales_by_customer": _over(sales.sales_by_customer, "orders", "customers"),
     "vw_sales_by_country": _over(sales.sales_by_country, "orders", "customers"),
     "vw_sales_by_date": _over(sales.sales_by_date, "orders", "dim_date"),
-    "vw_reviews_by_product": _over(products.reviews_by_product, "products", "reviews"),
-    "vw_competitors_by_product": _over(
-        products.competitors_by_product, "products", "competitor_pricing"
-    ),
-    "vw_inventory_by_product": _over(
-        products.inventory_by_product, "products", "inventory_adjustments"
+    "vw_reviews_by_product": _per_product(products.reviews_by_product, "reviews"),
+    "vw_competitors_by_product": _per_product(
+        products.competitors_by_product, "competitor_pricing"
     ),
+    "vw_inventory_by_product": _per_product(products.inventory_by_product, "inventory_adjustments"),
     "vw_marketing_performance": _marketing_performance,
 }
+# For each view, a figure that changes with nearly any load that concerns it.
+_CONTROL_TOTALS = {
+    "dim_customers": "count(country)",
+    "products_view": "NULL",
+    "vw_avg_ticket": "sum(avg_ticket_global)",
+    "vw_sales_by_customer": "sum(total_sales)",
+    "vw_sales_by_country": "sum(total_sales)",
+    "vw_sales_by_date": "sum(total_sales)",
+    "vw_reviews_by_product": "sum(total_reviews)",
+    "vw_competitors_by_product": "sum(avg_competitor_price)",
+    "vw_inventory_by_product": "sum(net_stock_change)",
+    "vw_marketing_performance": "sum(emails_sent)",
+}
 
 
-def register_views(tables: Tables) -> None:
+def control_totals(spark: SparkSession) -> DataFrame:
+    """The `row_count` and a `control_total` of each published view, as SQL sees it now."""
+    return spark.sql(
+        " UNION ALL ".join(
+            f"SELECT '{name}' AS view_name, count(*) AS row_count,"
+            f" double({total}) AS control_total FROM {name}"
+            for name, total in _CONTROL_TOTALS.items()
+        )
+    )
+
+
+def register_views(tables: Tables, poll_seconds: float | None = None) -> None:
     """Let the session's SQL query the ten views by name.
 
-    A view holds no data. It reads the tables as committed now; register again after a load.
+    A view holds no data. Over a warehouse, it shows each load of this process the moment that it is
+    committed. To see the loads of other processes too, say how often to look for them.
     """
-    for name, view in VIEWS.items():
-        view(tables).createOrReplaceTempView(name)
+    _publish(VIEWS, tables, poll_seconds)
+
+
+def register_tables(tables: Tables, poll_seconds: float | None = None) -> None:
+    """Let the session's SQL query the eleven tables by name. They stay current as the views do."""
+    _publish({name: itemgetter(name) for name in STAR_TABLES}, tables, poll_seconds)
+
+
+def _publish(views: Mapping[str, View], tables: Tables, poll_seconds: float | None) -> None:
+    """Publish in place of whatever the session had under these names."""
+    if not isinstance(tables, Warehouse):
+        for name, view in views.items():
+            (frame := view(tables)).createOrReplaceTempView(name)
+        commit_listeners.pop((frame.sparkSession, *views), None)
+        return
+
+    key, publication = (tables.spark, *views), _Publication(views, tables)
+    commit_listeners[key] = publication
+    publication.refresh()
+
+    def poll() -> None:
+        while commit_listeners.get(key) is publication:
+            publication.refresh()
+            time.sleep(poll_seconds)
+
+    if poll_seconds:
+        threading.Thread(target=poll, name="trastienda-views", daemon=True).start()
+
+
+class _Snapshot:
+    """Reads a warehouse's tables, and notes which version of each it gave out."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+        self._versions: dict[Table, int] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        table = self._warehouse.table(STAR_TABLES[name])
+        self._versions[table] = table.head().version
+        return table.read()
+
+    def is_current(self) -> bool:
+        return all(table.head().version == version for table, version in self._versions.items())
+
+
+class _Publication:
+    """Views over a warehouse, each defined anew once a table that it reads has a new version."""
+
+    def __init__(self, views: Mapping[str, View], warehouse: Warehouse) -> None:
+        self._views, self._warehouse = views, warehouse
+        self._snapshots: dict[str, _Snapshot] = {}
+        self._lock = threading.Lock()
 
+    def __call__(self, committed: Table) -> None:
+        if committed.path == f"{self._warehouse.path}/{committed.spec.name}":
+            self.refresh()
 
-def register_tables(tables: Tables) -> None:
-    """Let the session's SQL query the star schema's eleven tables by name."""
-    for name in STAR_TABLES:
-        tables[name].createOrReplaceTempView(name)
+    def refresh(self) -> None:
+        with self._lock:
+            for name, view in self._views.items():
+                if name not in self._snapshots or not self._snapshots[name].is_current():
+                    snapshot = _Snapshot(self._warehouse)
+                    view(snapshot).createOrReplaceTempView(name)
+                    self._snapshots[name] = snapshot

@@ -16,15 +16,16 @@ from trastienda.sources.feeds import FEEDS, Feed
 from trastienda.sources.json_files import (
     blank_files,
     declared_feed,
+    offered_files,
     parse_records,
-    read_files,
     validate_files,
     watch_files,
 )
-from trastienda.streaming.runtime import CATCH_UP, Trigger, append_batch, start_job
+from trastienda.streaming.runtime import CATCH_UP, Trigger, append_batch, progress_folder, start_job
 from trastienda.warehouse.schema import INT, TEXT, TIME, TableSpec
 from trastienda.warehouse.store import Warehouse
 
+_JOB = "landing"
 _ORIGIN = {"path": TEXT, "feed": TEXT, "received_at": TIME}
 
 QUARANTINED_FILES = TableSpec(
@@ -58,18 +59,17 @@ def start_file_ingest(
                 partial(_store_records, warehouse, good, FEEDS.get(name), run)
                 for (name,) in good.select(declared_feed()).distinct().collect()
             ]
-            bad = files.where("status <> 'ok'")
-            side_by_side(spark, [partial(_quarantine, warehouse, bad, folder, run), *stores])
+            side_by_side(spark, [partial(_quarantine, warehouse, files, run), *stores])
 
     files = watch_files(spark, folder, files_per_batch)
-    return start_job("landing", files, warehouse, ingest, trigger)
+    return start_job(_JOB, files, warehouse, ingest, trigger)
 
 
-def _quarantine(warehouse: Warehouse, bad_files: DataFrame, folder: str, run: Run) -> None:
-    """Store a batch's bad files, and any new files of zero bytes, which no batch contains."""
-    table, landed = warehouse.table(QUARANTINED_FILES), read_files(warehouse.spark, folder)
-    new_blanks = blank_files(landed).join(table.read(), "path", "left_anti")
-    append_batch(table, stack([bad_files, validate_files(new_blanks)]), run)
+def _quarantine(warehouse: Warehouse, files: DataFrame, run: Run) -> None:
+    """Store a batch's bad files, and its files of zero bytes, which Spark offers but never reads."""
+    offered = offered_files(warehouse.spark, progress_folder(warehouse, _JOB), run.batch_id)
+    bad = stack([files.where("status <> 'ok'"), validate_files(blank_files(files, offered))])
+    append_batch(warehouse.table(QUARANTINED_FILES), bad, run)
 
 
 def _store_records(warehouse: Warehouse, files: DataFrame, feed: Feed | None, run: Run) -> None:

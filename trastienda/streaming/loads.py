@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trastienda.plans.loads import Extent, Run, prepare_fact, write_customer_upsert
+from trastienda.functions.times import SHOP_CALENDAR, Calendar
+from trastienda.plans.loads import Run, prepare_fact, write_customer_upsert
+from trastienda.scratch import durable
 from trastienda.streaming.runtime import CATCH_UP, MAX_LOADS, Trigger, start_job
 from trastienda.streaming.totals import RunningTotal
 from trastienda.warehouse.cleaning import clean_customers
@@ -29,10 +31,9 @@ def start_customer_upsert(
             return
         table.compact(MAX_LOADS)
         marked = clean_customers(batch.selectExpr("*", rejection))
-        latest = merge_customers(marked.where("rejection IS NULL"))
+        latest = durable(merge_customers(marked.where("rejection IS NULL")))
         left_out = marked.where("rejection IS NOT NULL")
-        written = write_customer_upsert(table, latest, left_out, Extent.of(batch), run, whole=False)
-        written.commit(run.run_id)
+        write_customer_upsert(table, latest, left_out, latest.count(), run).commit(run.run_id)
 
     return start_job(CUSTOMERS.name, records, warehouse, upsert, trigger)
 
@@ -44,11 +45,12 @@ def start_fact_load(
     customers: DataFrame | None = None,
     totals: Sequence[RunningTotal] = (),
     trigger: Trigger = CATCH_UP,
+    period: Calendar = SHOP_CALENDAR,
 ) -> StreamingQuery:
     """Append a stream of records to a fact table, storing each natural id once and for all time.
 
     Facts link to `customers`, or else to the warehouse's customers as of each batch. The rows
-    that a batch adds are then folded into each of the `totals`.
+    that a batch adds are then folded into each of the `totals`, which count the days of `period`.
     """
     fact = FACTS[table_name]
     table = warehouse.table(fact.table)
@@ -60,6 +62,6 @@ def start_fact_load(
             prepare_fact(warehouse, fact, batch, known, run).commit()
         for total in totals:
             inserted = table.report_of(run.run_id)["inserted"]
-            total.fold_in(warehouse, table.rows_of(run.run_id), inserted, run)
+            total.fold_in(warehouse, table.rows_of(run.run_id), inserted, run, period)
 
     return start_job(table_name, records, warehouse, load, trigger)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trastienda.plans.loads import Run
-from trastienda.warehouse.store import Table, Warehouse
+from trastienda.warehouse.store import Table, Warehouse, stream_run_id
 
 Trigger = Mapping[str, object]
 
@@ -37,14 +37,19 @@ def start_job(
     """
     return (
         stream.writeStream.foreachBatch(
-            lambda batch, batch_id: handle(batch, Run(run_id=f"{name}-{batch_id}"))
+            lambda batch, number: handle(batch, Run(stream_run_id(name, number), batch_id=number))
         )
-        .option("checkpointLocation", f"{warehouse.path}/_streams/{name}")
+        .option("checkpointLocation", progress_folder(warehouse, name))
         .trigger(**trigger)
         .start()
     )
 
 
+def progress_folder(warehouse: Warehouse, name: str) -> str:
+    """Where Spark saves a job's progress."""
+    return f"{warehouse.path}/_streams/{name}"
+
+
 def append_batch(table: Table, rows: DataFrame, run: Run) -> None:
     """Add a batch's rows to a table, unless it has them already."""
     if not table.has_run(run.run_id):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.numbers import MONEY_TOTAL
-from trastienda.functions.times import in_calendar
+from trastienda.functions.times import Calendar
 from trastienda.plans.loads import Run
 from trastienda.reports.inventory import LEDGER, sets_stock_level
 from trastienda.reports.marketing import FUNNEL_STEPS, funnel
@@ -29,23 +29,25 @@ class RunningTotal:
 
     Attributes:
         spec: The table. Its upsert key names the groups.
-        contribution: Turns newly stored facts into rows of the table.
+        contribution: Turns newly stored facts into rows of the table, given the days that count.
         merge: Reduces rows of the table to one per group. Without it, their columns are added up.
     """
 
     spec: TableSpec
-    contribution: Callable[[DataFrame], DataFrame]
+    contribution: Callable[[DataFrame, Calendar], DataFrame]
     merge: Callable[[DataFrame], DataFrame] | None = None
 
-    def fold_in(self, warehouse: Warehouse, facts: DataFrame, fact_count: int, run: Run) -> None:
+    def fold_in(
+        self, warehouse: Warehouse, facts: DataFrame, fact_count: int, run: Run, period: Calendar
+    ) -> None:
         """Update the groups of one run's new facts, unless that has been done already."""
         table = warehouse.table(self.spec)
         if table.has_run(run.run_id):
             return
         table.compact(MAX_LOADS)
-        versions, replaced = table.plan_upsert(self.contribution(facts), fact_count, whole=False)
+        versions = table.versions_of(self.contribution(facts, period), fact_count)
         merge = self.merge or self._add_up
-        table.write(merge(versions), replaced).commit(run.run_id)
+        table.write(merge(versions)).commit(run.run_id)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The totals as of the last finished batch."""
@@ -57,17 +59,17 @@ class RunningTotal:
         return rows.groupBy(*keys).agg(*sums)
 
 
-def _sales_per_day(orders: DataFrame) -> DataFrame:
+def _sales_per_day(orders: DataFrame, period: Calendar) -> DataFrame:
     is_late = F.col("received_at") - F.col("order_date") > F.lit(LATE_AFTER)
     return (
-        orders.where(in_calendar("date_pk"))
+        orders.where(period.contains("date_pk"))
         .groupBy("date_pk", "currency")
         .agg(*totals(), F.count_if(is_late).alias("late_orders"))
     )
 
 
-def _stock_readings(adjustments: DataFrame) -> DataFrame:
-    return adjustments.where(sets_stock_level()).selectExpr(
+def _stock_readings(adjustments: DataFrame, period: Calendar) -> DataFrame:
+    return adjustments.where(sets_stock_level(period)).selectExpr(
         *LEDGER,
         "adjustment_date AS as_of",
         "source_seq",
@@ -106,7 +108,7 @@ CAMPAIGN_FUNNEL = RunningTotal(
         {"campaign_id": TEXT, "emails_sent": BIGINT, **dict.fromkeys(FUNNEL_STEPS, BIGINT)},
         upsert_key=("campaign_id",),
     ),
-    funnel,
+    lambda sends, _: funnel(sends),
 )
 STOCK_LEVELS = RunningTotal(
     TableSpec(

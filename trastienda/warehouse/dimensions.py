@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.times import CALENDAR_END, CALENDAR_START
+from trastienda.functions.times import SHOP_CALENDAR, Calendar
 from trastienda.operators.frames import stack
 
 
-def calendar(
-    spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
-) -> DataFrame:
-    """One row per day from `start` through `end`, with English names.
+def calendar(spark: SparkSession, period: Calendar = SHOP_CALENDAR) -> DataFrame:
+    """One row per day of the period, with English names.
 
     The ISO week stands beside the calendar year, so 2023-01-01 is week 52 of year 2023.
     """
+    start, end = period.first_day, period.last_day
     days = spark.range((end - start).days + 1, numPartitions=1)
     return days.selectExpr(f"date_add(DATE '{start}', int(id)) AS date_pk").selectExpr(
         "date_pk",

@@ -38,11 +38,16 @@ def stage_customers(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return cleaning.clean_customers(first)
 
 
-def discarded_customers(records: DataFrame, staged: DataFrame) -> DataFrame:
-    """The customer records that `stage_customers` left out, cleaned, with their `rejection`."""
-    left_out = records.join(staged.selectExpr("source_seq AS seq"), "seq", "left_anti")
-    rejection = F.expr("IF(email IS NULL, 'no_email', 'duplicate')")
-    return cleaning.clean_customers(left_out).withColumn("rejection", rejection)
+def triage_customers(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """All customer records, cleaned; those that `stage_customers` leaves out have a `rejection`."""
+    flagged = flag_repeats(
+        cleaning.clean_customers(records),
+        claim=F.when(F.isnotnull("email"), F.struct(*scope, "customer_id")),
+        arrival="source_seq",
+        hot=bool(hot_keys(records, ["customer_id"])),
+    )
+    rejection = "CASE WHEN email IS NULL THEN 'no_email' WHEN is_repeat THEN 'duplicate' END"
+    return flagged.withColumn("rejection", F.expr(rejection))
 
 
 def merge_customers(versions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every write goes to a partition of its own, load_id=<id>, and counts only once a small commit
 file lists it. Readers open only the listed loads, so a write that is under way, or was cut off,
-is never seen. Nothing is overwritten or deleted: a frame read before a commit stays valid after
+is never seen. A commit overwrites and deletes nothing: a frame read before it stays valid after
 it. Each table is meant to have one writer at a time.
 
     orders/_commits/00000002.json
@@ -17,11 +17,13 @@ the same commit as the others.
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +31,24 @@ from trastienda.filesystem import Folder
 from trastienda.functions.times import month_of
 from trastienda.operators.dedup import last_per_key
 from trastienda.operators.frames import ddl, shaped, small_frame, stack
-from trastienda.operators.joins import narrowed_to
+from trastienda.operators.joins import join_groups, narrowed_to
 from trastienda.operators.sizes import has_small_input
 from trastienda.scratch import scratch_path
 from trastienda.warehouse.schema import BIGINT, DAY, STAR_TABLES, TEXT, TableSpec
 
 LOAD_ID = "load_id"
 _AREA = "area"
-_REMEMBERED_RUNS = 100
+# The name that Spark gives the folder of a null partition value.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+_STREAM_RUN = re.compile(r"(stream:.+:)(\d+)")
+
+# Functions that are called with each table that this process commits to.
+commit_listeners: dict[Hashable, Callable[[Table], None]] = {}
+
+
+def stream_run_id(stream: str, batch_id: int) -> str:
+    """The run id of a stream's batch. Batches count up, so a table need only know the latest."""
+    return f"stream:{stream}:{batch_id}"
 
 
 @dataclass(frozen=True)
@@ -46,13 +58,17 @@ class Commit:
     Attributes:
         loads: The number of rows in each load that belongs to this version.
         quarantine: The same for the table's quarantine.
+        months: The month folders of each load that belong to this version.
+        superseded: How many of the loads' rows a later row with their surrogate key replaces.
         last_key: The highest surrogate key ever given.
-        runs: What the latest runs wrote and reported, by run id, so that a repeat is recognised.
+        runs: What every batch run, and each stream's latest batch, wrote and reported, by run id.
     """
 
     version: int = 0
     loads: Mapping[str, int] = field(default_factory=dict)
     quarantine: Mapping[str, int] = field(default_factory=dict)
+    months: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    superseded: int = 0
     last_key: int = 0
     runs: Mapping[str, dict] = field(default_factory=dict)
 
@@ -66,16 +82,22 @@ class PendingLoad:
     row_count: int
     quarantined: int
     counts: Mapping[str, int]
+    first_key: int
     next_version: Commit
 
     def commit(self, run_id: str | None = None, report: Mapping | None = None) -> None:
         """Make the rows part of the table, noting which run wrote them and what it reported."""
         runs = dict(self.next_version.runs)
         if run_id:
-            written = [self.load_id] if self.row_count else []
-            runs[run_id] = {"loads": written, "report": dict(report or {})}
-        latest_runs = dict(list(runs.items())[-_REMEMBERED_RUNS:])
-        self.table.publish(replace(self.next_version, runs=latest_runs))
+            if batch := _STREAM_RUN.fullmatch(run_id):
+                runs = {other: run for other, run in runs.items() if not other.startswith(batch[1])}
+            runs[run_id] = {
+                "loads": [self.load_id] if self.row_count else [],
+                "quarantine": [self.load_id] if self.quarantined else [],
+                "first_key": self.first_key,
+                "report": dict(report or {}),
+            }
+        self.table.publish(replace(self.next_version, runs=runs))
 
 
 class Table:
@@ -87,6 +109,7 @@ class Table:
         self.spec = spec
         self._commits = Folder(spark, f"{path}/_commits")
         self._known = Commit()
+        self._own_loads: set[str] = set()
         self._all_columns = {**spec.columns, **spec.evidence, "rejection": TEXT}
 
     def head(self) -> Commit:
@@ -106,6 +129,8 @@ class Table:
         """Add a version. Raises FileExistsError if another writer has taken its number."""
         self._commits.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._known = commit
+        for listener in list(commit_listeners.values()):
+            listener(self)
 
     def read(self) -> DataFrame:
         """The committed rows. A filter on the table's month column reads only those folders."""
@@ -117,10 +142,11 @@ class Table:
         return self._scan("quarantine", self._all_columns, self.head().quarantine).drop(LOAD_ID)
 
     def row_count(self) -> int:
-        """The number of committed rows; without pending upserts, the commit itself tells it."""
-        loads = self.head().loads
-        has_versions = self.spec.upsert_key and len(loads) > 1
-        return self.read().count() if has_versions else sum(loads.values())
+        """The number of committed rows, which the commit itself tells for all but running totals."""
+        head, spec = self.head(), self.spec
+        if spec.upsert_key and not spec.surrogate_key and len(head.loads) > 1:
+            return self.read().count()
+        return sum(head.loads.values()) - head.superseded
 
     def read_loads(self, loads: Collection[str]) -> DataFrame:
         """The rows that the given loads added to the table, with their `load_id`."""
@@ -131,12 +157,22 @@ class Table:
         schema = ddl({**columns, **month, LOAD_ID: TEXT})
         if not loads:
             return small_frame(self.spark, [], schema)
-        folder = Folder(self.spark, f"{self.path}/{_AREA}={area}")
-        any_load = f"{LOAD_ID}={{{','.join(loads)}}}"
-        paths = folder.glob(f"*/{any_load}" if month else any_load)
-        if lost := set(loads) - {path.rpartition("=")[2] for path in paths}:
-            raise FileNotFoundError(f"{folder.path} lacks the committed loads {sorted(lost)}")
-        return self.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
+        base = f"{self.path}/{_AREA}={area}"
+        paths = [f"{base}/{folder}" for load in loads for folder in self._folders(area, load)]
+        try:
+            return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            lost = error.getMessageParameters()["path"]
+            raise FileNotFoundError(f"the committed load {lost} is missing") from error
+
+    def _folders(self, area: str, load: str) -> list[str]:
+        """Where a load lies. The commit names its months, so readers needn't search for them."""
+        if not self.spec.month:
+            return [f"{LOAD_ID}={load}"]
+        months = self._known.months.get(load, ["*"]) if area == "rows" else [_NO_MONTH]
+        return [f"{self.spec.month}={month}/{LOAD_ID}={load}" for month in months]
 
     def _newest(self, rows: DataFrame, loads: Collection[str]) -> DataFrame:
         if self.spec.upsert_key and len(loads) > 1:
@@ -144,17 +180,31 @@ class Table:
         return rows.drop(LOAD_ID)
 
     def has_run(self, run_id: str | None) -> bool:
-        """Whether this is one of the recent runs that committed here."""
-        return run_id in self.head().runs
+        """Whether this run has ever committed here."""
+        runs = self.head().runs
+        if batch := _STREAM_RUN.fullmatch(run_id or ""):
+            latest = filter(None, map(_STREAM_RUN.fullmatch, runs))
+            return any(done[1] == batch[1] and int(done[2]) >= int(batch[2]) for done in latest)
+        return run_id in runs
 
     def report_of(self, run_id: str) -> dict:
-        """What a recent run reported when it committed."""
+        """What a run reported when it committed."""
         return self.head().runs[run_id]["report"]
 
     def rows_of(self, run_id: str) -> DataFrame:
-        """The rows that a recent run committed."""
+        """The rows that a run committed, which must be since the table was last compacted."""
         return self.read_loads(self.head().runs[run_id]["loads"]).drop(LOAD_ID)
 
+    def inserted_by(self, run_id: str) -> DataFrame:
+        """Those of a run's rows that got their surrogate key from it."""
+        first_key = self.head().runs[run_id]["first_key"]
+        return self.rows_of(run_id).where(F.col(self.spec.surrogate_key) >= first_key)
+
+    def quarantined_by(self, run_id: str) -> DataFrame:
+        """The rows that a run kept out of the table."""
+        loads = self.head().runs[run_id]["quarantine"]
+        return self._scan("quarantine", self._all_columns, loads).drop(LOAD_ID)
+
     def rows_except(self, run_id: str) -> DataFrame:
         """The committed rows other than those of the latest run, `run_id`."""
         head = self.head()
@@ -166,6 +216,7 @@ class Table:
         replacing: Collection[str] = (),
         counts: Sequence[Column] = (),
         weights: Sequence[str] = (),
+        replacing_quarantine: Collection[str] = (),
     ) -> PendingLoad:
         """Write rows that, once committed, join the table in place of the loads `replacing`.
 
@@ -174,29 +225,38 @@ class Table:
         """
         spec, head = self.spec, self.head()
         load_id = f"{head.version + 1:08d}-{uuid4().hex[:8]}"
+        self._own_loads.add(load_id)
         rows = shaped(rows, {**self._all_columns, **dict.fromkeys(weights, BIGINT)})
         rows, folders = self._laid_out(rows, load_id)
 
         # Measured in the writing stage, every row counts once, even if tasks are run again.
         written = Observation()
+        month = f"coalesce(string({spec.month or 'NULL'}), '{_NO_MONTH}')"
         rows.observe(
             written,
             F.expr("count_if(rejection IS NULL) AS stored"),
             F.expr("count(rejection) AS quarantined"),
             F.max(spec.surrogate_key or F.lit(0)).alias("last_key"),
+            F.expr(f"count_if({spec.surrogate_key or 'NULL'} <= {head.last_key}) AS rewritten"),
+            F.expr(f"concat_ws(' ', collect_set(IF(rejection IS NULL, {month}, NULL))) AS months"),
             *counts,
         ).drop(*weights).write.mode("append").partitionBy(*folders).parquet(self.path)
         found = {name: value or 0 for name, value in written.get.items()}
 
         stored, quarantined = found.pop("stored"), found.pop("quarantined")
+        loads = _listed({**head.loads, load_id: stored}, replacing)
+        months = {**head.months, load_id: sorted((found.pop("months") or "").split())}
+        rewritten = found.pop("rewritten")
         version = replace(
             head,
             version=head.version + 1,
-            loads=_listed({**head.loads, load_id: stored}, replacing),
-            quarantine=_listed({**head.quarantine, load_id: quarantined}),
+            loads=loads,
+            quarantine=_listed({**head.quarantine, load_id: quarantined}, replacing_quarantine),
+            months={load: own for load, own in months.items() if spec.month and load in loads},
+            superseded=head.superseded + rewritten if spec.upsert_key and not replacing else 0,
             last_key=max(head.last_key, found.pop("last_key")),
         )
-        return PendingLoad(self, load_id, stored, quarantined, found, version)
+        return PendingLoad(self, load_id, stored, quarantined, found, head.last_key + 1, version)
 
     def _laid_out(self, rows: DataFrame, load_id: str) -> tuple[DataFrame, list[str]]:
         """The rows in the order of writing, and the columns that name their folders."""
@@ -219,21 +279,21 @@ class Table:
         """Replace all rows."""
         self.write(rows, replacing=self.head().loads).commit()
 
-    def plan_upsert(
-        self, changes: DataFrame, max_changes: int, whole: bool = True
-    ) -> tuple[DataFrame, Collection[str]]:
-        """The stored and changed rows to merge into one per key, and the loads that these replace.
+    def versions_of(self, changes: DataFrame, max_changes: int) -> DataFrame:
+        """The changed rows, and the stored rows of just their keys, to be merged into one per key.
 
-        Either the `whole` table is rewritten, which suits its readers, or only the keys in
-        `changes`, of which there are at most `max_changes`. That suits frequent small changes, but
-        readers must then pick each key's newest row until the table is compacted.
+        `max_changes` is a counted bound on the rows of `changes`, and decides only whether the
+        table is thinned out before the join. Once the merged rows are written, readers pick each
+        key's newest row until the table is compacted.
         """
         spec, loads = self.spec, self.head().loads
-        stored, replaced = self.read_loads(loads), loads
-        if loads and not whole:
-            ids = changes.select(spec.natural_id or list(spec.upsert_key))
-            stored, replaced = narrowed_to(stored, ids, max_changes), ()
-        return self._newest(stored, loads).unionByName(spec.conform(changes)), replaced
+        if not loads:
+            return spec.conform(changes)
+        ids = changes.select(spec.natural_id).dropna() if spec.natural_id else changes
+        ids = ids.select(spec.natural_id or list(spec.upsert_key)).distinct()
+        candidates = narrowed_to(self.read_loads(loads), ids, max_changes)
+        stored = join_groups(candidates, ids, ids.columns, "left_semi")
+        return self._newest(stored, loads).unionByName(spec.conform(changes))
 
     def compact(self, max_loads: int = 1) -> None:
         """If there are over `max_loads` loads, rewrite the smaller ones as one. No row changes."""
@@ -246,8 +306,51 @@ class Table:
         small = {load for load, _ in sizes.most_common()[spared:]}
         rows = self._newest(self.read_loads(small & head.loads.keys()), head.loads)
         rejected = self._scan("quarantine", self._all_columns, small & head.quarantine.keys())
-        merged = self.write(stack([rows, rejected]), replacing=small).next_version
-        self.publish(replace(merged, quarantine=_listed(merged.quarantine, small)))
+        self.write(stack([rows, rejected]), small, replacing_quarantine=small).commit()
+
+    def compact_months(self) -> None:
+        """Rewrite each month that several loads have added to as one load, and leave the others."""
+        head, month = self.head(), self.spec.month
+        uses = Counter(name for months in head.months.values() for name in months)
+        scattered = {name for name, loads in uses.items() if loads > 1}
+        if not scattered:
+            return
+        folder = F.coalesce(F.col(month).cast("string"), F.lit(_NO_MONTH))
+        rows = self.read_loads(head.loads).where(folder.isin(scattered))
+        moved = dict(rows.groupBy(LOAD_ID).count().collect())
+        merged = self.write(rows).next_version
+        loads = _listed({load: size - moved.get(load, 0) for load, size in merged.loads.items()})
+        months = {
+            load: sorted(set(own) - scattered) if load in moved else own
+            for load, own in merged.months.items()
+            if load in loads
+        }
+        self.publish(replace(merged, loads=loads, months=months))
+
+    def free_replaced(self) -> list[str]:
+        """Delete the folders that this object wrote and that the latest version doesn't use.
+
+        Frames read from earlier versions stop working. What other runs wrote is never deleted;
+        their unused folders are returned, for whoever runs the warehouse to remove.
+        """
+        head, others = self.head(), []
+        used = {
+            f"{area}/{folder}"
+            for area, loads in (("rows", head.loads), ("quarantine", head.quarantine))
+            for load in loads
+            for folder in self._folders(area, load)
+        }
+        months = "*/" if self.spec.month else ""
+        for path in Folder(self.spark, self.path).glob(f"{_AREA}=*/{months}{LOAD_ID}=*"):
+            load = path.rpartition("=")[2]
+            in_every_month = load in head.loads and self.spec.month and load not in head.months
+            if in_every_month or path.rpartition(f"/{_AREA}=")[2] in used:
+                continue
+            if load in self._own_loads:
+                Folder(self.spark, path).remove()
+            else:
+                others.append(path)
+        return others
 
     def truncate(self) -> None:
         """Make the table empty, and start its keys anew."""

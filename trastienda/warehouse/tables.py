@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trastienda.operators.numbering import number_unordered
 from trastienda.sources.feeds import CUSTOMER, read_feed
 from trastienda.warehouse.dimensions import calendar, product_ids
-from trastienda.warehouse.schema import PRODUCT_FACTS, STAR_TABLES
+from trastienda.warehouse.schema import PRODUCT_FACTS, PRODUCTS, STAR_TABLES
 from trastienda.warehouse.staging import FACTS, CustomerLookup, stage_customers
 from trastienda.warehouse.store import Warehouse
 
@@ -44,6 +44,11 @@ class FeedTables:
         customers = CustomerLookup(self["customers"]) if fact.link else None
         return fact.stage(read_feed(self._spark, self._data_dir, fact.feed), customers)
 
+    def products_beside(self, fact: str) -> DataFrame:
+        """The products that the other facts name, for a report that reads this fact anyway."""
+        others = (self[spec.name] for spec in PRODUCT_FACTS if spec.name != fact)
+        return PRODUCTS.conform(product_ids(others))
+
     def _derive(self, name: str) -> DataFrame:
         if name == "dim_date":
             return calendar(self._spark)
