@@ -28,8 +28,8 @@ def best_window_similarity(text: str | None, item: str | None) -> float:
     wanted, present = Counter(shingles(item)), shingles(text)
     if wanted.keys().isdisjoint(present):
         return 0.0
-    windows = map(Counter, ngrams(present, wanted.total()))
-    return max((weight(wanted & window) / weight(wanted | window) for window in windows), default=0)
+    windows = map(Counter, ngrams(present, min(wanted.total(), len(present))))
+    return max(weight(wanted & window) / weight(wanted | window) for window in windows)
 
 
 def edit_distance(a: Sequence, b: Sequence) -> int:

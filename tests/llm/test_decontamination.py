@@ -27,7 +27,7 @@ DOCS = [
     (3, reworded(ITEMS[1][1], 10, 25, 40)),
     (4, "Too short. " + prose(13, 50)),
     (4, ITEMS[0][1]),
-    (None, ITEMS[0][1]),
+    (None, ITEMS[0][1].rpartition(" ")[0]),
     *odd_rows(),
 ]
 

@@ -23,7 +23,8 @@ def edited_lines(seed: int) -> list[str]:
             words = list(base)
             for _ in range(chance.randint(0, 3)):
                 at = chance.randint(0, len(words))
-                words[at : at + chance.randint(0, 1)] = chance.choices("abcde", k=chance.randint(0, 1))
+                inserted = chance.choices("abcde", k=chance.randint(0, 1))
+                words[at : at + chance.randint(0, 1)] = inserted
             lines.append(" ".join(words))
     chance.shuffle(lines)
     return ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
@@ -50,7 +51,8 @@ def test_odd_rows(spark):
     spaced = [(1, "Yes sir\n\n Yes\tsir\r\nYes madam\n"), (2, "Yes sir"), (None, "Yes madam")]
     untouched = [(n, 0 if t is None else t.count("\n") + 1, 0, t) for n, t in odd_rows()]
     expected = [(1, 5, 1, "Yes sir\n\nYes madam\n"), (2, 1, 1, ""), (None, 1, 1, ""), *untouched]
-    assert Counter(listed(dedup_lines(documents(spark, [*spaced, *odd_rows()])))) == Counter(expected)
+    found = dedup_lines(documents(spark, [*spaced, *odd_rows()]))
+    assert Counter(listed(found)) == Counter(expected)
 
 
 def test_lines_must_be_longer_than_the_edit_bound(spark):

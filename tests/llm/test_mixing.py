@@ -38,7 +38,7 @@ def test_targets_are_capped_reshared_and_met_on_every_run(spark):
     sources = [source for source, count in counts.items() for _ in range(count)]
     docs = [(n, prose(n, 10), source) for n, source in enumerate(sources)]
     usage = mix_of(spark, docs).usage()
-    # Of 1,500 words, the sources that weigh 5 hold only 40 and 360; the others share 1,100 by 2 to 1.
+    # Of 1,500 words, the sources that weigh 5 give only 40 and 360; the others share 1,100.
     targets = [(None, 180, 360, 360), ("B", 20, 40, 40)]
     targets += [("a", 400, pytest.approx(2200 / 3), 733), ("é", 400, pytest.approx(1100 / 3), 367)]
     assert rows(usage.groupBy("source", "source_size", "target").sum("taken")) == targets

@@ -47,5 +47,6 @@ def test_junk_and_wordless_texts_go_and_all_columns_stay(spark):
 
 def test_scores_do_not_depend_on_partitioning(spark):
     docs = documents(spark, DOCS)
-    first, second = (rows(classify_quality(docs.repartition(n), max_training_docs=90)) for n in (1, 5))
+    runs = (classify_quality(docs.repartition(n), max_training_docs=90) for n in (1, 5))
+    first, second = map(rows, runs)
     assert first == second and len(first) == len(DOCS)

@@ -21,7 +21,8 @@ DOCS = [
 
 
 def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
-    assert signed(fingerprint(" One\tTWO ", 3)) == spark.sql("SELECT xxhash64('one two')").first()[0]
+    (expected,) = spark.sql("SELECT xxhash64('one two')").first()
+    assert signed(fingerprint(" One\tTWO ", 3)) == expected
 
 
 def test_groups_match_a_comparison_of_all_pairs(spark):

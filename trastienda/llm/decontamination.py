@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trastienda.llm.documents import KEY, keyed, with_findings
@@ -64,7 +64,8 @@ class HammingIndex:
         self._fingerprints, self._radius, self._blocks = fingerprints, radius, []
         for block in np.array_split(np.arange(64), blocks):
             bits = [1 << int(bit) for bit in block]
-            flips = [sum(some) for n in range(radius // blocks + 1) for some in combinations(bits, n)]
+            counts = range(radius // blocks + 1)
+            flips = [sum(some) for count in counts for some in combinations(bits, count)]
             mask = np.uint64(sum(bits))
             order = np.argsort(fingerprints & mask)
             values = fingerprints[order] & mask
@@ -75,7 +76,8 @@ class HammingIndex:
         found = set()
         for mask, flips, values, order in self._blocks:
             probes = ((queries & mask)[:, None] ^ flips).ravel()
-            probe, at = spread_ranges(values.searchsorted(probes), values.searchsorted(probes, "right"))
+            firsts, ends = values.searchsorted(probes), values.searchsorted(probes, "right")
+            probe, at = spread_ranges(firsts, ends)
             query, stored = probe // len(flips), order[at]
             close = np.bitwise_count(queries[query] ^ self._fingerprints[stored]) <= self._radius
             found.update(zip(query[close].tolist(), stored[close].tolist()))
@@ -133,19 +135,19 @@ class _SameSizeItems:
 
     def matches(self, text: Shingles) -> Iterator[tuple[int | None, float, int, int]]:
         """The item id, similarity, start and size of each verified window."""
-        for starts in self._promising_starts(text):
-            covered = text[starts[0] : starts[-1] + self._size]
-            prints = covered.fingerprints(self._size)[starts - starts[0]]
+        size = min(self._size, len(text))
+        for starts in self._promising_starts(text, size):
+            prints = text[starts[0] : starts[-1] + size].fingerprints(size)[starts - starts[0]]
             for window, item in self._index.within_radius(prints):
                 start, (item_id, shingles) = int(starts[window]), self._items[item]
-                similarity = shingles.similarity(text[start : start + self._size])
+                similarity = shingles.similarity(text[start : start + size])
                 if similarity >= self._least:
-                    yield item_id, similarity, start, self._size
+                    yield item_id, similarity, start, size
 
-    def _promising_starts(self, text: Shingles) -> list[np.ndarray]:
+    def _promising_starts(self, text: Shingles, size: int) -> list[np.ndarray]:
         """A window's similarity is at most the share of its weight that any of the items has."""
-        known_weight = _window_sums(text.weights * _among(text.hashes, self.known), self._size)
-        starts = np.flatnonzero(known_weight / _window_sums(text.weights, self._size) >= self._least)
+        known_weight = _window_sums(text.weights * _among(text.hashes, self.known), size)
+        starts = np.flatnonzero(known_weight / _window_sums(text.weights, size) >= self._least)
         if not len(starts):
             return []
         return np.split(starts, np.flatnonzero(np.diff(starts // _WINDOWS_AT_ONCE)) + 1)
@@ -154,7 +156,7 @@ class _SameSizeItems:
 class _Shard:
     """A bounded part of the benchmark, indexed for the executors."""
 
-    def __init__(self, items: Iterable[tuple[int | None, str]], search: LeakSearch) -> None:
+    def __init__(self, items: Iterable[Row], search: LeakSearch) -> None:
         self._width = search.shingle_words
         by_size = defaultdict(list)
         for item_id, text in items:
@@ -177,16 +179,18 @@ class _Shard:
         return list(best.values())
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """One row per row of `docs`, telling which items of `benchmark` (item_id, text) it holds.
 
     Returns `doc_id`, `contaminated`, `similarity` (of its closest leak, 0 without one) and `leaks`,
     an array by item of `item_id`, `similarity`, `first_word` and `n_words`.
 
-    Case and punctuation are ignored. Null and empty texts are clean, and so is a text with fewer
-    words than the item. Items that are null or shorter than a shingle match nothing, as does an
-    empty benchmark. Of equally good windows the first is reported. Repeated documents get equal
-    rows, and repeated items count once.
+    Case and punctuation are ignored. Null and empty texts are clean, and a text with fewer words
+    than an item is a single window. Items that are null or shorter than a shingle match nothing, as
+    does an empty benchmark. Of equally good windows the first is reported. Repeated documents get
+    equal rows, and repeated items count once.
     """
     found = _leaks_by_document(docs, benchmark, search)
     return with_findings(docs, found).select(
@@ -201,7 +205,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    return with_findings(docs, _leaks_by_document(docs, benchmark, search), "left_anti").select("row.*")
+    found = _leaks_by_document(docs, benchmark, search)
+    return with_findings(docs, found, "left_anti").select("row.*")
 
 
 def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
@@ -212,8 +217,8 @@ def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _shards(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """Parts of the benchmark, each counted to hold no more than `max_bytes` beside its longest item."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text").distinct()
+    """Parts of the benchmark, each counted to hold at most `max_bytes` and one more item."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     size = F.octet_length("text")
     count = 1
     while True:

@@ -22,7 +22,7 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join `findings` on `KEY`. A document's own columns are packed into `row`, out of harm's way."""
+    """Join `findings` on `KEY`. A document's own columns are packed into `row`, so none clash."""
     return keyed(docs, F.struct("*").alias("row")).join(findings, KEY, how)
 
 

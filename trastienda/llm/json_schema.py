@@ -20,7 +20,8 @@ _VARIANT_TYPES = {
     "integer": r"BIGINT|DECIMAL\(\d+,0\)",
     "number": "BIGINT|DECIMAL|DOUBLE",
 }
-_CHECKED = {"type", "enum", "minimum", "maximum", "properties", "required", "additionalProperties", "items"}
+_ABOUT_MEMBERS = {"properties", "required", "additionalProperties"}
+_CHECKED = {"type", "enum", "minimum", "maximum", "items", *_ABOUT_MEMBERS}
 _ANNOTATIONS = {"title", "description", "default", "examples", "$schema"}
 
 
@@ -31,8 +32,10 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     boolean `additionalProperties` are checked. Any other constraint raises a ValueError.
     """
     unknown = schema.keys() - _CHECKED - _ANNOTATIONS
-    if unknown or not isinstance(schema.get("additionalProperties", True), bool):
-        raise ValueError(f"unsupported schema at {path}: {sorted(unknown) or 'additionalProperties'}")
+    if not isinstance(schema.get("additionalProperties", True), bool):
+        unknown.add("additionalProperties")
+    if unknown:
+        raise ValueError(f"unsupported keywords at {path}: {sorted(unknown)}")
 
     def has_type(*names: str) -> Column:
         return F.schema_of_variant(value).rlike(f"^({'|'.join(_VARIANT_TYPES[n] for n in names)})")
@@ -52,7 +55,7 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
         items = value.try_cast("array<variant>")
         each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
         found.append(F.flatten(each))
-    if schema.keys() & {"properties", "required", "additionalProperties"}:
+    if schema.keys() & _ABOUT_MEMBERS:
         members = value.try_cast("map<string, variant>")
         found.append(let(members, lambda bound: _member_violations(bound, schema, path)))
     return _gathered(found)
@@ -65,7 +68,8 @@ def _member_violations(members: Column, schema: Mapping, path: str) -> Column:
         for name in schema.get("required", [])
     ]
     for name, own_schema in properties.items():
-        found.append(violations(F.try_element_at(members, F.lit(name)), own_schema, f"{path}.{name}"))
+        member = F.try_element_at(members, F.lit(name))
+        found.append(violations(member, own_schema, f"{path}.{name}"))
     if not schema.get("additionalProperties", True):
         extra = F.filter(F.map_keys(members), lambda name: ~name.isin(list(properties)))
         found.append(F.transform(extra, lambda name: F.concat(F.lit(f"unexpected:{path}."), name)))

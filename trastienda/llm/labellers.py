@@ -45,6 +45,13 @@ class Profile:
     def per_word(self, count: float) -> float:
         return count / len(self.words)
 
+    def missing_vocabulary(self) -> float:
+        """How far the distinct words fall short of what Heaps' law expects of prose this long."""
+        return 1 - len(self.word_counts) / len(self.words) ** 0.85
+
+    def compression_gain(self) -> float:
+        return 1 - len(zlib.compress(self.text, 1)) / len(self.text)
+
     def repeated_line_share(self) -> float:
         lines = self.text.split(b"\n")
         return 1 - sum(map(len, set(lines))) / sum(map(len, lines))
@@ -76,10 +83,10 @@ LABELLERS = (
     Labeller("non-letters", lambda p: p.share_of_ink(b"#", b"0", b"."), 0.1, 0.3, 5),
     Labeller("capitals", lambda p: p.share_of_ink(b"A"), 0.15, 0.4, 3),
     Labeller("commonest word", lambda p: p.per_word(max(p.word_counts.values())), 0.15, 0.25, 20),
-    Labeller("reused words", lambda p: 1 - len(p.word_counts) / len(p.words) ** 0.85, 0.2, 0.45, 10),
+    Labeller("reused words", Profile.missing_vocabulary, 0.2, 0.45, 10),
     Labeller("repeated word pairs", Profile.repeated_pair_share, 0.25, 0.4, 5),
     Labeller("repeated lines", Profile.repeated_line_share, 0.1, 0.3, 10),
-    Labeller("compressible", lambda p: 1 - len(zlib.compress(p.text, 1)) / len(p.text), 0.62, 0.7, 20),
+    Labeller("compressible", Profile.compression_gain, 0.62, 0.7, 20),
 )
 
 

@@ -40,7 +40,7 @@ class SuffixAutomaton:
 
     @classmethod
     def of(cls, sample: bytes) -> SuffixAutomaton:
-        """Build it online, with at most two states and three edges per byte (Blumer et al., 1985)."""
+        """Build it online, with at most two states per byte (Blumer et al., 1985)."""
         moves: list[dict[int, int]] = [{}]
         links, depths, last = [-1], [0], 0
 
@@ -126,7 +126,8 @@ class LanguageIdentifier:
                 yield pa.record_batch(columns, ["doc_id", "lang_pred", "score", "bits_per_byte"])
 
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-        return texts.mapInArrow(run, "doc_id long, lang_pred string, score double, bits_per_byte double")
+        schema = "doc_id long, lang_pred string, score double, bits_per_byte double"
+        return texts.mapInArrow(run, schema)
 
     def _verdicts(self, texts: Sequence[bytes]) -> list[tuple[str, float, float | None]]:
         verdicts = [(UNDETERMINED, 0.0, None)] * len(texts)
@@ -140,7 +141,8 @@ class LanguageIdentifier:
         n_strips = -(-lengths[judged] // _STRIP)
         first_strips = np.cumsum(n_strips) - n_strips
         costs = np.array([automaton.bits_per_phrase for automaton in self.automata.values()])
-        phrases = [np.add.reduceat(a.count_phrases(strips), first_strips) for a in self.automata.values()]
+        by_strip = (automaton.count_phrases(strips) for automaton in self.automata.values())
+        phrases = [np.add.reduceat(counts, first_strips) for counts in by_strip]
 
         bits = np.array(phrases) * costs[:, None]
         winners, fewest = bits.argmin(axis=0), bits.min(axis=0)
@@ -176,7 +178,8 @@ def learn_languages(
     order = [F.xxhash64("passage"), "passage"]
     chosen = top_per_key(passages, ["lang"], order, n_passages, "rank")
     samples = chosen.groupBy("lang").agg(F.concat_ws(" ", F.sort_array(F.collect_list("passage"))))
-    return LanguageIdentifier({lang: SuffixAutomaton.of(_plain(text)) for lang, text in sorted(samples.collect())})
+    automata = {lang: SuffixAutomaton.of(_plain(text)) for lang, text in sorted(samples.collect())}
+    return LanguageIdentifier(automata)
 
 
 def _plain(text: str | None) -> bytes:

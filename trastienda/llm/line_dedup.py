@@ -132,16 +132,17 @@ def _line_numbers(lines: DataFrame) -> DataFrame:
 
 def _lines_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
-        return F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
+        return F.map_from_arrays("line_nos", F.transform("line_nos", lambda n: lines[n]))
 
     texts = keyed(docs, "text").join(wanted, KEY)
-    return texts.select(*KEY, F.inline(let(F.split("text", "\n"), pick))).distinct()
+    picked = F.explode(let(F.split("text", "\n"), pick)).alias("line_no", "line")
+    return texts.select(*KEY, picked).distinct()
 
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those of the distinct `lines` that have an earlier one within the edit bound."""
-    keys = "variant array<long>, gaps array<array<int>>"
-    packed = staged(map_rows(lines, partial(_variants, max_edits=max_edits), f"{_PLACE_TYPES}, {keys}"))
+    """The places of the distinct `lines` that have an earlier one within the edit bound."""
+    schema = f"{_PLACE_TYPES}, variant array<long>, gaps array<array<int>>"
+    packed = staged(map_rows(lines, partial(_variants, max_edits=max_edits), schema))
     variants = packed.select(*_PLACE, F.inline(F.arrays_zip("variant", "gaps")))
     variants = staged(_with_shared(variants, "variant"))
 

@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.documents import KEY, WORD, keyed, let, with_findings, words
+from trastienda.llm.documents import KEY, WORD, keyed, let, words
 from trastienda.llm.tasks import staged
+from trastienda.operators.dedup import first_per_key
 from trastienda.operators.joins import join_groups, lookup_join
 from trastienda.operators.ordered import total_before
 
@@ -37,7 +38,7 @@ class MixSettings:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """`source` and `weight`, dealing out `cycle` over and over by code point, the null source last."""
+    """`source` and `weight`, dealing out `cycle` over and over by code point, null last."""
     sources = docs.select("source").distinct().selectExpr("*", "isnull(source) AS last", "1 AS one")
     ranked = total_before(sources, [], ["last", "source"], "one", "rank")
     weight = F.lit([float(weight) for weight in cycle])[F.col("rank") % len(cycle)]
@@ -60,7 +61,9 @@ class Mix:
         self._docs = docs
         sized = keyed(docs, "doc_id", "source", F.size(words("text")).cast("bigint").alias("size"))
         counted = sized.groupBy(*sized.columns).agg(F.count("*").alias("copies"))
-        self._copies = staged(_numbered(counted, "copies", "copy").withColumn("origin", _origin("source")))
+        # A source's name as a join key that is never null.
+        origin = F.expr("coalesce('=' || source, '')")
+        self._copies = staged(_numbered(counted, "copies", "copy").withColumn("origin", origin))
         self._sources = _targets(self._copies, weights, settings)
         blocks = _shuffled_blocks(self._copies, self._sources, settings)
         slots = schedule(self._sources, settings.block_words)
@@ -71,9 +74,8 @@ class Mix:
         taken = self._pieces.groupBy(*_COPY).agg(F.sum("n_words").alias("taken"))
         targets = self._sources.select("origin", "source_size", "target")
         described = lookup_join(self._copies, targets, ["origin"], "inner", spread_by="version")
-        return described.join(taken, _COPY, "left").select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
-        )
+        used = described.join(taken, _COPY, "left").fillna({"taken": 0})
+        return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def texts(self) -> DataFrame:
         """The mix itself, to be read by `slot` and then `offset`: one row per piece of a document.
@@ -84,9 +86,8 @@ class Mix:
         piece = F.struct("slot", "offset", "epoch", "first_word", "n_words")
         # Copies of a row are gathered apart, so that no list outgrows one document's pieces.
         wanted = self._pieces.groupBy(*_COPY).agg(F.collect_list(piece).alias("pieces"))
-        distinct = self._docs.select("doc_id", "text", "source")
-        joined = with_findings(distinct, wanted, "inner")
-        joined = joined.where(F.col("origin") == _origin("row.source")).dropDuplicates(_COPY)
+        distinct = first_per_key(keyed(self._docs, "doc_id", "text"), KEY, ["doc_id"])
+        source = F.expr("substr(nullif(origin, ''), 2) AS source")
 
         def cut(spaced: Column) -> Column:
             def with_text(part: Column) -> Column:
@@ -95,13 +96,8 @@ class Mix:
 
             return F.transform("pieces", with_text)
 
-        spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\s*{WORD}\s*"), 0)
-        return joined.select("row.doc_id", "row.source", F.inline(let(spaced_words, cut)))
-
-
-def _origin(source: str) -> Column:
-    """A join key for a source that is never null."""
-    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+        spaced_words = F.regexp_extract_all("text", F.lit(rf"\s*{WORD}\s*"), 0)
+        return distinct.join(wanted, KEY).select("doc_id", source, F.inline(let(spaced_words, cut)))
 
 
 def _numbered(rows: DataFrame, count: str, name: str) -> DataFrame:

@@ -60,7 +60,7 @@ class Parser:
 
 
 class SortedStrings:
-    """The lexicographic ranks of byte strings, and the common prefixes of neighbours in that order."""
+    """The lexicographic ranks of byte strings, and how far neighbours in that order agree."""
 
     def __init__(self, strings: list[bytes]) -> None:
         padded = np.array(strings, f"S{max(map(len, strings)) + 1}")
@@ -69,14 +69,14 @@ class SortedStrings:
         self._common = np.append(0, (letters[1:] != letters[:-1]).argmax(axis=1))
 
     def ranks_at(self, depth: int, which: np.ndarray) -> np.ndarray:
-        """Ranks by the first `depth` bytes alone, for the strings `which`, all at least that long."""
+        """Ranks by the first `depth` bytes of the strings `which`, all at least that long."""
         return np.cumsum(self._common < depth)[self._ranks[which]]
 
 
 def lone_suffixes(
     contexts: list[bytes], cuts: np.ndarray, n_starts: np.ndarray, depth: int
 ) -> np.ndarray:
-    """A matrix of whether each context's suffix from each start is alone in its first `depth` bytes.
+    """By context and start, whether no other suffix has the same first `depth` bytes.
 
     A context's suffixes start at its first `n_starts` bytes, and its next phrase starts at `cuts`.
     The dictionary is sorted from the phrases' ends backwards, which ranks their suffixes of every

@@ -36,7 +36,8 @@ def hamming_links(rows: DataFrame, max_distance: int, max_bucket: int) -> DataFr
         raise ValueError("max_bucket must be at least 2 ** max_distance")
     segments = max_distance + 1
     whole_ring = _ring(F.lit(-1).cast("bigint"), segments).alias("ring")
-    pending = rows.select("fingerprint").distinct().select("*", F.lit(0).alias("bucket"), whole_ring)
+    distinct = rows.select("fingerprint").distinct()
+    pending = distinct.select("*", F.lit(0).alias("bucket"), whole_ring)
 
     ready = []
     while True:
@@ -60,7 +61,7 @@ def _ring(mask: Column, segments: int) -> Column:
     def cut(bits: Column) -> Column:
         def segment(number: int) -> Column:
             own = F.filter(bits, lambda _, nth: F.floor(nth * segments / F.size(bits)) == number)
-            return F.aggregate(own, F.lit(0).cast("bigint"), lambda joined, bit: joined.bitwiseOR(bit))
+            return F.aggregate(own, F.expr("0L"), lambda joined, bit: joined.bitwiseOR(bit))
 
         return F.array(*map(segment, range(segments)))
 

@@ -119,14 +119,15 @@ def _train(sample: DataFrame, label_model: LabelModel, dimensions: int, epochs:
     passes = examples.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     shuffled = passes.sortWithinPartitions("epoch", F.xxhash64("epoch", "lot"))
     descend = partial(_descend, dimensions=dimensions)
-    return shuffled.mapInArrow(descend, "weights array<double>, intercept double").first()
+    steps = shuffled.select("good", "indices", "values")
+    return steps.mapInArrow(descend, "weights array<double>, intercept double").first()
 
 
 def _descend(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
     """Stochastic gradient descent on the cross entropy with the probabilities in `good`."""
     weights, intercept = np.zeros(dimensions), 0.0
     for batch in batches:
-        columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("good", "indices", "values"))
+        columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
         for good, indices, values in zip(*columns):
             step = _LEARNING_RATE * (good - logistic(weights[indices] @ values + intercept))
             weights[indices] += step * values
@@ -141,7 +142,7 @@ def classify_quality(docs: DataFrame, min_score: float = 0.5, **fit_options: int
     get equal verdicts whatever their ids. `fit_options` go to `QualityClassifier.fit`.
     """
     score = QualityClassifier.fit(docs, **fit_options).score(F.col("text"))
-    return docs.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= min_score)
+    return docs.select("doc_id", score.alias("score"), (score >= min_score).alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, min_score: float = 0.5, **fit_options: int) -> DataFrame:

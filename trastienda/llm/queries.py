@@ -30,7 +30,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document which benchmark items it holds."""
-    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs = read_table(spark, data_dir, "documents")
+    return find_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

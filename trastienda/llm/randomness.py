@@ -105,8 +105,8 @@ def _neighbours(values: Column) -> tuple[Column, Column, Column]:
 
 def _runs(values: Column, symbols: Column) -> Column:
     """The runs test: how often neighbours lie in different halves of the alphabet."""
-    left, right, pairs = _neighbours(values)
-    changes = F.zip_with(left, right, lambda a, b: ((2 * a < symbols) != (2 * b < symbols)).cast("int"))
+    left, right, pairs = _neighbours(F.transform(values, lambda value: 2 * value < symbols))
+    changes = F.zip_with(left, right, lambda a, b: (a != b).cast("int"))
     return 2 * normal_tail((F.abs(_total(changes) - pairs / 2) - 0.5) / F.sqrt(pairs / 4))
 
 
@@ -125,7 +125,7 @@ def chi_squared_tail(statistic: Column, degrees: Column) -> Column:
 
 
 def normal_tail(score: Column) -> Column:
-    """The chance of a larger standard normal value, to within 0.3% (Börjesson and Sundberg, 1979)."""
+    """The chance of a larger standard normal value, by Börjesson and Sundberg's formula."""
 
     def tail(z: Column) -> Column:
         density = F.exp(-z * z / 2) / math.sqrt(2 * math.pi)

@@ -18,6 +18,7 @@ from trastienda.llm.randomness import with_randomness
 from trastienda.llm.tasks import staged
 from trastienda.operators.dedup import first_per_key
 from trastienda.operators.frames import stack
+from trastienda.operators.joins import lookup_join
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class Pattern:
 PATTERNS = (
     Pattern(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
     ),
@@ -48,6 +50,7 @@ KINDS = [*(pattern.kind for pattern in PATTERNS), RANDOM]
 _STEPS_PER_DECADE = 20
 _LAST_STEP = 30 * _STEPS_PER_DECADE
 _STRATUM = ["encoding", "length_class"]
+_MATCHES = "array<struct<token string, gap long, counts boolean>>"
 
 
 def scan_secrets(
@@ -75,7 +78,8 @@ def scan_secrets(
     is_token = F.col("rank") == KINDS.index(RANDOM)
     tokens = matches.where(is_token)
     random = _random_tokens(tokens.select("token").distinct(), false_discovery_rate)
-    findings = stack([matches.where(~is_token), tokens.join(random, "token", "left_semi")])
+    flagged = lookup_join(tokens, random, ["token"], "left_semi", spread_by="version")
+    findings = stack([matches.where(~is_token), flagged])
 
     def named(span: Column) -> Column:
         kind = F.lit(KINDS)[span["rank"]]
@@ -83,7 +87,8 @@ def scan_secrets(
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", "end")))
     spans = findings.groupBy(*KEY).agg(F.transform(in_order, named).alias("spans"))
-    return scanned.join(spans, KEY, "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    joined = scanned.join(spans, KEY, "left")
+    return joined.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def _scan(text: Column, pattern: Pattern) -> Column:
@@ -94,14 +99,13 @@ def _scan(text: Column, pattern: Pattern) -> Column:
         gaps = F.transform(F.slice(F.split(text, pattern.regex), 1, F.size(tokens)), F.length)
         groups = F.regexp_extract_all(text, regex, pattern.group) if pattern.group else tokens
         counts = F.transform(groups, lambda group: F.length(group) >= pattern.min_length)
-        zipped = F.arrays_zip(tokens, gaps, counts)
-        return F.when(F.size(tokens) > 0, zipped.cast("array<struct<token string, gap long, counts boolean>>"))
+        return F.when(F.size(tokens) > 0, F.arrays_zip(tokens, gaps, counts).cast(_MATCHES))
 
     return let(F.regexp_extract_all(text, regex, 0), described)
 
 
 def _located(scanned: DataFrame) -> DataFrame:
-    """A row per match that counts: the document's key, the pattern's `rank`, token, start and end."""
+    """A row per match that counts: the `KEY`, the pattern's `rank`, token, start and end."""
     matched = first_per_key(scanned.where(F.exists("scans", F.isnotnull)), KEY, ["doc_id"])
     by_pattern = matched.select(*KEY, F.posexplode("scans").alias("rank", "scan"))
     matches = by_pattern.select(*KEY, "rank", F.posexplode("scan").alias("nth", "match"))

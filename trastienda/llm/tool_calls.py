@@ -44,18 +44,20 @@ def link_messages(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     last. Messages that share a turn are ordered by a hash of their role and text.
     """
     messages = staged(_parsed(log, schemas))
-    first_use = F.min(F.struct("turn_order", "tie", "name", "needs")).alias("first")
+    first_use = F.min(F.struct("turn_order", "tie", "name", "partner", "needs")).alias("first")
     nodes = messages.where(F.isnotnull("node")).groupBy("node").agg(first_use)
     nodes = staged(nodes.select("node", "first.*"))
-    edges = nodes.select("node", F.inline("needs"))
-    edges = staged(_hash_join(edges, nodes.selectExpr("node AS before", "true AS known"), "before"))
+    known = nodes.selectExpr("node AS before", "true AS known")
+    edges = staged(_hash_join(nodes.select("node", F.inline("needs")), known, ["before"], "node"))
     places, cyclic = _topological_places(nodes, edges.where("known").select("before", "node"))
 
     dangling = edges.where("required AND known IS NULL").selectExpr("node", "true AS dangling")
-    findings = places.join(dangling.distinct(), "node", "left").join(cyclic, "node", "left")
-    linked = _hash_join(messages, findings.join(nodes.select("node", "tie"), "node"), "node", "tie")
-    partners = nodes.selectExpr("node AS partner", "name AS partner_name", "true AS paired")
-    linked = _hash_join(linked, partners, "partner")
+    partners = nodes.selectExpr("partner AS node", "name AS partner_name", "true AS paired")
+    facts = stack([nodes.selectExpr("node", "tie AS first"), places, cyclic, dangling, partners])
+    findings = facts.groupBy("node").agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
+    tool_use = _hash_join(messages.where(F.isnotnull("node")), findings, ["node"], "tie")
+    tool_use = tool_use.withColumn("place", F.expr("IF(tie = first, place, NULL)"))
+    linked = stack([tool_use, messages.where(F.isnull("node"))])
 
     described = linked.select(
         "conv_id",
@@ -96,7 +98,7 @@ def format_conversations(
 
 
 def _parsed(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """Each message with its `node` in the graph of calls, its `partner`, and the nodes it `needs`."""
+    """Each message with its `node` in the call graph, its `partner`, and the nodes it `needs`."""
     is_call, is_result = F.col("role") == CALL, F.col("role") == RESULT
     distinct = log.select("conv_id", F.col("turn").cast("bigint"), "role", "text").distinct()
     with_body = distinct.withColumn("body", F.when(is_call | is_result, F.try_parse_json("text")))
@@ -109,32 +111,33 @@ def _parsed(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
         return F.when(call_id.isNotNull(), name)
 
     def need(role: str, call_id: Column) -> Column:
-        return F.struct(node(F.lit(role), call_id).alias("before"), F.lit(role == CALL).alias("required"))
+        before = node(F.lit(role), call_id).alias("before")
+        return F.struct(before, F.lit(role == CALL).alias("required"))
 
     call_id, name = field("id", "string"), F.when(is_call, field("name", "string"))
     earlier = F.array_distinct(F.array_compact(field("depends_on", "array<string>")))
-    dependencies = F.transform(earlier, lambda other: F.array(need(CALL, other), need(RESULT, other)))
-    arguments = F.when(is_call, F.coalesce(field("arguments", "variant"), F.parse_json(F.lit("{}"))))
-    checks = (F.when(name == tool, violations(arguments, schema)) for tool, schema in schemas.items())
+    dependencies = F.transform(earlier, lambda one: F.array(need(CALL, one), need(RESULT, one)))
+    needs = F.when(is_call, F.flatten(dependencies)).otherwise(F.array(need(CALL, call_id)))
+    arguments = F.coalesce(field("arguments", "variant"), F.parse_json(F.lit("{}")))
+    payload = F.when(is_call, arguments).otherwise(field("content", "variant"))
+    checks = (F.when(name == tool, violations(arguments, schemas[tool])) for tool in schemas)
     return with_body.select(
         *distinct.columns,
         F.coalesce("turn", F.lit(_NO_TURN)).alias("turn_order"),
-        F.xxhash64("turn", F.isnull("role"), "role", "text").alias("tie"),
+        F.xxhash64("conv_id", "turn", F.isnull("role"), "role", "text").alias("tie"),
         call_id.alias("call_id"),
         name.alias("name"),
         node(F.col("role"), call_id).alias("node"),
         node(F.when(is_call, RESULT).otherwise(CALL), call_id).alias("partner"),
-        F.when(is_call, F.flatten(dependencies)).otherwise(F.array(need(CALL, call_id))).alias("needs"),
+        needs.alias("needs"),
         F.when(is_call & (F.size(earlier) > 0), F.sort_array(earlier)).alias("depends_on"),
-        F.to_json(F.when(is_call, arguments).otherwise(field("content", "variant"))).alias("payload"),
+        F.to_json(payload).alias("payload"),
         F.when(is_call, F.coalesce(*checks, F.array(F.lit("unknown_tool")))).alias("violations"),
     )
 
 
-def _hash_join(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
-    """A left join with one row per key, which spreads hot keys, null among them, over all tasks."""
-    spread = rows.withColumn("_spread", F.xxhash64(*rows.columns[:2], rows.columns[-1]))
-    return lookup_join(spread, lookup.hint("shuffle_hash"), keys, "left", "_spread").drop("_spread")
+def _hash_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    return lookup_join(rows, lookup.hint("shuffle_hash"), keys, "left", spread_by)
 
 
 def _topological_places(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -145,12 +148,12 @@ def _topological_places(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame,
     only the longest chain of misplaced messages counts. A place remembers the nodes that pushed it
     there, and no node is moved by a push that came from itself.
     """
-    trail = F.array("node").alias("trail")
-    places = nodes.select("node", F.struct("turn_order", F.lit(0).alias("delay"), trail).alias("place"))
+    own_turn = F.expr("struct(turn_order, 0 AS delay, array(node) AS trail)")
+    places = nodes.select("node", own_turn.alias("place"))
+    in_order = F.expr("(pusher.turn_order, pusher.delay) < (place.turn_order, place.delay)")
     while True:
         earlier = places.selectExpr("node AS before", "place AS pusher")
-        compared = _hash_join(edges, earlier, "before").join(places, "node")
-        late = compared.where("(pusher.turn_order, pusher.delay) >= (place.turn_order, place.delay)")
+        late = _hash_join(edges, earlier, ["before"], "node").join(places, "node").where(~in_order)
         late = staged(late.withColumn("cyclic", F.array_contains("pusher.trail", F.col("node"))))
         movable = late.where("NOT cyclic")
         if movable.isEmpty():
