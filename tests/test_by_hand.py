@@ -124,8 +124,8 @@ def test_feed_audits(spark, tiny_shop):
 def test_product_keys_ignore_the_session_settings(spark, tiny_shop):
     usual = rows(reports.list_dim_products(spark, tiny_shop), "product_id", "product_pk")
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert rows(reports.list_dim_products(spark, tiny_shop), "product_id", "product_pk") == usual
-    assert [product for product, _ in usual] == ["desk", "lamp"]
+        other = rows(reports.list_dim_products(spark, tiny_shop), "product_id", "product_pk")
+    assert other == usual and [product for product, _ in usual] == ["desk", "lamp"]
 
 
 def test_a_backlog_that_starts_in_mid_year_inherits_open_tickets(spark, tiny_shop):

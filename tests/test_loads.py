@@ -56,8 +56,9 @@ def test_json_numbers_are_loaded_as_they_were_written(spark, warehouse, tmp_path
         text = json.dumps(record("payment", transaction_id="ID", amount="AMOUNT"))
         return text.replace('"ID"', order_id).replace('"AMOUNT"', amount)
 
+    payments = [payment("1.10", "2.6749999999999998"), payment("1.1", "1e1")]
     files = {
-        FILE_NAMES["payment"]: f"[{payment('1.10', '2.6749999999999998')}, {payment('1.1', '1e1')}]",
+        FILE_NAMES["payment"]: f"[{', '.join(payments)}]",
         FILE_NAMES["customer"]: [record("customer", name=7, address={"country": 52})],
     }
     run_etl(spark, write_json_delivery(tmp_path / "in", files), warehouse.path)

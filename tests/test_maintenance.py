@@ -58,7 +58,8 @@ def test_compaction_rewrites_only_scattered_months_and_frees_them(warehouse):
     assert compact(warehouse) == []
     compacted = data_files(table.path)
     assert (rows(table.read()), table.row_count(), len(compacted)) == (before, 5, 3)
-    assert [file.parent.parent.name for file in files & compacted] == ["adjustment_month=2024-01-01"]
+    (untouched,) = files & compacted
+    assert "adjustment_month=2024-01-01" in untouched.parts
     compact(warehouse)
     assert data_files(table.path) == compacted
 

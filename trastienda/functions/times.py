@@ -19,7 +19,7 @@ _DAY_FIRST = rf"^\d\d/\d\d/{_YEAR}(?: {_CLOCK})?\z"
 
 @dataclass(frozen=True)
 class Calendar:
-    """The days to report on. Rows dated outside them, as in 1970 or 2099, are stored but left out."""
+    """The days to report on. Rows dated outside them, as in 2099, are stored but left out."""
 
     first_day: date
     last_day: date

@@ -311,7 +311,8 @@ def _in_two_runs() -> dict[str, str]:
         "loaded": """
             FROM attempt WHERE customer_id IS NOT NULL
             QUALIFY natural_id IS NULL
-                OR row_number() OVER (PARTITION BY feed, natural_id ORDER BY run_no, source_seq) = 1""",
+                OR row_number() OVER (
+                    PARTITION BY feed, natural_id ORDER BY run_no, source_seq) = 1""",
     }
 
 

@@ -54,19 +54,20 @@ def _retry(warehouse: Warehouse, fact: Fact, customers: CustomerLookup, run: Run
     tried = durable(ordered)
 
     if not tried.where("customer_pk IS NOT NULL").isEmpty():
-        start = table.head().last_key + 1
-        recovered = number_rows(tried.where("rejection IS NULL"), "place", spec.surrogate_key, start)
+        key, start = spec.surrogate_key, table.head().last_key + 1
+        recovered = number_rows(tried.where("rejection IS NULL"), "place", key, start)
         kept_out = [tried.where("rejection IS NOT NULL"), quarantine.where(~is_waiting)]
         rows = stack([spec.stamped(recovered, run.loaded_at), *kept_out])
         table.write(rows, replacing_quarantine=loads).commit()
 
+    outcome = F.when(is_waiting, "waiting").otherwise(F.nvl("rejection", F.lit("recovered")))
     return tried.select(
         F.lit(fact.feed.name).alias("feed"),
         "source_seq",
         "received_at",
         F.col(spec.natural_id).alias("natural_id"),
         F.expr("IF(customer_pk IS NULL, NULL, customer_id) AS customer_id"),
-        F.when(is_waiting, "waiting").otherwise(F.nvl("rejection", F.lit("recovered"))).alias("outcome"),
+        outcome.alias("outcome"),
     )
 
 
@@ -107,8 +108,10 @@ def _erase(table: Table, ids: DataFrame) -> None:
     loads = [load for (load,) in hit.collect()]
     if not loads and matched(quarantine, "left_semi").isEmpty():
         return
-    # A rewritten row would pass for its key's newest, so upserted tables are rewritten whole.
-    loads, rows = (head.loads, table.read()) if table.spec.upsert_key else (loads, table.read_loads(loads))
+    rows = table.read_loads(loads)
+    if table.spec.upsert_key:
+        # A rewritten row would pass for its key's newest, so upserted tables are rewritten whole.
+        loads, rows = head.loads, table.read()
     remaining = matched(stack([rows, quarantine]), "left_anti")
     table.write(remaining, replacing=loads, replacing_quarantine=head.quarantine).commit()
 

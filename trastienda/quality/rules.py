@@ -33,7 +33,7 @@ class RuleError(ValueError):
 
 @dataclass(frozen=True)
 class Rule:
-    """A SQL `condition` that each row of a table must meet, unless a column that it names is null."""
+    """A SQL `condition` that a table's rows must meet, unless a column that it names is null."""
 
     name: str
     table: str
@@ -77,7 +77,7 @@ class RuleCheck:
             if STAR_TABLES.get(rule.table) not in LOADED_TABLES:
                 raise RuleError(f"rule {rule.name} names the unknown table {rule.table}")
             if rule.severity not in (ERROR, WARNING) or "," in rule.name:
-                raise RuleError(f"rule {rule.name} needs a known severity, and a name without commas")
+                raise RuleError(f"rule {rule.name} has an unknown severity, or a comma in its name")
             try:
                 tables[rule.table].select(rule.is_broken())
             except AnalysisException as error:
@@ -96,7 +96,7 @@ class RuleCheck:
         """Every rule with its number of `offenders`, which may be 0."""
         schema = "rule string, table_name string, severity string, condition string"
         rules = small_frame(offenders.sparkSession, map(astuple, self._rules), schema)
-        broken = offenders.select("table_name", F.explode(F.split("broken_rules", ",")).alias("rule"))
+        broken = offenders.withColumn("rule", F.explode(F.split("broken_rules", ",")))
         counts = broken.groupBy("rule", "table_name").agg(F.count("*").alias("offenders"))
         return rules.join(counts, ["rule", "table_name"], "left").fillna({"offenders": 0})
 

@@ -81,9 +81,8 @@ def value_scores(
         "frequency_score": F.col("total_orders"),
         "monetary_score": F.col("total_sales"),
     }
-    buyers = durable(
-        customers.select("customer_id", "country").join(buying_habits(orders, period), "customer_id")
-    )
+    habits = buying_habits(orders, period)
+    buyers = durable(customers.select("customer_id", "country").join(habits, "customer_id"))
     values = buyers.unpivot(
         "country",
         [merit.cast(MONEY_TOTAL).alias(score) for score, merit in merits.items()],

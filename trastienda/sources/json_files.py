@@ -66,7 +66,7 @@ def blank_files(files: DataFrame, listed: DataFrame | None = None) -> DataFrame:
 
 
 def offered_files(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
-    """The URI of each file in one batch of `watch_files`, from the log in the stream's checkpoint."""
+    """The URI of each file in one batch of `watch_files`, from the stream's checkpoint."""
     offsets = Folder(spark, checkpoint).read_text(f"offsets/{batch_id}")
     entry = json.loads(offsets.splitlines()[-1])["logOffset"]
     source_log = f"{checkpoint}/sources/0/{{{entry},{entry}.compact}}"

@@ -66,7 +66,7 @@ def start_file_ingest(
 
 
 def _quarantine(warehouse: Warehouse, files: DataFrame, run: Run) -> None:
-    """Store a batch's bad files, and its files of zero bytes, which Spark offers but never reads."""
+    """Store a batch's bad files, and its files of zero bytes, which Spark lists but skips."""
     offered = offered_files(warehouse.spark, progress_folder(warehouse, _JOB), run.batch_id)
     bad = stack([files.where("status <> 'ok'"), validate_files(blank_files(files, offered))])
     append_batch(warehouse.table(QUARANTINED_FILES), bad, run)

@@ -9,7 +9,15 @@ from trastienda.operators.frames import stack
 from trastienda.operators.joins import lookup_join
 from trastienda.operators.ordered import greatest_before, last_before, total_before
 from trastienda.warehouse.cleaning import clean_customers
-from trastienda.warehouse.schema import BIGINT, CUSTOMER_ATTRIBUTES, FLAG, INT, TEXT, TIME, TableSpec
+from trastienda.warehouse.schema import (
+    BIGINT,
+    CUSTOMER_ATTRIBUTES,
+    FLAG,
+    INT,
+    TEXT,
+    TIME,
+    TableSpec,
+)
 
 CUSTOMER_VERSIONS = TableSpec(
     "customer_versions",
@@ -41,7 +49,8 @@ def customer_versions(records: DataFrame) -> DataFrame:
     )
     compared = last_before(states, ["customer_id"], ["version_seq"], "state", "state_before")
     changes = compared.where("state IS DISTINCT FROM state_before").drop("state_before")
-    counted = total_before(changes.withColumn("one", F.lit(1)), ["customer_id"], ["version_seq"], "one", "earlier")
+    changes = changes.withColumn("one", F.lit(1))
+    counted = total_before(changes, ["customer_id"], ["version_seq"], "one", "earlier")
     versions = counted.selectExpr("*", "state.*", "int(earlier + 1) AS version_no")
     ends = counted.selectExpr("customer_id", "int(earlier) AS version_no", "valid_from AS valid_to")
     return versions.join(ends, _VERSION, "left").withColumn("is_current", F.isnull("valid_to"))

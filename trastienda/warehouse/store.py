@@ -142,7 +142,7 @@ class Table:
         return self._scan("quarantine", self._all_columns, self.head().quarantine).drop(LOAD_ID)
 
     def row_count(self) -> int:
-        """The number of committed rows, which the commit itself tells for all but running totals."""
+        """The number of committed rows, which the commit tells for all but running totals."""
         head, spec = self.head(), self.spec
         if spec.upsert_key and not spec.surrogate_key and len(head.loads) > 1:
             return self.read().count()
