@@ -63,7 +63,7 @@ def test_leaks_match_a_search_of_all_windows(spark, items, search):
 
 def test_clean_documents_keep_all_their_columns(spark, items):
     docs = documents(spark, DOCS[:6])
-    clean = drop_contaminated(docs, items)
+    clean = drop_contaminated(docs, items, LeakSearch(shard_bytes=100))
     assert (clean.columns, values(clean, "doc_id")) == (docs.columns, [3, 4])
 
 

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -192,8 +193,11 @@ def find_leaks(
     does an empty benchmark. Of equally good windows the first is reported. Repeated documents get
     equal rows, and repeated items count once.
     """
-    found = _leaks_by_document(docs, benchmark, search)
-    return with_findings(docs, found).select(
+    texts = keyed(docs, "text")
+    found = stack([_scan(texts, items, search) for items in _shards(benchmark, search.shard_bytes)])
+    leak = F.struct("item_id", "similarity", "first_word", "n_words")
+    leaks = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
+    return with_findings(docs.select("doc_id", "text"), leaks).select(
         "row.doc_id",
         F.isnotnull("leaks").alias("contaminated"),
         F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
@@ -205,15 +209,19 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    found = _leaks_by_document(docs, benchmark, search)
-    return with_findings(docs, found, "left_anti").select("row.*")
+    *earlier, last = _shards(benchmark, search.shard_bytes)
+    for items in earlier:
+        docs = staged(_clean_rows(docs, items, search))
+    return _clean_rows(docs, last, search)
 
 
-def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    texts = keyed(docs, "text")
-    found = stack([_scan(texts, items, search) for items in _shards(benchmark, search.shard_bytes)])
-    leak = F.struct("item_id", "similarity", "first_word", "n_words")
-    return found.groupBy(*KEY).agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
+def _clean_rows(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    shard = _Shard(items.collect(), search)
+
+    def is_clean(texts: pa.Array) -> pa.Array:
+        return pa.array([not shard.leaks(text.as_py()) for text in texts], pa.bool_())
+
+    return docs.where(F.arrow_udf(is_clean, "boolean")("text"))
 
 
 def _shards(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
