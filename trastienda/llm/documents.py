@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, \s is exactly the space and the controls from tab to carriage return.
+WORD = r"\S+"
 
 # A document is its id and a hash of its text, so null and reused ids never mix up two texts.
 # Sorting by the key gives the order of ids, with null ids last.
