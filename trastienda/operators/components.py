@@ -3,11 +3,14 @@
 Every node merges into whichever of itself and its neighbours hashes lowest, with a new hash in
 each pass. That removes a constant share of the nodes whatever the graph's shape, so long chains
 need only logarithmically many passes, each smaller than the one before (Bögeholz, Brand and
-Todor, "In-database connected component analysis", ICDE 2020).
+Todor, "In-database connected component analysis", ICDE 2020). Merging into the lowest node
+itself has no such guarantee but collapses a star at once, so it is used while it halves the edges.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +25,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to nothing but themselves are left out.
     """
     edges = _simplified(edges)
-    merges = []
-    while not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
+    merges, edges_before = [], math.inf
+    while remaining := edges.count():
+        seed = None if 2 * remaining <= edges_before else len(merges)
+        merges.append(_merge_targets(edges, seed))
+        edges_before = remaining
         for end, other_end in (("a", "b"), ("b", "a")):
             edges = _relabel(edges, end, merges[-1], spread_by=other_end)
         edges = _simplified(edges)
 
-    labels = merges.pop() if merges else _merge_targets(edges, seed=0)
+    labels = merges.pop() if merges else _merge_targets(edges, seed=None)
     for earlier in reversed(merges):
         labels = _relabel(earlier, "component", labels, spread_by="node")
     return labels.select("node", "component")
@@ -40,9 +45,10 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return durable(proper.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int | None) -> DataFrame:
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
+        rank = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), node)
+        return F.struct(rank.alias("hash"), F.col(node).alias("id"))
 
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     lowest = F.min(F.least(ranked("node"), ranked("neighbour")))
