@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm.documents import let
+from trastienda.llm.hashing import signed
 from trastienda.llm.tasks import map_buckets, staged
 from trastienda.operators.frames import stack
 from trastienda.operators.joins import lookup_join
@@ -35,9 +36,9 @@ def hamming_links(rows: DataFrame, max_distance: int, max_bucket: int) -> DataFr
     if not 0 <= max_distance < max_bucket.bit_length():
         raise ValueError("max_bucket must be at least 2 ** max_distance")
     segments = max_distance + 1
-    whole_ring = _ring(F.lit(-1).cast("bigint"), segments).alias("ring")
-    distinct = rows.select("fingerprint").distinct()
-    pending = distinct.select("*", F.lit(0).alias("bucket"), whole_ring)
+    ring = [sum(1 << b for b in range(64) if b * segments // 64 == n) for n in range(segments)]
+    whole = {"bucket": F.lit(0), "ring": F.lit(list(map(signed, ring))).cast("array<long>")}
+    pending = rows.select("fingerprint").distinct().withColumns(whole)
 
     ready = []
     while True:
