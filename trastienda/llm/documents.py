@@ -23,8 +23,12 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join `findings` on `KEY`. A document's own columns are packed into `row`, so none clash."""
-    return keyed(docs, F.struct("*").alias("row")).join(findings, KEY, how)
+    """Join `findings` on `KEY`. A document's own columns are packed into `row`, so none clash.
+
+    Findings grow with the corpus, so they are never broadcast. Each task hashes its share of them,
+    and the texts stream past without being sorted.
+    """
+    return keyed(docs, F.struct("*").alias("row")).join(findings.hint("shuffle_hash"), KEY, how)
 
 
 def words(text: Column | str) -> Column:

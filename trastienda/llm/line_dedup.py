@@ -134,8 +134,8 @@ def _lines_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.map_from_arrays("line_nos", F.transform("line_nos", lambda n: lines[n]))
 
-    texts = keyed(docs, "text").join(wanted, KEY)
-    picked = F.explode(let(F.split("text", "\n"), pick)).alias("line_no", "line")
+    texts = with_findings(docs, wanted, "inner")
+    picked = F.explode(let(F.split("row.text", "\n"), pick)).alias("line_no", "line")
     return texts.select(*KEY, picked).distinct()
 
 
