@@ -69,7 +69,7 @@ def final_statuses(orders: DataFrame, records: DataFrame) -> DataFrame:
     rank = F.nullif(F.array_position(precedence, normalise("status")), F.lit(0)).cast("int")
     settled = records.groupBy(F.col("transaction_id").alias("order_id")).agg(
         F.count_distinct("payment_id").alias("attempts"),
-        F.element_at(precedence, F.min(rank)).alias("final_status"),
+        F.try_element_at(precedence, F.min(rank)).alias("final_status"),
     )
     outdated = F.isnotnull("final_status") & ~normalise("status").eqNullSafe(F.col("final_status"))
     earned = F.expr("IF(final_status = 'completed', total_amount, 0)")
