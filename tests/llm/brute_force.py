@@ -102,7 +102,7 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

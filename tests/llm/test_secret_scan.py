@@ -58,7 +58,7 @@ def test_the_normal_tail_is_close(spark):
 
 def test_the_query_digests_the_pattern_spans(spark, tmp_path):
     documents(spark, [(1, "token=" + "a" * 32)]).write.parquet(str(tmp_path / "documents.parquet"))
-    listing = "assign:0:38,hex:6:38"
+    listing = "assign:6:38,hex:6:38"
     digest = hashlib.sha256(listing.encode()).hexdigest()
     assert listed(secrets(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, listing)]
 

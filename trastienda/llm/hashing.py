@@ -14,7 +14,9 @@ _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
 _ASCII_SIGNS_TO_SPACE = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 # Spaces and punctuation beyond ASCII: Latin-1, general, ideographic and full-width.
-_OTHER_SIGNS = re.compile("[\x80-\xbf -⁯　-〄〈-〠！-／：-＠]")
+_OTHER_SIGNS = re.compile(
+    r"[\x80-\xbf\u2000-\u206f\u3000-\u3004\u3008-\u3020\uff01-\uff0f\uff1a-\uff20]"
+)
 
 
 def folded_words(text: str | None) -> list[bytes]:

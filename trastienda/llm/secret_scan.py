@@ -23,7 +23,7 @@ from trastienda.operators.joins import lookup_join
 
 @dataclass(frozen=True)
 class Pattern:
-    """Leftmost, non-overlapping matches, which count if `group` has `min_length` characters."""
+    """Leftmost, non-overlapping matches, whose last `group` is a secret if it is long enough."""
 
     kind: str
     regex: str
@@ -50,7 +50,7 @@ KINDS = [*(pattern.kind for pattern in PATTERNS), RANDOM]
 _STEPS_PER_DECADE = 20
 _LAST_STEP = 30 * _STEPS_PER_DECADE
 _STRATUM = ["encoding", "length_class"]
-_MATCHES = "array<struct<token string, gap long, counts boolean>>"
+_MATCHES = "array<struct<token string, gap long, secret_length long>>"
 
 
 def scan_secrets(
@@ -58,7 +58,7 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, and `spans`, an array of `kind`, `start` and `end`.
 
-    A span is a whole match of one of `PATTERNS`, or has the kind `random`: a run of at least
+    A span is the secret in a match of `PATTERNS`, or has the kind `random`: a run of at least
     `min_token_length` letters, digits and `+/_-` that passes for random in some encoding. Of the
     tokens that are cleared as not random, about `false_discovery_rate` at most are expected to be
     random after all. Offsets count code points from 0 and ends are exclusive. Spans of different
@@ -92,14 +92,15 @@ def scan_secrets(
 
 
 def _scan(text: Column, pattern: Pattern) -> Column:
-    """Each match as its `token`, the `gap` since the match before, and whether it `counts`."""
+    """Each match as its `token`, the `gap` since the match before, and any `secret_length`."""
     regex = F.lit(pattern.regex)
 
     def described(tokens: Column) -> Column:
         gaps = F.transform(F.slice(F.split(text, pattern.regex), 1, F.size(tokens)), F.length)
         groups = F.regexp_extract_all(text, regex, pattern.group) if pattern.group else tokens
-        counts = F.transform(groups, lambda group: F.length(group) >= pattern.min_length)
-        return F.when(F.size(tokens) > 0, F.arrays_zip(tokens, gaps, counts).cast(_MATCHES))
+        lengths = F.transform(groups, F.length)
+        counted = F.transform(lengths, lambda length: F.when(length >= pattern.min_length, length))
+        return F.when(F.size(tokens) > 0, F.arrays_zip(tokens, gaps, counted).cast(_MATCHES))
 
     return let(F.regexp_extract_all(text, regex, 0), described)
 
@@ -110,10 +111,10 @@ def _located(scanned: DataFrame) -> DataFrame:
     by_pattern = matched.select(*KEY, F.posexplode("scans").alias("rank", "scan"))
     matches = by_pattern.select(*KEY, "rank", F.posexplode("scan").alias("nth", "match"))
     so_far = Window.partitionBy(*KEY, "rank").orderBy("nth")
-    length = F.length("match.token")
-    placed = matches.withColumn("end", F.sum(F.col("match.gap") + length).over(so_far))
-    start = (F.col("end") - length).alias("start")
-    return placed.where("match.counts").select(*KEY, "rank", "match.token", start, "end")
+    end = F.sum(F.col("match.gap") + F.length("match.token")).over(so_far)
+    placed = matches.withColumn("end", end).where(F.isnotnull("match.secret_length"))
+    start = (F.col("end") - F.col("match.secret_length")).alias("start")
+    return placed.select(*KEY, "rank", "match.token", start, "end")
 
 
 def _random_tokens(tokens: DataFrame, false_discovery_rate: float) -> DataFrame:

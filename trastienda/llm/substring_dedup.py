@@ -121,7 +121,8 @@ def _contexts(
 
 def _unrepeated_starts(contexts: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
     """Ranges of the contexts' starts whose strings occur only once in the corpus."""
-    distinct = staged(_tallied(contexts.withColumn("copies", F.lit(1)), ["bucket", "cut", "context"]))
+    each_once = contexts.withColumn("copies", F.lit(1))
+    distinct = staged(_tallied(each_once, ["bucket", "cut", "context"]))
     bucketed = distinct.where(F.isnotnull("bucket"))
     sizes = bucketed.groupBy("bucket").count()
     overfull = staged(sizes.where(F.col("count") > max_bucket).select("bucket"))
