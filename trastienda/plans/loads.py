@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import stack
@@ -122,8 +122,9 @@ def prepare_customers(
     if run.enforce_limits:
         refuse_breaches(stage_customers(with_breaches(records, CUSTOMER), scope))
 
-    triaged = durable(triage_customers(records, scope))
-    staged, extracted = triaged.where("rejection IS NULL"), triaged.count()
+    seen = Observation()
+    triaged = durable(triage_customers(records, scope).observe(seen, F.expr("count(*) AS records")))
+    staged, extracted = triaged.where("rejection IS NULL"), seen.get["records"]
     one_per_id = durable(merge_customers(staged)) if scope else staged
     left_out = triaged.where("rejection IS NOT NULL")
     rows = write_customer_upsert(table, one_per_id, left_out, extracted, run)
