@@ -210,6 +210,17 @@ def test_the_star_grows_without_changing_keys_or_other_columns(warehouse):
     assert warehouse.table(REVIEWS).head().loads == review_loads
 
 
+def test_facts_keyed_during_their_load_are_written_once(warehouse):
+    lost = [{"product_id": "repeat"}, {"review_id": "R2", "product_id": "x", "customer_id": "C9"}]
+    feeds = {"customer": [{}], "review": [{}, *lost], "inventory": [{"product_id": "desk"}]}
+    load(warehouse, Run(key_products=True), **feeds)
+    build_star(warehouse)
+    keys = rows(warehouse["dim_products"], "product_id", "product_pk")
+    assert [product for product, _ in keys] == ["desk", "lamp"]
+    assert rows(warehouse["reviews"], "product_id", "product_pk") == keys[1:]
+    assert warehouse.table(REVIEWS).head().version == 1
+
+
 def test_the_iso_week_stands_beside_the_calendar_year(spark):
     days = {day: fields for day, *fields in rows(calendar(spark))}
     assert len(days) == 1096

@@ -151,7 +151,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_of(args: argparse.Namespace) -> Run:
     named = {"run_id": args.run_id} if args.run_id else {}
-    return Run(enforce_limits=args.enforce_limits, **named)
+    return Run(enforce_limits=args.enforce_limits, key_products=True, **named)
 
 
 def _trigger_of(args: argparse.Namespace) -> Trigger:

@@ -13,14 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.operators.frames import small_frame
 from trastienda.operators.joins import lookup_join
-from trastienda.plans.loads import LoadReport, PreparedLoad, Run, prepare_customers, prepare_fact
-from trastienda.plans.star import build_star
+from trastienda.plans.loads import (
+    LoadReport,
+    PreparedLoad,
+    Run,
+    prepare_customers,
+    prepare_fact,
+    products_to_store,
+)
+from trastienda.plans.star import build_star, extend_products
 from trastienda.scratch import durable
 from trastienda.session import side_by_side
 from trastienda.sources.delivery import read_delivery
 from trastienda.sources.feeds import CUSTOMER, Feeds, read_feeds
 from trastienda.warehouse.limits import LimitError
-from trastienda.warehouse.schema import CUSTOMERS, LOADED_TABLES
+from trastienda.warehouse.schema import CUSTOMERS, LOADED_TABLES, PRODUCT_FACTS
 from trastienda.warehouse.staging import FACTS, CustomerLookup, Fact, stage_customers
 from trastienda.warehouse.store import Table, Warehouse
 
@@ -63,24 +70,30 @@ def load_feeds(
     run = run or Run()
     log.info("run %s is loading %s", run.run_id, warehouse.path)
     facts = [fact for fact in FACTS.values() if fact.feed.name in feeds]
+    keyed = [fact for fact in facts if run.key_products and fact.table in PRODUCT_FACTS]
+    dependent = [fact for fact in facts if fact.link or fact in keyed]
 
     def load_fact(fact: Fact, customers: CustomerLookup | None = None) -> LoadReport:
         prepare = partial(prepare_fact, warehouse, fact, feeds[fact.feed.name], customers, run)
         return _load_table(warehouse.table(fact.table), run, prepare)
 
-    def load_customers_and_their_facts() -> list[LoadReport]:
-        reports, linked = [], [fact for fact in facts if fact.link]
+    def load_dimensions_then_facts() -> list[LoadReport]:
+        reports, waiting = [], dependent
         if CUSTOMER.name in feeds:
             prepare = partial(prepare_customers, warehouse, feeds[CUSTOMER.name], run, scope)
             reports.append(_load_table(warehouse.table(CUSTOMERS), run, prepare))
             if reports[0].status != "loaded":
-                return reports + [_skipped(warehouse.table(fact.table)) for fact in linked]
+                reports += [_skipped(warehouse.table(fact.table)) for fact in waiting if fact.link]
+                waiting = [fact for fact in waiting if not fact.link]
         customers = _customer_lookup(warehouse, feeds, scope)
-        jobs = [partial(load_fact, fact, customers) for fact in linked]
+        if naming := [fact for fact in waiting if fact in keyed]:
+            ids = [products_to_store(warehouse, f, feeds[f.feed.name], customers) for f in naming]
+            extend_products(warehouse, ids, run)
+        jobs = [partial(load_fact, fact, customers) for fact in waiting]
         return reports + side_by_side(warehouse.spark, jobs)
 
-    independent = [partial(load_fact, fact) for fact in facts if not fact.link]
-    reports, *others = side_by_side(warehouse.spark, [load_customers_and_their_facts, *independent])
+    independent = [partial(load_fact, fact) for fact in facts if fact not in dependent]
+    reports, *others = side_by_side(warehouse.spark, [load_dimensions_then_facts, *independent])
     by_name = {report.table_name: report for report in (*reports, *others)}
     return [by_name[spec.name] for spec in LOADED_TABLES if spec.name in by_name]
 

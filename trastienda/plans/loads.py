@@ -17,13 +17,15 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from trastienda.operators.dedup import first_per_id
 from trastienda.operators.frames import stack
 from trastienda.operators.joins import narrowed_to
 from trastienda.operators.numbering import number_rows
 from trastienda.scratch import durable
 from trastienda.sources.feeds import CUSTOMER
+from trastienda.warehouse.dimensions import with_product_keys
 from trastienda.warehouse.limits import refuse_breaches, with_breaches
-from trastienda.warehouse.schema import CUSTOMERS
+from trastienda.warehouse.schema import CUSTOMERS, DIM_PRODUCTS, PRODUCT_FACTS
 from trastienda.warehouse.staging import (
     REJECTIONS,
     CustomerLookup,
@@ -45,12 +47,15 @@ class Run:
         run_id: Started again under the same id, a job skips the tables that it has committed.
         loaded_at: The time that goes into the audit columns.
         enforce_limits: Whether a value beyond its column's limit fails the table's load.
+        key_products: Whether to extend the product dimension first, so that facts are written with
+            their product keys and needn't be rewritten for them.
         batch_id: For a stream, the number of the batch that this run takes in.
     """
 
     run_id: str = field(default_factory=lambda: uuid4().hex)
     loaded_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     enforce_limits: bool = False
+    key_products: bool = False
     batch_id: int | None = None
 
 
@@ -175,6 +180,8 @@ def prepare_fact(
     extent = Extent.of(records)
     taken = stored_ids(table, records.select(fact.feed.natural_id), extent.records)
     keyed = _with_keys(fact.triage(records, customers, taken), table, records, extent)
+    if run.key_products and spec in PRODUCT_FACTS:
+        keyed = with_product_keys(keyed, warehouse[DIM_PRODUCTS.name])
     key_if_stored = F.when(F.isnull("rejection"), F.col(spec.surrogate_key))
     rows = table.write(
         spec.stamped(keyed, run.loaded_at).withColumn(spec.surrogate_key, key_if_stored),
@@ -200,6 +207,16 @@ def prepare_fact(
     return PreparedLoad(run, report, rows)
 
 
+def products_to_store(
+    warehouse: Warehouse, fact: Fact, records: DataFrame, customers: CustomerLookup
+) -> DataFrame:
+    """The `product_id` of each row that `prepare_fact` would add, from the id columns alone."""
+    ids, spec = records.select(fact.feed.natural_id), fact.table
+    taken = stored_ids(warehouse.table(spec), ids, records.count())
+    usable = fact.stage(records, customers).where("rejection IS NULL")
+    return first_per_id(usable, spec.natural_id, "source_seq", taken).select("product_id")
+
+
 def stored_ids(table: Table, delivered_ids: DataFrame, max_delivered: int) -> DataFrame | None:
     """At least those of the table's natural ids that are delivered again; None if it is empty.
 

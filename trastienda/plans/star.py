@@ -8,11 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from trastienda.functions.times import SHOP_CALENDAR, Calendar
-from trastienda.operators.joins import lookup_join
 from trastienda.operators.numbering import number_unordered
 from trastienda.plans.loads import Run
 from trastienda.session import side_by_side
-from trastienda.warehouse.dimensions import calendar, product_ids
+from trastienda.warehouse.dimensions import calendar, product_ids, with_product_keys
 from trastienda.warehouse.schema import DIM_DATE, DIM_PRODUCTS, PRODUCT_FACTS, PRODUCTS
 from trastienda.warehouse.store import LOAD_ID, Table, Warehouse
 
@@ -51,12 +50,6 @@ def extend_products(
     products.append(dimension.read().join(products.read(), "product_id", "left_anti"))
 
 
-def with_product_keys(facts: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Set `product_pk` from the dimension; it is null where the dimension lacks the product."""
-    keys = dim_products.select("product_id", "product_pk")
-    return lookup_join(facts.drop("product_pk"), keys, ["product_id"], "left", "source_seq")
-
-
 def fill_product_keys(warehouse: Warehouse) -> None:
     """Fill `product_pk` on reviews, snapshots and adjustments, and change nothing else.
 

@@ -17,6 +17,7 @@ the same commit as the others.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections import Counter
 from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
@@ -36,6 +37,8 @@ from trastienda.operators.sizes import has_small_input
 from trastienda.scratch import scratch_path
 from trastienda.warehouse.schema import BIGINT, DAY, STAR_TABLES, TEXT, TableSpec
 
+log = logging.getLogger(__name__)
+
 LOAD_ID = "load_id"
 _AREA = "area"
 # The name that Spark gives the folder of a null partition value.
@@ -130,7 +133,10 @@ class Table:
         self._commits.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._known = commit
         for listener in list(commit_listeners.values()):
-            listener(self)
+            try:
+                listener(self)
+            except Exception:
+                log.exception("%s is committed, but a listener failed", self.path)
 
     def read(self) -> DataFrame:
         """The committed rows. A filter on the table's month column reads only those folders."""
@@ -253,7 +259,7 @@ class Table:
             loads=loads,
             quarantine=_listed({**head.quarantine, load_id: quarantined}, replacing_quarantine),
             months={load: own for load, own in months.items() if spec.month and load in loads},
-            superseded=head.superseded + rewritten if spec.upsert_key and not replacing else 0,
+            superseded=head.superseded + rewritten if spec.upsert_key and len(loads) > 1 else 0,
             last_key=max(head.last_key, found.pop("last_key")),
         )
         return PendingLoad(self, load_id, stored, quarantined, found, head.last_key + 1, version)
