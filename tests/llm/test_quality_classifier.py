@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows, values
-from trastienda.llm.label_model import ABSTAIN, LabelModel
+from trastienda.llm.label_model import ABSTAIN, GOOD, LabelModel
 from trastienda.llm.quality_classifier import classify_quality, drop_low_quality
 from trastienda.llm.queries import quality_scores, read_table
 
@@ -31,6 +31,11 @@ def test_accuracies_are_recovered_without_labels():
     assert model.priors == pytest.approx([0.3, 0.7], abs=0.02)
 
 
+def test_shared_abstentions_do_not_make_a_clean_corpus_bad():
+    patterns = np.array([[GOOD] * 9, [GOOD] * 2 + [ABSTAIN] * 7])
+    assert LabelModel.fit(patterns, np.array([9000, 1000])).chance_good(patterns).min() > 0.99
+
+
 def test_verdicts_agree_with_labels_that_it_never_saw(spark, samples):
     folder = str(samples / "sf0.01")
     judged = quality_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")

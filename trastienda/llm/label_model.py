@@ -1,8 +1,9 @@
 """Combine the votes of unreliable labellers without knowing any true label.
 
-Each labeller has, for good and for bad documents, its own chances of voting good, voting bad and
-abstaining. Expectation-maximisation estimates them from how the labellers agree (Dawid and Skene,
-"Maximum likelihood estimation of observer error-rates using the EM algorithm", 1979).
+Each labeller has its own accuracy on good and on bad documents. Expectation-maximisation estimates
+them from how the labellers agree (Dawid and Skene, "Maximum likelihood estimation of observer
+error-rates using the EM algorithm", 1979). An abstention is no evidence: labellers abstain together
+on short texts, which would otherwise be mistaken for a class of their own.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ BAD, GOOD, ABSTAIN = 0, 1, 2
 
 # Imagined documents that keep estimates off zero, and say that labellers are better than chance:
 # by true class, how many got each vote.
-_PRIOR_VOTES = np.array([[1.0, 1.0, 0.5], [0.1, 1.9, 0.5]])
+_PRIOR_VOTES = np.array([[1.0, 1.0], [0.1, 1.9]])
+_CAST = np.eye(3, 2)
 _MAX_STEPS = 500
 _TOLERANCE = 1e-9
 
@@ -30,7 +32,7 @@ class LabelModel:
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
         """Fit on the distinct rows of votes, `patterns`, which `counts` documents each received."""
-        cast = np.eye(3)[patterns]
+        cast = _CAST[patterns]
         # A fault shows to only a few labellers, so two objections make a bad document at first.
         good = 1 - np.minimum((patterns == BAD).sum(axis=1) / 2, 1)
         for _ in range(_MAX_STEPS):
@@ -46,13 +48,13 @@ class LabelModel:
     def chance_good(self, patterns: np.ndarray) -> np.ndarray:
         """The posterior probability that a document is good, for each row of votes."""
         evidence = np.log(self.chances[:, GOOD] / self.chances[:, BAD])
-        log_odds = evidence[np.arange(len(evidence)), patterns].sum(axis=1)
+        log_odds = np.einsum("plv,lv->p", _CAST[patterns], evidence)
         return logistic(log_odds + np.log(self.priors[GOOD] / self.priors[BAD]))
 
     @property
     def accuracies(self) -> np.ndarray:
         """For each labeller, the estimated share of its votes that are right."""
-        joint = self.chances[:, :, :ABSTAIN] * self.priors[None, :, None]
+        joint = self.chances * self.priors[None, :, None]
         return np.trace(joint, axis1=1, axis2=2) / joint.sum(axis=(1, 2))
 
 
