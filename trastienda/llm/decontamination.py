@@ -135,23 +135,30 @@ class _SameSizeItems:
         self._index = HammingIndex(prints, search.radius, search.blocks)
 
     def matches(self, text: Shingles) -> Iterator[tuple[int | None, float, int, int]]:
-        """The item id, similarity, start and size of each verified window."""
-        size = min(self._size, len(text))
-        for starts in self._promising_starts(text, size):
+        """For each item in the text its id, and its best window's similarity, start and size."""
+        size, best = min(self._size, len(text)), {}
+        # The most promising windows come first, so that few others need to be verified.
+        for ceiling, earliness, item in sorted(self._candidates(text, size), reverse=True):
+            if (ceiling, earliness) > (to_beat := best.get(item, (0, 0))):
+                window = text[-earliness : size - earliness]
+                best[item] = max(to_beat, (self._items[item][1].similarity(window), earliness))
+        for item, (similarity, earliness) in best.items():
+            if similarity >= self._least:
+                yield self._items[item][0], similarity, -earliness, size
+
+    def _candidates(self, text: Shingles, size: int) -> Iterator[tuple[float, int, int]]:
+        """Windows near an item's fingerprint: their highest possible similarity, -start and item.
+
+        A window's similarity is at most the share of its weight that any of the items has.
+        """
+        known_weight = _window_sums(text.weights * _among(text.hashes, self.known), size)
+        ceilings = known_weight / _window_sums(text.weights, size)
+        promising = np.flatnonzero(ceilings >= self._least)
+        groups = np.split(promising, np.flatnonzero(np.diff(promising // _WINDOWS_AT_ONCE)) + 1)
+        for starts in filter(len, groups):
             prints = text[starts[0] : starts[-1] + size].fingerprints(size)[starts - starts[0]]
             for window, item in self._index.within_radius(prints):
-                start, (item_id, shingles) = int(starts[window]), self._items[item]
-                similarity = shingles.similarity(text[start : start + size])
-                if similarity >= self._least:
-                    yield item_id, similarity, start, size
-
-    def _promising_starts(self, text: Shingles, size: int) -> list[np.ndarray]:
-        """A window's similarity is at most the share of its weight that any of the items has."""
-        known_weight = _window_sums(text.weights * _among(text.hashes, self.known), size)
-        starts = np.flatnonzero(known_weight / _window_sums(text.weights, size) >= self._least)
-        if not len(starts):
-            return []
-        return np.split(starts, np.flatnonzero(np.diff(starts // _WINDOWS_AT_ONCE)) + 1)
+                yield ceilings[starts[window]], -int(starts[window]), item
 
 
 class _Shard:

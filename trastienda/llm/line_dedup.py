@@ -30,7 +30,7 @@ from trastienda.operators.joins import lookup_join
 
 _PLACE = [*KEY, "line_no"]
 _PLACE_TYPES = "doc long, version long, line_no int"
-_VARIANTS_AT_ONCE = 4096
+_VARIANTS_AT_ONCE = 1024
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:

@@ -39,18 +39,19 @@ def map_rows(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = (result for values in _values(batches) for result in function(*values))
-        for some in batched(made, _ROWS_AT_ONCE):
-            yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
+        # Spark bounds a batch in bytes, so results that never span two batches are bounded too.
+        for batch in batches:
+            made = (result for values in _values(batch) for result in function(*values))
+            for some in batched(made, _ROWS_AT_ONCE):
+                yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
 
     return rows.mapInArrow(run, struct)
 
 
-def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            columns = batch.slice(start, _ROWS_AT_ONCE).columns
-            yield from zip(*(column.to_pylist() for column in columns))
+def _values(batch: pa.RecordBatch) -> Iterator[tuple]:
+    for start in range(0, len(batch), _ROWS_AT_ONCE):
+        columns = batch.slice(start, _ROWS_AT_ONCE).columns
+        yield from zip(*(column.to_pylist() for column in columns))
 
 
 def map_buckets(
