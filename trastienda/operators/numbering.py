@@ -21,7 +21,7 @@ _SLICE = "_slice"
 _SLICES_PER_TASK = 4
 _MIN_SLICE_BYTES = 4096
 # The numbers depend on the lanes, so these are fixed and not sized by the session.
-_LANES = 1024
+_LANES = 64
 
 
 def number_rows(
@@ -33,7 +33,7 @@ def number_rows(
     sizes of the slices before it. Cuts and sizes take two passes over `values`, a cheap frame with
     just the same values of `order`, or else over `rows`, which must then not change.
     """
-    values = (rows if values is None else values).select(order)
+    values = rows if values is None else values
     worthwhile = 2 + estimated_bytes(values) // _MIN_SLICE_BYTES
     slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), worthwhile)
     cuts = values.approxQuantile(order, [n / slices for n in range(1, slices)], 0.25 / slices)
