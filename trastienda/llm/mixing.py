@@ -66,7 +66,8 @@ class Mix:
         self._copies = staged(_numbered(counted, "copies", "copy").withColumn("origin", origin))
         self._sources = _targets(self._copies, weights, settings)
         blocks = _shuffled_blocks(self._copies, self._sources, settings)
-        slots = schedule(self._sources, settings.block_words)
+        # Spark would take the slots to be as few as the sources, and broadcast them.
+        slots = schedule(self._sources, settings.block_words).hint("shuffle_hash")
         self._pieces = staged(blocks.join(slots, ["origin", "block"]).drop("block"))
 
     def usage(self) -> DataFrame:
