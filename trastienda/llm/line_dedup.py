@@ -123,7 +123,7 @@ def _sharing_a_piece(originals: DataFrame) -> DataFrame:
 def _with_shared(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs more than once."""
     shared = staged(rows.groupBy(key).count().where("count > 1").select(key))
-    return lookup_join(rows, shared, [key], "left_semi", spread_by="version")
+    return lookup_join(rows, shared.hint("shuffle_hash"), [key], "left_semi", spread_by="version")
 
 
 def _line_numbers(lines: DataFrame) -> DataFrame:
