@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trastienda.operators.sizes import estimated_bytes
+from trastienda.operators.sizes import estimated_bytes, has_small_input
 from trastienda.session import shuffle_tasks
 
 _SLICE = "_slice"
@@ -34,6 +34,10 @@ def number_rows(
     just the same values of `order`, or else over `rows`, which must then not change.
     """
     values = rows if values is None else values
+    if has_small_input(values):
+        # One slice holds them all, which spares both passes and gives the same numbers.
+        everything = Window.partitionBy(F.isnull(order)).orderBy(order)
+        return rows.withColumn(name, F.row_number().over(everything).cast("long") + (start - 1))
     worthwhile = 2 + estimated_bytes(values) // _MIN_SLICE_BYTES
     slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), worthwhile)
     cuts = values.approxQuantile(order, [n / slices for n in range(1, slices)], 0.25 / slices)

@@ -25,6 +25,8 @@ _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# The end of a number with a fraction, exponent or sign. Other numbers survive parsing as they are.
+_FRAGILE_NUMBER = r"[.eE+-]\d++\s*+[,}\]]"
 # A code point that Unicode keeps for internal use. It tells quoted numbers from strings.
 _WAS_NUMBER = "\uffff"
 
@@ -175,9 +177,10 @@ def _typed(name: str, kind: str) -> Column:
     return F.col(name).try_cast(kind)
 
 
-def with_numbers_quoted(json_text: Column | str, mark: str = "") -> Column:
-    """JSON in which each number is a string, as Spark would otherwise pass it through a double."""
-    return F.regexp_replace(json_text, _NEXT_NUMBER, f'$1"{mark}$2"')
+def with_numbers_quoted(json_text: str, mark: str = "") -> Column:
+    """JSON whose numbers are strings, if Spark would otherwise pass any through a double."""
+    quoted = F.regexp_replace(json_text, _NEXT_NUMBER, f'$1"{mark}$2"')
+    return F.when(F.col(json_text).rlike(_FRAGILE_NUMBER), quoted).otherwise(F.col(json_text))
 
 
 def _record_text(files: DataFrame, feed: Feed) -> DataFrame:
