@@ -222,3 +222,11 @@ def test_near_texts_finds_exactly_the_pairs_within_two_edits(spark, comparisons_
     ]
     frame = small_frame(spark, [*texts, texts[0], (0, None)], "group int, name string")
     assert rows(near_texts(frame, ["group"], "name", comparisons_per_text)) == expected
+
+
+def test_the_pairs_of_two_small_tables_are_spread_over_tasks(spark):
+    numbers = spark.range(300, numPartitions=1)
+    left, right = (numbers.selectExpr("0 * id AS key", f"id AS {name}") for name in "ab")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        pairs = joins.many_to_many_join(left, right, ["key"], ("a", "b"))
+        assert pairs.count() == 90_000 and largest_share_of_a_task(pairs) < 0.3

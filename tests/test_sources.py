@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.shop import FILE_NAMES, feed_frame, record, write_json_delivery
-from tests.support import rows
+from tests.support import plan_of, rows
 from trastienda.operators.frames import small_frame
+from trastienda.scratch import durable
+from trastienda.sources import delivery
 from trastienda.sources.delivery import DeliveryError, read_delivery, require_columns, require_rows
 from trastienda.sources.extracts import extract_customers, extract_payments
 from trastienda.sources.feeds import FEEDS, REVIEW
@@ -92,6 +95,19 @@ def test_an_unfit_delivery_is_refused(spark, tmp_path, content, complaint):
         read_delivery(spark, folder)
 
 
+def test_no_shuffle_carries_the_text_of_a_file(spark, as_if_large, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_the_plan(frame):
+        plans.append(plan_of(frame))
+        return durable(frame)
+
+    monkeypatch.setattr(delivery, "durable", noting_the_plan)
+    read_delivery(spark, write_json_delivery(tmp_path))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and not any(re.search(r"\b(body|content)#", columns) for columns in shuffled)
+
+
 def test_a_missing_or_bare_folder_is_refused(spark, tmp_path):
     with pytest.raises(DeliveryError, match="doesn't exist"):
         read_delivery(spark, str(tmp_path / "nowhere"))

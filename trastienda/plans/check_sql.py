@@ -295,7 +295,7 @@ def _in_two_runs() -> dict[str, str]:
             SELECT *, {run_no} FROM customer_records WHERE email IS NOT NULL
             QUALIFY source_seq = min(source_seq) OVER (PARTITION BY customer_id, run_no)""",
         "known": """
-            SELECT CAST(run AS INT) AS run, customer_id, email, country,
+            SELECT CAST(run AS INT) AS run, customer_id, email,
                    min([run_no, source_seq]) OVER (PARTITION BY customer_id) AS seniority
             FROM delivered JOIN range(1, 3) runs(run) ON run_no <= run
             QUALIFY customer_id IS NULL
