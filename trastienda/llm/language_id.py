@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm.hashing import folded_words
-from trastienda.operators.dedup import top_per_key
 
 UNDETERMINED = "und"
 
@@ -168,20 +167,25 @@ def learn_languages(
     if labelled.select("lang").dropna().distinct().count() > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
 
-    drawn = top_per_key(texts.drop("text").distinct(), ["lang"], ["lot"], n_passages, "rank")
+    drawn = _drawn(texts, "lot", 4 * n_passages)
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
-    passages = (
-        texts.join(F.broadcast(drawn), ["lang", "lot"], "left_semi")
-        .select("lang", F.explode(cut).alias("passage"))
-        .distinct()
-    )
-    order = [F.xxhash64("passage"), "passage"]
-    chosen = top_per_key(passages, ["lang"], order, n_passages, "rank")
+    sampled = texts.join(F.broadcast(drawn), ["lang", "lot"], "left_semi")
+    chosen = _drawn(sampled.select("lang", F.explode(cut).alias("passage")), "passage", n_passages)
     samples = chosen.groupBy("lang").agg(F.concat_ws(" ", F.sort_array(F.collect_list("passage"))))
     automata = {lang: SuffixAutomaton.of(_plain(text)) for lang, text in sorted(samples.collect())}
     return LanguageIdentifier(automata)
 
 
+def _drawn(rows: DataFrame, column: str, at_most: int) -> DataFrame:
+    """Values of `column` per language: the one that hashes lowest in each residue class.
+
+    Unlike taking the lowest hashes overall, this never gathers a language's candidates in one task.
+    """
+    lot = F.xxhash64(column)
+    classes = rows.groupBy("lang", F.pmod(lot, F.lit(at_most)))
+    return classes.agg(F.min_by(column, lot).alias(column)).select("lang", column)
+
+
 def _plain(text: str | None) -> bytes:
     """The folded words between single spaces, or nothing for a text without a letter."""
     if not text or not any(map(str.isalpha, text)):
