@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.brute_force import best_window_similarity
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import listed, values
+from tests.support import listed, rows, values
 from trastienda.llm.decontamination import HammingIndex, LeakSearch, drop_contaminated, find_leaks
 from trastienda.operators.frames import small_frame
 
@@ -58,7 +58,7 @@ def test_leaks_match_a_search_of_all_windows(spark, items, search):
     assert reported == Counter((doc_id, leaks(text)) for doc_id, text in DOCS)
     flagged = {row.doc_id: row for row in found if row.contaminated}
     assert flagged.keys() == {0, 1, 2, 4, None}
-    assert tuple(flagged[0].leaks[0]) == (1, 1.0, 700, 20) and flagged[2].similarity < 1
+    assert tuple(flagged[0].leaks[0]) == (1, 1.0, 700, 20, True) and flagged[2].similarity < 1
 
 
 def test_clean_documents_keep_all_their_columns(spark, items):
@@ -67,6 +67,29 @@ def test_clean_documents_keep_all_their_columns(spark, items):
     assert (clean.columns, values(clean, "doc_id")) == (docs.columns, [3, 4])
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(shard_bytes=200)])
+def test_a_long_line_of_an_item_is_a_leak_but_the_whole_item_is_preferred(spark, search):
+    passage, question, answer = prose(20, 50), prose(21, 8), prose(22, 7)
+    item = f"{passage}\n{question}\n{answer}"
+    texts = [reworded(item, 20), f"{passage} {prose(23, 20)}", question, answer]
+    docs = documents(spark, [(n, f"{prose(n, 30)} {text}") for n, text in enumerate(texts)])
+    found = find_leaks(docs, small_frame(spark, [(7, item)], "item_id long, text string"), search)
+    leaks = found.selectExpr("doc_id", "inline(leaks)")
+    assert rows(leaks, "doc_id", "item_id", "first_word", "n_words", "whole") == [
+        (0, 7, 30, 65, True),
+        (1, 7, 30, 50, False),
+        (2, 7, 30, 8, False),
+    ]
+
+
+def test_an_instruction_that_many_items_share_is_no_leak_by_itself(spark):
+    instruction = prose(30, 12)
+    texts = [f"{instruction}\n{prose(40 + n, 30)}" for n in range(11)]
+    items = small_frame(spark, enumerate(texts), "item_id long, text string")
+    docs = documents(spark, [(1, f"{prose(1, 40)} {instruction}"), (2, texts[3])])
+    assert rows(find_leaks(docs, items), "doc_id", "leaks.item_id") == [(1, []), (2, [3])]
+
+
 def test_empty_tables(spark, items):
     assert find_leaks(documents(spark, []), items).isEmpty()
     assert listed(find_leaks(documents(spark, DOCS[:1]), items.limit(0))) == [(0, False, 0.0, [])]

@@ -14,10 +14,10 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM, FOOTER = prose(500, 30), prose(501, 9)
 
 
-def write_tables(spark, folder: Path, docs: list[tuple]) -> str:
+def write_tables(spark, folder: Path, docs: list[tuple], item: str = ITEM) -> str:
     described = [(n, text, None, f"source{n % 3}", None) for n, text in docs]
     small_frame(spark, described, COLUMNS).write.parquet(str(folder / "documents.parquet"))
-    items = small_frame(spark, [(1, ITEM)], "item_id long, text string")
+    items = small_frame(spark, [(1, item)], "item_id long, text string")
     items.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
@@ -49,5 +49,16 @@ def test_every_planted_fault_is_gone_and_clean_documents_stay(spark, tmp_path):
     assert abs(mixed - 1.5 * sum(len(text.split()) for text in texts.values())) <= 2
 
 
+def test_what_line_dedup_leaves_of_an_item_is_still_a_leak(spark, tmp_path):
+    # Both documents quote a made-up item, so its middle line is cut from the second.
+    item = "\n".join(prose(seed, 15) for seed in (510, 511, 512))
+    quoting = [(n, f"{prose(n, 40)} {item} {prose(n + 10, 40)}") for n in (1, 2)]
+    folder = write_tables(spark, tmp_path, [*quoting, (3, prose(3, 90))], item)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    trimmed = staged(corpus_pipeline.deduplicate_lines(spark, docs, folder))
+    assert [n for n, text in rows(trimmed, "doc_id", "text") if item in text] == [1]
+    assert rows(corpus_pipeline.decontaminate(spark, trimmed, folder), "doc_id") == [(3,)]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()

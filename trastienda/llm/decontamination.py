@@ -6,6 +6,9 @@ Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", CVPR
 candidate is then verified by the exact weighted Jaccard similarity of word shingles. A shingle
 weighs its length in bytes for each time it occurs, so runs of short, common words count for less.
 
+An item of several lines is often quoted in part, and line dedup cuts lines out of a full quotation.
+So each long line of an item is also looked for, in the same way, as an item of its own.
+
 Windows that hold too little of the items' shingles to pass verification aren't fingerprinted,
 which changes no result. The corpus is scanned without a shuffle, once per shard of the benchmark.
 """
@@ -17,6 +20,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +37,22 @@ from trastienda.llm.hashing import (
     spread_ranges,
 )
 from trastienda.llm.tasks import map_rows, staged
+from trastienda.operators.dedup import top_per_key
 from trastienda.operators.frames import stack
+from trastienda.operators.joins import lookup_join
 
 _WINDOWS_AT_ONCE = 256
-_LEAKS = "doc long, version long, item_id long, similarity double, first_word int, n_words int"
+_LEAK_TYPES = "item_id long, similarity double, first_word int, n_words int, whole boolean"
+
+
+class Leak(NamedTuple):
+    """The window of a text that is most like a `whole` item, or else like one of its lines."""
+
+    item_id: int | None
+    similarity: float
+    first_word: int
+    n_words: int
+    whole: bool
 
 
 @dataclass(frozen=True)
@@ -45,6 +61,9 @@ class LeakSearch:
 
     At a similarity of 0.8, fingerprints differ in 10 of 64 bits on average, and in more than 20
     about once in 3,000 times. `shard_bytes` bounds the item text behind one broadcast index.
+
+    A line counts by itself if it has `min_line_words` words or more. One that more than
+    `max_line_items` items share is taken for an instruction, and counts only within its items.
     """
 
     shingle_words: int = 5
@@ -52,6 +71,8 @@ class LeakSearch:
     radius: int = 20
     blocks: int = 7
     shard_bytes: int = 16_000_000
+    min_line_words: int = 8
+    max_line_items: int = 10
 
 
 class HammingIndex:
@@ -125,26 +146,35 @@ def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known.take(known.searchsorted(hashes), mode="clip") == hashes
 
 
+class _Item(NamedTuple):
+    item_id: int | None
+    whole: bool
+    shingles: Shingles
+
+
 class _SameSizeItems:
     """The items that have the same number of shingles, and so share their windows."""
 
-    def __init__(self, items: list[tuple[int | None, Shingles]], search: LeakSearch) -> None:
-        self._items, self._size, self._least = items, len(items[0][1]), search.min_similarity
-        self.known = np.unique(np.concatenate([shingles.hashes for _, shingles in items]))
-        prints = np.concatenate([shingles.fingerprints(self._size) for _, shingles in items])
+    def __init__(self, items: list[_Item], search: LeakSearch) -> None:
+        self._items, self._size = items, len(items[0].shingles)
+        self._least, self._width = search.min_similarity, search.shingle_words
+        self.known = np.unique(np.concatenate([item.shingles.hashes for item in items]))
+        prints = np.concatenate([item.shingles.fingerprints(self._size) for item in items])
         self._index = HammingIndex(prints, search.radius, search.blocks)
 
-    def matches(self, text: Shingles) -> Iterator[tuple[int | None, float, int, int]]:
-        """For each item in the text its id, and its best window's similarity, start and size."""
+    def matches(self, text: Shingles) -> Iterator[Leak]:
+        """The best window for each of the items that the text holds."""
         size, best = min(self._size, len(text)), {}
         # The most promising windows come first, so that few others need to be verified.
         for ceiling, earliness, item in sorted(self._candidates(text, size), reverse=True):
             if (ceiling, earliness) > (to_beat := best.get(item, (0, 0))):
                 window = text[-earliness : size - earliness]
-                best[item] = max(to_beat, (self._items[item][1].similarity(window), earliness))
+                similarity = self._items[item].shingles.similarity(window)
+                best[item] = max(to_beat, (similarity, earliness))
         for item, (similarity, earliness) in best.items():
             if similarity >= self._least:
-                yield self._items[item][0], similarity, -earliness, size
+                item_id, whole, _ = self._items[item]
+                yield Leak(item_id, similarity, -earliness, size + self._width - 1, whole)
 
     def _candidates(self, text: Shingles, size: int) -> Iterator[tuple[float, int, int]]:
         """Windows near an item's fingerprint: their highest possible similarity, -start and item.
@@ -167,24 +197,21 @@ class _Shard:
     def __init__(self, items: Iterable[Row], search: LeakSearch) -> None:
         self._width = search.shingle_words
         by_size = defaultdict(list)
-        for item_id, text in items:
-            if shingles := Shingles.of(folded_words(text), self._width):
-                by_size[len(shingles)].append((item_id, shingles))
+        for item_id, text, whole in items:
+            words = folded_words(text)
+            if len(words) >= self._width and (whole or len(words) >= search.min_line_words):
+                by_size[len(words)].append(_Item(item_id, whole, Shingles.of(words, self._width)))
         self._groups = [_SameSizeItems(same, search) for same in by_size.values()]
         known = [group.known for group in self._groups]
         self._known = np.unique(np.concatenate([np.zeros(1, np.uint64), *known]))
 
-    def leaks(self, text: str | None) -> list[tuple[int | None, float, int, int]]:
-        """For each item in the text its id, and its best window's similarity, start and words."""
+    def leaks(self, text: str | None) -> list[Leak]:
+        """The best window for each item and each line that the text holds."""
         words = folded_words(text)
         if not _among(ngram_hashes(hash_each(words), self._width), self._known).any():
             return []
         shingles = Shingles.of(words, self._width)
-        matches = [match for group in self._groups for match in group.matches(shingles)]
-        best = {}
-        for item_id, similarity, start, size in sorted(matches, key=lambda m: (-m[1], *m[2:])):
-            best.setdefault(item_id, (item_id, similarity, start, size + self._width - 1))
-        return list(best.values())
+        return [leak for group in self._groups for leak in group.matches(shingles)]
 
 
 def find_leaks(
@@ -193,7 +220,8 @@ def find_leaks(
     """One row per row of `docs`, telling which items of `benchmark` (item_id, text) it holds.
 
     Returns `doc_id`, `contaminated`, `similarity` (of its closest leak, 0 without one) and `leaks`,
-    an array by item of `item_id`, `similarity`, `first_word` and `n_words`.
+    an array by item of `item_id`, `similarity`, `first_word`, `n_words` and `whole`. That is false
+    where the item wasn't found as a whole, and the figures are those of its longest line found.
 
     Case and punctuation are ignored. Null and empty texts are clean, and a text with fewer words
     than an item is a single window. Items that are null or shorter than a shingle match nothing, as
@@ -201,9 +229,12 @@ def find_leaks(
     equal rows, and repeated items count once.
     """
     texts = keyed(docs, "text")
-    found = stack([_scan(texts, items, search) for items in _shards(benchmark, search.shard_bytes)])
-    leak = F.struct("item_id", "similarity", "first_word", "n_words")
-    leaks = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
+    found = stack([_scan(texts, items, search) for items in _shards(benchmark, search)])
+    line_words = F.when(~F.col("whole"), F.col("n_words"))
+    preference = [F.desc("whole"), line_words.desc(), F.desc("similarity"), "first_word", "n_words"]
+    best = top_per_key(found, [*KEY, "item_id"], preference, 1, "rank")
+    by_item = F.sort_array(F.collect_list(F.struct(*Leak._fields)))
+    leaks = best.groupBy(*KEY).agg(by_item.alias("leaks"))
     return with_findings(docs.select("doc_id", "text"), leaks).select(
         "row.doc_id",
         F.isnotnull("leaks").alias("contaminated"),
@@ -216,7 +247,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    *earlier, last = _shards(benchmark, search.shard_bytes)
+    *earlier, last = _shards(benchmark, search)
     for items in earlier:
         docs = staged(_clean_rows(docs, items, search))
     return _clean_rows(docs, last, search)
@@ -231,18 +262,28 @@ def _clean_rows(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     return docs.where(F.arrow_udf(is_clean, "boolean")("text"))
 
 
-def _shards(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """Parts of the benchmark, each counted to hold at most `max_bytes` and one more item."""
+def _items_and_lines(benchmark: DataFrame, max_line_items: int) -> DataFrame:
+    """The `item_id` and `text` of every item and of its own lines, and whether that is `whole`."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
+    line = F.explode(F.split("text", "\n")).alias("text")
+    lines = items.where(F.col("text").contains("\n")).select("item_id", line).distinct()
+    shared = lines.groupBy("text").count().where(F.col("count") > max_line_items).select("text")
+    own = lookup_join(lines, shared, ["text"], "left_anti", spread_by="item_id")
+    return stack([items.withColumn("whole", F.lit(True)), own.withColumn("whole", F.lit(False))])
+
+
+def _shards(benchmark: DataFrame, search: LeakSearch) -> list[DataFrame]:
+    """Parts of the benchmark, each counted to hold at most `shard_bytes` and one more item."""
+    items = staged(_items_and_lines(benchmark, search.max_line_items))
     size = F.octet_length("text")
     count = 1
     while True:
         shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
         sizes = items.groupBy(shard).agg((F.sum(size) - F.max(size)).alias("bytes"))
         largest = sizes.agg(F.max("bytes")).first()[0] or 0
-        if largest <= max_bytes:
+        if largest <= search.shard_bytes:
             return [items.where(shard == number) for number in range(count)]
-        count = math.ceil(count * largest / max_bytes)
+        count = math.ceil(count * largest / search.shard_bytes)
 
 
 def _scan(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -251,4 +292,4 @@ def _scan(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     def leaks(doc: int, version: int, text: str | None) -> list[tuple]:
         return [(doc, version, *leak) for leak in shard.leaks(text)]
 
-    return staged(map_rows(texts, leaks, _LEAKS))
+    return staged(map_rows(texts, leaks, f"doc long, version long, {_LEAK_TYPES}"))
