@@ -117,5 +117,19 @@ def test_shuffled_messages_follow_what_they_depend_on(spark):
         assert all(at[conv_id, RESULT, other] < at[conv_id, CALL, call_id] for other in earlier)
 
 
+def test_parts_add_up_to_the_whole_conversation(spark, as_if_large):
+    backwards = [result("b"), call("b", "a"), result("a"), call("a"), ("user", "hello")]
+    log = log_of(spark, 2 * [*turns(1, *backwards), *turns(None, *backwards), (2, 0, "user", "")])
+
+    def messages(part_messages: int) -> list[tuple]:
+        parts = rows(format_conversations(log, TOOLS, part_messages), "conv_id", "part", "json")
+        return [(conv_id, m) for conv_id, _, text in parts for m in json.loads(text)["messages"]]
+
+    whole = messages(part_messages=10)
+    assert messages(part_messages=2) == whole and len(whole) == 11
+    order = [(m["role"], m.get("id")) for conv_id, m in whole if conv_id == 1]
+    assert order == [(CALL, "a"), (RESULT, "a"), (CALL, "b"), (RESULT, "b"), ("user", None)]
+
+
 def test_an_empty_log(spark):
     assert format_conversations(log_of(spark, []), {}).isEmpty()

@@ -7,6 +7,9 @@ A log has the columns `conv_id`, `turn`, `role` and `text`. Two roles carry JSON
 
 Logs are written as things finish, so a result may precede its call, and a call the results that it
 depends on. A model trained on that order would learn to answer before asking.
+
+Only tool messages enter the joins. The other messages, which hold most of the text, stay in the log
+until the one shuffle that gathers their conversation.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ CALL, RESULT = "tool_call", "tool_result"
 
 # Messages without a turn go last.
 _NO_TURN = 2**63 - 1
+_ORDER = ["after_turn", "delay", "turn_order", "tie"]
 
 
 def link_messages(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -43,23 +47,70 @@ def link_messages(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     Wholly equal rows count once. Null is a conversation id like any other, and null turns come
     last. Messages that share a turn are ordered by a hash of their role and text.
     """
-    messages = staged(_parsed(log, schemas))
-    first_use = F.min(F.struct("turn_order", "tie", "name", "partner", "needs")).alias("first")
-    nodes = messages.where(F.isnotnull("node")).groupBy("node").agg(first_use)
-    nodes = staged(nodes.select("node", "first.*"))
-    known = nodes.selectExpr("node AS before", "true AS known")
-    edges = staged(_hash_join(nodes.select("node", F.inline("needs")), known, ["before"], "node"))
-    places, cyclic = _topological_places(nodes, edges.where("known").select("before", "node"))
-
-    dangling = edges.where("required AND known IS NULL").selectExpr("node", "true AS dangling")
-    partners = nodes.selectExpr("partner AS node", "name AS partner_name", "true AS paired")
-    facts = stack([nodes.selectExpr("node", "tie AS first"), places, cyclic, dangling, partners])
-    findings = facts.groupBy("node").agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
-    tool_use = _hash_join(messages.where(F.isnotnull("node")), findings, ["node"], "tie")
-    tool_use = tool_use.withColumn("place", F.expr("IF(tie = first, place, NULL)"))
-    linked = stack([tool_use, messages.where(F.isnull("node"))])
+    numbered = _numbered(_described(log, schemas))
+    return numbered.select("conv_id", "position", "turn", "role", "json", "problems")
+
+
+def format_conversations(
+    log: DataFrame, schemas: Mapping[str, Mapping], part_messages: int = 1000
+) -> DataFrame:
+    """The messages of `link_messages` as one `json` document per conversation.
 
-    described = linked.select(
+    A conversation of more than `part_messages` messages goes on in further rows, numbered from 0 in
+    `part`, so that no row grows without bound. The other columns are `conv_id`, `n_messages`,
+    `n_calls`, `n_results`, the distinct `problems` and whether the part is `valid`, having none.
+    """
+    messages = _described(log, schemas).withColumn("conv", F.xxhash64("conv_id"))
+    # Only a conversation that may outgrow one part has to be numbered across tasks.
+    sizes = log.groupBy(F.xxhash64("conv_id").alias("conv")).count()
+    lengthy = staged(sizes.where(F.col("count") > part_messages).select("conv"))
+    short = lookup_join(messages, lengthy, ["conv"], "left_anti", spread_by="tie")
+    parts = [short.withColumn("part", F.lit(0).cast("bigint"))]
+    if not lengthy.isEmpty():
+        numbered = _numbered(lookup_join(messages, lengthy, ["conv"], "left_semi", spread_by="tie"))
+        parts.append(numbered.withColumn("part", F.expr(f"position DIV {part_messages}")))
+    return stack(map(_serialised, parts))
+
+
+def _numbered(messages: DataFrame) -> DataFrame:
+    """The distinct messages with their `position`, however long their conversation is."""
+    distinct = staged(messages.distinct()).withColumn("one", F.lit(1))
+    return total_before(distinct, ["conv_id"], _ORDER, "one", "position")
+
+
+def _serialised(messages: DataFrame) -> DataFrame:
+    """One row for each `part` of a conversation, from its bounded number of messages."""
+    message = F.struct(*_ORDER, "role", "json", "problems")
+    parts = messages.groupBy("conv_id", "part").agg(F.collect_set(message).alias("messages"))
+
+    def count(role: str) -> Column:
+        return F.size(F.filter("messages", lambda one: one["role"] == role)).cast("bigint")
+
+    problems = F.sort_array(F.array_distinct(F.flatten("messages.problems")))
+    in_order = F.array_join(F.sort_array("messages")["json"], ",")
+    return parts.select(
+        "conv_id",
+        "part",
+        F.size("messages").cast("bigint").alias("n_messages"),
+        count(CALL).alias("n_calls"),
+        count(RESULT).alias("n_results"),
+        problems.alias("problems"),
+        (F.size(problems) == 0).alias("valid"),
+        F.concat(F.lit('{"messages":['), in_order, F.lit("]}")).alias("json"),
+    )
+
+
+def _described(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+    """Every message with its `json`, its `problems` and its `_ORDER`. Equal rows may repeat."""
+    messages = log.select("conv_id", F.col("turn").cast("bigint"), "role", "text").withColumns(
+        {
+            "turn_order": F.coalesce("turn", F.lit(_NO_TURN)),
+            "tie": F.xxhash64("conv_id", "turn", F.isnull("role"), "role", "text"),
+        }
+    )
+    is_tool = F.col("role").eqNullSafe(CALL) | F.col("role").eqNullSafe(RESULT)
+    tool_use = _linked(staged(_parsed(messages.where(is_tool).distinct(), schemas)))
+    return stack([tool_use, messages.where(~is_tool)]).select(
         "conv_id",
         "turn",
         "role",
@@ -69,39 +120,42 @@ def link_messages(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
         F.zeroifnull("place.delay").alias("delay"),
         "turn_order",
         "tie",
-        F.lit(1).alias("one"),
     )
-    order = ["after_turn", "delay", "turn_order", "tie"]
-    numbered = total_before(staged(described), ["conv_id"], order, "one", "position")
-    return numbered.select("conv_id", "position", "turn", "role", "json", "problems")
-
 
-def format_conversations(
-    log: DataFrame, schemas: Mapping[str, Mapping], part_messages: int = 1000
-) -> DataFrame:
-    """The messages of `link_messages` as one `json` document per conversation.
 
-    A conversation of more than `part_messages` messages goes on in further rows, numbered from 0 in
-    `part`, so that no row grows without bound. The other columns are `conv_id`, `n_messages`,
-    `n_calls`, `n_results`, the distinct `problems` and whether the part is `valid`, having none.
-    """
-    parts = link_messages(log, schemas).withColumn("part", F.expr(f"position DIV {part_messages}"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    return parts.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_messages"),
-        F.count_if(F.col("role") == CALL).alias("n_calls"),
-        F.count_if(F.col("role") == RESULT).alias("n_results"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
-        F.every(F.size("problems") == 0).alias("valid"),
-        F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
+def _linked(messages: DataFrame) -> DataFrame:
+    """Parsed tool messages, with what the call graph says about each."""
+    readable = messages.where(F.isnotnull("node"))
+    first_use = F.min(F.struct("turn_order", "tie", "name", "partner", "needs")).alias("first")
+    nodes = staged(readable.groupBy("node").agg(first_use).select("node", "first.*"))
+    needs = nodes.select("node", "turn_order", F.inline("needs"))
+    logged = nodes.selectExpr("node AS before", "turn_order AS before_turn")
+    edges = staged(_hash_join(needs, logged, ["before"], "node"))
+    moved, cyclic = _topological_moves(edges.where(F.isnotnull("before_turn")))
+
+    dangling = edges.where("required AND before_turn IS NULL")
+    facts = stack(
+        [
+            nodes.selectExpr("node", "tie AS first"),
+            nodes.selectExpr("partner AS node", "name AS partner_name", "true AS paired"),
+            moved.select("node", F.col("place").dropFields("trail").alias("place")),
+            cyclic,
+            dangling.selectExpr("node", "true AS dangling"),
+        ]
     )
+    findings = facts.groupBy("node").agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
+    linked = _hash_join(readable, findings, ["node"], "tie")
+    linked = linked.withColumn("place", F.expr("IF(tie = first, place, NULL)"))
+    return stack([linked, messages.where(F.isnull("node"))])
 
 
-def _parsed(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """Each message with its `node` in the call graph, its `partner`, and the nodes it `needs`."""
-    is_call, is_result = F.col("role") == CALL, F.col("role") == RESULT
-    distinct = log.select("conv_id", F.col("turn").cast("bigint"), "role", "text").distinct()
-    with_body = distinct.withColumn("body", F.when(is_call | is_result, F.try_parse_json("text")))
+def _parsed(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+    """Each tool message with its `node` in the call graph, its `partner`, and the nodes it `needs`.
+
+    Only a malformed message, which has no node, keeps its `text`.
+    """
+    is_call = F.col("role") == CALL
+    with_body = messages.withColumn("body", F.try_parse_json("text"))
 
     def field(name: str, kind: str) -> Column:
         return F.try_variant_get("body", f"$.{name}", kind)
@@ -122,9 +176,8 @@ def _parsed(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     payload = F.when(is_call, arguments).otherwise(field("content", "variant"))
     checks = (F.when(name == tool, violations(arguments, schemas[tool])) for tool in schemas)
     return with_body.select(
-        *distinct.columns,
-        F.coalesce("turn", F.lit(_NO_TURN)).alias("turn_order"),
-        F.xxhash64("conv_id", "turn", F.isnull("role"), "role", "text").alias("tie"),
+        *messages.drop("text").columns,
+        F.when(call_id.isNull(), F.col("text")).alias("text"),
         call_id.alias("call_id"),
         name.alias("name"),
         node(F.col("role"), call_id).alias("node"),
@@ -140,31 +193,40 @@ def _hash_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: s
     return lookup_join(rows, lookup.hint("shuffle_hash"), keys, "left", spread_by)
 
 
-def _topological_places(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each node's `place`, and the nodes whose need to follow another would close a cycle.
+def _topological_moves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `place` of each node that has to move, and the nodes that are found to lie on a cycle.
 
     A place is a turn and a delay after it. Nodes start at their own turn, and each pass moves those
-    that don't yet follow all their predecessors. Links that the log has in order cost no pass, so
-    only the longest chain of misplaced messages counts. A place remembers the nodes that pushed it
-    there, and no node is moved by a push that came from itself.
+    that don't yet follow all their predecessors. Only the nodes that have just moved can push
+    others, so links that the log has in order cost no pass, and passes shrink as they go. A place
+    remembers the nodes that pushed it there, and no node is moved by a push that came from itself.
     """
     own_turn = F.expr("struct(turn_order, 0 AS delay, array(node) AS trail)")
-    places = nodes.select("node", own_turn.alias("place"))
+    turn_of_before = F.expr("struct(before_turn AS turn_order, 0 AS delay, array(before) AS trail)")
     in_order = F.expr("(pusher.turn_order, pusher.delay) < (place.turn_order, place.delay)")
-    while True:
-        earlier = places.selectExpr("node AS before", "place AS pusher")
-        late = _hash_join(edges, earlier, ["before"], "node").join(places, "node").where(~in_order)
-        late = staged(late.withColumn("cyclic", F.array_contains("pusher.trail", F.col("node"))))
-        movable = late.where("NOT cyclic")
-        if movable.isEmpty():
-            return places, late.select("node", "cyclic").distinct()
-        behind = F.struct(
-            "pusher.turn_order",
-            (F.col("pusher.delay") + 1).alias("delay"),
-            F.array_append("pusher.trail", F.col("node")).alias("trail"),
-        )
-        moved = stack([places, movable.select("node", behind.alias("place"))])
-        places = staged(moved.groupBy("node").agg(F.max("place").alias("place")))
+    behind = F.struct(
+        "pusher.turn_order",
+        (F.col("pusher.delay") + 1).alias("delay"),
+        F.array_append("pusher.trail", F.col("node")).alias("trail"),
+    )
+    closes_cycle = F.array_contains("pusher.trail", F.col("node"))
+
+    def furthest(moves: DataFrame) -> DataFrame:
+        merged = (F.max(name).alias(name) for name in ("place", "cyclic"))
+        return staged(moves.groupBy("node").agg(*merged))
+
+    def effects(pushes: DataFrame) -> DataFrame:
+        outcome = {"place": F.when(~closes_cycle, behind), "cyclic": closes_cycle}
+        return furthest(pushes.where(~in_order).withColumns(outcome))
+
+    so_far = latest = effects(edges.withColumns({"pusher": turn_of_before, "place": own_turn}))
+    while not (just_moved := latest.where(F.isnotnull("place"))).isEmpty():
+        pushers = just_moved.selectExpr("node AS before", "place AS pusher")
+        pushes = lookup_join(edges, pushers, ["before"], "inner", spread_by="node")
+        pushes = pushes.join(so_far.select("node", "place"), "node", "left")
+        latest = effects(pushes.withColumn("place", F.coalesce("place", own_turn)))
+        so_far = furthest(stack([so_far, latest]))
+    return so_far.where(F.isnotnull("place")), so_far.where("cyclic").select("node", "cyclic")
 
 
 def _canonical_json() -> Column:
@@ -189,7 +251,7 @@ def _problems() -> Column:
     readable = F.isnotnull("node")
     faults = {
         "malformed": (is_call | is_result) & ~readable,
-        "duplicate_id": readable & F.isnull("place"),
+        "duplicate_id": readable & (F.col("tie") != F.col("first")),
         "unanswered": is_call & readable & F.isnull("paired"),
         "orphan_result": is_result & readable & F.isnull("paired"),
         "unknown_dependency": is_call & F.col("dangling"),
