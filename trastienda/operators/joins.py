@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.sizes import broadcast_limit, estimated_bytes, has_small_input
@@ -24,15 +24,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     if has_small_input(rows):
         return {}
-    # A part is at most a quarter of a task's fair share, and there are no more hot keys than parts.
-    parts = min(max(4 * shuffle_tasks(rows.sparkSession), 100), 100_000)
-    total, frequent = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .selectExpr("count(*)", f"approx_top_k(key, {parts}, {10 * parts})")
-        .first()
-    )
-    filled_parts = {key: count * parts // total for key, count in frequent}
-    return {key: 2 ** filled.bit_length() for key, filled in filled_parts.items() if filled}
+    sketch = KeySketch(rows.sparkSession)
+    return sketch.hot_keys(rows.agg(sketch.of(F.xxhash64(*keys))).first()[0])
+
+
+class KeySketch:
+    """The two halves of `hot_keys`, for a caller that adds sketches to an aggregate of its own."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        # A part is at most a quarter of a task's fair share, and hot keys never outnumber parts.
+        self._parts = min(max(4 * shuffle_tasks(spark), 100), 100_000)
+
+    def of(self, key_hash: Column) -> Column:
+        """An aggregate of fixed size over the hashes of a key. A null hash is never hot."""
+        sizes = F.lit(self._parts), F.lit(10 * self._parts)
+        frequent = F.call_function("approx_top_k", key_hash, *sizes)
+        return F.struct(F.count("*").alias("total"), frequent.alias("frequent"))
+
+    def hot_keys(self, sketched: Row) -> dict[int, int]:
+        """The hot hashes and their numbers of parts, from the value of that aggregate."""
+        total, frequent = sketched
+        filled = {key: count * self._parts // total for key, count in frequent if key is not None}
+        return {key: 2 ** parts.bit_length() for key, parts in filled.items() if parts}
 
 
 def salt_of(keys: Sequence[str], hot: Mapping[int, int], spread_by: str) -> Column:

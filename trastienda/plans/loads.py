@@ -11,7 +11,6 @@ import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -29,6 +28,7 @@ from trastienda.warehouse.schema import CUSTOMERS, DIM_PRODUCTS, PRODUCT_FACTS
 from trastienda.warehouse.staging import (
     REJECTIONS,
     CustomerLookup,
+    Extent,
     Fact,
     merge_customers,
     stage_customers,
@@ -101,20 +101,6 @@ class PreparedLoad:
         return self.report
 
 
-class Extent(NamedTuple):
-    """How many records a delivery has, and the range of their arrival numbers."""
-
-    records: int
-    first_seq: int
-    last_seq: int
-
-    @classmethod
-    def of(cls, records: DataFrame) -> Extent:
-        """Measure raw records, reading only their `seq`."""
-        figures = records.selectExpr("count(*)", "zeroifnull(min(seq))", "zeroifnull(max(seq))")
-        return cls(*figures.first())
-
-
 def prepare_customers(
     warehouse: Warehouse, records: DataFrame, run: Run, scope: tuple[str, ...] = ()
 ) -> PreparedLoad:
@@ -177,9 +163,9 @@ def prepare_fact(
         offenders = with_breaches(records, fact.feed).where("size(breaches) > 0")
         refuse_breaches(fact.stage(offenders, customers).where("rejection IS NULL"))
 
-    extent = Extent.of(records)
+    extent = fact.measure(records, customers)
     taken = stored_ids(table, records.select(fact.feed.natural_id), extent.records)
-    keyed = _with_keys(fact.triage(records, customers, taken), table, records, extent)
+    keyed = _with_keys(fact.triage(records, customers, taken, extent), table, records, extent)
     if run.key_products and spec in PRODUCT_FACTS:
         keyed = with_product_keys(keyed, warehouse[DIM_PRODUCTS.name])
     key_if_stored = F.when(F.isnull("rejection"), F.col(spec.surrogate_key))

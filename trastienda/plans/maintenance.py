@@ -43,7 +43,7 @@ def _retry(warehouse: Warehouse, fact: Fact, customers: CustomerLookup, run: Run
     waiting = quarantine.where(is_waiting).drop(*found_by_link)
 
     flagged = flag_repeats(
-        fact.link(customers, waiting),
+        customers.link(waiting, fact.link),
         claim=F.when(F.isnull("rejection"), F.col(spec.natural_id)),
         arrival="source_seq",
         taken=stored_ids(table, waiting.select(spec.natural_id), sum(loads.values())),

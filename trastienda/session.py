@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -48,3 +48,26 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         return [future.result() for future in [pool.submit(job) for job in jobs]]
+
+
+class Underway(Mapping[str, T]):
+    """Named Spark actions that all start at once. Reading a result waits for that action alone."""
+
+    def __init__(self, spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> None:
+        pool = ThreadPoolExecutor(max_workers=max(len(jobs), 1))
+        self._futures = {
+            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
+        pool.shutdown(wait=False)
+
+    def __getitem__(self, name: str) -> T:
+        return self._futures[name].result()
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._futures
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._futures)
+
+    def __len__(self) -> int:
+        return len(self._futures)

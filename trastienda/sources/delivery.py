@@ -14,8 +14,8 @@ from trastienda.operators.frames import stack
 from trastienda.operators.joins import lookup_join
 from trastienda.operators.ordered import total_before
 from trastienda.scratch import durable
-from trastienda.session import side_by_side
-from trastienda.sources.feeds import FEEDS, Feed, read_feeds
+from trastienda.session import Underway
+from trastienda.sources.feeds import FEEDS, Feed, Feeds, read_feeds
 from trastienda.sources.json_files import (
     blank_files,
     declared_feed,
@@ -43,7 +43,7 @@ def require_columns(rows: DataFrame, required: Iterable[str], name: str) -> None
         raise DeliveryError(f"{name} lacks the columns {', '.join(absent)}")
 
 
-def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_delivery(spark: SparkSession, folder: str) -> Feeds:
     """The eight feeds in a folder of JSON files or of Parquet feed tables, by feed name.
 
     JSON files arrive in the order of their paths. Raises DeliveryError if a feed is missing,
@@ -61,7 +61,7 @@ def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return feeds_from_files(files, verdicts, order=["path"], file_name="path")
 
 
-def _read_tables(spark: SparkSession, place: Folder) -> dict[str, DataFrame]:
+def _read_tables(spark: SparkSession, place: Folder) -> Feeds:
     for feed in FEEDS.values():
         name = f"{feed.table_name}.parquet"
         table = spark.read.parquet(f"{place.path}/{name}") if place.exists(name) else None
@@ -122,11 +122,12 @@ def validate_archive(archive: DataFrame) -> DataFrame:
 
 def feeds_from_files(
     files: DataFrame, verdicts: DataFrame, order: Sequence[str], file_name: str
-) -> dict[str, DataFrame]:
+) -> Feeds:
     """Parse the files that `verdicts` lists into the eight feeds, kept as Parquet for the load.
 
     The columns in `order` identify a file and say when it arrived. `seq` numbers each feed's
-    records by file, then position, and `source_file` repeats the column `file_name`.
+    records by file, then position, and `source_file` repeats the column `file_name`. A feed can be
+    used as soon as it is parsed, so the customers load while the larger feeds are still being read.
     """
     sizes = verdicts.select("feed", *order, "record_count")
     starts = durable(total_before(sizes, ["feed"], order, "record_count", "earlier_records"))
@@ -138,5 +139,5 @@ def feeds_from_files(
         numbered = placed.selectExpr("earlier_records + record_no AS seq", "*")
         return durable(numbered.drop("feed", file_name, "record_count", "earlier_records"))
 
-    jobs = [partial(extract, feed) for feed in FEEDS.values()]
-    return dict(zip(FEEDS, side_by_side(files.sparkSession, jobs), strict=True))
+    jobs = {name: partial(extract, feed) for name, feed in FEEDS.items()}
+    return Underway(files.sparkSession, jobs)

@@ -6,14 +6,15 @@ load can account for every record that it was given.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.dedup import first_per_id, first_per_key, flag_repeats
-from trastienda.operators.joins import hot_keys, lookup_join, many_to_many_join
+from trastienda.operators.joins import KeySketch, hot_keys, lookup_join, many_to_many_join
+from trastienda.operators.sizes import has_small_input
 from trastienda.sources import feeds
 from trastienda.warehouse import cleaning, schema
 
@@ -26,6 +27,7 @@ REJECTIONS = (
     "unknown_customer",
     "duplicate",
 )
+_BY_EMAIL, _BY_ID = "payer_email", "customer_id"
 
 
 def stage_customers(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -78,11 +80,17 @@ class CustomerLookup:
         customers: Rows with `customer_pk`, `customer_id` and `email`.
         precedence: The column whose lowest value wins an email that customers share.
         scope: Further columns on which a fact and its customer must agree.
+        hot: The facts' hot owners, if they are known already.
     """
 
     customers: DataFrame
     precedence: str = "customer_pk"
     scope: tuple[str, ...] = ()
+    hot: Mapping[int, int] | None = None
+
+    def link(self, facts: DataFrame, by: str) -> DataFrame:
+        """Link cleaned facts by their column `by`, which is `payer_email` or `customer_id`."""
+        return self.link_by_email(facts) if by == _BY_EMAIL else self.link_by_id(facts)
 
     def link_by_email(self, payments: DataFrame) -> DataFrame:
         """Give cleaned payments their owner, or a rejection.
@@ -103,7 +111,8 @@ class CustomerLookup:
                             WHEN total_amount IS NULL THEN 'bad_amount'
                             WHEN payer_email IS NULL THEN 'no_email'
                             WHEN customer_pk IS NULL THEN 'unknown_customer' END"""
-        linked = lookup_join(payments, owners, [*self.scope, "payer_email"], "left", "source_seq")
+        keys = [*self.scope, "payer_email"]
+        linked = lookup_join(payments, owners, keys, "left", "source_seq", self.hot)
         marked = linked.withColumn("rejection", F.expr(rejection))
         return marked.withColumn("staged_rows", F.expr("IF(rejection IS NULL, matching, 0)"))
 
@@ -113,18 +122,45 @@ class CustomerLookup:
         key_map = self.customers.where("customer_id IS NOT NULL").select(*keys, "customer_pk")
         rejection = """CASE WHEN customer_id IS NULL THEN 'missing_customer_id'
                             WHEN customer_pk IS NULL THEN 'unknown_customer' END"""
-        linked = lookup_join(facts, key_map, keys, "left", "source_seq")
+        linked = lookup_join(facts, key_map, keys, "left", "source_seq", self.hot)
         return linked.withColumn("rejection", F.expr(rejection))
 
 
+@dataclass(frozen=True)
+class Extent:
+    """A delivery's number of records, the range of their arrival numbers, and its hot keys."""
+
+    records: int
+    first_seq: int
+    last_seq: int
+    hot_ids: Mapping[int, int] = field(default_factory=dict)
+    hot_owners: Mapping[int, int] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Fact:
-    """A table that only grows, and how its feed's records get there."""
+    """A table that only grows, and how its feed's records get there.
+
+    `link` names the cleaned column that leads to a row's customer, if it has one.
+    """
 
     table: schema.TableSpec
     feed: feeds.Feed
     clean: Callable[[DataFrame], DataFrame]
-    link: Callable[[CustomerLookup, DataFrame], DataFrame] | None = None
+    link: str | None = None
+
+    def measure(self, records: DataFrame, customers: CustomerLookup | None) -> Extent:
+        """All that a load must know ahead, from one pass over the records' key columns."""
+        natural_id, hashes = self.table.natural_id, {}
+        if not has_small_input(records):
+            hashes["hot_ids"] = F.when(F.isnotnull(natural_id), F.xxhash64(natural_id))
+            if self.link:
+                hashes["hot_owners"] = F.xxhash64(*customers.scope, self.link)
+        sketch = KeySketch(records.sparkSession)
+        span = F.count("*"), F.zeroifnull(F.min("source_seq")), F.zeroifnull(F.max("source_seq"))
+        rows = self.clean(records) if hashes else records.selectExpr("seq AS source_seq")
+        count, first, last, *sketched = rows.agg(*span, *map(sketch.of, hashes.values())).first()
+        return Extent(count, first, last, **dict(zip(hashes, map(sketch.hot_keys, sketched))))
 
     def stage(self, records: DataFrame, customers: CustomerLookup | None) -> DataFrame:
         """Every record, cleaned and linked to its customer, with a `rejection` or null.
@@ -133,29 +169,31 @@ class Fact:
         """
         rows = self.table.with_date_keys(self.clean(records))
         rows = rows.selectExpr("*", "string(NULL) AS rejection", "1 AS staged_rows")
-        return self.link(customers, rows) if self.link else rows
+        return customers.link(rows, self.link) if self.link else rows
 
     def winners(self, staged: DataFrame) -> DataFrame:
         """Of the unrejected rows, the first per natural id, and all that have none."""
         return first_per_id(staged.where("rejection IS NULL"), self.table.natural_id, "source_seq")
 
     def triage(
-        self, records: DataFrame, customers: CustomerLookup | None, taken: DataFrame | None = None
+        self,
+        records: DataFrame,
+        customers: CustomerLookup | None,
+        taken: DataFrame | None = None,
+        extent: Extent | None = None,
     ) -> DataFrame:
         """Like `stage`, but a row that isn't a winner, or whose id is `taken`, is a 'duplicate'."""
-        ids = records.select(self.feed.natural_id).dropna()
+        extent = extent or self.measure(records, customers)
         flagged = flag_repeats(
-            self.stage(records, customers),
+            self.stage(records, customers and replace(customers, hot=extent.hot_owners)),
             claim=F.when(F.isnull("rejection"), F.col(self.table.natural_id)),
             arrival="source_seq",
             taken=taken,
-            hot=bool(hot_keys(ids, ids.columns)),
+            hot=bool(extent.hot_ids),
         )
         return flagged.withColumn("rejection", F.expr("IF(is_repeat, 'duplicate', rejection)"))
 
 
-_BY_EMAIL, _BY_ID = CustomerLookup.link_by_email, CustomerLookup.link_by_id
-
 FACTS = {
     fact.table.name: fact
     for fact in (
