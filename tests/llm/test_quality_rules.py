@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.brute_force import ngrams, text_counts, words
 from tests.llm.corpus import documents, odd_rows, prose
@@ -61,3 +62,13 @@ def test_the_ratio_catches_junk_that_the_fixed_rules_pass(spark, samples):
 
 def test_an_empty_table(spark):
     assert apply_quality_rules(documents(spark, []), documents(spark, [])).isEmpty()
+
+
+def test_a_small_trusted_sample_keeps_good_documents_that_it_never_saw(spark, samples):
+    docs = spark.read.parquet(str(samples / "sf0.01" / "documents.parquet"))
+    labels = spark.read.parquet(str(samples / "sf0.01" / "labels.parquet"))
+    is_trusted = F.expr("quality = 1 AND crc32(string(doc_id)) % 2 = 0")
+    verdicts = apply_quality_rules(docs, docs.join(labels.where(is_trusted), "doc_id", "left_semi"))
+    unseen = verdicts.where("NOT base_failed").join(labels.where(~is_trusted), "doc_id")
+    kept = dict(unseen.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    assert kept[1] >= 0.97 and kept[0] <= 0.25
