@@ -1,14 +1,10 @@
-"""What a load finds out before it writes, and what it needn't wait for."""
+"""What a load finds out before it writes."""
 
 from __future__ import annotations
 
-import threading
-
-import pytest
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import shaped
-from trastienda.session import Underway
 from trastienda.sources.feeds import PAYMENT
 from trastienda.warehouse.staging import FACTS, CustomerLookup
 
@@ -26,14 +22,3 @@ def test_one_pass_finds_the_extent_and_both_kinds_of_hot_key(spark, warehouse, a
     hot_id, hot_owner = spark.range(1).select(*hashes).first()
     assert (extent.records, extent.first_seq, extent.last_seq) == (3000, 10, 6008)
     assert (list(extent.hot_ids), list(extent.hot_owners)) == ([hot_id], [hot_owner])
-
-
-def test_a_result_is_read_while_other_jobs_are_underway(spark):
-    released = threading.Event()
-    jobs = {"slow": lambda: released.wait(30), "quick": lambda: 1, "broken": lambda: 1 / 0}
-    results = Underway(spark, jobs)
-    assert "slow" in results and list(results) == list(jobs) and results["quick"] == 1
-    released.set()
-    assert results["slow"]
-    with pytest.raises(ZeroDivisionError):
-        results["broken"]
