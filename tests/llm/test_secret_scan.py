@@ -58,10 +58,19 @@ def test_the_normal_tail_is_close(spark):
 
 def test_the_query_digests_the_pattern_spans(spark, tmp_path):
     documents(spark, [(1, "token=" + "a" * 32)]).write.parquet(str(tmp_path / "documents.parquet"))
-    listing = "assign:6:38,hex:6:38"
+    listing = "assign:0:38,hex:6:38"
     digest = hashlib.sha256(listing.encode()).hexdigest()
     assert listed(secrets(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, listing)]
 
 
+def test_the_query_spans_a_whole_assignment_but_measures_only_its_value(spark, tmp_path):
+    texts = ["😀 API_KEY' : 'AKIAAAAAAAAAAAAA'", "password = 1234567", "token=a token=abcdefgh"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listings = ["assign:2:30,access:14:30", "", "assign:8:22"]
+    digests = [hashlib.sha256(listing.encode()).hexdigest() for listing in listings]
+    found = rows(secrets(spark, str(tmp_path)), "doc_id", "n_assign", "base_sha256", "spans")
+    assert found == list(zip(range(3), [1, 0, 1], digests, listings))
+
+
 def test_an_empty_table(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()

@@ -54,7 +54,10 @@ _MATCHES = "array<struct<token string, gap long, secret_length long>>"
 
 
 def scan_secrets(
-    docs: DataFrame, min_token_length: int = 20, false_discovery_rate: float = 0.01
+    docs: DataFrame,
+    min_token_length: int = 20,
+    false_discovery_rate: float = 0.01,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, and `spans`, an array of `kind`, `start` and `end`.
 
@@ -62,7 +65,8 @@ def scan_secrets(
     `min_token_length` letters, digits and `+/_-` that passes for random in some encoding. Of the
     tokens that are cleared as not random, about `false_discovery_rate` at most are expected to be
     random after all. Offsets count code points from 0 and ends are exclusive. Spans of different
-    kinds may overlap; they are sorted by start, and then as in `KINDS`.
+    kinds may overlap; they are sorted by start, and then as in `KINDS`. With `whole_matches`, a
+    span is all of its match, so that an assignment starts at its name and not at its value.
 
     Null and empty texts have no spans. A token counts once in the statistics however often it is
     copied. Ids may be null or shared, and repeated rows get equal rows.
@@ -74,7 +78,7 @@ def scan_secrets(
     scans = F.array(*(_scan(text, pattern) for pattern in patterns))
     scanned = staged(keyed(docs, "doc_id", scans.alias("scans")))
 
-    matches = staged(_located(scanned))
+    matches = staged(_located(scanned, whole_matches))
     is_token = F.col("rank") == KINDS.index(RANDOM)
     tokens = matches.where(is_token)
     random = _random_tokens(tokens.select("token").distinct(), false_discovery_rate)
@@ -105,7 +109,7 @@ def _scan(text: Column, pattern: Pattern) -> Column:
     return let(F.regexp_extract_all(text, regex, 0), described)
 
 
-def _located(scanned: DataFrame) -> DataFrame:
+def _located(scanned: DataFrame, whole_matches: bool) -> DataFrame:
     """A row per match that counts: the `KEY`, the pattern's `rank`, token, start and end."""
     matched = first_per_key(scanned.where(F.exists("scans", F.isnotnull)), KEY, ["doc_id"])
     by_pattern = matched.select(*KEY, F.posexplode("scans").alias("rank", "scan"))
@@ -113,7 +117,8 @@ def _located(scanned: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*KEY, "rank").orderBy("nth")
     end = F.sum(F.col("match.gap") + F.length("match.token")).over(so_far)
     placed = matches.withColumn("end", end).where(F.isnotnull("match.secret_length"))
-    start = (F.col("end") - F.col("match.secret_length")).alias("start")
+    length = F.length("match.token") if whole_matches else F.col("match.secret_length")
+    start = (F.col("end") - length).alias("start")
     return placed.select(*KEY, "rank", "match.token", start, "end")
 
 
