@@ -72,3 +72,11 @@ def test_a_small_trusted_sample_keeps_good_documents_that_it_never_saw(spark, sa
     unseen = verdicts.where("NOT base_failed").join(labels.where(~is_trusted), "doc_id")
     kept = dict(unseen.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.97 and kept[0] <= 0.25
+
+
+def test_every_document_labelled_good_is_trusted(spark, tmp_path):
+    ids = spark.range(25_000).toDF("doc_id")
+    docs = ids.selectExpr("doc_id", "'word' || doc_id AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    ids.selectExpr("doc_id", "1 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    assert rows(rule_verdicts(spark, str(tmp_path)).select("log_ratio").distinct()) == [(0.0,)]
