@@ -201,3 +201,21 @@ def test_empty_files_count_once_when_the_source_log_is_compacted(spark, warehous
     with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
         landing.start_file_ingest(str(folder), warehouse, files_per_batch=1).awaitTermination()
     assert rows(landing.ingest_summary(warehouse)) == [("review", "malformed", 3, 0)]
+
+
+def test_no_task_is_spent_on_looking_up_a_landed_file(spark, warehouse, tmp_path):
+    folder, count = tmp_path / "landing", 40 + 2 * spark.sparkContext.defaultParallelism
+    folder.mkdir()
+    for n in range(count):
+        (folder / f"reviews_{n}.json").write_text(json.dumps(record("review")))
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    with settings(spark, {f"{discovery}.parallelism": str(count), f"{discovery}.threshold": "32"}):
+        query = landing.start_file_ingest(str(folder), warehouse)
+        query.awaitTermination()
+        assert spark.conf.get(f"{discovery}.threshold") == "32"
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < count
+    assert rows(landing.ingest_summary(warehouse)) == [("review", "ok", count, count)]
