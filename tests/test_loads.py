@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.shop import FILE_NAMES, delivery, feed_frame, record, write_json_delivery
-from tests.support import assert_keys_rise, rows, values
+from tests.support import assert_keys_rise, plan_of, rows, values
 from trastienda.operators.frames import small_frame
 from trastienda.plans.backfill import REFUSED_DROPS, backfill
 from trastienda.plans.etl import LoadError, load_feeds, require_loaded, run_etl
@@ -24,7 +25,7 @@ from trastienda.sources.delivery import DeliveryError
 from trastienda.sources.feeds import FEEDS, FILE_ARCHIVE_SCHEMA
 from trastienda.warehouse.dimensions import calendar
 from trastienda.warehouse.schema import CUSTOMERS, ORDERS, REVIEWS
-from trastienda.warehouse.store import Warehouse
+from trastienda.warehouse.store import Table, Warehouse
 
 MONDAY, TUESDAY = datetime(2024, 3, 11), datetime(2024, 3, 12)
 
@@ -290,3 +291,28 @@ def test_a_load_sorts_each_file_by_customer(warehouse, as_if_large):
     (file,) = Path(warehouse.path).glob("orders/area=rows/*/*/*.parquet")
     keys = pq.ParquetFile(file).read()["customer_pk"].to_pylist()
     assert len(set(keys)) == 20 and keys == sorted(keys)
+
+
+def test_whole_records_are_shuffled_once_before_the_write(
+    spark, warehouse, as_if_large, monkeypatch
+):
+    load(warehouse, customer=[{}])
+    changes = [{"review_id": "R1"}, {"review_id": "R1"}, {"customer_id": "C9"}, {"review_id": None}]
+    reviews = feed_frame(spark, "review", changes).withColumn("seq", F.col("seq") * 10)
+    write, plans = Table.write, []
+
+    def write_and_keep_the_plan(self, frame, **options):
+        plans.append(plan_of(frame))
+        return write(self, frame, **options)
+
+    monkeypatch.setattr(Table, "write", write_and_keep_the_plan)
+    for _ in range(2):
+        require_loaded(load_feeds(warehouse, {"review": reviews}))
+
+    assert [len(re.findall(r"\) Exchange\nInput .*comment#", plan)) for plan in plans] == [1, 1]
+    assert rows(warehouse["reviews"], "review_pk", "source_seq") == [(1, 10), (4, 40), (8, 40)]
+    assert rows(warehouse.table(REVIEWS).read_quarantine(), "source_seq", "rejection") == [
+        (10, "duplicate"),
+        *[(20, "duplicate")] * 2,
+        *[(30, "unknown_customer")] * 2,
+    ]

@@ -230,3 +230,14 @@ def test_the_pairs_of_two_small_tables_are_spread_over_tasks(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         pairs = joins.many_to_many_join(left, right, ["key"], ("a", "b"))
         assert pairs.count() == 90_000 and largest_share_of_a_task(pairs) < 0.3
+
+
+def test_notes_meet_their_rows_in_the_shuffle_that_numbers_them(spark):
+    arrivals = spark.range(-50, 850, 3).toDF("seq")
+    notes = arrivals.where("seq % 2 = 0").selectExpr("seq", "nullif(seq, 4) AS note", "1 AS seen")
+    numbered = number_rows(arrivals, "seq", "key", start=7, notes=notes)
+    assert plan_of(numbered).count(") Exchange") == 1
+    assert rows(numbered, "key", "seq", "note", "seen") == [
+        (key, seq, *((None, None) if seq % 2 else (None if seq == 4 else seq, 1)))
+        for key, seq in enumerate(range(-50, 850, 3), start=7)
+    ]

@@ -10,13 +10,15 @@ import math
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trastienda.operators.frames import stack
 from trastienda.operators.sizes import estimated_bytes, has_small_input
 from trastienda.session import shuffle_tasks
 
 _SLICE = "_slice"
+_NOTE, _OWN_NOTE = "_note", "_own_note"
 # Slices are hashed to tasks, which evens out only if there are more slices than tasks.
 _SLICES_PER_TASK = 4
 _MIN_SLICE_BYTES = 4096
@@ -25,31 +27,58 @@ _LANES = 64
 
 
 def number_rows(
-    rows: DataFrame, order: str, name: str, start: int = 1, values: DataFrame | None = None
+    rows: DataFrame,
+    order: str,
+    name: str,
+    start: int = 1,
+    values: DataFrame | None = None,
+    notes: DataFrame | None = None,
 ) -> DataFrame:
     """Set the column `name`, counting up from `start` without gaps by the unique number `order`.
 
     The rows are cut at quantiles of `order`. Each slice is numbered on its own, and shifted by the
     sizes of the slices before it. Cuts and sizes take two passes over `values`, a cheap frame with
     just the same values of `order`, or else over `rows`, which must then not change.
+
+    `notes` holds further columns for some of the rows, once each and under their `order`. The rows
+    get them as from a left join, but in the shuffle that numbers them.
     """
     values = rows if values is None else values
+    if notes is not None:
+        noted = [column for column in notes.columns if column != order]
+        rows = stack([rows, notes.select(order, F.struct(*noted).alias(_NOTE))])
+    sliced, shift = _sliced(rows, order, start, values)
+    own_slice = Window.partitionBy(_SLICE)
+    if notes is None:
+        position = F.row_number().over(own_slice.orderBy(order))
+        return sliced.withColumn(name, position + shift).drop(_SLICE)
+
+    # A note sorts right before its row.
+    is_row = F.isnull(_NOTE)
+    in_order = own_slice.orderBy(order, is_row)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = sliced.withColumns(
+        {name: F.count_if(is_row).over(so_far) + shift, _OWN_NOTE: F.lag(_NOTE).over(in_order)}
+    )
+    unpacked = {column: F.col(_OWN_NOTE)[column] for column in noted}
+    return numbered.where(is_row).withColumns(unpacked).drop(_SLICE, _NOTE, _OWN_NOTE)
+
+
+def _sliced(rows: DataFrame, order: str, start: int, values: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows with their slice, and the number that comes before the first of a row's slice."""
     if has_small_input(values):
         # One slice holds them all, which spares both passes and gives the same numbers.
-        everything = Window.partitionBy(F.isnull(order)).orderBy(order)
-        return rows.withColumn(name, F.row_number().over(everything).cast("long") + (start - 1))
+        return rows.withColumn(_SLICE, F.isnull(order)), F.lit(start - 1).cast("long")
     worthwhile = 2 + estimated_bytes(values) // _MIN_SLICE_BYTES
     slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), worthwhile)
     cuts = values.approxQuantile(order, [n / slices for n in range(1, slices)], 0.25 / slices)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
     cutter = Bucketizer(splits=splits, inputCol=order, outputCol=_SLICE)
-    sliced = cutter.transform(rows)
 
     sizes = dict(cutter.transform(values).groupBy(_SLICE).count().collect())
     shifts = accumulate((sizes.get(n, 0) for n in range(len(splits))), initial=start - 1)
     shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[int({_SLICE})]")
-    position = F.row_number().over(Window.partitionBy(_SLICE).orderBy(order))
-    return sliced.withColumn(name, position + shift).drop(_SLICE)
+    return cutter.transform(rows), shift
 
 
 def number_unordered(rows: DataFrame, id_column: str, name: str, start: int = 1) -> DataFrame:

@@ -114,7 +114,8 @@ def prepare_customers(
         refuse_breaches(stage_customers(with_breaches(records, CUSTOMER), scope))
 
     seen = Observation()
-    triaged = durable(triage_customers(records, scope).observe(seen, F.expr("count(*) AS records")))
+    triaged = table.storable(triage_customers(records, scope))
+    triaged = durable(triaged.observe(seen, F.expr("count(*) AS records")))
     staged, extracted = triaged.where("rejection IS NULL"), seen.get["records"]
     one_per_id = durable(merge_customers(staged)) if scope else staged
     left_out = triaged.where("rejection IS NOT NULL")
@@ -165,7 +166,7 @@ def prepare_fact(
 
     extent = fact.measure(records, customers)
     taken = stored_ids(table, records.select(fact.feed.natural_id), extent.records)
-    keyed = _with_keys(fact.triage(records, customers, taken, extent), table, records, extent)
+    keyed = _with_keys(fact, fact.triage(records, customers, taken, extent), table, records, extent)
     if run.key_products and spec in PRODUCT_FACTS:
         keyed = with_product_keys(keyed, warehouse[DIM_PRODUCTS.name])
     key_if_stored = F.when(F.isnull("rejection"), F.col(spec.surrogate_key))
@@ -177,6 +178,7 @@ def prepare_fact(
             *_count_per_rejection(),
         ],
         weights=["staged_rows"],
+        many_rejected=taken is not None,
     )
 
     staged, rejected = rows.counts["staged"], rows.counts["rejected"]
@@ -223,13 +225,19 @@ def _quarantined(rows: PendingLoad) -> dict[str, int]:
     return {reason: rows.counts[reason] for reason in REJECTIONS if rows.counts[reason]}
 
 
-def _with_keys(rows: DataFrame, table: Table, records: DataFrame, extent: Extent) -> DataFrame:
-    """Number the rows, one per record, in order of arrival and on from the table's last key.
+def _with_keys(
+    fact: Fact, rows: DataFrame, table: Table, records: DataFrame, extent: Extent
+) -> DataFrame:
+    """Number the triaged rows, one per record, in order of arrival on from the table's last key.
 
     Rejected records use up their numbers, as with a database sequence. If the arrival numbers have
     no gaps, as in a delivery of JSON files, shifting them gives the same keys without a shuffle.
+    Otherwise only their ids go through the triage, and whole records are shuffled once, to be
+    numbered and to meet their verdicts.
     """
     key, start = table.spec.surrogate_key, table.head().last_key + 1
     if extent.last_seq - extent.first_seq < max(extent.records, 1):
         return rows.withColumn(key, F.col("source_seq") - extent.first_seq + start)
-    return number_rows(rows, "source_seq", key, start, records.selectExpr("seq AS source_seq"))
+    arrivals, verdicts = records.selectExpr("seq AS source_seq"), fact.verdicts(rows)
+    numbered = number_rows(fact.clean(records), "source_seq", key, start, arrivals, verdicts)
+    return table.spec.with_date_keys(numbered).fillna({"staged_rows": 1})

@@ -216,6 +216,10 @@ class Table:
         head = self.head()
         return self.read_loads(head.loads.keys() - head.runs[run_id]["loads"]).drop(LOAD_ID)
 
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """The rows without the columns that neither the table nor its quarantine keeps."""
+        return rows.select(*(name for name in rows.columns if name in self._all_columns))
+
     def write(
         self,
         rows: DataFrame,
@@ -223,17 +227,19 @@ class Table:
         counts: Sequence[Column] = (),
         weights: Sequence[str] = (),
         replacing_quarantine: Collection[str] = (),
+        many_rejected: bool = False,
     ) -> PendingLoad:
         """Write rows that, once committed, join the table in place of the loads `replacing`.
 
         `counts` are named aggregates to take on the way. Besides the table's columns, they may use
-        the integer columns `weights`, which aren't stored.
+        the integer columns `weights`, which aren't stored. With `many_rejected`, rejected rows skip
+        the shuffle into months, at the price of running the last stage of `rows` twice.
         """
         spec, head = self.spec, self.head()
         load_id = f"{head.version + 1:08d}-{uuid4().hex[:8]}"
         self._own_loads.add(load_id)
         rows = shaped(rows, {**self._all_columns, **dict.fromkeys(weights, BIGINT)})
-        rows, folders = self._laid_out(rows, load_id)
+        rows, folders = self._laid_out(rows, load_id, many_rejected)
 
         # Measured in the writing stage, every row counts once, even if tasks are run again.
         written = Observation()
@@ -246,7 +252,7 @@ class Table:
             F.expr(f"count_if({spec.surrogate_key or 'NULL'} <= {head.last_key}) AS rewritten"),
             F.expr(f"concat_ws(' ', collect_set(IF(rejection IS NULL, {month}, NULL))) AS months"),
             *counts,
-        ).drop(*weights).write.mode("append").partitionBy(*folders).parquet(self.path)
+        ).drop(*weights).write.parquet(self.path, "append", folders, compression="zstd")
         found = {name: value or 0 for name, value in written.get.items()}
 
         stored, quarantined = found.pop("stored"), found.pop("quarantined")
@@ -264,17 +270,27 @@ class Table:
         )
         return PendingLoad(self, load_id, stored, quarantined, found, head.last_key + 1, version)
 
-    def _laid_out(self, rows: DataFrame, load_id: str) -> tuple[DataFrame, list[str]]:
+    def _laid_out(
+        self, rows: DataFrame, load_id: str, many_rejected: bool
+    ) -> tuple[DataFrame, list[str]]:
         """The rows in the order of writing, and the columns that name their folders."""
         spec, is_stored = self.spec, F.isnull("rejection")
         folders = {_AREA: F.when(is_stored, "rows").otherwise("quarantine")}
+        rows = rows.withColumns({name: F.when(~is_stored, F.col(name)) for name in spec.evidence})
         if spec.month:
-            rows = _gathered(rows.withColumn(spec.month, month_of(spec.main_date_key)), spec.month)
+            rows = rows.withColumn(spec.month, month_of(spec.main_date_key))
+            if many_rejected and not has_small_input(rows):
+                rows = stack([_gathered(rows.where(is_stored), spec.month), rows.where(~is_stored)])
+            else:
+                rows = _gathered(rows, spec.month)
             folders[spec.month] = F.when(is_stored, F.col(spec.month))
         folders[LOAD_ID] = F.lit(load_id)
-        evidence = {name: F.when(~is_stored, F.col(name)) for name in spec.evidence}
-        placed = rows.withColumns({**evidence, **folders})
-        return placed.sortWithinPartitions(*folders, *spec.sort_by), list(folders)
+        placed = rows.withColumns(folders)
+        order = list(spec.sort_by)
+        if many_rejected:
+            # Rejected rows stay in order of arrival, in which their ids and times compress best.
+            order.insert(0, F.when(~is_stored, F.col("source_seq")))
+        return placed.sortWithinPartitions(*folders, *order), list(folders)
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Add rows, unless the run `run_id` has already committed here."""
