@@ -21,10 +21,10 @@ from trastienda.plans.backfill import REFUSED_DROPS, backfill
 from trastienda.plans.etl import LoadError, load_feeds, require_loaded, run_etl
 from trastienda.plans.loads import LoadReport, Run
 from trastienda.plans.star import build_star
-from trastienda.sources.delivery import DeliveryError
+from trastienda.sources.delivery import DeliveryError, read_delivery
 from trastienda.sources.feeds import FEEDS, FILE_ARCHIVE_SCHEMA
 from trastienda.warehouse.dimensions import calendar
-from trastienda.warehouse.schema import CUSTOMERS, ORDERS, REVIEWS
+from trastienda.warehouse.schema import CUSTOMERS, LOADED_TABLES, ORDERS, REVIEWS
 from trastienda.warehouse.store import Table, Warehouse
 
 MONDAY, TUESDAY = datetime(2024, 3, 11), datetime(2024, 3, 12)
@@ -52,6 +52,34 @@ def test_json_files_become_eight_tables(spark, warehouse, tmp_path):
     assert (rejected.record_no, rejected.rejection) == (2, "no_email")
 
 
+def test_a_run_extracts_only_the_fields_that_its_tables_draw_on(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def filled(feed: str) -> dict:
+        typical, fields = record(feed), FEEDS[feed].fields
+        filler = {"string": "2024-03-07", "double": 1.5, "int": 2, "boolean": True}
+        return {name: typical.get(name) or filler[kind] for name, kind in fields.items()}
+
+    def noting_the_feeds(target, feeds, run):
+        extracted.update(feeds)
+        return load_feeds(target, feeds, run)
+
+    files = {name: [filled(feed)] * 2 for feed, name in FILE_NAMES.items()}
+    wallets = (None, record("customer")["email"])
+    files[FILE_NAMES["payment"]] = [filled("payment") | {"paypal_email": each} for each in wallets]
+    folder, extracted = write_json_delivery(tmp_path / "input", files), {}
+    whole, run = Warehouse(spark, str(tmp_path / "whole")), Run(enforce_limits=True)
+    monkeypatch.setattr("trastienda.plans.etl.load_feeds", noting_the_feeds)
+    reports = run_etl(spark, folder, warehouse.path, run)
+
+    assert "gateway" not in extracted["payment"].columns
+    assert reports == load_feeds(whole, read_delivery(spark, folder), run)
+    for spec in LOADED_TABLES:
+        for read in (Table.read, Table.read_quarantine):
+            (row,) = read(warehouse.table(spec)).collect()
+            assert [row] == read(whole.table(spec)).collect()
+
+
 def test_json_numbers_are_loaded_as_they_were_written(spark, warehouse, tmp_path):
     def payment(order_id: str, amount: str) -> str:
         text = json.dumps(record("payment", transaction_id="ID", amount="AMOUNT"))

@@ -14,7 +14,7 @@ from tests.shop import FILE_NAMES, feed_frame, record, write_json_delivery
 from tests.support import plan_of, rows
 from trastienda.operators.frames import small_frame
 from trastienda.scratch import durable
-from trastienda.sources import delivery
+from trastienda.sources import delivery, json_files
 from trastienda.sources.delivery import DeliveryError, read_delivery, require_columns, require_rows
 from trastienda.sources.extracts import extract_customers, extract_payments
 from trastienda.sources.feeds import FEEDS, REVIEW
@@ -56,6 +56,26 @@ def test_a_value_of_the_wrong_kind_costs_only_itself(spark):
     assert rows(parsed, *columns) == [(1, "7", 4.5, 2, True), (2, "R", None, None, None)]
 
 
+def test_numbers_are_quoted_only_where_parsing_might_change_a_field(spark):
+    spared = {
+        '{"rating": 4.50, "helpful_votes":-3}': (None, 4.5, -3),
+        '{"title": "1.234,50", "rating":0.30000000000000004}': ("1.234,50", 0.1 + 0.2, None),
+    }
+    quoted = {
+        '{"rating": 4.5, "title"\n:\t1.50 }': ("1.50", 4.5, None),
+        '{"title": -0, "rating": 4.5}': ("-0", 4.5, None),
+        '{"title": 1E+2}': ("1E+2", None, None),
+        '{"title": {"rating": 1.50}}': ('{"rating":"1.50"}', None, None),
+        '{"rating": 1e999}': (None, float("inf"), None),
+        '{"helpful_votes": 2.49999999999999999}': (None, None, 2),
+    }
+    files = files_frame(spark, "review", spared | quoted).selectExpr("*", "body AS sent")
+    parsed = rows(parse_records(files, REVIEW), "sent", "title", "rating", "helpful_votes")
+    assert {row[0]: row[1:] for row in parsed} == spared | quoted
+    untouched = files.where(json_files.exact_body(REVIEW) == files["sent"])
+    assert {file.sent for file in untouched.collect()} == set(spared)
+
+
 def test_a_file_belongs_to_the_feed_of_its_folder_or_else_its_name(spark, tmp_path):
     folder = tmp_path / "tickets + más 100%"
     (folder / "feed=payment").mkdir(parents=True)

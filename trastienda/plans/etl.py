@@ -26,6 +26,7 @@ from trastienda.scratch import durable
 from trastienda.session import side_by_side
 from trastienda.sources.delivery import read_delivery
 from trastienda.sources.feeds import CUSTOMER, Feeds, read_feeds
+from trastienda.warehouse.cleaning import UNUSED_FIELDS
 from trastienda.warehouse.limits import LimitError
 from trastienda.warehouse.schema import CUSTOMERS, LOADED_TABLES, PRODUCT_FACTS
 from trastienda.warehouse.staging import FACTS, CustomerLookup, Fact, stage_customers
@@ -52,7 +53,7 @@ def run_etl(
     """
     with _timed("the whole run"):
         with _timed("extracting the delivery"):
-            feeds = read_delivery(spark, input_dir)
+            feeds = read_delivery(spark, input_dir, skip=UNUSED_FIELDS)
         return load_feeds(Warehouse(spark, warehouse_dir), feeds, run)
 
 

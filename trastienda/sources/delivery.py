@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,8 @@ from trastienda.sources.json_files import (
 
 log = logging.getLogger(__name__)
 
+FieldsByFeed = Mapping[str, Collection[str]]
+
 
 class DeliveryError(ValueError):
     """A delivery is unfit to be loaded."""
@@ -43,11 +45,14 @@ def require_columns(rows: DataFrame, required: Iterable[str], name: str) -> None
         raise DeliveryError(f"{name} lacks the columns {', '.join(absent)}")
 
 
-def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_delivery(
+    spark: SparkSession, folder: str, skip: FieldsByFeed | None = None
+) -> dict[str, DataFrame]:
     """The eight feeds in a folder of JSON files or of Parquet feed tables, by feed name.
 
     JSON files arrive in the order of their paths. Raises DeliveryError if a feed is missing,
-    has no records, lacks a required key or has a malformed file.
+    has no records, lacks a required key or has a malformed file. The fields in `skip` are
+    validated like the others, but aren't extracted from JSON.
     """
     place = Folder(spark, folder)
     if not place.exists("."):
@@ -58,7 +63,7 @@ def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     files = read_files(spark, folder)
     verdicts = _verdicts_on(stack([files, blank_files(files)]))
     _require_sound_files(verdicts)
-    return feeds_from_files(files, verdicts, order=["path"], file_name="path")
+    return feeds_from_files(files, verdicts, order=["path"], file_name="path", skip=skip)
 
 
 def _read_tables(spark: SparkSession, place: Folder) -> dict[str, DataFrame]:
@@ -121,22 +126,27 @@ def validate_archive(archive: DataFrame) -> DataFrame:
 
 
 def feeds_from_files(
-    files: DataFrame, verdicts: DataFrame, order: Sequence[str], file_name: str
+    files: DataFrame,
+    verdicts: DataFrame,
+    order: Sequence[str],
+    file_name: str,
+    skip: FieldsByFeed | None = None,
 ) -> dict[str, DataFrame]:
     """Parse the files that `verdicts` lists into the eight feeds, kept as Parquet for the load.
 
     The columns in `order` identify a file and say when it arrived. `seq` numbers each feed's
-    records by file, then position, and `source_file` repeats the column `file_name`.
+    records by file, then position, and `source_file` repeats the column `file_name`. The fields in
+    `skip` are left out.
     """
     sizes = verdicts.select("feed", *order, "record_count")
     starts = durable(total_before(sizes, ["feed"], order, "record_count", "earlier_records"))
-    named = files.withColumn("source_file", F.col(file_name))
 
     def extract(feed: Feed) -> DataFrame:
         # Parsed first, so that no file's text is shuffled however many files there are.
-        placed = parse_records(named, feed).join(starts, ["feed", *order])
+        records = parse_records(files, feed, (skip or {}).get(feed.name, ()))
+        placed = records.join(starts, ["feed", *order]).withColumnRenamed(file_name, "source_file")
         numbered = placed.selectExpr("earlier_records + record_no AS seq", "*")
-        return durable(numbered.drop("feed", file_name, "record_count", "earlier_records"))
+        return durable(numbered.drop("feed", "record_count", "earlier_records"))
 
     jobs = [partial(extract, feed) for feed in FEEDS.values()]
     return dict(zip(FEEDS, side_by_side(files.sparkSession, jobs), strict=True))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 # The end of a number with a fraction, exponent or sign. Other numbers survive parsing as they are.
 _FRAGILE_NUMBER = r"[.eE+-]\d++\s*+[,}\]]"
+# For each numeric type, the fragile numbers whose value in that type survives parsing.
+_PLAIN_NUMBERS = {"double": r"-?\d{1,15}\.\d{1,17}", "int": r"-\d{1,9}"}
 # A code point that Unicode keeps for internal use. It tells quoted numbers from strings.
 _WAS_NUMBER = "\uffff"
 
@@ -112,7 +115,8 @@ def validate_files(files: DataFrame) -> DataFrame:
     'empty' for an array without elements, 'missing_keys' if no record mentions one of the feed's
     required keys, and otherwise 'ok'.
     """
-    is_single = F.col("body").rlike(r"^[ \t\r\n]*\{")
+    # A pattern match decodes all of its text, so it gets only what leads up to the first brace.
+    is_single = F.expr("left(body, instr(body, '{'))").rlike(r"^[ \t\r\n]*\{")
     as_array = F.when(is_single, F.expr("'[' || body || ']'")).otherwise(F.col("body"))
     # Spark ignores whatever follows a complete value, so it is made to read on up to an end mark.
     framed = F.concat(F.lit("["), as_array, F.lit(', [{"end_mark": ""}]]'))
@@ -155,17 +159,16 @@ def _missing_keys(as_array: Column) -> Column:
     return F.array_join(F.array_except(required, mentioned), ",")
 
 
-def parse_records(files: DataFrame, feed: Feed) -> DataFrame:
+def parse_records(files: DataFrame, feed: Feed, skip: Collection[str] = ()) -> DataFrame:
     """One row per record of the feed's well-formed files, with its fields in their declared types.
 
     The files' columns but `body` stay, and `record_no` counts each file's records from 1. Absent
     keys and values of the wrong kind give null, and unknown keys are ignored. A number in a text
-    field keeps its spelling.
+    field keeps its spelling. The fields in `skip` get no column, and so aren't decoded.
     """
-    records = _record_text(files.where(F.col("feed") == feed.name), feed)
-    return records.withColumns(
-        {name: _typed(name, kind) for name, kind in feed.fields.items() if kind != "string"}
-    )
+    records = _record_text(files.where(F.col("feed") == feed.name), feed, skip)
+    typed = [name for name, kind in feed.fields.items() if kind != "string" and name not in skip]
+    return records.withColumns({name: _typed(name, feed.fields[name]) for name in typed})
 
 
 def _typed(name: str, kind: str) -> Column:
@@ -183,11 +186,28 @@ def with_numbers_quoted(json_text: str, mark: str = "") -> Column:
     return F.when(F.col(json_text).rlike(_FRAGILE_NUMBER), quoted).otherwise(F.col(json_text))
 
 
-def _record_text(files: DataFrame, feed: Feed) -> DataFrame:
+def exact_body(feed: Feed) -> Column:
+    """A file's `body`, with its numbers quoted if parsing might otherwise change a field.
+
+    Quoting costs more than parsing. It is spared where the records are flat, and their only fragile
+    numbers are plain ones in numeric fields, which come out the same either way.
+    """
+    not_plain = "".join(
+        rf'(?<!"{name}": ?{_PLAIN_NUMBERS[kind]})'
+        for name, kind in feed.fields.items()
+        if kind in _PLAIN_NUMBERS
+    )
+    fragile = rf"(?:-\d|\d++[.eE])[\d.eE+-]*+(?=\s*+[,}}]){not_plain}"
+    at_risk = F.col("body").rlike(rf":\s*+(?:[{{\[]|{fragile})")
+    return F.when(at_risk, with_numbers_quoted("body")).otherwise(F.col("body"))
+
+
+def _record_text(files: DataFrame, feed: Feed, skip: Collection[str] = ()) -> DataFrame:
+    wanted = [name for name in feed.fields if name not in skip]
     # An address stays JSON text, so that a string can't pass for an object, nor a number for text.
-    kinds = {name: "variant" if name == "address" else "string" for name in feed.fields}
+    kinds = {name: "variant" if name == "address" else "string" for name in wanted}
     mark = _WAS_NUMBER if "address" in kinds else ""
-    exact = with_numbers_quoted("body", mark)
+    exact = with_numbers_quoted("body", mark) if mark else exact_body(feed)
     parsed = F.from_json(exact, f"array<struct<{ddl(kinds)}>>", STRICT_JSON)
     records = files.select("*", F.posexplode(parsed).alias("position", "record")).selectExpr(
         *(name for name in files.columns if name != "body"), "position + 1 AS record_no", "record.*"

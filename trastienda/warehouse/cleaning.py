@@ -14,6 +14,22 @@ from trastienda.functions.text import normalise
 from trastienda.functions.times import parse_day, parse_midnight, parse_time
 from trastienda.warehouse import schema
 
+# The fields that neither a table, its quarantine nor a column limit draws on, by feed name.
+UNUSED_FIELDS = {
+    "customer": ("phone", "gender"),
+    "payment": (
+        "payment_id",
+        "payment_method",
+        "gateway",
+        "fees",
+        "card_last4",
+        "card_brand",
+        "bank_name",
+        "refund_date",
+    ),
+    "send": ("email",),
+}
+
 
 def _renamed(records: DataFrame, **names: str) -> DataFrame:
     return records.withColumnsRenamed({"seq": "source_seq", **names})

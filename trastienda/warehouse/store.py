@@ -243,14 +243,16 @@ class Table:
 
         # Measured in the writing stage, every row counts once, even if tasks are run again.
         written = Observation()
-        month = f"coalesce(string({spec.month or 'NULL'}), '{_NO_MONTH}')"
+        month = spec.month or "date(NULL)"
+        dated = f"CAST(collect_set(IF(rejection IS NULL, {month}, NULL)) AS array<string>)"
+        undated = f"IF(any(rejection IS NULL AND {month} IS NULL), '{_NO_MONTH}', NULL)"
         rows.observe(
             written,
             F.expr("count_if(rejection IS NULL) AS stored"),
             F.expr("count(rejection) AS quarantined"),
             F.max(spec.surrogate_key or F.lit(0)).alias("last_key"),
             F.expr(f"count_if({spec.surrogate_key or 'NULL'} <= {head.last_key}) AS rewritten"),
-            F.expr(f"concat_ws(' ', collect_set(IF(rejection IS NULL, {month}, NULL))) AS months"),
+            F.expr(f"concat_ws(' ', {dated}, {undated}) AS months"),
             *counts,
         ).drop(*weights).write.parquet(self.path, "append", folders, compression="zstd")
         found = {name: value or 0 for name, value in written.get.items()}
@@ -290,7 +292,9 @@ class Table:
         if many_rejected:
             # Rejected rows stay in order of arrival, in which their ids and times compress best.
             order.insert(0, F.when(~is_stored, F.col("source_seq")))
-        return placed.sortWithinPartitions(*folders, *order), list(folders)
+        # This is the order of the folders' names, without the cost of comparing text.
+        by_folder = [is_stored, spec.month] if spec.month else [is_stored]
+        return placed.sortWithinPartitions(*by_folder, *order), list(folders)
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Add rows, unless the run `run_id` has already committed here."""
